@@ -1,0 +1,68 @@
+"""Output folders whose content is replaced in one step.
+
+A writer fills a new numbered subfolder and then drops a marker for it. Readers only look at marked
+subfolders, so a job that dies halfway changes nothing and a job may read the version it replaces.
+Nothing is ever deleted here: ``superseded`` names what a retention policy may clear away.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from casemill.sources.filesystem import FileSystem
+
+FULL = "full"
+
+
+class Version(NamedTuple):
+    number: int
+    kind: str
+    path: str
+
+
+class VersionedFolder:
+    """A folder of numbered versions, for one writer at a time and any number of readers."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = str(root).rstrip("/")
+        self._markers = f"{self.root}/_published"
+        self._fs = FileSystem(spark, self.root)
+
+    def history(self) -> list[Version]:
+        """All published versions, oldest first."""
+        versions = []
+        for name in self._fs.list_names(self._markers):
+            number, kind, _ = name.split(".")
+            versions.append(Version(int(number), kind, f"{self.root}/{name}"))
+        return sorted(versions)
+
+    def live(self) -> list[Version]:
+        """The last full version and the partial ones published since."""
+        history = self.history()
+        start = max((place for place, version in enumerate(history) if version.kind == FULL), default=0)
+        return history[start:]
+
+    def superseded(self) -> list[str]:
+        """The subfolders that no new reader will open."""
+        live = self.live()
+        return [version.path for version in self.history() if live and version.number < live[0].number]
+
+    def current(self) -> str:
+        """The subfolder that was published last."""
+        history = self.history()
+        if not history:
+            raise FileNotFoundError(f"Nothing has been published in {self.root}")
+        return history[-1].path
+
+    @contextmanager
+    def publish(self, kind: str = FULL) -> Iterator[str]:
+        """Give a new subfolder to write into, and make it visible if the block succeeds."""
+        number = max((version.number for version in self.history()), default=0) + 1
+        name = f"{number:06d}.{kind}.{uuid.uuid4().hex[:8]}"
+        yield f"{self.root}/{name}"
+        self._fs.touch(f"{self._markers}/{name}")

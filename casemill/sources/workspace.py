@@ -1,0 +1,52 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a session on a single machine may go without one; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="casemill-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/casemill/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage with a reliable checkpoint.
+
+    Meant for aggregates and other narrow results that are read more than once.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows now into a Parquet table in the shared folder, and read them from there.
+
+    Meant for results with a row per report, whose readers gain from column pruning.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
