@@ -7,7 +7,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casemill.functions.text import has_text, is_set, strip
+from casemill.functions.reports import SUSPECT
+from casemill.functions.text import clean_code, has_text, strip
+from casemill.functions.values import computed_once
 
 # Units that mark a number as a dose.
 DOSE_UNITS = ("MG", "ML", "MCG", "G", "UNIT", "UNITS", "%")
@@ -18,6 +20,7 @@ HARMONIZED_NAME_FIELDS = ("generic_name", "brand_name", "substance_name")
 # What separates the keys of a report in CSV.
 KEY_SEPARATOR = "|"
 
+_PLAIN_WORDS = r"\A[A-Z]++(?: [A-Z]++)*+\z"
 _BEFORE_DETAILS = rf"\A[^{re.escape(DETAIL_MARKS)}]*"
 _DOSE = rf"(?U)\b\d+\s*(?:{'|'.join(DOSE_UNITS)})\b"
 
@@ -28,7 +31,9 @@ def normalize_name(name: Column) -> Column:
     "abc 81 mg (oral)" gives "ABC". The key is empty if nothing else is left.
     """
     head = F.regexp_extract(F.upper(name), _BEFORE_DETAILS, 0)
-    return F.trim(F.regexp_replace(F.regexp_replace(head, _DOSE, ""), r"(?U)\s+", " "))
+    cleaned = F.trim(F.regexp_replace(F.regexp_replace(head, _DOSE, ""), r"(?U)\s+", " "))
+    # Most harmonized names are keys already, and one match is cheaper than three rewrites.
+    return F.when(name.rlike(_PLAIN_WORDS), name).otherwise(cleaned)
 
 
 def _unless_blank(text: Column) -> Column:
@@ -54,24 +59,29 @@ def best_name_field(drug: Column) -> Column:
     return F.coalesce(*[F.when(name.isNotNull(), field) for field, name in _offered_names(drug).items()])
 
 
-def drug_key(drug: Column) -> Column:
-    """The normalized best name of a drug entry; null if it has no usable name.
+def best_name(drug: Column) -> Column:
+    """The first usable name of a drug entry, before it is normalized; null if it has none.
 
     The name fields may be arrays of strings or variants that hold a string or a list.
     """
-    return normalize_name(F.coalesce(*_offered_names(drug).values()))
+    return F.coalesce(*_offered_names(drug).values())
+
+
+def drug_key(drug: Column) -> Column:
+    """The normalized best name of a drug entry."""
+    return computed_once(best_name(drug), normalize_name)
 
 
 def candidate_drugs(drugs: Column) -> Column:
     """The suspect entries of a report's drug list or, if there are none, the whole list."""
-    suspects = F.filter(drugs, lambda drug: is_set(drug["drugcharacterization"]))
-    return F.when(F.array_size(suspects) > 0, suspects).otherwise(drugs)
+    suspects = F.filter(drugs, lambda drug: clean_code(drug["drugcharacterization"]) == SUSPECT)
+    return computed_once(suspects, lambda found: F.when(F.array_size(found) > 0, found).otherwise(drugs))
 
 
 def report_keys(drugs: Column) -> Column:
     """The distinct non-empty keys of the candidate drugs in order of appearance; never null."""
-    keys = F.filter(F.transform(candidate_drugs(drugs), drug_key), lambda key: key != "")
-    return F.coalesce(F.array_distinct(keys), F.array())
+    keys = F.transform(F.transform(candidate_drugs(drugs), best_name), normalize_name)
+    return F.coalesce(F.array_distinct(F.filter(keys, lambda key: key != "")), F.array())
 
 
 def pack_keys(keys: Column) -> Column:

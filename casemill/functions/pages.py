@@ -11,6 +11,8 @@ from casemill.functions.values import computed_once
 # A page is saved as batch_<offset>.json.
 PAGE_NAME_FORMAT = "batch_%d.json"
 PAGE_NAME_GLOB = "batch_*.json"
+# A glob cannot say "digits only", so this one lists every length that an offset can have.
+STRICT_PAGE_NAME_GLOB = "batch_{" + ",".join("[0-9]" * length for length in range(1, 21)) + "}.json"
 _PAGE_NAME = r"\Abatch_([0-9]+)\.json\z"
 
 

@@ -23,14 +23,12 @@ def has_text(text: Column) -> Column:
     return text.rlike(r"(?U)\S")
 
 
-def _is_one_digit(text: Column) -> Column:
-    """True for nearly every code, which can then skip the regular expressions."""
-    return (F.octet_length(text) == 1) & text.between("0", "9")
-
-
 def clean_code(code: Column) -> Column:
-    """A code as it is compared: stripped, but otherwise unchanged, so "01" is not "1"."""
-    return F.when(_is_one_digit(code), code).otherwise(strip(code))
+    """A code as it is compared: stripped, but otherwise unchanged, so "01" is not "1".
+
+    Nearly every code is a single character, which is taken as it is and skips the pattern.
+    """
+    return F.when(F.octet_length(code) == 1, code).otherwise(strip(code))
 
 
 def is_set(code: Column) -> Column:
@@ -45,7 +43,8 @@ def _parse_number(text: Column, pattern: str, data_type: str) -> Column:
 def parse_int(text: Column, allow_point_zero: bool = False) -> Column:
     """The 32-bit integer that the stripped text spells, else null. Optionally "6.0" counts as 6."""
     pattern = _INTEGER_OR_WHOLE_FLOAT if allow_point_zero else _INTEGER
-    return F.when(_is_one_digit(text), text.try_cast("int")).otherwise(_parse_number(text, pattern, "int"))
+    is_one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_one_digit, text.try_cast("int")).otherwise(_parse_number(text, pattern, "int"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from casemill.concurrency import run_together
 from casemill.operators import checks, domains, profile, sampling
 from casemill.schemas import ROLES, ColumnRoles
-from casemill.sources.dataset_files import DATASET, load_dataset, write_dataset
+from casemill.sources.dataset_files import DATASET, load_dataset, with_row_ids, write_dataset
 from casemill.sources.outputs import new_release
-from casemill.sources.workspace import pin, stage
+from casemill.sources.workspace import pin
 
 
 def discover(
@@ -24,13 +24,10 @@ def discover(
 ) -> DataFrame:
     """Publish every profile table of a dataset, and return one row that says whether it is ready.
 
-    Rows without ``id_column`` are taken in file order. Raises ``FileNotFoundError`` if there is no
-    dataset. Tables that rest on the same counts share one pass.
+    Tables that rest on the same counts share one pass. Raises ``FileNotFoundError`` if there is
+    no dataset.
     """
-    dataset = load_dataset(spark, dataset_path, file_format)
-    if id_column not in dataset.columns:
-        dataset = stage(dataset.withColumn(id_column, F.monotonically_increasing_id()))
-
+    dataset = with_row_ids(load_dataset(spark, dataset_path, file_format), id_column)
     with new_release(spark, output) as release:
 
         def judge() -> DataFrame:

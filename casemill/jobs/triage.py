@@ -10,7 +10,6 @@ from casemill.models.evaluation import GOALS, Goals, precision_recall_curve, rec
 from casemill.models.splits import TEST, TRAIN, in_split
 from casemill.operators.ordering import rank_rows
 from casemill.sources.outputs import new_release
-from casemill.sources.workspace import stage
 
 
 def build_review_queue(incoming: DataFrame, examples: DataFrame, output: str, goals: Goals = GOALS) -> DataFrame:
@@ -22,6 +21,6 @@ def build_review_queue(incoming: DataFrame, examples: DataFrame, output: str, go
     rates = RateTable(in_split(examples, TRAIN))
     threshold = recall_threshold(precision_recall_curve(rates.score(in_split(examples, TEST))), goals)
     risky = rates.score(incoming).where(F.col("score") >= F.lit(threshold)).select("report_id", "receivedate", "score")
-    queue = rank_rows(stage(risky), [F.desc("score"), "report_id"], "queue_position", by=["receivedate"])
+    queue = rank_rows(risky, [F.desc("score"), "report_id"], "queue_position", by=["receivedate"])
     with new_release(incoming.sparkSession, output) as release:
         return release.table("queue", queue)

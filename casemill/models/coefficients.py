@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.values import named, nan_as_null, record
@@ -16,6 +16,12 @@ PREDICTORS = (*ROLES.numeric, WARNING_FLAG, "is_concomitant_present")
 PENALTY = 0.005
 
 
+def _moments_once_filled(name: str) -> Column:
+    """Mean and sample deviation of a column whose gaps hold the mean. A constant has no deviation."""
+    variance = F.try_divide(F.var_pop(name) * F.count(name), F.count("*") - 1)
+    return record(mean=F.avg(name), std=F.when(F.min(name) < F.max(name), F.sqrt(variance)))
+
+
 def logistic_coefficients(
     dataset: DataFrame, predictors: Sequence[str] = PREDICTORS, target: str = TARGET, penalty: float = PENALTY
 ) -> DataFrame:
@@ -25,11 +31,8 @@ def logistic_coefficients(
     total weight 0.5, and ``penalty`` times the squared predictor coefficients is added to the loss.
     """
     rows = dataset.where(F.col(target).isin(0, 1)).select(target, *named(nan_as_null(dataset, predictors)))
-    spreads = {
-        name: record(mean=F.avg(name), std=F.when(F.min(name) < F.max(name), F.stddev_samp(name)))
-        for name in predictors
-    }
-    n_rows, n_positive, *moments = rows.agg(F.count("*"), F.count_if(F.col(target) == 1), *named(spreads)).first()
+    sizes = [F.count("*"), F.count_if(F.col(target) == 1)]
+    n_rows, n_positive, *moments = rows.agg(*sizes, *map(_moments_once_filled, predictors)).first()
     if n_positive in (0, n_rows):
         return dataset.sparkSession.createDataFrame([], "term string, coefficient double")
 
@@ -48,4 +51,5 @@ def logistic_coefficients(
         labelCol=target, weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000
     ).fit(examples)
     terms = {**dict(zip(predictors, model.coefficients.toArray().tolist())), "intercept": model.intercept}
-    return dataset.sparkSession.tvf.inline(F.array(*[record(term=term, coefficient=value) for term, value in terms.items()]))
+    records = [record(term=term, coefficient=value) for term, value in terms.items()]
+    return dataset.sparkSession.tvf.inline(F.array(*records))

@@ -10,7 +10,7 @@ from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import Lookup
 from casemill.operators.ordering import running_sums
 from casemill.schemas import TARGET
-from casemill.sources.workspace import pin, stage
+from casemill.sources.workspace import pin
 
 # A report's pairs are formed in blocks of this many first keys, and the blocks are spread over tasks.
 _PAIR_BLOCK = 32
@@ -34,7 +34,7 @@ def report_index(keyed: DataFrame) -> DataFrame:
 
     The reports of a key are rows, never a list, so a drug in most reports needs no large task.
     """
-    postings = stage(one_row_per_key(keyed).select("drug_key", "report_id"))
+    postings = one_row_per_key(keyed).select("drug_key", "report_id")
     return running_sums(postings, ["report_id"], {"report_rank": F.lit(1)}, {"n_reports": F.lit(1)}, by=["drug_key"])
 
 

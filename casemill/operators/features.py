@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,45 +11,68 @@ from pyspark.sql import functions as F
 from casemill.functions import drug_names
 from casemill.functions import reports as fields
 from casemill.functions.text import clean_code, is_set, parse_decimal
-from casemill.schemas import TARGET, WARNING_FLAG
+from casemill.functions.values import named
+from casemill.schemas import DATASET_COLUMNS, TARGET, WARNING_FLAG
 
-
-def flatten_reports(reports: DataFrame, keep: Sequence[str] = ("report_id",)) -> DataFrame:
-    """One flat row per report: ``keep``, the twelve dataset columns and the list ``drug_keys``.
-
-    Takes stored reports and reports parsed from pages alike. The warning flag is 0 until the rows
-    are enriched. Fields are addressed leaf by leaf, so a Parquet scan reads only those behind the
-    columns that are used later.
-    """
-    drug_roles = F.col("_drug_roles")
-    outcomes = fields.outcome_codes(F.col("patient.reaction.reactionoutcome"))
-    return reports.withColumn("_drug_roles", F.transform("patient.drug.drugcharacterization", clean_code)).select(
-        *keep,
-        parse_decimal(F.col("patient.patientonsetage")).alias("patient_age"),
-        fields.list_size(drug_roles).alias("nb_drugs"),
-        fields.list_size(F.col("patient.reaction.reactionoutcome")).alias("nb_reactions"),
-        F.array_max(outcomes).alias("worst_reaction_outcome"),
-        fields.suspect_count(drug_roles).alias("nb_suspect_drugs"),
-        F.col("patient.patientsex").alias("patient_sex"),
-        F.col("primarysource.qualification").alias("reporter_qualification"),
-        fields.primary_route(drug_roles, F.col("patient.drug.drugadministrationroute")).alias("route_of_admin"),
-        F.col("occurcountry").alias("country"),
-        F.lit(0).alias(WARNING_FLAG),
-        fields.concomitant_flag(drug_roles).alias("is_concomitant_present"),
-        hospitalized().alias(TARGET),
-        drug_names.report_keys(F.col("patient.drug")).alias("drug_keys"),
-    )
+# The expressions below are the same for every DataFrame and slow to build, so each is built once.
 
 
+@cache
 def hospitalized() -> Column:
     """The target of a nested report: 1 for a hospital stay, else 0."""
     return is_set(F.col(TARGET)).cast("int")
 
 
+@cache
+def _keys() -> Column:
+    return drug_names.report_keys(F.col("patient.drug")).alias("drug_keys")
+
+
+@cache
+def _extracted_fields() -> list[Column]:
+    """All that flattening takes from a report. Naming single leaves lets a scan skip the others."""
+    outcomes = F.col("patient.reaction.reactionoutcome")
+    return named(
+        {
+            "patient_age": parse_decimal(F.col("patient.patientonsetage")),
+            "nb_reactions": fields.list_size(outcomes),
+            "worst_reaction_outcome": F.array_max(fields.outcome_codes(outcomes)),
+            "patient_sex": F.col("patient.patientsex"),
+            "reporter_qualification": F.col("primarysource.qualification"),
+            "country": F.col("occurcountry"),
+            TARGET: hospitalized(),
+            "_drug_roles": F.transform("patient.drug.drugcharacterization", clean_code),
+            "_drug_routes": F.col("patient.drug.drugadministrationroute"),
+        }
+    )
+
+
+@cache
+def _drug_features() -> dict[str, Column]:
+    roles = F.col("_drug_roles")
+    return {
+        "nb_drugs": fields.list_size(roles),
+        "nb_suspect_drugs": fields.suspect_count(roles),
+        "route_of_admin": fields.primary_route(roles, F.col("_drug_routes")),
+        "is_concomitant_present": fields.concomitant_flag(roles),
+        WARNING_FLAG: F.lit(0),
+    }
+
+
+def flatten_reports(reports: DataFrame, keep: Sequence[str] = ("report_id",)) -> DataFrame:
+    """One flat row per report: ``keep``, the twelve dataset columns and the list ``drug_keys``.
+
+    Takes stored reports and reports parsed from pages alike. Values are not validated, the age
+    is not converted to years, and the worst outcome is simply the highest code. The warning flag
+    is 0 until the rows are enriched.
+    """
+    extracted = reports.select(*keep, *_extracted_fields(), _keys())
+    return extracted.withColumns(_drug_features()).select(*keep, *DATASET_COLUMNS, "drug_keys")
+
+
 def keyed_reports(reports: DataFrame, keep: Sequence[str] = ("report_id",)) -> DataFrame:
     """``keep``, the target and ``drug_keys``: the part of a flat row that drug statistics need."""
-    keys = drug_names.report_keys(F.col("patient.drug"))
-    return reports.select(*keep, hospitalized().alias(TARGET), keys.alias("drug_keys"))
+    return reports.select(*keep, hospitalized().alias(TARGET), _keys())
 
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
@@ -76,12 +100,8 @@ def list_packed_keys(rows: DataFrame, id_column: str) -> DataFrame:
 
 def summarize_report_keys(reports: DataFrame) -> DataFrame:
     """Per report: how many candidate drugs and keys it has, and the keys in packed form."""
-    drugs = F.col("patient.drug")
-    keyed = reports.select(
-        "report_id",
-        fields.list_size(drug_names.candidate_drugs(drugs)).alias("n_candidates"),
-        drug_names.report_keys(drugs).alias("drug_keys"),
-    )
+    n_candidates = fields.list_size(drug_names.candidate_drugs(F.col("patient.drug")))
+    keyed = reports.select("report_id", n_candidates.alias("n_candidates"), _keys())
     counted = keyed.select("report_id", "n_candidates", F.array_size("drug_keys").alias("n_keys"), "drug_keys")
     return with_packed_keys(counted)
 

@@ -8,7 +8,10 @@ keys are joined to them on equality. No step multiplies keys by labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.labels import SEARCH_FIELDS, boxed_warning_flag, label_strings, parse_label
@@ -21,20 +24,30 @@ from casemill.sources.workspace import pin
 NO_MATCH = "none"
 
 
-def label_warnings(labels: DataFrame) -> DataFrame:
-    """The rows with the label document ``body`` replaced by ``has_warning``, 0 or 1."""
-    parsed = labels.withColumn("body", parse_label(F.col("body")))
-    return parsed.withColumn("has_warning", boxed_warning_flag(F.col("body"))).drop("body")
+class _LabelColumns(NamedTuple):
+    label: Column
+    has_warning: Column
+    names: Column
 
 
-def label_name_lists(labels: DataFrame) -> DataFrame:
-    """``(label_id, has_warning, names)``, where ``names`` holds one list per search field."""
+@cache
+def _label_columns() -> _LabelColumns:
+    """How to get the column ``label`` from a body, and the other two from that."""
     label = F.col("label")
-    return labels.select("label_id", parse_label(F.col("body")).alias("label")).select(
-        "label_id",
-        boxed_warning_flag(label).alias("has_warning"),
-        F.array(*[label_strings(label, field) for field in SEARCH_FIELDS]).alias("names"),
-    )
+    names = F.array(*[label_strings(label, field) for field in SEARCH_FIELDS])
+    return _LabelColumns(parse_label(F.col("body")), boxed_warning_flag(label), names)
+
+
+def label_name_lists(labels: DataFrame) -> DataFrame:
+    """Replace the label document ``body`` by ``has_warning`` and ``names``, a list per search field."""
+    label, has_warning, names = _label_columns()
+    parsed = labels.withColumn("label", label)
+    return parsed.withColumns({"has_warning": has_warning, "names": names}).drop("body", "label")
+
+
+def label_warnings(labels: DataFrame) -> DataFrame:
+    """Replace the label document ``body`` by ``has_warning``, 0 or 1."""
+    return label_name_lists(labels).drop("names")
 
 
 def label_names(labels: DataFrame) -> DataFrame:

@@ -30,14 +30,15 @@ def running_sums(
 
     Each amount in ``running`` is summed up to and including the row, in an ``order`` that must
     leave no ties. Each amount in ``totals`` is summed over the whole group. Amounts are not null.
-    The input is read twice, first to choose the ranges, so stage it if it is costly to compute.
     """
     totals = totals or {}
     group = list(by) or [_WHOLE_TABLE]
-    # The range bounds come from a sample, so they are fixed once for both readers below.
-    ranged = pin(
-        rows.repartitionByRange(*by, *order).withColumns({_RANGE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(0)})
-    )
+    # The first checkpoint saves computing the rows again to sample the bounds of the ranges. The
+    # second fixes those bounds for both readers below. A single partition is one range already.
+    ranged = pin(rows.withColumns({_RANGE: F.lit(0), _WHOLE_TABLE: F.lit(0)}))
+    several_ranges = ranged.rdd.getNumPartitions() > 1
+    if several_ranges:
+        ranged = pin(ranged.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
     in_range = Window.partitionBy(_RANGE, *group).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -45,10 +46,15 @@ def running_sums(
         {name: F.sum(amount).over(so_far) for name, amount in running.items()}
         | {name: F.sum(amount).over(whole) for name, amount in totals.items()}
     )
+    if not several_ranges:
+        return local.drop(_RANGE, _WHOLE_TABLE)
     carried = F.broadcast(_carried_sums(ranged, group, running, totals))
     return (
         join_null_safe(local, carried, [_RANGE, *group], "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in (*running, *totals)})
+        .withColumns(
+            {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in running}
+            | {name: F.coalesce(f"_carried.{name}", name) for name in totals}
+        )
         .drop(_RANGE, _WHOLE_TABLE, "_carried")
     )
 
@@ -56,9 +62,10 @@ def running_sums(
 def _carried_sums(
     ranged: DataFrame, group: Sequence[str], running: Mapping[str, Column], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """What other ranges add to a group's sums: at most two rows per range, however large the data.
+    """Per range and group: the running sums before the range, and the totals over all ranges.
 
-    Only the first and the last group of a range can continue in another range.
+    Only the first and the last group of a range can continue in another one, so there are at most
+    two rows per range, however large the data.
     """
     amounts = {**running, **totals}
     sums = ranged.groupBy(_RANGE, *group).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
@@ -69,11 +76,8 @@ def _carried_sums(
         .select(_RANGE, F.inline("ends"))
     )
     all_ranges = Window.partitionBy(*group)
-    up_to_here = all_ranges.orderBy(_RANGE)
-    carried = [
-        (F.sum(name).over(up_to_here if name in running else all_ranges) - F.col(name)).alias(name)
-        for name in amounts
-    ]
+    earlier_ranges = all_ranges.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.sum(name).over(earlier_ranges if name in running else all_ranges).alias(name) for name in amounts]
     return outer_groups.select(_RANGE, *group, F.struct(*carried).alias("_carried"))
 
 

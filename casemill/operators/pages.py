@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from casemill.functions.pages import page_offset, page_results
 from casemill.functions.values import record, total
 from casemill.operators.ordering import running_sums
 from casemill.schemas import PAGE_REPORT_SCHEMA, PAGE_SIZE
-from casemill.sources.workspace import pin
 
 OK = "ok"
 EMPTY = "empty"
@@ -20,6 +21,11 @@ ROW_TARGET = 10_000
 SNAPSHOT_EVERY = 1_000
 
 
+@cache
+def _parsed_body(report_schema: str) -> Column:
+    return F.when(F.isnotnull("page_offset"), page_results(F.col("body"), report_schema))
+
+
 def parse_pages(files: DataFrame, report_schema: str = PAGE_REPORT_SCHEMA) -> DataFrame:
     """One row per file: ``file_name``, ``page_offset``, ``status``, ``n_reports`` and ``reports``.
 
@@ -27,7 +33,6 @@ def parse_pages(files: DataFrame, report_schema: str = PAGE_REPORT_SCHEMA) -> Da
     complete JSON object whose results are a list or missing. Nothing is salvaged from those.
     """
     offset, reports = F.col("page_offset"), F.col("reports")
-    parsed = F.when(offset.isNotNull(), page_results(F.col("body"), report_schema))
     status = (
         F.when(offset.isNull(), IGNORED)
         .when(reports.isNull(), UNREADABLE)
@@ -37,7 +42,7 @@ def parse_pages(files: DataFrame, report_schema: str = PAGE_REPORT_SCHEMA) -> Da
     return (
         files.withColumn("page_offset", page_offset(F.col("file_name")))
         # Filters are not pushed through a generator, so later ones cannot parse the body again.
-        .select("file_name", "page_offset", F.explode(F.array(parsed)).alias("reports"))
+        .select("file_name", "page_offset", F.explode(F.array(_parsed_body(report_schema))).alias("reports"))
         .select("file_name", offset, status.alias("status"), F.array_size(reports).alias("n_reports"), reports)
     )
 
@@ -88,7 +93,7 @@ def page_gaps(inventory: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     Missing offsets are never listed one by one. Gap number g lies after the g-th readable page:
     that page says where the gap starts, and the pages up to the next readable one where it ends.
     """
-    pages = pin(inventory.where(F.col("status") != IGNORED).select("page_offset", is_readable().alias("readable")))
+    pages = inventory.where(F.col("status") != IGNORED).select("page_offset", is_readable().alias("readable"))
     offset, readable, gap = F.col("page_offset"), F.col("readable"), F.col("gap")
     ends_gap = record(
         gap=gap - readable.cast("int"),
@@ -119,7 +124,7 @@ def page_row_budget(inventory: DataFrame, row_target: int = ROW_TARGET) -> DataF
     Whole pages are taken in offset order until the target is met or a page is empty.
     """
     size = F.col("n_reports")
-    pages = pin(inventory.where(is_readable()).select("page_offset", size))
+    pages = inventory.where(is_readable()).select("page_offset", size)
     counted = running_sums(pages, ["page_offset"], {"rows_so_far": size, "empty_so_far": (size == 0).cast("int")})
     rows_before = F.col("rows_so_far") - size
     taken = (rows_before < row_target) & (F.col("empty_so_far") == 0)
@@ -128,7 +133,7 @@ def page_row_budget(inventory: DataFrame, row_target: int = ROW_TARGET) -> DataF
 
 def snapshot_points(inventory: DataFrame, every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Per page with reports: the rows so far, and a snapshot's name if that is a multiple of ``every``."""
-    pages = pin(inventory.where(F.col("status") == OK).select("page_offset", "n_reports"))
+    pages = inventory.where(F.col("status") == OK).select("page_offset", "n_reports")
     so_far = F.col("rows_so_far")
     name = F.when(so_far % every == 0, F.format_string("checkpoint_%d.csv", so_far))
     counted = running_sums(pages, ["page_offset"], {"rows_so_far": F.col("n_reports")})

@@ -8,6 +8,7 @@ and a quantile is read off the one or two values at its position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ def cumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_sums(counts, ["value"], {"n_up_to": n}, {"n_total": n, "value_total": n * F.col("value")}, by)
 
 
+@cache
 def quantile(share: float) -> Column:
     """Aggregate: the value at ``share * (n - 1)`` in sorted order, interpolated linearly."""
     position = (F.col("n_total") - 1) * share

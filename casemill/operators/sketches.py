@@ -14,9 +14,10 @@ ALL_PERIODS = "all"
 # 2^14 registers give a standard error of 0.8 percent.
 HLL_PRECISION = 14
 
-# A frequent-items sketch that tracks k items is off by at most 3.5 / k of all it has counted.
-TRACKED_KEYS = 10_000
-_SKETCH_ERROR_FACTOR = 3.5
+# The list of a frequent-items sketch that tracks k items is off by less than 6 / k of all that
+# the sketch has counted, also for the items that it leaves out.
+TRACKED_KEYS = 12_000
+_SKETCH_ERROR_FACTOR = 6
 
 # Sketches are merged in two steps, so that no task receives one from every input split.
 _MERGE_GROUPS = 256
@@ -79,28 +80,22 @@ def frequent_keys(keyed: DataFrame, min_share: float = 0.01, tracked: int = TRAC
     sketch, so the long tail of rare keys is never shuffled. If the reports hold so many keys that
     the sketch cannot guarantee this, the keys are counted exactly instead.
     """
-    merged = pin(
+    most_frequent = F.call_function("approx_top_k", F.col("drug_key"), F.lit(tracked), F.lit(tracked))
+    summaries = pin(
         _key_rows(keyed)
         .groupBy("merge_group")
-        .agg(
-            F.count_if("is_first").alias("n_reports"),
-            F.count("*").alias("n_counted"),
-            F.call_function("approx_top_k_accumulate", F.col("drug_key"), F.lit(tracked)).alias("sketch"),
-        )
-        .agg(
-            total("n_reports").alias("n_reports"),
-            total("n_counted").alias("n_counted"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-        )
+        .agg(F.count_if("is_first").alias("n_reports"), F.count("*").alias("n_counted"), most_frequent.alias("top"))
     )
-    n_reports, n_counted = merged.select("n_reports", "n_counted").first()
+    n_reports, n_counted = summaries.agg(total("n_reports"), total("n_counted")).first()
     tolerance = n_reports * min_share / 4
     if n_counted * _SKETCH_ERROR_FACTOR / tracked <= tolerance:
-        counts = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))))
+        counts = summaries.select(F.inline("top"))
     else:
-        counts = one_row_per_key(keyed).groupBy("drug_key").count()
+        counts = one_row_per_key(keyed).select("drug_key", F.lit(1))
     return (
-        counts.toDF("drug_key", "approx_reports")
+        counts.toDF("drug_key", "n")
+        .groupBy("drug_key")
+        .agg(F.sum("n").alias("approx_reports"))
         .where(F.isnotnull("drug_key") & (F.col("approx_reports") >= n_reports * min_share - tolerance))
         .withColumn("total_reports", F.lit(n_reports).cast("bigint"))
     )

@@ -54,9 +54,9 @@ def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     resolve = inputs.label_resolver(spark, data_dir, reused=True)
     half = math.ceil(enrichment.without_cached(keys, given).count() / 2)
 
-    stopped = inputs.working_cache(spark, data_dir)
-    stopped.fill(keys, resolve, keys_per_save=half, max_saves=1)
-    restarted = LookupCache(spark, stopped.versions.root)
+    path = inputs.working_cache(spark, data_dir).versions.root
+    LookupCache(spark, path, keys_per_save=half).fill(keys, resolve, max_saves=1)
+    restarted = LookupCache(spark, path)
     restarted.fill(keys, resolve)
 
     origins = given.select("drug_key", F.lit("cached").alias("origin"))

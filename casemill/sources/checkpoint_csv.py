@@ -6,6 +6,8 @@ the fields are split with a strict pattern and then cast to their declared types
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,24 +49,35 @@ def _typed(text: Column, data_type: str) -> Column:
     return F.when(text != "", text)
 
 
-def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its 13 typed fields and a ``reason`` for rejecting it, null if it is sound.
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    """From ``line`` to ``fields``, from those to the typed columns, and from both to the reason.
 
-    Blank lines and repeated headers are skipped. An empty field is null.
+    The first two are one-row generators, which keep later filters from repeating their work.
     """
-    line, fields = F.col("line"), F.col("fields")
+    fields = F.col("fields")
     texts = {name: F.get(fields, place) for place, name in enumerate(FIELD_TYPES)}
     values = {name: _typed(texts[name], data_type) for name, data_type in FIELD_TYPES.items()}
     reason = F.when(fields.isNull(), "bad_quoting").when(F.array_size(fields) != len(FIELD_TYPES), "wrong_field_count")
     for name, data_type in FIELD_TYPES.items():
         if data_type != "string":
             reason = reason.when(F.isnull(name) & (texts[name] != ""), f"bad_number:{name}")
-    # The generators keep later filters on the reason from splitting and casting the line again.
+    split = F.explode(F.array(_split_fields(F.col("line"))))
+    return split.alias("fields"), F.inline(F.array(record(**values))), reason.alias("reason")
+
+
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its 13 typed fields and a ``reason`` for rejecting it, null if it is sound.
+
+    Blank lines and repeated headers are skipped. An empty field is null.
+    """
+    fields, typed_columns, reason = _parsing_steps()
+    line = F.col("line")
     return (
         lines.where(has_text(line) & (line != HEADER))
-        .select("line_id", line, F.explode(F.array(_split_fields(line))).alias("fields"))
-        .select("line_id", line, fields, F.inline(F.array(record(**values))))
-        .select("line_id", line, *FIELD_TYPES, reason.alias("reason"))
+        .select("line_id", line, fields)
+        .select("*", typed_columns)
+        .select("line_id", line, *FIELD_TYPES, reason)
     )
 
 

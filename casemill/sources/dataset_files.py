@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.values import named, nan_as_null
 from casemill.schemas import DATASET_COLUMNS, LOADED_DATASET_SCHEMA
 from casemill.sources.filesystem import FileSystem
 from casemill.sources.versions import VersionedFolder
+from casemill.sources.workspace import stage
 
 FORMATS = ("csv", "parquet")
 
@@ -21,7 +22,6 @@ PACKED_KEYS_HEADER = "_drug_keys"
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -30,6 +30,8 @@ _CSV_DIALECT = {
 
 # Values may hold line breaks, so a reader cannot split a file. This keeps each one a small task.
 _ROWS_PER_CSV_FILE = 2_000_000
+# Enough for the smallest double.
+_MAX_FRACTION_DIGITS = 340
 
 
 def _check_format(file_format: str) -> None:
@@ -52,9 +54,17 @@ def write_dataset(rows: DataFrame, folder: str, file_format: str = "csv") -> Non
         dataset.write.parquet(folder)
 
 
+def _plain_decimal(number: Column) -> Column:
+    """A double as text without an exponent, which the strict line reader would reject."""
+    text = number.cast("string")
+    spelled_out = F.call_function("format_number", number, F.lit("0." + "#" * _MAX_FRACTION_DIGITS))
+    return F.when(text.contains("E"), spelled_out).otherwise(text)
+
+
 def write_unenriched_csv(rows: DataFrame, folder: str) -> None:
     """Write the twelve dataset columns and the packed ``drug_keys`` to a new folder."""
-    _write_csv(rows.select(*DATASET_COLUMNS, F.col("drug_keys").alias(PACKED_KEYS_HEADER)), folder)
+    columns = rows.select(*DATASET_COLUMNS, F.col("drug_keys").alias(PACKED_KEYS_HEADER))
+    _write_csv(columns.withColumn("patient_age", _plain_decimal(F.col("patient_age"))), folder)
 
 
 def load_dataset(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
@@ -71,3 +81,10 @@ def load_dataset(spark: SparkSession, path: str, file_format: str = "csv") -> Da
         return spark.read.parquet(location)
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     return spark.read.schema(LOADED_DATASET_SCHEMA).options(**_CSV_DIALECT, **strict).csv(location)
+
+
+def with_row_ids(dataset: DataFrame, id_column: str = "row_id") -> DataFrame:
+    """The dataset with unique ids. Exported files have none, so theirs follow the order of the scan."""
+    if id_column in dataset.columns:
+        return dataset
+    return stage(dataset.withColumn(id_column, F.monotonically_increasing_id()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def stream_parquet_folder(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
@@ -50,7 +52,7 @@ def start(
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(rows.sparkSession):
+    with _starting, _state_defaults(rows.sparkSession):
         return writer.option("checkpointLocation", f"{output}/progress").start()
 
 
