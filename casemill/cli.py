@@ -41,15 +41,17 @@ Options = argparse.Namespace
 
 
 def _endpoint(url: str, options: Options) -> Endpoint:
-    return Endpoint(HttpTransport(url), os.environ.get(API_KEY_VARIABLE), options.requests_per_minute, options.connections)
+    api_key = os.environ.get(API_KEY_VARIABLE)
+    return Endpoint(HttpTransport(url), api_key, options.requests_per_minute, options.connections)
 
 
 def _lookups(spark: SparkSession, options: Options) -> tuple[LookupCache, Resolver]:
-    cache = LookupCache(spark, options.cache, options.keys_per_save)
     if options.labels:
-        return cache, enrichment.label_table_resolver(spark.read.schema(LABEL_SCHEMA).parquet(options.labels), reused=True)
+        labels = spark.read.schema(LABEL_SCHEMA).parquet(options.labels)
+        return LookupCache(spark, options.cache), enrichment.label_table_resolver(labels, reused=True)
     call_log = CallLog(spark, options.call_log or f"{options.cache}/calls")
-    return cache, enrichment.remote_resolver(_endpoint(options.label_url, options), call_log)
+    resolve = enrichment.remote_resolver(_endpoint(options.label_url, options), call_log)
+    return LookupCache(spark, options.cache, options.keys_per_save), resolve
 
 
 def _pages(spark: SparkSession, path: str) -> DataFrame:
@@ -126,7 +128,8 @@ def watch_reports(spark: SparkSession, options: Options) -> None:
         job = ReportTriage(training.load_model(spark, options.model), *arguments)
     else:
         job = ReportEnrichment(*arguments)
-    job.start(runner.stream_parquet_folder(spark, options.inbox, STORED_REPORT_SCHEMA), options.every).awaitTermination()
+    reports = runner.stream_parquet_folder(spark, options.inbox, STORED_REPORT_SCHEMA)
+    job.start(reports, options.every).awaitTermination()
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
@@ -163,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lookups = argparse.ArgumentParser(add_help=False, parents=[quota])
     lookups.add_argument("--cache", required=True, help="folder of the lookup cache; created if absent")
-    lookups.add_argument("--keys-per-save", type=int, help="save the cache after about this many lookups")
+    lookups.add_argument("--keys-per-save", type=int, default=500, help="remote lookups between saves of the cache")
     lookups.add_argument("--call-log", help="folder of the log of label calls; by default inside the cache")
     label_source = lookups.add_mutually_exclusive_group(required=True)
     label_source.add_argument("--labels", help="Parquet table of drug labels")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60_000_000
 UNKNOWN_PERIOD = "unknown"
 
 
@@ -50,4 +50,4 @@ def month_name(day: Column) -> Column:
 def minute_start(instant: Column) -> Column:
     """The start of the UTC clock minute, whatever the session's time zone."""
     micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(60 * MICROS_PER_SECOND)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_MINUTE)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemill.concurrency import run_together
 from casemill.operators import checks, domains, profile, sampling
@@ -46,6 +45,9 @@ def discover(
             release.report("describe_categorical", profile.describe_categorical(counts, roles.coded))
             release.table("top_categories", profile.top_categories(counts, roles.categorical))
 
+        def count_classes() -> None:
+            release.report("class_distribution", checks.class_distribution(dataset, roles.target, required))
+
         verdict, *_ = run_together(
             spark,
             [
@@ -54,7 +56,7 @@ def discover(
                 describe_codes,
                 lambda: release.report("schema_info", profile.schema_info(dataset, roles)),
                 lambda: release.report("missing_profile", profile.missing_profile(dataset, roles.columns)),
-                lambda: release.report("class_distribution", checks.class_distribution(dataset, roles.target, required)),
+                count_classes,
                 lambda: release.table("head_rows", sampling.head_rows(dataset, id_column)),
             ],
         )

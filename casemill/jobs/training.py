@@ -28,7 +28,9 @@ def load_model(spark: SparkSession, output: str) -> RiskModel:
     return RiskModel.load(spark, current_release(spark, output).path(MODEL))
 
 
-def fit_alert_model(examples: DataFrame, inputs: ModelInputs = HOSPITALIZATION_INPUTS, goals: Goals = GOALS) -> RiskModel:
+def fit_alert_model(
+    examples: DataFrame, inputs: ModelInputs = HOSPITALIZATION_INPUTS, goals: Goals = GOALS
+) -> RiskModel:
     """A classifier whose threshold is lowered until it reaches the recall goal on the training rows."""
     train = in_split(examples, TRAIN)
     return classifier.with_recall_threshold(classifier.fit_classifier(train, inputs), train, goals)
@@ -49,12 +51,15 @@ def train_alert_model(
     with new_release(spark, output) as release:
         fit_alert_model(examples, inputs, goals).save(spark, release.path(MODEL))
         scored = RiskModel.load(spark, release.path(MODEL)).score(examples)
-        scores = release.table("scores", scored.select(id_column, "split_name", "target", "score", "threshold", "predicted"))
+        alerts = scored.select(id_column, "split_name", "target", "score", "threshold", "predicted")
+        scores = release.table("scores", alerts)
         release.report("test_metrics", evaluation.model_report(in_split(scores, TEST), "split_name", goals))
     return scores
 
 
-def train_ranking_model(examples: DataFrame, inputs: ModelInputs, output: str, id_column: str = "report_id") -> DataFrame:
+def train_ranking_model(
+    examples: DataFrame, inputs: ModelInputs, output: str, id_column: str = "report_id"
+) -> DataFrame:
     """Publish a classifier without a threshold, its scores and its test areas; return the scores."""
     spark = examples.sparkSession
     staged = stage(examples)

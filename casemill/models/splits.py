@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.values import percent, total
+
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
@@ -24,3 +26,20 @@ def with_split(rows: DataFrame, id_column: str, target: Column, test_every: int
 
 def in_split(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(F.col("split_name").isin(*names))
+
+
+def cases_on_both_sides(examples: DataFrame, case_column: str) -> DataFrame:
+    """One row: how many test rows share their case with a training row, which flatters a model."""
+    n_test, shared = F.col("n_test"), F.isnotnull(case_column) & (F.col("n_train") > 0) & (F.col("n_test") > 0)
+    n_seen = total(F.when(shared, n_test))
+    return (
+        examples.groupBy(case_column)
+        .agg(*[F.count_if(F.col("split_name") == name).alias(f"n_{name}") for name in (TRAIN, TEST)])
+        .agg(
+            F.count(case_column).alias("n_cases"),
+            F.count_if(shared).alias("n_shared_cases"),
+            total(n_test).alias("n_test_reports"),
+            n_seen.alias("n_seen_in_training"),
+            percent(n_seen, total(n_test)).alias("seen_pct"),
+        )
+    )

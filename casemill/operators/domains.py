@@ -42,5 +42,6 @@ def is_valid() -> Column:
 
 def rows_per_rule(judged: DataFrame) -> DataFrame:
     """For every rule, how many of the rows list it in ``broken_rules``."""
-    counts = [record(rule_name=name, n_rows=F.count_if(F.array_contains("broken_rules", name))) for name in DOMAIN_RULES]
+    broken = F.col("broken_rules")
+    counts = [record(rule_name=name, n_rows=F.count_if(F.array_contains(broken, name))) for name in DOMAIN_RULES]
     return judged.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

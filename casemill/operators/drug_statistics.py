@@ -72,27 +72,29 @@ def pair_hospitalization(keyed: DataFrame, min_reports: int = 2) -> DataFrame:
         rates.attach(one_row_per_key(combinations.where(F.array_size("drug_keys") > 1)))
         .dropna(subset="rate")
         .groupBy("combination", n_reports, n_hospitalized)
-        .agg(F.sort_array(F.collect_list("drug_key")).alias("keys"))
+        .agg(F.sort_array(F.collect_list(F.struct("drug_key", "rate"))).alias("keys"))
         .where(F.array_size("keys") > 1)
         .groupBy("keys")
         .agg(*weights)
     )
-    pairs = _pairs_of(reduced).groupBy("key_a", "key_b").agg(*weights).where(n_reports >= min_reports)
-    rated = pairs.withColumn("pair_rate", n_hospitalized / n_reports)
-    for side in ("a", "b"):
-        with_rate = rates.attach(rated.withColumn("drug_key", F.col(f"key_{side}")))
-        rated = with_rate.withColumnRenamed("rate", f"rate_{side}").drop("drug_key")
-    return rated
+    return (
+        _pairs_of(reduced)
+        .groupBy(F.col("a.drug_key").alias("key_a"), F.col("b.drug_key").alias("key_b"))
+        .agg(*weights, F.max("a.rate").alias("rate_a"), F.max("b.rate").alias("rate_b"))
+        .where(n_reports >= min_reports)
+        .withColumn("pair_rate", n_hospitalized / n_reports)
+        .select("key_a", "key_b", n_reports, n_hospitalized, "pair_rate", "rate_a", "rate_b")
+    )
 
 
 def _pairs_of(combinations: DataFrame) -> DataFrame:
-    """``key_a`` before ``key_b`` from each sorted list ``keys``; a long list is shared among tasks."""
+    """``a`` before ``b`` from each sorted list ``keys``; a long list is shared among tasks."""
     size = F.array_size("keys")
     partitions = int(combinations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         combinations.withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_PAIR_BLOCK))))
         .withColumn("keys", F.slice("keys", F.col("start"), size))
         .repartition(partitions, "keys")
-        .select("*", F.posexplode(F.slice("keys", 1, _PAIR_BLOCK)).alias("place", "key_a"))
-        .withColumn("key_b", F.explode(F.slice("keys", F.col("place") + 2, size)))
+        .select("*", F.posexplode(F.slice("keys", 1, _PAIR_BLOCK)).alias("place", "a"))
+        .withColumn("b", F.explode(F.slice("keys", F.col("place") + 2, size)))
     )

@@ -14,7 +14,7 @@ from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import Lookup
 from casemill.operators.label_matching import lookup_labels
 from casemill.schemas import TARGET, WARNING_FLAG
-from casemill.sources.workspace import stage
+from casemill.sources.workspace import pin, stage
 
 
 def distinct_keys(rows: DataFrame) -> DataFrame:
@@ -82,6 +82,16 @@ def enrich(rows: DataFrame, names: DataFrame, cache: DataFrame) -> DataFrame:
     return flag_reports(staged, cache.unionByName(looked_up.select(*cache.columns)))
 
 
+def reflag_affected(rows: DataFrame, changed_keys: DataFrame, flags: DataFrame) -> DataFrame:
+    """Only the rows with a changed key, flagged afresh, so that a flag may also be cleared.
+
+    Adds ``n_changed_keys``. The rows are read twice.
+    """
+    counted = count_keys_among(rows.withColumn("_keys", F.col("drug_keys")), changed_keys, "n_changed_keys")
+    affected = pin(counted.where(F.col("n_changed_keys") > 0).withColumnRenamed("_keys", "drug_keys"))
+    return flag_reports(affected.withColumn(WARNING_FLAG, F.lit(0)), flags)
+
+
 def flag_main_drug(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Replace each row's single ``drug_key`` by ``main_drug_warning``, straight from the labels."""
     staged = stage(rows)

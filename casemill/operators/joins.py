@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +46,23 @@ class Lookup:
         self.entries = pin(entries)
         self._key = tuple(key)
         self._hot_keys = hot_keys
-        self._small = fits_broadcast(self.entries)
+        self.is_broadcast = fits_broadcast(self.entries)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """The rows with the other columns of their entries, null where there is no entry."""
-        if self._small:
-            return self._join(rows, F.broadcast(self.entries), "left")
+        """The rows with the other columns of their entries, null where there is no entry.
+
+        Beyond the broadcast limit the rows are read three times, so stage them if they are costly.
+        """
+        join = partial(join_null_safe, key=self._key)
+        if self.is_broadcast:
+            return join(rows, F.broadcast(self.entries), how="left")
         counts = rows.groupBy(*self._key).agg(F.count("*").alias("_rows"))
         hot = F.broadcast(pin(counts.orderBy(F.desc("_rows")).limit(self._hot_keys).drop("_rows")))
-        hot_entries = F.broadcast(self._join(self.entries, hot, "left_semi"))
-        hot_rows = self._join(self._join(rows, hot, "left_semi"), hot_entries, "left")
-        other_rows = self._join(self._join(rows, hot, "left_anti"), self.entries.hint("merge"), "left")
+        hot_entries = F.broadcast(join(self.entries, hot, how="left_semi"))
+        hot_rows = join(join(rows, hot, how="left_semi"), hot_entries, how="left")
+        other_rows = join(join(rows, hot, how="left_anti"), self.entries.hint("merge"), how="left")
         return hot_rows.unionByName(other_rows)
 
-    def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(left, right, self._key, how)
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, keeping the left side's key columns."""

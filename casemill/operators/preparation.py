@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -28,6 +28,11 @@ GAP_INDICATORS = {
 LONG_TAILED = ("nb_drugs", "nb_reactions")
 
 
+def _value_for(name: str, value: str) -> Column:
+    """Aggregate: the ``value`` of the row whose ``column_name`` is ``name``, under that name."""
+    return F.max(F.when(F.col("column_name") == name, F.col(value))).alias(name)
+
+
 def learn_fill_values(
     dataset: DataFrame, medians: Sequence[str] = MEDIAN_FILLED, modes: Sequence[str] = MODE_FILLED
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def learn_fill_values(
         profile.numeric_distribution(dataset, medians)
         .groupBy("column_name")
         .agg(quantiles.quantile(0.5).alias("median"))
-        .agg(*[F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in medians])
+        .agg(*[_value_for(name, "median") for name in medians])
         .select("*", *most_frequent)
     )
 
@@ -102,18 +107,22 @@ def learn_category_codes(dataset: DataFrame, columns: Sequence[str] = ROLES.code
     return ranked.select("column_name", "category", (F.col("rank") - 1).cast("int").alias("code"))
 
 
-def encode_ordinal(rows: DataFrame, codes: DataFrame, columns: Sequence[str] = ROLES.coded) -> DataFrame:
-    """Add ``<column>_code`` for each column; -1 for null and for values that have no code."""
-    # One entry per category, with its code in each column, lets all the joins share one broadcast.
-    code_in = {name: f"_code_in_{name}" for name in columns}
-    entries = codes.groupBy("category").agg(
-        *[F.max(F.when(F.col("column_name") == name, F.col("code"))).alias(code_in[name]) for name in columns]
-    )
-    lookup = Lookup(entries, ["category"])
-    for name in columns:
-        coded = lookup.attach(rows.withColumn("category", F.col(name).cast("string")))
-        rows = coded.withColumn(f"{name}_code", F.coalesce(code_in[name], F.lit(-1))).drop("category", *code_in.values())
-    return rows
+def encode_ordinal(
+    rows: DataFrame, codes: DataFrame, id_column: str = "row_id", columns: Sequence[str] = ROLES.coded
+) -> DataFrame:
+    """The unique id and ``<column>_code`` for each column; -1 for null and for unseen values."""
+    lookup = Lookup(codes, ["column_name", "category"])
+    texts = rows.select(id_column, *[F.col(name).cast("string") for name in columns])
+    if lookup.is_broadcast:
+        # The joins share one broadcast, and the rows stay where they are.
+        coded = texts
+        for name in columns:
+            attached = lookup.attach(coded.withColumns({"column_name": F.lit(name), "category": F.col(name)}))
+            coded = attached.withColumn(name, F.col("code")).select(*texts.columns)
+    else:
+        cells = lookup.attach(texts.unpivot(id_column, list(columns), "column_name", "category"))
+        coded = cells.groupBy(id_column).agg(*[_value_for(name, "code") for name in columns])
+    return coded.select(id_column, *[F.coalesce(name, F.lit(-1)).alias(f"{name}_code") for name in columns])
 
 
 def learn_indicators(dataset: DataFrame, columns: Sequence[str] = ROLES.categorical) -> DataFrame:

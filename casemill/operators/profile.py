@@ -127,6 +127,7 @@ def numeric_histogram(distribution: DataFrame, bins: int = HISTOGRAM_BINS) -> Da
     edges_reached = F.array_size(F.filter("edges", lambda edge: edge <= F.col("value")))
     return (
         distribution.select("column_name", "value", "n")
+        # There is one axis per column.
         .join(F.broadcast(axes), "column_name")
         .groupBy("column_name", "median", "edges", (F.least(edges_reached, F.lit(bins)) - 1).alias("bin_no"))
         .agg(F.sum("n").alias("n"))

@@ -1,4 +1,4 @@
-"""Audits of the reports behind the dataset: leakage, completeness and drift."""
+"""Audits of the reports behind the dataset: leakage, repeats, completeness and drift."""
 
 from __future__ import annotations
 
@@ -39,6 +39,24 @@ def leakage_audit(reports: DataFrame, fields: Sequence[str] = LEAKING_FIELDS) ->
     return answers.agg(F.array(*audits).alias("audits")).select(F.inline("audits"))
 
 
+def redelivered_reports(reports: DataFrame) -> DataFrame:
+    """The nested reports that were collected more than once, as happens when pages shift under a run.
+
+    One row per group of reports equal in all but ``report_id``. Only a digest of each is shuffled.
+    """
+    content = F.to_json(F.struct(*[name for name in reports.columns if name != "report_id"]))
+    return (
+        reports.groupBy(F.unhex(F.sha2(content, 256)).alias("digest"), "safetyreportid")
+        .agg(
+            F.min("report_id").alias("first_report_id"),
+            F.max("report_id").alias("last_report_id"),
+            F.count("*").alias("n_deliveries"),
+        )
+        .where(F.col("n_deliveries") > 1)
+        .drop("digest")
+    )
+
+
 def completeness_by_sender(reports: DataFrame) -> DataFrame:
     """Per sender of nested reports: its reports and cases, what they lack, and their median age."""
     flat = flatten_reports(reports, keep=["sender", "safetyreportid"])

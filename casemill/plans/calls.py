@@ -22,3 +22,8 @@ def page_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_quota_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs together against the quota of 240 requests in any 60 seconds."""
     return call_audits.quota_peaks(read_table(spark, data_dir, "api_calls"))
+
+
+def collection_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each collection run achieved, how fast it called and how often it failed."""
+    return call_audits.run_summaries(read_table(spark, data_dir, "api_calls"))

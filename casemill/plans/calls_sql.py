@@ -31,3 +31,13 @@ FROM (
     SELECT called_at, count(*) OVER (ORDER BY epoch_us(called_at) RANGE 59999999 PRECEDING) AS recent FROM ({CALLS})
 ) GROUP BY minute_start
 """
+
+COLLECTION_RUN_SUMMARY_SQL = f"""
+SELECT run_id, min(called_at) AS started_at, max(called_at) AS ended_at, count(*) AS n_calls,
+       (n_calls - 1) * 60e6 / nullif(epoch_us(ended_at) - epoch_us(started_at), 0) AS calls_per_minute,
+       count(*) FILTER (answered IS NOT TRUE) AS n_failed,
+       count(DISTINCT page_offset) FILTER (answered AND endpoint = 'event') AS n_pages,
+       count(DISTINCT drug_key) FILTER (answered AND endpoint = 'label') AS n_keys
+FROM (SELECT *, http_status = 200 OR (http_status = 404 AND endpoint <> 'event') AS answered FROM ({CALLS}))
+GROUP BY run_id
+"""

@@ -67,7 +67,8 @@ def drug_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys and cases per month, year and overall, from stored monthly sketches."""
-    keyed = features.keyed_reports(read_table(spark, data_dir, "safety_reports"), keep=["receivedate", "safetyreportid"])
+    reports = read_table(spark, data_dir, "safety_reports")
+    keyed = features.keyed_reports(reports, keep=["receivedate", "safetyreportid"])
     summaries = StoredTable(spark, new_folder(spark, "monthly-summaries"), key=["month"])
     summaries.upsert(sketches.monthly_summaries(keyed))
     return sketches.distinct_counts_by_period(summaries.read())

@@ -9,7 +9,8 @@ from casemill.jobs import training
 from casemill.jobs.triage import build_review_queue
 from casemill.models import coefficients, evaluation, questions
 from casemill.models.baseline import RISK_GROUP, RateTable
-from casemill.models.splits import TEST, TRAIN, in_split
+from casemill.models.splits import TEST, TRAIN, cases_on_both_sides, in_split, with_split
+from casemill.operators.features import hospitalized
 from casemill.plans.inputs import enriched_reports
 from casemill.schemas import DATASET_COLUMNS
 from casemill.sources.tables import read_table
@@ -82,3 +83,9 @@ def predict_professional_reporter(spark: SparkSession, data_dir: str) -> DataFra
     """Train a classifier of whether a health professional wrote a report, and score every report."""
     examples = questions.reporter_examples(read_table(spark, data_dir, "safety_reports"))
     return training.train_ranking_model(examples, questions.REPORTER_INPUTS, new_folder(spark, "reporter-model"))
+
+
+def case_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test reports follow up or repeat a case that is also among the training reports."""
+    examples = with_split(read_table(spark, data_dir, "safety_reports"), "report_id", hospitalized())
+    return cases_on_both_sides(examples, "safetyreportid")

@@ -66,3 +66,14 @@ SELECT report_id, receivedate, score,
 FROM ({_scored(DATED_ENRICHED_REPORTS)})
 WHERE score >= (SELECT threshold FROM ({DECISION_THRESHOLDS_SQL}) WHERE policy = 'recall_target')
 """
+
+CASE_SPLIT_LEAKAGE_SQL = f"""
+SELECT count(DISTINCT safetyreportid) AS n_cases, count(DISTINCT safetyreportid) FILTER (seen) AS n_shared_cases,
+       count(*) FILTER (tested) AS n_test_reports, count(*) FILTER (seen) AS n_seen_in_training,
+       {ratio("100 * n_seen_in_training", "n_test_reports")} AS seen_pct
+FROM (
+    SELECT safetyreportid, report_id % 5 = 0 AS tested,
+           tested AND safetyreportid IN (SELECT safetyreportid FROM safety_reports WHERE report_id % 5 <> 0) AS seen
+    FROM safety_reports
+)
+"""

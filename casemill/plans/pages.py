@@ -26,7 +26,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the pages of the response folder from empty, damaged and stray files."""
     not_restorable = _files(spark, data_dir).where(~is_plain_file_name(F.col("file_name")))
-    files = restored_page_folder(spark, data_dir).unionByName(not_restorable.select("file_name", F.lit("").alias("body")))
+    names_only = not_restorable.select("file_name", F.lit("").alias("body"))
+    files = restored_page_folder(spark, data_dir).unionByName(names_only)
     return extraction.take_inventory(files, new_folder(spark, "inventory"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemill.jobs import preparation as preparation_jobs
 from casemill.operators import preparation
-from casemill.schemas import ROLES
 from casemill.sources.tables import read_table
 from casemill.sources.workspace import new_folder
 
@@ -26,8 +25,7 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical columns and the target as ordinal codes."""
     dataset = read_table(spark, data_dir, "dataset_rows")
-    coded = preparation.encode_ordinal(dataset, preparation.learn_category_codes(dataset))
-    return coded.select("row_id", *[f"{name}_code" for name in ROLES.coded])
+    return preparation.encode_ordinal(dataset, preparation.learn_category_codes(dataset))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

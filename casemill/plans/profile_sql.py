@@ -23,7 +23,8 @@ def cells(columns: Sequence[str], data_type: str) -> str:
 
 
 def _each_column(columns: Sequence[str], data_type: str) -> str:
-    return f"(SELECT unnest({list(columns)}) AS column_name) LEFT JOIN ({cells(columns, data_type)}) USING (column_name)"
+    names = f"SELECT unnest({list(columns)}) AS column_name"
+    return f"({names}) LEFT JOIN ({cells(columns, data_type)}) USING (column_name)"
 
 
 SCHEMA_INFO_SQL = f"""
@@ -101,7 +102,8 @@ SELECT *, (row_number() OVER (ORDER BY n_missing DESC, column_name))::INT AS mis
        CASE WHEN n_missing > 0 THEN row_number() OVER (PARTITION BY n_missing > 0 ORDER BY n_missing, column_name)
        END::INT AS chart_rank
 FROM (
-    SELECT column_name, count(row_id) - count(cell) AS n_missing, {ratio("100 * n_missing", "count(row_id)")} AS missing_pct
+    SELECT column_name, count(row_id) - count(cell) AS n_missing,
+           {ratio("100 * n_missing", "count(row_id)")} AS missing_pct
     FROM {_each_column(DATASET_COLUMNS, "VARCHAR")} GROUP BY column_name
 )
 """

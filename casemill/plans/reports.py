@@ -35,3 +35,8 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def completeness_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ages, outcomes and routes, traced to the companies that send the reports."""
     return report_quality.completeness_by_sender(_reports(spark, data_dir))
+
+
+def redelivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports collected more than once: the dataset's duplicates that are not just similar patients."""
+    return report_quality.redelivered_reports(_reports(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the report queries, with unnests and joins where Spark uses array functions."""
 
-from casemill.plans.shared_sql import decimal, integer, is_set, normalized, ratio, strip
+from casemill.plans.shared_sql import decimal, integer, is_set, normalized, strip
 from casemill.schemas import LEAKING_FIELDS
 
 # Reports from either origin are stated as rows (report_id, report), the latter being JSON.
@@ -125,3 +125,11 @@ SELECT sender, count(*) AS n_reports, count(DISTINCT safetyreportid) AS n_cases,
        median(patient_age) AS median_age
 FROM safety_reports JOIN ({REPORT_FEATURES_SQL}) USING (report_id) GROUP BY sender
 """
+
+REDELIVERED_REPORTS_SQL = """
+SELECT safetyreportid, first_report_id, last_report_id, n_deliveries FROM (
+    SELECT * EXCLUDE (report_id), min(report_id) AS first_report_id, max(report_id) AS last_report_id,
+           count(*) AS n_deliveries
+    FROM safety_reports GROUP BY ALL
+) WHERE n_deliveries > 1
+"""

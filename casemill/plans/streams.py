@@ -59,7 +59,8 @@ def stream_triage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly hospitalization share, kept current while reports arrive."""
-    return _final_totals(monitors.ClassBalance, read_table(spark, data_dir, "safety_reports").select("receivedate", TARGET))
+    reports = read_table(spark, data_dir, "safety_reports").select("receivedate", TARGET)
+    return _final_totals(monitors.ClassBalance, reports)
 
 
 def stream_drug_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ class DuplicateRows(Monitor):
     def aggregate(self, rows: DataFrame) -> DataFrame:
         own_group_and_all = F.array(F.struct(*named(nan_as_null(rows, DATASET_COLUMNS))), F.lit(None))
         return (
-            rows.select("row_id", F.current_timestamp().alias("batch_time"), F.explode(own_group_and_all).alias("values"))
+            rows.select("row_id", F.explode(own_group_and_all).alias("values"))
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("values")
             .agg(
                 F.min("row_id").alias("first_row_id"),

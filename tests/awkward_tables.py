@@ -32,7 +32,9 @@ def _maybe_list(pick, make, most):
 
 def _report(pick, bare_names=False):
     def names():
-        return pick.choice(NAMES) if bare_names and pick.random() < 0.4 else _maybe_list(pick, lambda: pick.choice(NAMES), 2)
+        if bare_names and pick.random() < 0.4:
+            return pick.choice(NAMES)
+        return _maybe_list(pick, lambda: pick.choice(NAMES), 2)
 
     def drug():
         harmonized = {field: names() for field in ("generic_name", "brand_name", "substance_name")}
@@ -97,7 +99,8 @@ def _page_files(pick):
         "batch_4800.json": f"[{body(1)}]",
         "batch_5100.json": "null",
         "batch_12000.json": "{'results': []}",
-        **dict.fromkeys(["BATCH_0.json", "batch_0.json\n", "batch_.json", "batch_٣.json", "batch_x:y [1].json"], body(1)),
+        **dict.fromkeys(["BATCH_0.json", "batch_0.json\n", "batch_.json", "batch_٣.json"], body(1)),
+        "batch_x:y [1].json": "{}",
         **dict.fromkeys([".hidden", "_SUCCESS", "../batch_0.json", "old/batch_0.json", "", "a%20b.gz"], body(1)),
     }
     return [(name, START, text) for name, text in bodies.items()]
@@ -108,7 +111,9 @@ def _labels(pick):
         return pick.choice([pick.choice(choices), _maybe_list(pick, lambda: pick.choice(choices), 2), None])
 
     def document():
-        warnings, marks, names = ["risk", "", "\xa0\n", 1, True, None], ["YES", "yes", " YES", "no", True], [*NAMES[6:], 5]
+        warnings = ["risk", "", "\xa0\n", 1, True, None]
+        marks = ["YES", "yes", " YES", "no", True]
+        names = [*NAMES[6:], 5]
         harmonized = {"generic_name": field(names), "brand_name": field(names), "has_black_box_warning": field(marks)}
         return json.dumps(
             {
@@ -120,7 +125,8 @@ def _labels(pick):
             }
         )
 
-    chain = [json.dumps({"generic_name": f"link {n * 7 % 23}", "brand_name": f"link {(n + 1) * 7 % 23}"}) for n in range(20)]
+    links = [f"link {number * 7 % 23}" for number in range(21)]
+    chain = [json.dumps({"generic_name": one, "brand_name": other}) for one, other in zip(links, links[1:])]
     sound = '{"generic_name": "alpha", "boxed_warning": "risk"}'
     bodies = [None, "", "{}", "[]", sound[:-1], sound + "}", f"[{sound}]", *[document() for _ in range(30)], *chain]
     return list(enumerate(bodies))
@@ -143,7 +149,8 @@ def _csv_lines(pick):
 
     def line():
         texts = [pick.choice(["048", "NA", " 1", "", '""', '"a,b"', '"a""b"', "a\\", '""""']) for _ in range(4)]
-        keys = "|".join(pick.choice(["ALPHA", " ALPHA\t", "alpha", "BETA", "DELTA", "OMEGA", "", " "]) for _ in range(3))
+        pieces = ["ALPHA", " ALPHA\t", "alpha", "BETA", "DELTA", "OMEGA", "", " "]
+        keys = "|".join(pick.choice(pieces) for _ in range(3))
         packed = pick.choice([keys, keys, f'"{keys}|SODIUM, BETA"', "DELTA", ""])
         return ",".join([*[number() for _ in range(5)], *texts, *[number() for _ in range(3)], packed])
 
@@ -172,7 +179,8 @@ def _dataset_row(pick, row_id):
 
 def _dataset(pick):
     distinct = [_dataset_row(pick, 0)[1:] for _ in range(150)]
-    return [(row_id, *pick.choice([distinct[0], *pick.sample(distinct, 2)])) for row_id in pick.sample(range(-99, 999), 400)]
+    row_ids = pick.sample(range(-99, 999), 400)
+    return [(row_id, *pick.choice([distinct[0], *pick.sample(distinct, 2)])) for row_id in row_ids]
 
 
 def _calls(pick):

@@ -17,7 +17,9 @@ from tests.support import frame, plan_of, values
 @pytest.mark.parametrize("by", [[], ["group"]])
 def test_running_sums_carry_over_ranges(spark_at_scale, by):
     pick = random.Random(1)
-    rows = [(pick.choice(["hot", "hot", None, str(pick.randrange(50))]), place, pick.randint(-5, 9)) for place in range(900)]
+    rows = [
+        (pick.choice(["hot", "hot", None, str(pick.randrange(50))]), place, pick.randint(-5, 9)) for place in range(900)
+    ]
     summed = running_sums(
         frame(spark_at_scale, rows, "group string, place int, amount int"),
         [F.desc("place")],
@@ -36,7 +38,11 @@ def test_running_sums_carry_over_ranges(spark_at_scale, by):
 
 def test_quantiles_and_spread_equal_numpy(spark_at_scale):
     generator = np.random.default_rng(2)
-    columns = {"far": 1e9 + generator.random(501), "tied": generator.integers(0, 4, 400) * 1.0, "two": np.array([1.0, 10.0])}
+    columns = {
+        "far": 1e9 + generator.random(501),
+        "tied": generator.integers(0, 4, 400) * 1.0,
+        "two": np.array([1.0, 10.0]),
+    }
     counts = [(name, float(value), n) for name, column in columns.items() for value, n in Counter(column).items()]
     shares = (0.0, 0.25, 0.5, 0.99, 1.0)
     measured = (
@@ -73,4 +79,5 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark_at_scale, nodes_per_c
     chain, spokes, ring = nodes[:60], nodes[60:150], nodes[150:]
     links = [*zip(chain, chain[1:]), *[(max(spokes), spoke) for spoke in spokes], *zip(ring, ring[1:] + ring[:1])]
     roots = component_roots(frame(spark_at_scale, links, "a int, b int"), nodes_per_contraction)
-    assert values(roots) == sorted((node, min(part)) for part in (chain, spokes, ring) for node in part if node != min(part))
+    expected = [(node, min(part)) for part in (chain, spokes, ring) for node in part if node != min(part)]
+    assert values(roots) == sorted(expected)

@@ -13,7 +13,8 @@ KEYED = "report_id bigint, seriousnesshospitalization int, drug_keys array<strin
 
 def test_pairs_of_very_long_reports_count_in_full(spark):
     pick, keys = random.Random(5), [f"K{number:03d}" for number in range(130)]
-    lists = [keys[:100], keys[30:], keys[:100], [f"rare {n}" for n in range(3000)], *[pick.sample(keys, 3) for _ in range(200)]]
+    long_lists = [keys[:100], keys[30:], keys[:100], [f"rare {n}" for n in range(3000)]]
+    lists = long_lists + [pick.sample(keys, 3) for _ in range(200)]
     rows = [(number, number % 2, listed) for number, listed in enumerate(lists)]
     shared, stays = Counter(), Counter()
     for _, stay, listed in rows[:3] + rows[4:]:
@@ -30,7 +31,8 @@ def test_frequent_keys_meet_their_guarantee_even_if_the_sketch_is_too_small(spar
     counts, n_reports = {"hot": 10_000, "at the limit": 300, "too rare": 149}, 30_000
     rows = [(n, 0, [f"once {n}", *[key for key, count in counts.items() if n < count]]) for n in range(n_reports)]
     found = values(sketches.frequent_keys(frame(spark, rows, KEYED).repartition(5), tracked=tracked))
-    assert found == [(key, pytest.approx(counts[key], abs=0.005 * n_reports), n_reports) for key in ("at the limit", "hot")]
+    frequent = ("at the limit", "hot")
+    assert found == [(key, pytest.approx(counts[key], abs=0.005 * n_reports), n_reports) for key in frequent]
 
 
 def test_no_reports_give_no_frequent_keys(spark):
@@ -41,13 +43,16 @@ def test_no_reports_give_no_frequent_keys(spark):
 def test_monthly_sketches_merge_into_years_and_a_total(spark):
     pick = random.Random(6)
     days = [date(2021, 1, 31), date(2021, 2, 1), date(2022, 1, 1), None]
-    rows = [(pick.choice(days), str(pick.randrange(20_000)), [f"K{pick.randrange(9_000)}", "hot"]) for _ in range(30_000)]
+    rows = [
+        (pick.choice(days), str(pick.randrange(20_000)), [f"K{pick.randrange(9_000)}", "hot"]) for _ in range(30_000)
+    ]
     rows += [(date(2023, 5, 5), None, []), (date(2024, 5, 5), "", [])]
     periods = defaultdict(list)
     for row in rows:
         for name in ("all", *([f"{row[0]:%Y}", f"{row[0]:%Y-%m}"] if row[0] else ["unknown"])):
             periods[name].append(row)
-    summaries = sketches.monthly_summaries(frame(spark, rows, "receivedate date, safetyreportid string, drug_keys array<string>"))
+    keyed = frame(spark, rows, "receivedate date, safetyreportid string, drug_keys array<string>")
+    summaries = sketches.monthly_summaries(keyed)
     assert values(sketches.distinct_counts_by_period(summaries)) == [
         (
             name,

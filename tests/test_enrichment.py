@@ -57,14 +57,15 @@ def test_the_best_field_and_then_the_lowest_label_answer_a_key(spark):
         {"openfda": {"generic_name": ["sodium alpha-beta", "gamma"], "substance_name": ["delta"]}},
         {"openfda": {"generic_name": "ALPHA"}, "brand_name": "old name", "boxed_warning": "risk"},
     )
-    keys = keys_frame(spark, "ALPHA", "alpha, beta", "BETA ALPHA", "BETA GAMMA", "SODIUM BETA", "ALP", "DELTA", "OLD", "?")
+    misses = ["BETA ALPHA", "BETA GAMMA", "SODIUM BETA", "ALP", "DELTA", "?"]
+    keys = keys_frame(spark, "ALPHA", "alpha, beta", "OLD", *misses)
     answers = label_matching.lookup_labels(keys, label_matching.label_names(labels))
     assert values(answers.dropna()) == [
         ("ALPHA", "openfda.generic_name", 1, 0),
         ("OLD", "brand_name", 2, 1),
         ("alpha, beta", "openfda.generic_name", 1, 0),
     ]
-    assert answers.where("label_id IS NULL AND has_warning = 0").count() == 6
+    assert answers.where("label_id IS NULL AND has_warning = 0").count() == len(misses)
     assert "NestedLoop" not in plan_of(answers) and "Cartesian" not in plan_of(answers)
 
 
@@ -124,7 +125,8 @@ def test_malformed_csv_lines_are_set_aside_with_a_reason(spark, cache, resolve,
     # Made up for the test: lines that are damaged on purpose.
     lines = [HEADER, sound + '"SAFE, ""X""| risky"', sound + '"open', sound + "A,B", "old" + sound, "", sound]
     rows = jobs.enrich_checkpoint(frame(spark, enumerate(lines), CSV_LINE_SCHEMA), cache, resolve, output)
-    assert values(rows) == [(number, 7.0, 1, 1, 6, 1, "2", "5", "048", "NA", flag, 0, 1) for number, flag in ((1, 1), (6, 0))]
+    typed = (7.0, 1, 1, 6, 1, "2", "5", "048", "NA")
+    assert values(rows) == [(1, *typed, 1, 0, 1), (6, *typed, 0, 0, 1)]
     assert values(current_release(spark, output).read("rejected_lines")) == [
         (2, "bad_quoting", lines[2]),
         (3, "wrong_field_count", lines[3]),
@@ -133,7 +135,8 @@ def test_malformed_csv_lines_are_set_aside_with_a_reason(spark, cache, resolve,
 
 
 def test_cached_answers_stand_until_a_refresh_corrects_them(spark, tmp_path, cache, resolve, output):
-    reports = reports_frame(spark, report(0, "risky"), report(1, "safe"), report(2, "safe", "risky"), report(3, "other"))
+    drugs = [["risky"], ["safe"], ["safe", "risky"], ["other"]]
+    reports = reports_frame(spark, *[report(number, *names) for number, names in enumerate(drugs)])
     table = str(tmp_path / "dataset")
     cache.replace(frame(spark, [("RISKY", 0), ("SAFE", 1), ("UNUSED", 1)], CACHE_SCHEMA))
     stale = jobs.enrich_reports(reports, cache, resolve, table)
@@ -141,7 +144,8 @@ def test_cached_answers_stand_until_a_refresh_corrects_them(spark, tmp_path, cac
     assert values(stale, "report_id", WARNING_FLAG) == [(0, 0), (1, 1), (2, 1), (3, 0)]
 
     assert values(jobs.refresh_warning_flags(reports, cache, resolve, table, output)) == [(0, 0, 1, 1), (1, 1, 0, 1)]
-    assert values(current_release(spark, output).read("changed_keys")) == [("RISKY", 0, 1), ("SAFE", 1, 0), ("UNUSED", 1, 0)]
+    changed_keys = current_release(spark, output).read("changed_keys")
+    assert values(changed_keys) == [("RISKY", 0, 1), ("SAFE", 1, 0), ("UNUSED", 1, 0)]
     assert values(cache.read()) == [("OTHER", 0), ("RISKY", 1), ("SAFE", 0), ("UNUSED", 0)]
     corrected = StoredTable(spark, table, key=["report_id"]).read()
     assert values(corrected, "report_id", WARNING_FLAG) == [(0, 1), (1, 0), (2, 1), (3, 0)]

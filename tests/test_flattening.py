@@ -107,7 +107,8 @@ def test_suspects_decide_route_and_keys(spark):
         report(2, drug("x", role="2", route="001"), drug("a"), drug("b", route="048")),
         report(3, None, drug("a", role="3", route="001")),
     )
-    assert values(features.flatten_reports(reports), "report_id", "nb_suspect_drugs", "route_of_admin", "drug_keys") == [
+    flat = features.flatten_reports(reports)
+    assert values(flat, "report_id", "nb_suspect_drugs", "route_of_admin", "drug_keys") == [
         (0, 0, "001", ["B", "A"]),
         (1, 1, None, []),
         (2, 2, None, ["A", "B"]),
@@ -129,7 +130,8 @@ def test_worst_is_the_highest_code_but_gravest_puts_fatal_first(spark):
 
 
 def test_ages_are_converted_by_their_unit(spark):
-    ages = [("3", "800"), ("30", None), ("360", " 802"), ("10957.5", "804"), ("262980", "805"), ("30", "?"), (None, "801")]
+    thirty_years = [("3", "800"), ("30", None), ("360", " 802"), ("10957.5", "804"), ("262980", "805")]
+    ages = [*thirty_years, ("30", "?"), (None, "801")]
     reports = reports_frame(spark, *[report(number, age=age, unit=unit) for number, (age, unit) in enumerate(ages)])
     assert values(features.refined_features(reports), "age_years") == [(None,)] * 2 + [(30.0,)] * 5
 

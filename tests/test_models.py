@@ -1,5 +1,3 @@
-from datetime import date
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -62,12 +60,14 @@ def test_coefficients_are_the_minimum_that_newtons_method_finds(spark, medium_ta
     filled = rows[list(PREDICTORS)].astype(float).apply(lambda column: column.fillna(column.mean()))
     x = np.column_stack([((filled - filled.mean()) / filled.std()).fillna(0), np.ones(len(rows))])
     y = rows[TARGET].to_numpy(float)
-    weights, ridge = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum()), np.diag([2 * PENALTY] * len(PREDICTORS) + [0])
+    weights = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
+    ridge = np.diag([2 * PENALTY] * len(PREDICTORS) + [0])
     beta = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ beta))
         beta -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + ridge, x.T @ (weights * (p - y)) + ridge @ beta)
-    assert dict(values(logistic_coefficients(dataset))) == pytest.approx(dict(zip((*PREDICTORS, "intercept"), beta)), abs=1e-6)
+    expected = dict(zip((*PREDICTORS, "intercept"), beta))
+    assert dict(values(logistic_coefficients(dataset))) == pytest.approx(expected, abs=1e-6)
 
 
 def test_one_class_gives_no_coefficients_and_a_constant_score(spark, output):
@@ -93,12 +93,13 @@ def test_the_threshold_is_the_highest_that_reaches_the_recall_goal(trained):
 
 
 def test_test_targets_do_not_reach_the_model(examples, trained):
-    flipped = examples.withColumn("target", F.when(F.col("split_name") == "test", 1 - F.col("target")).otherwise(F.col("target")))
+    flipped = examples.withColumn("target", F.expr("if(split_name = 'test', 1 - target, target)"))
     assert training.fit_alert_model(flipped).threshold == pytest.approx(trained[0].first().threshold)
 
 
 def test_a_saved_model_scores_missing_unseen_and_extreme_values(spark, trained):
-    changes = [dict.fromkeys(DATASET_COLUMNS), {"country": "unseen"}, {"patient_age": None}, {"patient_age": float("nan")}]
+    missing_ages = [{"patient_age": None}, {"patient_age": float("nan")}]
+    changes = [dict.fromkeys(DATASET_COLUMNS), {"country": "unseen"}, *missing_ages]
     rows = dataset_frame(spark, *changes, {"nb_drugs": 900}, {"nb_drugs": 2**31 - 1})
     scores = [score for _, score in values(training.load_model(spark, trained[1]).score(rows), "row_id", "score")]
     assert all(0 < score < 1 for score in scores) and scores[2] == scores[3] and scores[4] == scores[5]
@@ -120,7 +121,8 @@ def test_the_candidate_with_the_best_pr_auc_is_saved(spark, examples, baseline_p
     chosen = scores[scores.selected].sort_values("row_id")
     assert scores.model_no.nunique() == 3 and len(scores) == 3 * len(chosen)
     assert chosen.pr_auc.min() == scores.pr_auc.max() >= baseline_pr_auc
-    assert list(held_out(training.load_model(spark, output).score(examples)).sort_values("row_id").score) == list(chosen.score)
+    saved = held_out(training.load_model(spark, output).score(examples)).sort_values("row_id")
+    assert list(saved.score) == list(chosen.score)
 
 
 def test_each_year_is_scored_well_by_a_model_of_the_years_before(spark, medium_tables):
@@ -135,11 +137,13 @@ def test_each_year_is_scored_well_by_a_model_of_the_years_before(spark, medium_t
 
 def test_a_year_is_no_fold_until_earlier_years_hold_both_classes(spark, output):
     dataset = dataset_frame(spark, {}, {TARGET: 1}).withColumnRenamed("row_id", "report_id")
-    dated = dataset.withColumn("receivedate", F.add_months(F.lit(date(2021, 1, 1)), F.col("report_id").cast("int") * 12))
+    dated = dataset.withColumn("receivedate", F.expr("make_date(2021 + int(report_id), 1, 1)"))
     assert training.validate_over_time(dated, output).isEmpty()
 
 
-@pytest.mark.parametrize("query, least_auc", [(models.predict_death, 0.70), (models.predict_professional_reporter, 0.65)])
+@pytest.mark.parametrize(
+    "query, least_auc", [(models.predict_death, 0.70), (models.predict_professional_reporter, 0.65)]
+)
 def test_the_other_questions_are_learned(spark, medium_tables, query, least_auc):
     scores = query(spark, medium_tables)
     assert scores.where("score BETWEEN 0 AND 1").count() == read_table(spark, medium_tables, "safety_reports").count()

@@ -90,7 +90,8 @@ def test_the_latest_snapshot_is_exported(spark, output):
 
 
 def test_the_unenriched_csv_reads_back_as_it_was_written(spark, output):
-    reports = [report(0, drug('a, "b"', route="048"), "c\\", age=age, occurcountry="NA") for age in ("7", "0.0001", "2" * 9)]
+    ages = ("7", "0.0001", "222222222")
+    reports = [report(0, drug('a, "b"', route="048"), "c\\", age=age, occurcountry="NA") for age in ages]
     rows = extraction.extract_dataset(files_frame(spark, FILES | {"batch_600.json": page(*reports)}), output)
     release = current_release(spark, output)
     parsed = checkpoint_csv.parse_csv_lines(checkpoint_csv.read_csv_lines(spark, release.path("unenriched_dataset")))

@@ -24,7 +24,7 @@ def test_histograms_equal_numpy_at_the_edges_and_for_a_constant_column(spark):
     expected = []
     for name, column in (("constant", [7.0] * 63), ("steps", range(63))):
         counts, edges = np.histogram(column, 30)
-        expected += [(name, number, edges[number], edges[number + 1], counts[number], np.median(column)) for number in range(30)]
+        expected += [(name, n, edges[n], edges[n + 1], counts[n], np.median(column)) for n in range(30)]
     assert values(histogram) == expected
 
 
@@ -70,7 +70,8 @@ def test_checks_take_other_roles_and_thresholds(spark):
     roles = ColumnRoles(numeric=("weight",), categorical=(), target="sick")
     required = checks.Requirements(min_rows=2, min_features=2, max_minority_share=0.5)
     report = checks.constraint_checks(checks.dataset_summary(table, roles), roles, required)
-    assert values(report.where("NOT passed"), "check_name", "observed") == [("categorical_columns", 0.0), ("feature_count", 1.0)]
+    failed = report.where("NOT passed")
+    assert values(failed, "check_name", "observed") == [("categorical_columns", 0.0), ("feature_count", 1.0)]
 
 
 def test_a_sample_depends_on_the_seed_alone(spark):
@@ -83,7 +84,8 @@ def test_a_sample_depends_on_the_seed_alone(spark):
 
 
 def test_the_written_sample_holds_the_returned_rows(spark, output):
-    sample = discovery.export_sample(dataset_frame(spark, *[{"nb_drugs": n} for n in range(30)]), output, size=5, seed=1)
+    dataset = dataset_frame(spark, *[{"nb_drugs": n} for n in range(30)])
+    sample = discovery.export_sample(dataset, output, size=5, seed=1)
     assert sample.count() == 5 and values(load_dataset(spark, output)) == values(sample, *DATASET_COLUMNS)
 
 
@@ -100,13 +102,15 @@ def test_every_row_is_either_valid_or_quarantined(spark, small_tables, output):
     dataset = read_table(spark, small_tables, "dataset_rows")
     quarantine = discovery.validate_domains(dataset, output)
     release = current_release(spark, output)
-    assert sorted(values(release.read("valid_rows"), "row_id") + values(quarantine, "row_id")) == values(dataset, "row_id")
+    written = values(release.read("valid_rows"), "row_id") + values(quarantine, "row_id")
+    assert sorted(written) == values(dataset, "row_id")
     broken = quarantine.select(F.explode("broken_rules")).groupBy("col").count()
     assert values(release.read("rows_per_rule").where("n_rows > 0")) == values(broken) != []
 
 
 def test_saved_fill_values_serve_later_rows(spark, output):
-    learned_from = [{"patient_age": age, "route_of_admin": route} for age, route in ((10.0, "b"), (21.0, "a"), (NAN, None))]
+    ages_and_routes = [(10.0, "b"), (21.0, "a"), (NAN, None)]
+    learned_from = [{"patient_age": age, "route_of_admin": route} for age, route in ages_and_routes]
     preparation_jobs.impute(dataset_frame(spark, *learned_from), output)
     later = dataset_frame(spark, {"patient_age": NAN, "worst_reaction_outcome": 4.0, "route_of_admin": None})
     filled = preparation.fill_gaps(later, current_release(spark, output).read("fill_values"))

@@ -47,7 +47,8 @@ def test_a_run_that_fails_leaves_the_previous_outputs_current(spark, output):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert workspace.new_folder(cluster(**{"spark.checkpoint.dir": "hdfs://shared/"}), "x").startswith("hdfs://shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -57,14 +58,16 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_an_export_replaces_the_earlier_one_and_keeps_every_value(spark, output, file_format):
     texts = ["NA", "048", " padded\t", 'say "a,b"', "a\nb", "a\r\nb", "a\rb", "\\", '"', '""', "#", "é錠", "null", " "]
-    dataset = dataset_frame(spark, *[{"country": text} for text in texts], {"patient_age": 1e-7}, dict.fromkeys(DATASET_COLUMNS))
+    extremes = [{"patient_age": 1e-7}, dict.fromkeys(DATASET_COLUMNS)]
+    dataset = dataset_frame(spark, *[{"country": text} for text in texts], *extremes)
     discovery.export_dataset(dataset_frame(spark, {}), output, file_format)
     discovery.export_dataset(dataset, output, file_format)
     assert values(load_dataset(spark, output, file_format)) == values(dataset, *DATASET_COLUMNS)
 
 
 def test_missing_values_are_written_as_empty_fields(spark, output):
-    discovery.export_dataset(dataset_frame(spark, {"patient_age": float("nan"), "patient_sex": "", "country": None}), output)
+    gaps = {"patient_age": float("nan"), "patient_sex": "", "country": None}
+    discovery.export_dataset(dataset_frame(spark, gaps), output)
     (file,) = Path(current_release(spark, output).path("dataset")).glob("*.csv")
     assert file.read_text().splitlines() == [",".join(DATASET_COLUMNS), ",2,1,1.0,1,,5,048,,0,1,0"]
 
@@ -86,7 +89,8 @@ def test_the_latest_version_of_each_case_wins_and_merging_again_changes_nothing(
         return report(report_id, safetyreportid=number, safetyreportversion=version)
 
     table = CaseTable(spark, output)
-    table.load_stored(reports_frame(spark, case(50, "a", 9), case(51, "b", 2), case(52, "b", 2), case(53, "c", 1), case(54, None, 1)))
+    stored = [case(50, "a", 9), case(51, "b", 2), case(52, "b", 2), case(53, "c", 1), case(54, None, 1)]
+    table.load_stored(reports_frame(spark, *stored))
     served = page(case(0, "a", "10"), case(1, "b", "x"), case(2, "c", 1), case(3, "d", None), case(4, None, "1"))
     for _ in range(2):
         CaseTable(spark, output).merge_fetched(page_reports(files_frame(spark, {"batch_0.json": served})))

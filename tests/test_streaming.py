@@ -95,7 +95,7 @@ def test_a_call_counts_once_and_in_its_own_minute_however_late(spark, deliver, o
     now = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
     def calls(*rows):
-        made = [(call_id, 1, now - timedelta(days=age), "event", 0, None, None, status) for call_id, age, status in rows]
+        made = [(n, 1, now - timedelta(days=age), "event", 0, None, None, status) for n, age, status in rows]
         return frame(spark, made, CALL_SCHEMA)
 
     first = run(monitors.CallHealth(spark, output), deliver(calls((1, 0, 200), (2, 0, 429))))
