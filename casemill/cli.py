@@ -63,6 +63,10 @@ def _reports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_REPORT_SCHEMA).parquet(path)
 
 
+def _batch_limit(options: Options) -> dict[str, str]:
+    return {"maxBytesPerTrigger": str(options.batch_gigabytes * 2**30)} if options.batch_gigabytes else {}
+
+
 def collect(spark: SparkSession, options: Options) -> None:
     """Fetch report pages into a folder, continuing from what it already holds."""
     endpoint = _endpoint(options.url, options)
@@ -117,7 +121,7 @@ def train(spark: SparkSession, options: Options) -> None:
 
 def watch_pages(spark: SparkSession, options: Options) -> None:
     """Flatten pages as they land in a folder."""
-    files = stream_page_folder(spark, options.pages, **runner.ARRIVAL_OPTIONS)
+    files = stream_page_folder(spark, options.pages, **runner.ARRIVAL_OPTIONS, **_batch_limit(options))
     PageIngest(spark, options.output).start(files, options.every).awaitTermination()
 
 
@@ -128,14 +132,14 @@ def watch_reports(spark: SparkSession, options: Options) -> None:
         job = ReportTriage(training.load_model(spark, options.model), *arguments)
     else:
         job = ReportEnrichment(*arguments)
-    reports = runner.stream_parquet_folder(spark, options.inbox, STORED_REPORT_SCHEMA)
+    reports = runner.stream_parquet_folder(spark, options.inbox, STORED_REPORT_SCHEMA, **_batch_limit(options))
     job.start(reports, options.every).awaitTermination()
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
     """Keep running totals over Parquet files that land in a folder."""
     monitor_type, schema = MONITORS[options.kind]
-    rows = runner.stream_parquet_folder(spark, options.inbox, schema)
+    rows = runner.stream_parquet_folder(spark, options.inbox, schema, **_batch_limit(options))
     monitor_type(spark, options.output).start(rows, options.every).awaitTermination()
 
 
@@ -177,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument("--every", help='interval such as "1 minute"; without it, stop once caught up')
+    trigger.add_argument("--batch-gigabytes", type=int, help="work off a backlog in batches of this size")
 
     collecting = command(collect, "url", "pages", "call_log", parents=[quota])
     collecting.add_argument("--rows", type=int, help="stop once the folder holds this many reports")

@@ -149,7 +149,7 @@ def approx_quantiles(
     dataset: DataFrame,
     columns: Sequence[str] = ROLES.numeric,
     percents: Sequence[int] = (25, 50, 75, 99),
-    rank_error: float = 0.0005,
+    rank_error: float = 0.0002,
 ) -> DataFrame:
     """Values near the given percentiles, from one pass with a fixed-size sketch per column."""
     shares = [pct / 100 for pct in percents]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +23,8 @@ class StoredTable:
     table that was never written reads as empty.
     """
 
+    write_options: Mapping[str, str] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -49,6 +51,7 @@ class StoredTable:
         upserts = [version for version in live if version.kind == _UPSERT]
         if not upserts:
             return rows
+        self._require_key()
         changes = self._latest_changes(upserts)
         same_key = [rows[name].eqNullSafe(changes[name]) for name in self._key]
         return rows.join(changes, same_key, "left_anti").unionByName(changes)
@@ -69,14 +72,17 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, one per key, in place of any stored rows with the same keys."""
-        if not self._key:
-            raise ValueError("Only a table with a key can be upserted")
+        self._require_key()
         self._write(rows, _UPSERT if self.exists() else FULL)
 
+    def _require_key(self) -> None:
+        if not self._key:
+            raise ValueError(f"The table at {self.versions.root} needs its key to apply upserts")
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         self._schema = self._schema or rows.schema
         with self.versions.publish(kind) as folder:
-            rows.select(*self._schema.names).write.parquet(folder)
+            rows.select(*self._schema.names).write.options(**self.write_options).parquet(folder)
         if self._key and kind != FULL and len(self.versions.live()) > self._compact_after:
             self.replace(self.read())
 

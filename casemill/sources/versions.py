@@ -7,6 +7,7 @@ Nothing is ever deleted here: ``superseded`` names what a retention policy may c
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from casemill.sources.filesystem import FileSystem
 
 FULL = "full"
 
+_VERSION_NAME = re.compile(r"(?P<number>\d{6,})\.(?P<kind>[\w-]+)\.[0-9a-f]{8}")
+
 
 class Version(NamedTuple):
     number: int
@@ -33,13 +36,13 @@ class VersionedFolder:
         self._markers = f"{self.root}/_published"
         self._fs = FileSystem(spark, self.root)
 
+    def _versions_named_in(self, folder: str) -> list[Version]:
+        names = filter(None, map(_VERSION_NAME.fullmatch, self._fs.list_names(folder)))
+        return sorted(Version(int(name["number"]), name["kind"], f"{self.root}/{name[0]}") for name in names)
+
     def history(self) -> list[Version]:
         """All published versions, oldest first."""
-        versions = []
-        for name in self._fs.list_names(self._markers):
-            number, kind, _ = name.split(".")
-            versions.append(Version(int(number), kind, f"{self.root}/{name}"))
-        return sorted(versions)
+        return self._versions_named_in(self._markers)
 
     def live(self) -> list[Version]:
         """The last full version and the partial ones published since."""
@@ -48,9 +51,11 @@ class VersionedFolder:
         return history[start:]
 
     def superseded(self) -> list[str]:
-        """The subfolders that no new reader will open."""
+        """The subfolders that no new reader will open: replaced ones, and those of failed runs."""
         live = self.live()
-        return [version.path for version in self.history() if live and version.number < live[0].number]
+        present = self._versions_named_in(self.root)
+        newest = live[-1].number if live else 0
+        return [version.path for version in present if version.number <= newest and version not in live]
 
     def current(self) -> str:
         """The subfolder that was published last."""

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Write options for rows of hundreds of kilobytes. A Parquet scan decodes thousands of rows at a
+# time, but never more than one row group, so small row groups keep it within a task's memory.
+LARGE_ROWS = {"parquet.block.row.count.limit": "128"}
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -19,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="casemill-"))
     return context.getCheckpointDir()
@@ -41,12 +49,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute the rows now into a Parquet table in the shared folder, and read them from there.
 
     Meant for results with a row per report, whose readers gain from column pruning.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**write_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from casemill.sources.workspace import is_single_machine
+
 # By default a file source ignores files a week older than the newest it has seen. Late files count here.
 ARRIVAL_OPTIONS = {"maxFileAge": "36500d"}
 
@@ -32,9 +34,13 @@ def stream_parquet_folder(spark: SparkSession, folder: str, schema: StructType |
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's default of 200 overwhelms a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -96,10 +96,10 @@ def test_a_stopped_run_keeps_its_lookups_and_no_key_is_resolved_twice(spark, tmp
         return resolve(keys)
 
     keys, path = keys_frame(spark, "RISKY", *map(str, range(29))), str(tmp_path / "cache")
-    first = LookupCache(spark, path, keys_per_save=10).fill(keys, noting, max_saves=1)
+    first = LookupCache(spark, path, keys_per_save=10).fill(keys, noting, max_saves=1).counts
     assert 0 < first.n_looked_up == LookupCache(spark, path).read().count() < 30
-    assert LookupCache(spark, path).fill(keys, noting) == (30, first.n_looked_up, 30 - first.n_looked_up)
-    assert LookupCache(spark, path).fill(keys, refuse_lookups) == (30, 30, 0)
+    assert LookupCache(spark, path).fill(keys, noting).counts == (30, first.n_looked_up, 30 - first.n_looked_up)
+    assert LookupCache(spark, path).fill(keys, refuse_lookups).counts == (30, 30, 0)
     assert sorted(asked) == values(keys) == values(LookupCache(spark, path).read(), "drug_key")
 
 

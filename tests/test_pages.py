@@ -1,5 +1,7 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from casemill.jobs import extraction
@@ -113,3 +115,10 @@ def test_the_archive_replaces_only_changed_pages(spark, output):
     expected = {name: body for name, body in (FILES | repaired).items() if name[6:-5].isdigit()}
     assert dict(values(extraction.PageArchive(spark, output).files())) == expected
     assert spark.read.parquet(archive.versions.current()).count() == len(repaired)
+
+
+def test_the_archive_has_row_groups_that_a_scan_can_hold(spark, output):
+    archive = extraction.PageArchive(spark, output)
+    archive.save_pages(files_frame(spark, {f"batch_{300 * n}.json": page() for n in range(300)}).coalesce(1))
+    (file,) = Path(archive.versions.current()).glob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups == 3

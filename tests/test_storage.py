@@ -11,6 +11,7 @@ from casemill.sources import workspace
 from casemill.sources.dataset_files import FORMATS, load_dataset
 from casemill.sources.outputs import current_release, new_release
 from casemill.sources.stored_table import StoredTable
+from casemill.sources.versions import VersionedFolder
 from tests.support import dataset_frame, files_frame, frame, page, report, reports_frame, values
 
 PAIRS = "key string, value int"
@@ -26,6 +27,8 @@ def test_upserts_replace_rows_by_key_also_across_compaction(spark, output):
         assert values(StoredTable(spark, output, key=["key"]).read()) == values(frame(spark, expected.items(), PAIRS))
     assert [version.kind for version in table.versions.live()] == ["full", "upsert"]
     assert len(table.versions.superseded()) == 4
+    with pytest.raises(ValueError, match="needs its key"):
+        StoredTable(spark, output).read()
 
 
 def test_a_replayed_batch_is_appended_once(spark, output):
@@ -45,6 +48,19 @@ def test_a_run_that_fails_leaves_the_previous_outputs_current(spark, output):
     assert current_release(spark, output).read("numbers").count() == 1
 
 
+def test_replaced_and_abandoned_runs_are_named_but_not_deleted(spark, output):
+    with new_release(spark, output) as replaced:
+        replaced.table("numbers", spark.range(1))
+    with pytest.raises(ZeroDivisionError), new_release(spark, output) as abandoned:
+        abandoned.table("numbers", spark.range(2))
+        raise ZeroDivisionError
+    with new_release(spark, output) as latest:
+        latest.table("numbers", spark.range(3))
+        assert VersionedFolder(spark, output).superseded() == []
+    assert VersionedFolder(spark, output).superseded() == [replaced.folder, abandoned.folder]
+    assert replaced.read("numbers").count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
