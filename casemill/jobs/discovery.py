@@ -9,7 +9,7 @@ from casemill.operators import checks, domains, profile, sampling
 from casemill.schemas import ROLES, ColumnRoles
 from casemill.sources.dataset_files import DATASET, load_dataset, with_row_ids, write_dataset
 from casemill.sources.outputs import new_release
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 
 def discover(

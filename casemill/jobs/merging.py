@@ -10,7 +10,7 @@ from casemill.operators import cache_files, cases
 from casemill.sources.lookup_cache import LookupCache
 from casemill.sources.outputs import new_release
 from casemill.sources.stored_table import StoredTable
-from casemill.sources.workspace import stage
+from casemill.workspace import stage
 
 
 def import_cache_files(files: DataFrame, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ from casemill.models.questions import HOSPITALIZATION_INPUTS
 from casemill.models.splits import TEST, TRAIN, in_split
 from casemill.schemas import TARGET
 from casemill.sources.outputs import current_release, new_release
-from casemill.sources.workspace import stage
+from casemill.workspace import stage
 
 MODEL = "model"
 CANDIDATES = (classifier.LOGISTIC, classifier.FOREST, classifier.TREE)

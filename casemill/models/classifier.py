@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casemill.concurrency import run_together
 from casemill.models.evaluation import GOALS, Goals, precision_recall_curve, recall_threshold
 from casemill.models.preprocessing import ModelInputs, learn_preprocessing
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 SEED = 42
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.values import named, nan_as_null, record
 from casemill.schemas import ROLES, TARGET, WARNING_FLAG
+from casemill.workspace import pin
 
 PREDICTORS = (*ROLES.numeric, WARNING_FLAG, "is_concomitant_present")
 PENALTY = 0.005
@@ -41,7 +42,7 @@ def logistic_coefficients(
         for name, (mean, std) in zip(predictors, moments)
     ]
     class_size = F.when(F.col(target) == 1, n_positive).otherwise(n_rows - n_positive)
-    examples = (
+    examples = pin(
         rows.groupBy(*rows.columns)
         .agg((F.count("*") * 0.5 / class_size).alias("weight"))
         .select(target, "weight", array_to_vector(F.array(*scaled)).alias("features"))

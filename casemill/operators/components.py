@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import Lookup
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 # A task emits what it has contracted and starts afresh once it holds this many nodes.
 NODES_PER_CONTRACTION = 500_000

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from casemill.functions.values import record, total
 from casemill.operators.features import one_row_per_key
-from casemill.operators.joins import Lookup
 from casemill.operators.ordering import running_sums
 from casemill.schemas import TARGET
-from casemill.sources.workspace import pin
-
-# A report's pairs are formed in blocks of this many first keys, and the blocks are spread over tasks.
-_PAIR_BLOCK = 32
 
 
 def key_usage(keyed: DataFrame) -> DataFrame:
@@ -50,51 +45,3 @@ def hospitalization_odds(usage: DataFrame, keyed: DataFrame) -> DataFrame:
         "odds_ratio": F.try_divide(with_key_yes * others_no, with_key_no * others_yes),
     }
     return usage.withColumn("overall", overall).withColumns(measures).drop("overall")
-
-
-def pair_hospitalization(keyed: DataFrame, min_reports: int = 2) -> DataFrame:
-    """The pairs of keys that share at least ``min_reports`` reports, with their and each key's rate.
-
-    Reports are never joined to reports. Two exact reductions come before any pair is formed:
-    reports with the same keys become one weighted combination, and keys too rare to be in a
-    frequent pair are taken out, which makes more combinations equal.
-    """
-    n_reports, n_hospitalized = F.col("n_reports"), F.col("n_hospitalized")
-    weights = [F.sum(n_reports).alias("n_reports"), F.sum(n_hospitalized).alias("n_hospitalized")]
-    combinations = pin(
-        keyed.groupBy(F.sort_array("drug_keys").alias("drug_keys"))
-        .agg(F.count("*").alias("n_reports"), F.sum(TARGET).alias("n_hospitalized"))
-        .withColumn("combination", F.monotonically_increasing_id())
-    )
-    key_totals = one_row_per_key(combinations).groupBy("drug_key").agg(*weights).where(n_reports >= min_reports)
-    rates = Lookup(key_totals.select("drug_key", (n_hospitalized / n_reports).alias("rate")), ["drug_key"])
-    reduced = (
-        rates.attach(one_row_per_key(combinations.where(F.array_size("drug_keys") > 1)))
-        .dropna(subset="rate")
-        .groupBy("combination", n_reports, n_hospitalized)
-        .agg(F.sort_array(F.collect_list(F.struct("drug_key", "rate"))).alias("keys"))
-        .where(F.array_size("keys") > 1)
-        .groupBy("keys")
-        .agg(*weights)
-    )
-    return (
-        _pairs_of(reduced)
-        .groupBy(F.col("a.drug_key").alias("key_a"), F.col("b.drug_key").alias("key_b"))
-        .agg(*weights, F.max("a.rate").alias("rate_a"), F.max("b.rate").alias("rate_b"))
-        .where(n_reports >= min_reports)
-        .withColumn("pair_rate", n_hospitalized / n_reports)
-        .select("key_a", "key_b", n_reports, n_hospitalized, "pair_rate", "rate_a", "rate_b")
-    )
-
-
-def _pairs_of(combinations: DataFrame) -> DataFrame:
-    """``a`` before ``b`` from each sorted list ``keys``; a long list is shared among tasks."""
-    size = F.array_size("keys")
-    partitions = int(combinations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        combinations.withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_PAIR_BLOCK))))
-        .withColumn("keys", F.slice("keys", F.col("start"), size))
-        .repartition(partitions, "keys")
-        .select("*", F.posexplode(F.slice("keys", 1, _PAIR_BLOCK)).alias("place", "a"))
-        .withColumn("b", F.explode(F.slice("keys", F.col("place") + 2, size)))
-    )

@@ -14,7 +14,7 @@ from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import Lookup
 from casemill.operators.label_matching import lookup_labels
 from casemill.schemas import TARGET, WARNING_FLAG
-from casemill.sources.workspace import pin, stage
+from casemill.workspace import pin, stage
 
 
 def distinct_keys(rows: DataFrame) -> DataFrame:

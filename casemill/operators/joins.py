@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 # With this many of the most frequent keys set apart, no other key holds over 0.01% of the rows.
 HOT_KEYS = 10_000

@@ -19,7 +19,7 @@ from casemill.functions.text import tokens
 from casemill.functions.values import total
 from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import Lookup
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 NO_MATCH = "none"
 

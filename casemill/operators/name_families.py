@@ -10,7 +10,7 @@ from casemill.operators.components import component_roots
 from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import Lookup
 from casemill.operators.label_matching import label_name_lists
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 
 def name_families(labels: DataFrame) -> DataFrame:

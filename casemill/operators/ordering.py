@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import join_null_safe
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"

@@ -14,7 +14,7 @@ from casemill.operators.features import flatten_reports
 from casemill.operators.joins import join_null_safe
 from casemill.operators.profile import category_counts
 from casemill.schemas import DATASET_COLUMNS, LEAKING_FIELDS, TARGET
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 _OPTIONAL_FEATURES = {"age": "patient_age", "outcome": "worst_reaction_outcome", "route": "route_of_admin"}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.values import month_name, total
 from casemill.operators.features import one_row_per_key
-from casemill.sources.workspace import pin
+from casemill.workspace import pin
 
 ALL_PERIODS = "all"
 

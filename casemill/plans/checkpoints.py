@@ -9,7 +9,7 @@ from casemill.operators import enrichment, features
 from casemill.plans.inputs import checkpoint_rows
 from casemill.schemas import WARNING_FLAG
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder, stage
+from casemill.workspace import new_folder, stage
 
 
 def read_checkpoint_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.operators import drug_statistics, enrichment, features, label_matching, sketches
+from casemill.operators import drug_pairs, drug_statistics, enrichment, features, label_matching, sketches
 from casemill.operators.name_families import name_families
 from casemill.plans.inputs import report_keys, searchable_labels
 from casemill.sources.stored_table import StoredTable
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder, stage
+from casemill.workspace import new_folder, stage
 
 
 def drug_report_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def drug_hospitalization_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_pair_hospitalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of drugs suspected together, with their hospitalization rate and that of each drug."""
-    return drug_statistics.pair_hospitalization(report_keys(spark, data_dir))
+    return drug_pairs.pair_hospitalization(report_keys(spark, data_dir))
 
 
 def drug_name_families(spark: SparkSession, data_dir: str) -> DataFrame:

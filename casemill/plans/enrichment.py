@@ -14,7 +14,7 @@ from casemill.plans import inputs
 from casemill.schemas import DATASET_COLUMNS, TARGET, WARNING_FLAG
 from casemill.sources.lookup_cache import LookupCache
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder, pin
+from casemill.workspace import new_folder, pin
 
 
 def build_hospitalization_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

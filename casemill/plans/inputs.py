@@ -12,7 +12,7 @@ from casemill.sources.checkpoint_csv import accepted_lines, parse_csv_lines
 from casemill.sources.lookup_cache import LookupCache, Resolver
 from casemill.sources.page_folder import read_page_folder, write_page_folder
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder
+from casemill.workspace import new_folder
 
 
 def restored_page_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from casemill.operators.features import hospitalized
 from casemill.plans.inputs import enriched_reports
 from casemill.schemas import DATASET_COLUMNS
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder
+from casemill.workspace import new_folder
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

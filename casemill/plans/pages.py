@@ -12,7 +12,7 @@ from casemill.plans.inputs import restored_page_folder
 from casemill.schemas import TARGET
 from casemill.sources.page_folder import is_plain_file_name
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder
+from casemill.workspace import new_folder
 
 _HEADLINE_FIELDS = f"""
     safetyreportid string, occurcountry string, {TARGET} string,
@@ -25,6 +25,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the pages of the response folder from empty, damaged and stray files."""
+    # A name that cannot stand in a folder, such as one with a slash, is a stray file all the same.
     not_restorable = _files(spark, data_dir).where(~is_plain_file_name(F.col("file_name")))
     names_only = not_restorable.select("file_name", F.lit("").alias("body"))
     files = restored_page_folder(spark, data_dir).unionByName(names_only)

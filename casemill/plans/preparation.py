@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemill.jobs import preparation as preparation_jobs
 from casemill.operators import preparation
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder
+from casemill.workspace import new_folder
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from casemill.operators import checks, profile, sampling
 from casemill.schemas import ROLES
 from casemill.sources.dataset_files import load_dataset
 from casemill.sources.tables import read_table, table_path
-from casemill.sources.workspace import new_folder
+from casemill.workspace import new_folder
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:

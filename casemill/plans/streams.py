@@ -15,11 +15,11 @@ from casemill.plans.inputs import label_resolver, working_cache
 from casemill.schemas import TARGET
 from casemill.sources.outputs import new_release
 from casemill.sources.tables import read_table
-from casemill.sources.workspace import new_folder
 from casemill.streaming import monitors
 from casemill.streaming.enrichment import ReportEnrichment, ReportTriage
 from casemill.streaming.ingest import PageIngest
 from casemill.streaming.replay import replay_pages, replay_table
+from casemill.workspace import new_folder
 
 
 def _final_totals(monitor_type: type[monitors.Monitor], rows: DataFrame) -> DataFrame:

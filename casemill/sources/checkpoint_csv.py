@@ -15,7 +15,7 @@ from casemill.functions.text import has_text, parse_decimal, parse_int
 from casemill.functions.values import record
 from casemill.schemas import DATASET_COLUMNS, DATASET_TYPES
 from casemill.sources.dataset_files import PACKED_KEYS_HEADER
-from casemill.sources.workspace import stage
+from casemill.workspace import stage
 
 FIELD_TYPES = {**DATASET_TYPES, "drug_keys": "string"}
 HEADER = ",".join((*DATASET_COLUMNS, PACKED_KEYS_HEADER))

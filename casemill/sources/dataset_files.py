@@ -9,7 +9,7 @@ from casemill.functions.values import named, nan_as_null
 from casemill.schemas import DATASET_COLUMNS, LOADED_DATASET_SCHEMA
 from casemill.sources.filesystem import FileSystem
 from casemill.sources.versions import VersionedFolder
-from casemill.sources.workspace import stage
+from casemill.workspace import stage
 
 FORMATS = ("csv", "parquet")
 

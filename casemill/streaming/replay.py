@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemill.sources.filesystem import FileSystem
 from casemill.sources.page_folder import stream_page_folder, write_page_folder
-from casemill.sources.workspace import new_folder
 from casemill.streaming.runner import ARRIVAL_OPTIONS, stream_parquet_folder
+from casemill.workspace import new_folder
 
 DELIVERIES = 3
 

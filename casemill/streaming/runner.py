@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from casemill.sources.workspace import is_single_machine
+from casemill.workspace import is_single_machine
 
 # By default a file source ignores files a week older than the newest it has seen. Late files count here.
 ARRIVAL_OPTIONS = {"maxFileAge": "36500d"}

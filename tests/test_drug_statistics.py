@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from casemill.operators import drug_statistics, sketches
+from casemill.operators import drug_pairs, sketches
 from tests.support import frame, values
 
 KEYED = "report_id bigint, seriousnesshospitalization int, drug_keys array<string>"
@@ -21,11 +21,18 @@ def test_pairs_of_very_long_reports_count_in_full(spark):
         for pair in combinations(sorted(listed), 2):
             shared[pair] += 1
             stays[pair] += stay
-    pairs = drug_statistics.pair_hospitalization(frame(spark, rows, KEYED))
+    pairs = drug_pairs.pair_hospitalization(frame(spark, rows, KEYED))
     expected = sorted((*pair, n, stays[pair]) for pair, n in shared.items() if n >= 2)
     assert values(pairs, "key_a", "key_b", "n_reports", "n_hospitalized") == expected
 
 
+def test_one_enormous_report_is_not_paired_with_itself(spark):
+    keys = [f"K{number:05d}" for number in range(20_000)]
+    rows = [(-1, 1, keys), *[(number, 0, keys[number : number + 2]) for number in range(0, len(keys), 2)]]
+    pairs = drug_pairs.pair_hospitalization(frame(spark, rows, KEYED))
+    assert values(pairs) == [(*listed, 2, 1, 0.5, 0.5, 0.5) for _, _, listed in rows[1:]]
+
+
 @pytest.mark.parametrize("tracked", [sketches.TRACKED_KEYS, 10])
 def test_frequent_keys_meet_their_guarantee_even_if_the_sketch_is_too_small(spark, tracked):
     counts, n_reports = {"hot": 10_000, "at the limit": 300, "too rare": 149}, 30_000

@@ -12,7 +12,7 @@ from casemill.schemas import DATASET_COLUMNS, ColumnRoles
 from casemill.sources.dataset_files import load_dataset
 from casemill.sources.outputs import current_release
 from casemill.sources.tables import read_table, table_path
-from tests.support import as_result, assert_same_result, dataset_frame, frame, run_sql, values
+from tests.support import as_result, assert_same_result, dataset_frame, frame, plan_of, run_sql, values
 
 NAN = float("nan")
 SUMMARY = "n_rows bigint, n_hospitalized bigint, minority_share double, max_missing_pct double, n_duplicates bigint"
@@ -49,6 +49,11 @@ def test_approximate_quantiles_are_within_a_thousandth_in_rank(spark):
             assert abs((column <= estimate).mean() - pct / 100) <= 0.001
 
 
+def test_top_categories_are_cut_in_every_task_before_the_shuffle(spark, small_tables):
+    top = profile.top_categories(profile.category_counts(read_table(spark, small_tables, "dataset_rows")))
+    assert "12, Partial" in plan_of(top)
+
+
 @pytest.mark.parametrize(
     "figures, failing",
     [

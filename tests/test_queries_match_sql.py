@@ -9,6 +9,7 @@ from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import as_result, assert_same_result, run_sql
 
 STATED = [name for name in QUERIES if sql_statement(name)]
+UNSTATED = [name for name in QUERIES if not sql_statement(name)]
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +40,10 @@ def results(request, settings):
 def test_query_matches_its_statement(tables, name, settings, results):
     _, data_dir = settings[tables]
     assert_same_result(results[tables, name].result(), run_sql(sql_statement(name), data_dir))
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_estimates_and_models_cope_without_rows(tables, name, results):
+    _, rows = results[tables, name].result()
+    assert len(rows) == (20 if name == "approx_numeric_quantiles" else 0)

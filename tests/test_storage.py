@@ -3,11 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from casemill import workspace
 from casemill.jobs import discovery
 from casemill.jobs.merging import CaseTable
 from casemill.operators.pages import page_reports
 from casemill.schemas import DATASET_COLUMNS
-from casemill.sources import workspace
 from casemill.sources.dataset_files import FORMATS, load_dataset
 from casemill.sources.outputs import current_release, new_release
 from casemill.sources.stored_table import StoredTable
