@@ -45,21 +45,18 @@ def discover(
             release.report("describe_categorical", profile.describe_categorical(counts, roles.coded))
             release.table("top_categories", profile.top_categories(counts, roles.categorical))
 
+        def describe_columns() -> None:
+            info = release.report("schema_info", profile.schema_info(dataset, roles))
+            release.report("missing_profile", profile.missing_profile(info))
+
+        def show_first_rows() -> None:
+            release.table("head_rows", sampling.head_rows(dataset, id_column))
+
         def count_classes() -> None:
             release.report("class_distribution", checks.class_distribution(dataset, roles.target, required))
 
-        verdict, *_ = run_together(
-            spark,
-            [
-                judge,
-                describe_numbers,
-                describe_codes,
-                lambda: release.report("schema_info", profile.schema_info(dataset, roles)),
-                lambda: release.report("missing_profile", profile.missing_profile(dataset, roles.columns)),
-                count_classes,
-                lambda: release.table("head_rows", sampling.head_rows(dataset, id_column)),
-            ],
-        )
+        parts = [judge, describe_numbers, describe_codes, describe_columns, show_first_rows, count_classes]
+        verdict, *_ = run_together(spark, parts)
     return verdict
 
 

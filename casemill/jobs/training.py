@@ -12,12 +12,12 @@ from casemill.concurrency import run_together
 from casemill.models import classifier, evaluation
 from casemill.models.classifier import Learner, RiskModel
 from casemill.models.evaluation import GOALS, Goals
-from casemill.models.preprocessing import ModelInputs
+from casemill.models.preprocessing import ModelInputs, weighted_examples
 from casemill.models.questions import HOSPITALIZATION_INPUTS
 from casemill.models.splits import TEST, TRAIN, in_split
 from casemill.schemas import TARGET
 from casemill.sources.outputs import current_release, new_release
-from casemill.workspace import stage
+from casemill.workspace import pin, stage
 
 MODEL = "model"
 CANDIDATES = (classifier.LOGISTIC, classifier.FOREST, classifier.TREE)
@@ -32,7 +32,7 @@ def fit_alert_model(
     examples: DataFrame, inputs: ModelInputs = HOSPITALIZATION_INPUTS, goals: Goals = GOALS
 ) -> RiskModel:
     """A classifier whose threshold is lowered until it reaches the recall goal on the training rows."""
-    train = in_split(examples, TRAIN)
+    train = weighted_examples(in_split(examples, TRAIN), inputs)
     return classifier.with_recall_threshold(classifier.fit_classifier(train, inputs), train, goals)
 
 
@@ -63,7 +63,7 @@ def train_ranking_model(
     """Publish a classifier without a threshold, its scores and its test areas; return the scores."""
     spark = examples.sparkSession
     staged = stage(examples)
-    model = classifier.fit_classifier(in_split(staged, TRAIN), inputs)
+    model = classifier.fit_classifier(weighted_examples(in_split(staged, TRAIN), inputs), inputs)
     with new_release(spark, output) as release:
 
         def score_and_report() -> DataFrame:
@@ -88,7 +88,7 @@ def select_model(
     Returns each candidate's test scores beside its result. Ties go to the earlier candidate.
     """
     spark = examples.sparkSession
-    train, test = in_split(examples, TRAIN), in_split(examples, TEST)
+    train, test = weighted_examples(in_split(examples, TRAIN), inputs), in_split(examples, TEST)
     models = classifier.fit_classifiers(train, inputs, candidates)
     scored = [
         model.score(test).select(
@@ -99,7 +99,7 @@ def select_model(
     by = ["model_no", "model_name"]
     with new_release(spark, output) as release:
         scores = release.table("scores", reduce(DataFrame.unionByName, scored))
-        areas = stage(evaluation.ranking_metrics(evaluation.precision_recall_curve(scores, by), by))
+        areas = pin(evaluation.ranking_metrics(evaluation.precision_recall_curve(scores, by), by))
         best = areas.agg(F.max_by("model_no", F.struct("pr_auc", -F.col("model_no")))).first()[0] or 1
         comparison = release.report("comparison", areas.withColumn("selected", F.col("model_no") == best))
         models[best - 1].save(spark, release.path(MODEL))
@@ -135,7 +135,7 @@ def validate_over_time(
     )
 
     def score_fold(fold: int) -> DataFrame:
-        train = rows.where(year < fold)
+        train = weighted_examples(rows.where(year < fold), inputs)
         model = classifier.with_best_f1_threshold(classifier.fit_classifier(train, inputs), train)
         return model.score(rows.where(year == fold)).drop(*inputs.columns)
 

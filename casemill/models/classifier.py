@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from casemill.concurrency import run_together
 from casemill.models.evaluation import GOALS, Goals, precision_recall_curve, recall_threshold
-from casemill.models.preprocessing import ModelInputs, learn_preprocessing
-from casemill.workspace import pin
+from casemill.models.preprocessing import WEIGHT, ModelInputs, learn_preprocessing
 
 SEED = 42
 
@@ -71,45 +70,43 @@ class RiskModel:
         return cls(PipelineModel.read().session(spark).load(f"{folder}/pipeline"), threshold)
 
 
-def fit_classifiers(train: DataFrame, inputs: ModelInputs, learners: Sequence[Learner]) -> list[RiskModel]:
-    """Learn one preprocessing, and a classifier per learner, from rows with a 0/1 ``target``.
+def fit_classifiers(examples: DataFrame, inputs: ModelInputs, learners: Sequence[Learner]) -> list[RiskModel]:
+    """Learn one preprocessing, and a classifier per learner, from ``weighted_examples``.
 
-    Equal rows become one weighted example, so a learner's many passes read only the distinct
-    ones. If a class is absent there is nothing to tell apart, and every row gets the same score.
+    If a class is absent there is nothing to tell apart, and every row gets the same score.
     """
-    examples = pin(train.groupBy(*inputs.columns, "target").agg(F.count("*").cast("double").alias("_weight")))
     lowest, highest = examples.agg(F.min("target"), F.max("target")).first()
     if lowest == highest:
         constant = SQLTransformer(statement=f"SELECT *, {highest or 0}D AS _rate FROM __THIS__")
         return [RiskModel(PipelineModel([constant]))] * len(learners)
-    preprocessing = learn_preprocessing(train, inputs)
+    preprocessing = learn_preprocessing(examples, inputs)
     vectors = preprocessing.transform(examples)
 
     def fit(learner: Learner) -> RiskModel:
         estimator = learner.estimator(
             featuresCol="_features",
             labelCol="target",
-            weightCol="_weight",
+            weightCol=WEIGHT,
             probabilityCol="_probability",
             rawPredictionCol="_margin",
             predictionCol="_prediction",
         )
         return RiskModel(PipelineModel([*preprocessing.stages, estimator.fit(vectors)]))
 
-    return run_together(train.sparkSession, [partial(fit, learner) for learner in learners])
+    return run_together(examples.sparkSession, [partial(fit, learner) for learner in learners])
 
 
-def fit_classifier(train: DataFrame, inputs: ModelInputs, learner: Learner = LOGISTIC) -> RiskModel:
-    return fit_classifiers(train, inputs, [learner])[0]
+def fit_classifier(examples: DataFrame, inputs: ModelInputs, learner: Learner = LOGISTIC) -> RiskModel:
+    return fit_classifiers(examples, inputs, [learner])[0]
 
 
-def with_recall_threshold(model: RiskModel, train: DataFrame, goals: Goals = GOALS) -> RiskModel:
-    """The model alerting at the highest score that reaches the recall goal on the training rows."""
-    threshold = recall_threshold(precision_recall_curve(model.score(train)), goals)
+def with_recall_threshold(model: RiskModel, examples: DataFrame, goals: Goals = GOALS) -> RiskModel:
+    """The model alerting at the highest score that reaches the recall goal on ``weighted_examples``."""
+    threshold = recall_threshold(precision_recall_curve(model.score(examples), weight=WEIGHT), goals)
     return replace(model, threshold=1.0 if threshold is None else threshold)
 
 
-def with_best_f1_threshold(model: RiskModel, train: DataFrame) -> RiskModel:
-    """The model alerting at the score that gives the best F1 on the training rows."""
-    best = precision_recall_curve(model.score(train)).agg(F.max_by("threshold", F.struct("f1", "threshold")))
-    return replace(model, threshold=best.first()[0])
+def with_best_f1_threshold(model: RiskModel, examples: DataFrame) -> RiskModel:
+    """The model alerting at the score that gives the best F1 on ``weighted_examples``."""
+    curve = precision_recall_curve(model.score(examples), weight=WEIGHT)
+    return replace(model, threshold=curve.agg(F.max_by("threshold", F.struct("f1", "threshold"))).first()[0])

@@ -45,17 +45,21 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def precision_recall_curve(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The confusion counts and measures with each distinct score as the alert threshold.
 
     ``point_no`` counts from the highest threshold. ``positives`` and ``negatives`` are the rows
-    with exactly that score. Rows without a score are left out.
+    with exactly that score. A row counts ``weight`` times, or once; one without a score is left out.
     """
+
+    def rows_of_class(target: int) -> Column:
+        return total(F.when(F.col("target") == target, F.col(weight) if weight else 1))
+
     positives, negatives = F.col("positives"), F.col("negatives")
     steps = (
         scored.dropna(subset="score")
         .groupBy(*by, F.col("score").alias("threshold"))
-        .agg(F.count_if(F.col("target") == 1).alias("positives"), F.count_if(F.col("target") == 0).alias("negatives"))
+        .agg(rows_of_class(1).alias("positives"), rows_of_class(0).alias("negatives"))
     )
     summed = running_sums(
         steps,

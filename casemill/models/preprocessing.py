@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.concurrency import run_together
-from casemill.functions.values import nan_as_null
-from casemill.operators.profile import MISSING_CATEGORY, category_counts, top_categories
+from casemill.operators import profile, quantiles
+from casemill.workspace import pin
+
+WEIGHT = "_weight"
 
 # The rarer values of a column share one slot with unseen ones, which bounds the size of a model.
 MAX_CATEGORIES = 30
@@ -32,18 +34,28 @@ class ModelInputs:
         return (*self.quantities, *self.codes)
 
 
+def weighted_examples(train: DataFrame, inputs: ModelInputs) -> DataFrame:
+    """The distinct training rows, each with the number of its copies as weight.
+
+    This is the only pass over the rows: preprocessing, classifier and threshold all learn from it.
+    """
+    return pin(profile.equal_row_groups(train, inputs.columns, by=["target"]).agg(F.count("*").alias(WEIGHT)))
+
+
 def _code_as_text(name: str, data_type: str) -> str:
     """SQL for a code's text. Numbers go through a double, so that 6 and 6.0 are the same code."""
     text = name if data_type == "string" else f"CAST(nanvl(CAST({name} AS DOUBLE), NULL) + 0.0D AS STRING)"
-    return f"coalesce({text}, '{MISSING_CATEGORY}')"
+    return f"coalesce({text}, '{profile.MISSING_CATEGORY}')"
 
 
-def _learn_quantities(train: DataFrame, names: tuple[str, ...]) -> list[str]:
+def _learn_quantities(examples: DataFrame, names: tuple[str, ...]) -> list[str]:
     """SQL for each quantity, filled with its median and capped, and for an indicator of its gaps."""
-    sketches = [F.percentile_approx(value, [0.25, 0.5, 0.75]) for value in nan_as_null(train, names).values()]
+    distribution = profile.numeric_distribution(examples, names, WEIGHT)
+    measured = distribution.groupBy("column_name").agg(F.array(*map(quantiles.quantile, (0.25, 0.5, 0.75))))
+    quartiles = dict(measured.collect())
     expressions = []
-    for name, quartiles in zip(names, train.agg(*sketches).first()):
-        q1, median, q3 = quartiles or (0, 0, 0)
+    for name in names:
+        q1, median, q3 = quartiles.get(name, (0, 0, 0))
         reach = OUTLIER_REACH * max(q3 - q1, 1)
         value = f"nanvl(CAST({name} AS DOUBLE), NULL)"
         expressions += [
@@ -58,24 +70,22 @@ def _sql_text(text: str) -> str:
     return "'" + re.sub(r"[^A-Za-z0-9]", lambda found: f"\\U{ord(found[0]):08X}", text) + "'"
 
 
-def _learn_vocabularies(texts: DataFrame) -> dict[str, list[str]]:
-    frequent = top_categories(category_counts(texts, texts.columns), texts.columns, MAX_CATEGORIES)
-    vocabularies: dict[str, list[str]] = {name: [] for name in texts.columns}
-    for row in sorted(frequent.collect()):
+def _learn_vocabularies(examples: DataFrame, texts: dict[str, str]) -> dict[str, list[str]]:
+    """The most frequent values of each code, given the SQL for its text."""
+    codes = examples.selectExpr(WEIGHT, *[f"{text} AS {name}" for name, text in texts.items()])
+    counts = profile.category_counts(codes, list(texts), weight=WEIGHT)
+    vocabularies: dict[str, list[str]] = {name: [] for name in texts}
+    for row in sorted(profile.top_categories(counts, list(texts), MAX_CATEGORIES).collect()):
         vocabularies[row.column_name].append(row.category)
     return vocabularies
 
 
-def learn_preprocessing(train: DataFrame, inputs: ModelInputs) -> PipelineModel:
+def learn_preprocessing(examples: DataFrame, inputs: ModelInputs) -> PipelineModel:
     """A pipeline that fills gaps, caps outliers, one-hot encodes the codes and adds ``_features``."""
-    types = dict(train.dtypes)
+    spark, types = examples.sparkSession, dict(examples.dtypes)
     texts = {name: _code_as_text(name, types[name]) for name in inputs.codes}
     quantities, vocabularies = run_together(
-        train.sparkSession,
-        [
-            lambda: _learn_quantities(train, inputs.quantities),
-            lambda: _learn_vocabularies(train.selectExpr(*[f"{text} AS {name}" for name, text in texts.items()])),
-        ],
+        spark, [lambda: _learn_quantities(examples, inputs.quantities), lambda: _learn_vocabularies(examples, texts)]
     )
     slots = {
         f"_slot_{name}": f"array_position(array({', '.join(map(_sql_text, known))}), {texts[name]})"
@@ -83,7 +93,7 @@ def learn_preprocessing(train: DataFrame, inputs: ModelInputs) -> PipelineModel:
     }
     added = [*quantities, *[f"{slot} AS {name}" for name, slot in slots.items()]]
     # The encoder only needs each column's highest slot, which saves it a pass over the rows.
-    highest_slots = train.sparkSession.range(1, numPartitions=1).withColumns(
+    highest_slots = spark.range(1, numPartitions=1).withColumns(
         {slot: F.lit(len(known)) for slot, known in zip(slots, vocabularies.values())}
     )
     one_hot = [f"_one_hot_{name}" for name in inputs.codes]

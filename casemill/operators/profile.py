@@ -49,45 +49,49 @@ def schema_info(dataset: DataFrame, roles: ColumnRoles = ROLES) -> DataFrame:
     return _one_row_per(dataset, records)
 
 
-def missing_profile(dataset: DataFrame, columns: Sequence[str] = ROLES.columns) -> DataFrame:
-    """Per column: its missing values, its rank from most to fewest, and its place in a bar chart.
+def missing_profile(info: DataFrame) -> DataFrame:
+    """From ``schema_info``: each column's missing values, ranked from most to fewest.
 
-    The chart shows only the columns with a missing value, from fewest to most.
+    ``chart_rank`` orders a bar chart of only the columns with a missing value, from fewest to most.
     """
-    n_rows = F.count("*")
-    counts = [
-        record(n_missing=n_rows - F.count(value), column_name=name)
-        for name, value in nan_as_null(dataset, columns).items()
-    ]
     n_missing, name = F.col("n_missing"), F.col("column_name")
 
     def up_to_this(other: Column, direction: int) -> Column:
         place = record(count=other["n_missing"] * direction, name=other["column_name"])
         return place <= record(count=n_missing * direction, name=name)
 
-    charted = F.filter("counts", lambda other: (other["n_missing"] > 0) & up_to_this(other, 1))
+    entry = record(column_name=name, n_missing=F.col("n_rows") - F.col("n_present"))
+    charted = F.filter("columns", lambda other: (other["n_missing"] > 0) & up_to_this(other, 1))
     return (
-        dataset.agg(n_rows.alias("n_rows"), F.array(*counts).alias("counts"))
-        .select("*", F.inline("counts"))
+        info.groupBy("n_rows")
+        .agg(F.collect_list(entry).alias("columns"))
+        .select("*", F.inline("columns"))
         .select(
             name,
             n_missing,
             percent(n_missing, F.col("n_rows")).alias("missing_pct"),
-            F.array_size(F.filter("counts", lambda other: up_to_this(other, -1))).alias("missing_rank"),
+            F.array_size(F.filter("columns", lambda other: up_to_this(other, -1))).alias("missing_rank"),
             F.when(n_missing > 0, F.array_size(charted)).alias("chart_rank"),
         )
     )
 
 
-def _numeric_values(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
-    doubles = {name: value.cast("double") for name, value in nan_as_null(dataset, columns).items()}
-    return dataset.select(named(doubles)).unpivot([], list(columns), "column_name", "value").dropna(subset="value")
+def _value_counts(dataset: DataFrame, values: dict[str, Column], by: Sequence[str], weight: str | None) -> DataFrame:
+    """``(*by, column_name, value, n)`` for columns of one type. A row counts ``weight`` times, or once."""
+    return (
+        dataset.select(*by, (F.col(weight) if weight else F.lit(1)).alias("_n"), *named(values))
+        .unpivot([*by, "_n"], list(values), "column_name", "value")
+        .groupBy(*by, "column_name", "value")
+        .agg(F.sum("_n").alias("n"))
+    )
 
 
-def numeric_distribution(dataset: DataFrame, columns: Sequence[str] = ROLES.numeric) -> DataFrame:
+def numeric_distribution(
+    dataset: DataFrame, columns: Sequence[str] = ROLES.numeric, weight: str | None = None
+) -> DataFrame:
     """The cumulated counts of each column's distinct values, from which exact statistics follow."""
-    counts = _numeric_values(dataset, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    return quantiles.cumulate(counts, ["column_name"])
+    doubles = {name: value.cast("double") for name, value in nan_as_null(dataset, columns).items()}
+    return quantiles.cumulate(_value_counts(dataset, doubles, (), weight).dropna(subset="value"), ["column_name"])
 
 
 def describe_numeric(distribution: DataFrame, columns: Sequence[str] = ROLES.numeric) -> DataFrame:
@@ -189,7 +193,9 @@ def correlations(dataset: DataFrame, columns: Sequence[str] = ROLES.numeric) ->
     )
 
 
-def category_counts(dataset: DataFrame, columns: Sequence[str] = ROLES.coded, by: Sequence[str] = ()) -> DataFrame:
+def category_counts(
+    dataset: DataFrame, columns: Sequence[str] = ROLES.coded, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """``(*by, column_name, category, n)``: how often each column holds each value, taken as text."""
     floating = {name for name, data_type in dataset.dtypes if data_type in ("float", "double")}
     texts = {
@@ -197,12 +203,7 @@ def category_counts(dataset: DataFrame, columns: Sequence[str] = ROLES.coded, by
         name: (value + 0.0 if name in floating else value).cast("string")
         for name, value in nan_as_null(dataset, columns).items()
     }
-    return (
-        dataset.select(*by, *named(texts))
-        .unpivot(list(by), list(columns), "column_name", "category")
-        .groupBy(*by, "column_name", "category")
-        .agg(F.count("*").alias("n"))
-    )
+    return _value_counts(dataset, texts, by, weight).withColumnRenamed("value", "category")
 
 
 def describe_categorical(counts: DataFrame, columns: Sequence[str] = ROLES.coded) -> DataFrame:

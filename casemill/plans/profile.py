@@ -81,7 +81,7 @@ def hospitalization_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of every column, counted and ranked."""
-    return profile.missing_profile(_dataset(spark, data_dir))
+    return profile.missing_profile(schema_info(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ PACKED_KEYS_HEADER = "_drug_keys"
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
