@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -70,6 +70,17 @@ class RiskModel:
         return cls(PipelineModel.read().session(spark).load(f"{folder}/pipeline"), threshold)
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Drop a model's training summary.
+
+    It holds the session, and would make the model impossible to send to tasks in any session that
+    has used an ``Observation``.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 def fit_classifiers(examples: DataFrame, inputs: ModelInputs, learners: Sequence[Learner]) -> list[RiskModel]:
     """Learn one preprocessing, and a classifier per learner, from ``weighted_examples``.
 
@@ -91,7 +102,8 @@ def fit_classifiers(examples: DataFrame, inputs: ModelInputs, learners: Sequence
             rawPredictionCol="_margin",
             predictionCol="_prediction",
         )
-        return RiskModel(PipelineModel([*preprocessing.stages, estimator.fit(vectors)]))
+        model = _without_summary(estimator.fit(vectors), examples.sparkSession)
+        return RiskModel(PipelineModel([*preprocessing.stages, model]))
 
     return run_together(examples.sparkSession, [partial(fit, learner) for learner in learners])
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from casemill.jobs import training
@@ -116,6 +117,15 @@ def test_codes_from_the_data_cannot_alter_the_pipeline(spark):
     assert all(scores[code] > scores["unseen"] for code in codes)
 
 
+def test_fresh_models_score_in_a_session_that_uses_observations(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    rows = dataset_frame(session, {}, {TARGET: 1, "nb_drugs": 3}).withColumn("target", F.col(TARGET))
+    columns = questions.HOSPITALIZATION_INPUTS
+    for model in classifier.fit_classifiers(weighted_examples(rows, columns), columns, training.CANDIDATES):
+        assert len(values(model.score(rows), "score")) == 2
+
+
 def test_the_candidate_with_the_best_pr_auc_is_saved(spark, examples, baseline_pr_auc, output):
     scores = training.select_model(examples, output).toPandas()
     for _, candidate in scores.groupby("model_no"):
