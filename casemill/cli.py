@@ -120,9 +120,12 @@ def train(spark: SparkSession, options: Options) -> None:
 
 
 def watch_pages(spark: SparkSession, options: Options) -> None:
-    """Flatten pages as they land in a folder."""
+    """Flatten pages as they land in a folder. Once caught up, also take in pages that were repaired."""
     files = stream_page_folder(spark, options.pages, **runner.ARRIVAL_OPTIONS, **_batch_limit(options))
-    PageIngest(spark, options.output).start(files, options.every).awaitTermination()
+    ingest = PageIngest(spark, options.output)
+    ingest.start(files, options.every).awaitTermination()
+    ingest.take_in_repairs(options.pages)
+    ingest.note_zero_length_pages(options.pages)
 
 
 def watch_reports(spark: SparkSession, options: Options) -> None:

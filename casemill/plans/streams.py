@@ -8,12 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.jobs import training
-from casemill.jobs.extraction import UNREADABLE_PAGES
 from casemill.models.classifier import RiskModel
 from casemill.models.questions import hospitalization_examples
 from casemill.plans.inputs import label_resolver, working_cache
 from casemill.schemas import TARGET
-from casemill.sources.outputs import new_release
 from casemill.sources.tables import read_table
 from casemill.streaming import monitors
 from casemill.streaming.enrichment import ReportEnrichment, ReportTriage
@@ -30,11 +28,9 @@ def _final_totals(monitor_type: type[monitors.Monitor], rows: DataFrame) -> Data
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows of the pages, appended as their files land in the folder."""
-    output = new_folder(spark, "ingest")
-    ingest = PageIngest(spark, output)
+    ingest = PageIngest(spark, new_folder(spark, "ingest"))
     page_folder = replay_pages(read_table(spark, data_dir, "report_pages"), ingest.start)
-    with new_release(spark, f"{output}/to_fetch_again") as release:
-        release.report(UNREADABLE_PAGES, ingest.unreadable_pages(page_folder))
+    ingest.note_zero_length_pages(page_folder)
     return ingest.rows.read()
 
 

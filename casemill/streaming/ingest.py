@@ -8,21 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 from casemill.jobs.extraction import flatten_pages
 from casemill.operators import pages
 from casemill.schemas import DATASET_TYPES, ddl
-from casemill.sources.page_folder import files_without_content
+from casemill.sources.page_folder import files_without_content, read_named_pages
 from casemill.sources.stored_table import StoredTable
 from casemill.streaming import runner
+from casemill.workspace import stage
 
 _ROW_SCHEMA = f"report_id bigint, page_offset bigint, {ddl(DATASET_TYPES)}, drug_keys string"
 
 
 class PageIngest:
-    """Appends the flat rows of each new page to ``rows``. Damaged pages do not stop the stream."""
+    """Appends the flat rows of each new page to ``rows``, and lists damaged pages in ``unreadable``."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
         self._output = output
         self.rows = StoredTable(spark, f"{output}/rows", _ROW_SCHEMA)
-        self._damaged = StoredTable(spark, f"{output}/unreadable_pages", "file_name string, page_offset bigint")
+        self.unreadable = StoredTable(spark, f"{output}/unreadable_pages", "file_name string, page_offset bigint")
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on ``stream_page_folder``."""
@@ -31,9 +32,21 @@ class PageIngest:
     def write_batch(self, flattened: DataFrame, batch_id: int) -> None:
         with runner.held(flattened):
             self.rows.append_batch(flattened.dropna(subset="report_id"), batch_id)
-            self._damaged.append_batch(pages.unreadable_pages(flattened), batch_id)
-
-    def unreadable_pages(self, page_folder: str) -> DataFrame:
-        """The pages to fetch again: those found damaged, and zero-length ones, which no batch holds."""
-        zero_length = pages.unreadable_pages(pages.page_inventory(files_without_content(self._spark, page_folder)))
-        return self._damaged.read().unionByName(zero_length)
+            self.unreadable.append_batch(pages.unreadable_pages(flattened), batch_id)
+
+    def note_zero_length_pages(self, page_folder: str) -> None:
+        """List the zero-length pages as unreadable too; no batch holds them. Stop the stream first."""
+        found = pages.unreadable_pages(pages.page_inventory(files_without_content(self._spark, page_folder)))
+        self.unreadable.append(found.join(self.unreadable.read(), "file_name", "left_anti"))
+
+    def take_in_repairs(self, page_folder: str) -> None:
+        """Ingest the unreadable pages that have been fetched again, as the stream reads a name only once.
+
+        Let the stream catch up and stop first. Repeating this, also after a failure, adds no row twice.
+        """
+        flattened = stage(flatten_pages(read_named_pages(self.unreadable.read(), page_folder)))
+        repaired = flattened.dropna(subset="report_id")
+        if not repaired.isEmpty():
+            ingested = self.rows.read().select("page_offset").distinct()
+            self.rows.append(repaired.join(ingested, "page_offset", "left_anti"))
+        self.unreadable.replace(pages.unreadable_pages(flattened))

@@ -7,6 +7,7 @@ from casemill.plans.catalog import QUERIES
 from casemill.schemas import WARNING_FLAG
 from casemill.sources.dataset_files import load_dataset
 from casemill.sources.outputs import current_release
+from casemill.streaming.ingest import PageIngest
 from tests.support import labels_frame, page, report, values
 
 
@@ -33,6 +34,14 @@ def test_from_a_page_folder_to_a_verdict(spark, tmp_path, capsys):
     assert "'n_rows': 2" in capsys.readouterr().out
 
 
+def test_watching_a_folder_of_sound_pages(spark, tmp_path, output):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "batch_0.json").write_text(page({}))
+    assert main(["watch-pages", str(tmp_path / "pages"), output]) == 0
+    ingest = PageIngest(spark, output)
+    assert ingest.rows.read().count() == 1 and ingest.unreadable.read().isEmpty()
+
+
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, output, capsys):
     assert main(["discover", str(tmp_path / "absent"), output]) == 1
     assert "no dataset" in capsys.readouterr().err

@@ -59,7 +59,17 @@ def test_pages_are_ingested_once_however_late_or_damaged(spark, tmp_path, output
     os.utime(folder / "batch_0.json", (0, 86_400))
     job = run(PageIngest(spark, output), stream)
     assert values(job.rows.read(), "report_id") == [(0,), (600,), (601,)]
-    assert values(job.unreadable_pages(str(folder)), "page_offset") == [(300,), (900,)]
+    job.note_zero_length_pages(str(folder))
+    assert values(job.unreadable.read(), "page_offset") == [(300,), (900,)]
+
+    (folder / "batch_900.json").write_text(page({}))
+    listed_before = job.unreadable.read()
+    for _ in range(2):
+        # Putting the list back is what a failure between the two writes of a repair would leave.
+        job.unreadable.replace(listed_before)
+        job.take_in_repairs(str(folder))
+        assert values(job.rows.read(), "report_id") == [(0,), (600,), (601,), (900,)]
+        assert values(job.unreadable.read(), "page_offset") == [(300,)]
 
 
 def test_each_key_is_resolved_once_in_the_life_of_a_stream(spark, tmp_path, deliver, output):
