@@ -108,15 +108,17 @@ def import_cache(spark: SparkSession, options: Options) -> None:
 def discover(spark: SparkSession, options: Options) -> int:
     """Profile a dataset. The exit status is 3 if it is not ready for modelling."""
     required = Requirements(min_rows=options.min_rows)
-    verdict = discovery.discover(spark, options.dataset, options.output, options.format, required=required).first()
+    verdict = discovery.discover(
+        spark, options.dataset, options.output, options.format, options.id_column, required=required
+    ).first()
     print(verdict.asDict())
     return 0 if verdict.ready else NOT_READY
 
 
 def train(spark: SparkSession, options: Options) -> None:
     """Train and publish the hospitalization classifier."""
-    dataset = with_row_ids(load_dataset(spark, options.dataset, options.format))
-    training.train_alert_model(hospitalization_examples(dataset), options.output)
+    dataset = with_row_ids(load_dataset(spark, options.dataset, options.format), options.id_column)
+    training.train_alert_model(hospitalization_examples(dataset, options.id_column), options.output, options.id_column)
 
 
 def watch_pages(spark: SparkSession, options: Options) -> None:
@@ -181,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     file_format = argparse.ArgumentParser(add_help=False)
     file_format.add_argument("--format", choices=FORMATS, default="csv")
+    file_format.add_argument("--id-column", default="row_id", help="if absent, rows are numbered as they are read")
 
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument("--every", help='interval such as "1 minute"; without it, stop once caught up')

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemill.concurrency import run_together
 from casemill.operators import checks, domains, profile, sampling
 from casemill.schemas import ROLES, ColumnRoles
-from casemill.sources.dataset_files import DATASET, load_dataset, with_row_ids, write_dataset
+from casemill.sources.dataset_files import DATASET_NAMES, load_dataset, with_row_ids, write_dataset
 from casemill.sources.outputs import new_release
 from casemill.workspace import pin
 
@@ -78,7 +78,7 @@ def validate_domains(dataset: DataFrame, output: str) -> DataFrame:
 def export_dataset(dataset: DataFrame, output: str, file_format: str = "csv") -> None:
     """Publish the twelve dataset columns in place of any earlier export; ``load_dataset`` reads it."""
     with new_release(dataset.sparkSession, output) as release:
-        write_dataset(dataset, release.path(DATASET), file_format)
+        write_dataset(dataset, release.path(DATASET_NAMES[file_format]), file_format)
 
 
 def export_sample(

@@ -13,8 +13,8 @@ from casemill.workspace import stage
 
 FORMATS = ("csv", "parquet")
 
-# The name of the dataset among a job's outputs.
-DATASET = "dataset"
+# The name of the dataset among a job's outputs, in each format.
+DATASET_NAMES = {file_format: f"dataset.{file_format}" for file_format in FORMATS}
 # The header of the packed keys in the unenriched CSV.
 PACKED_KEYS_HEADER = "_drug_keys"
 
@@ -75,7 +75,7 @@ def load_dataset(spark: SparkSession, path: str, file_format: str = "csv") -> Da
     """
     _check_format(file_format)
     versions = VersionedFolder(spark, path)
-    location = f"{versions.current()}/{DATASET}" if versions.history() else path
+    location = f"{versions.current()}/{DATASET_NAMES[file_format]}" if versions.history() else path
     if not FileSystem(spark, location).exists(location):
         raise FileNotFoundError(f"There is no dataset at {location}; build or export one first")
     if file_format == "parquet":

@@ -27,11 +27,13 @@ def test_from_a_page_folder_to_a_verdict(spark, tmp_path, capsys):
 
     assert main(["archive", pages, archive]) == 0
     assert main(["build", archive, built, *lookups]) == 0
-    assert main(["enrich-csv", current_release(spark, built).path("unenriched_dataset"), again, *lookups]) == 0
+    assert main(["enrich-csv", current_release(spark, built).path("unenriched.csv"), again, *lookups]) == 0
     assert values(load_dataset(spark, built), WARNING_FLAG) == [(0,), (1,)]
     assert values(load_dataset(spark, again)) == values(load_dataset(spark, built))
     assert main(["discover", built, profile]) == NOT_READY
     assert "'n_rows': 2" in capsys.readouterr().out
+    assert main(["discover", built, profile, "--format", "parquet", "--id-column", "report_id"]) == NOT_READY
+    assert values(current_release(spark, profile).read("head_rows"), "row_no", "report_id") == [(1, 0), (2, 1)]
 
 
 def test_watching_a_folder_of_sound_pages(spark, tmp_path, output):

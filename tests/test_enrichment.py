@@ -113,7 +113,7 @@ def test_the_whole_run_publishes_everything_and_a_second_one_looks_nothing_up(sp
     assert values(jobs.build_dataset(files, cache, refuse_lookups, output)) == values(first)
     release = current_release(spark, output)
     assert values(load_dataset(spark, output)) == values(first, *DATASET_COLUMNS)
-    assert values(load_dataset(spark, release.path("sample"))) == values(first, *DATASET_COLUMNS)
+    assert values(load_dataset(spark, release.path("sample.csv"))) == values(first, *DATASET_COLUMNS)
     assert values(release.read("summary"), "n_flagged", "n_keys", "n_cached", "n_looked_up") == [(1, 2, 2, 0)]
     assert values(release.read("class_distribution"), "target_class", "n_rows") == [("0", 2), ("1", 1), ("missing", 0)]
     assert values(release.read("unreadable_pages"), "page_offset") == [(300,)]

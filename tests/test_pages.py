@@ -96,7 +96,7 @@ def test_the_unenriched_csv_reads_back_as_it_was_written(spark, output):
     reports = [report(0, drug('a, "b"', route="048"), "c\\", age=age, occurcountry="NA") for age in ages]
     rows = extraction.extract_dataset(files_frame(spark, FILES | {"batch_600.json": page(*reports)}), output)
     release = current_release(spark, output)
-    parsed = checkpoint_csv.parse_csv_lines(checkpoint_csv.read_csv_lines(spark, release.path("unenriched_dataset")))
+    parsed = checkpoint_csv.parse_csv_lines(checkpoint_csv.read_csv_lines(spark, release.path("unenriched.csv")))
     assert values(checkpoint_csv.rejected_lines(parsed)) == []
     # A report without keys has an empty field, and an empty field reads as null.
     read_back = checkpoint_csv.accepted_lines(parsed).drop("line_id")

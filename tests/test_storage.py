@@ -84,7 +84,7 @@ def test_an_export_replaces_the_earlier_one_and_keeps_every_value(spark, output,
 def test_missing_values_are_written_as_empty_fields(spark, output):
     gaps = {"patient_age": float("nan"), "patient_sex": "", "country": None}
     discovery.export_dataset(dataset_frame(spark, gaps), output)
-    (file,) = Path(current_release(spark, output).path("dataset")).glob("*.csv")
+    (file,) = Path(current_release(spark, output).path("dataset.csv")).glob("*.csv")
     assert file.read_text().splitlines() == [",".join(DATASET_COLUMNS), ",2,1,1.0,1,,5,048,,0,1,0"]
 
 
