@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import Lookup
-from casemill.workspace import pin
+from casemill.workspace import pin, stage
 
 # A task emits what it has contracted and starts afresh once it holds this many nodes.
 NODES_PER_CONTRACTION = 500_000
@@ -86,7 +86,9 @@ def component_roots(links: DataFrame, nodes_per_contraction: int = NODES_PER_CON
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = edges.where(F.col("node") != F.col("root")).distinct()
     while True:
-        edges = pin(_contract_within_tasks(edges, nodes_per_contraction))
+        # A checkpoint would inherit Spark's size estimate, which every join squares until computing
+        # it takes longer than the pass. A written table starts from its real size again.
+        edges = stage(_contract_within_tasks(edges, nodes_per_contraction))
         if _are_stars(edges):
             return edges
         edges = _small_star(pin(_large_star(edges)))

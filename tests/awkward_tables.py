@@ -69,6 +69,14 @@ def _report(pick, bare_names=False):
     }
 
 
+def _stored_reports(pick):
+    reports = [_report(pick) for _ in range(230)]
+    nearly_equal = [{"patient": patient} for patient in (None, {}, {"drug": []}, {"drug": [None]}, {"drug": [{}]})]
+    delivered = reports + pick.choices(reports[:5], k=15) + nearly_equal
+    ids = pick.sample(range(-50, 10**12), len(delivered))
+    return [report | {"report_id": report_id} for report, report_id in zip(delivered, ids)]
+
+
 def _page_files(pick):
     def served():
         changes = {
@@ -204,7 +212,7 @@ def _calls(pick):
 def awkward_rows(seed=7):
     pick = random.Random(seed)
     return {
-        "safety_reports": [_report(pick) | {"report_id": number} for number in pick.sample(range(-50, 10**12), 250)],
+        "safety_reports": _stored_reports(pick),
         "report_pages": _page_files(pick),
         "drug_labels": _labels(pick),
         "label_cache": [("ALPHA", 0), ("BETA", 1), ("GAMMA", 1), ("delta", 1), (" DELTA", 1), ("OMEGA", 0), ("", 1)],

@@ -81,3 +81,4 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark_at_scale, nodes_per_c
     roots = component_roots(frame(spark_at_scale, links, "a int, b int"), nodes_per_contraction)
     expected = [(node, min(part)) for part in (chain, spokes, ring) for node in part if node != min(part)]
     assert values(roots) == sorted(expected)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
