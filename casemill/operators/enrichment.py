@@ -14,7 +14,7 @@ from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import Lookup
 from casemill.operators.label_matching import lookup_labels
 from casemill.schemas import TARGET, WARNING_FLAG
-from casemill.workspace import pin, stage
+from casemill.workspace import stage
 
 
 def distinct_keys(rows: DataFrame) -> DataFrame:
@@ -41,25 +41,28 @@ def cache_coverage(rows: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
-def count_keys_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Replace ``drug_keys`` by the column ``name``: how many of them are among the distinct ``keys``.
+def count_marked_keys(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Replace ``drug_keys`` by a count per boolean column of ``marks``: the keys for which it is true.
 
-    The rows must have a unique id, and are read twice. Most have one key at most and need only
-    the join; the others are split by key and put together again, which is the only shuffle.
+    ``marks`` has one row per ``drug_key``. The rows must have a unique id, and are read twice. Most
+    have one key at most and need only the join; the others are split by key and put together
+    again, which is the only shuffle.
     """
-    wanted = Lookup(keys.select("drug_key", F.lit(True).alias("_found")), ["drug_key"])
-    columns = [column for column in rows.columns if column != "drug_keys"]
+    lookup = Lookup(marks, ["drug_key"])
+    names = marks.drop("drug_key").columns
+    columns = rows.drop("drug_keys").columns
     has_several = F.array_size("drug_keys") > 1
-    single = wanted.attach(rows.where(~has_several).select(*columns, F.get("drug_keys", 0).alias("drug_key")))
-    several = wanted.attach(one_row_per_key(rows.where(has_several)))
-    return single.select(*columns, F.col("_found").isNotNull().cast("int").alias(name)).unionByName(
-        several.groupBy(*columns).agg(F.count("_found").cast("int").alias(name))
+    single = lookup.attach(rows.where(~has_several).select(*columns, F.get("drug_keys", 0).alias("drug_key")))
+    several = lookup.attach(one_row_per_key(rows.where(has_several)))
+    return single.select(*columns, *[F.when(F.col(name), 1).otherwise(0).alias(name) for name in names]).unionByName(
+        several.groupBy(*columns).agg(*[F.count_if(name).cast("int").alias(name) for name in names])
     )
 
 
 def count_warning_keys(rows: DataFrame, flags: DataFrame) -> DataFrame:
     """As ``flag_reports``, but also giving ``n_warning_keys``, the number of keys with a warning."""
-    counted = count_keys_among(rows, flags.where(F.col("has_warning") == 1), "n_warning_keys")
+    warns = F.col("has_warning") == 1
+    counted = count_marked_keys(rows, flags.where(warns).select("drug_key", warns.alias("n_warning_keys")))
     return counted.withColumn(WARNING_FLAG, F.when(F.col("n_warning_keys") > 0, 1).otherwise(F.col(WARNING_FLAG)))
 
 
@@ -82,14 +85,15 @@ def enrich(rows: DataFrame, names: DataFrame, cache: DataFrame) -> DataFrame:
     return flag_reports(staged, cache.unionByName(looked_up.select(*cache.columns)))
 
 
-def reflag_affected(rows: DataFrame, changed_keys: DataFrame, flags: DataFrame) -> DataFrame:
-    """Only the rows with a changed key, flagged afresh, so that a flag may also be cleared.
+def reflag_affected(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """Only the rows with a key whose answer changed, flagged afresh, so that a flag may also be cleared.
 
-    Adds ``n_changed_keys``. The rows are read twice.
+    ``answers`` are ``(drug_key, old_value, new_value)``. Adds ``n_changed_keys``.
     """
-    counted = count_keys_among(rows.withColumn("_keys", F.col("drug_keys")), changed_keys, "n_changed_keys")
-    affected = pin(counted.where(F.col("n_changed_keys") > 0).withColumnRenamed("_keys", "drug_keys"))
-    return flag_reports(affected.withColumn(WARNING_FLAG, F.lit(0)), flags)
+    warns, changed = F.col("new_value") == 1, F.col("old_value") != F.col("new_value")
+    marks = answers.where(warns | changed).select("drug_key", warns.alias("_warns"), changed.alias("n_changed_keys"))
+    affected = count_marked_keys(rows, marks).where(F.col("n_changed_keys") > 0)
+    return affected.withColumn(WARNING_FLAG, (F.col("_warns") > 0).cast("int")).drop("_warns")
 
 
 def flag_main_drug(rows: DataFrame, names: DataFrame) -> DataFrame:

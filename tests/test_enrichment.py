@@ -88,6 +88,14 @@ def test_any_warning_key_sets_the_flag_and_nothing_clears_it(request, session):
     assert values(flagged) == [(0, 1, 2), (1, 0, 0), (2, 0, 0), (3, 1, 0), (4, None, 0), (5, 1, 1)]
 
 
+def test_a_report_with_very_many_keys_is_flagged_afresh(spark):
+    keys = [f"K{number}" for number in range(50_000)]
+    rows = frame(spark, [(0, keys), (1, keys[1:3]), (2, keys[-1:])], "id bigint, drug_keys array<string>")
+    compared = [("K1", 1, 0), ("K2", 1, 0), (keys[-1], 1, 1)]
+    answers = frame(spark, compared, "drug_key string, old_value int, new_value int")
+    assert values(enrichment.reflag_affected(rows, answers)) == [(0, 2, 1), (1, 2, 0)]
+
+
 def test_a_stopped_run_keeps_its_lookups_and_no_key_is_resolved_twice(spark, tmp_path, resolve):
     asked = []
 
