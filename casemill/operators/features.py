@@ -1,4 +1,4 @@
-"""Flattening nested reports. Everything here is one pass without a shuffle, unless it counts."""
+"""Flattening nested reports into features and drug keys, with built-in expressions only."""
 
 from __future__ import annotations
 

@@ -2,13 +2,14 @@ import logging
 
 import pytest
 
-from casemill.cli import NOT_READY, main
+from casemill.cli import API_KEY_VARIABLE, NOT_READY, main
 from casemill.plans.catalog import QUERIES
 from casemill.schemas import WARNING_FLAG
 from casemill.sources.dataset_files import load_dataset
 from casemill.sources.outputs import current_release
 from casemill.streaming.ingest import PageIngest
-from tests.support import labels_frame, page, report, values
+from tests.fake_endpoints import API_KEY, FakeReports, saved_offsets
+from tests.support import labels_frame, page, report, reports_frame, values
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +37,27 @@ def test_from_a_page_folder_to_a_verdict(spark, tmp_path, capsys):
     assert values(current_release(spark, profile).read("head_rows"), "row_no", "report_id") == [(1, 0), (2, 1)]
 
 
+def test_collecting_takes_the_key_from_the_environment(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setenv(API_KEY_VARIABLE, API_KEY)
+    monkeypatch.setattr("casemill.cli.HttpTransport", lambda url: FakeReports(100))
+    options = ["--rows", "15", "--page-size", "10", "--requests-per-minute", "6000"]
+    assert main(["collect", "unused", str(tmp_path / "pages"), output, *options]) == 0
+    assert saved_offsets(tmp_path / "pages") == [0, 10]
+
+
+def test_an_imported_cache_is_used_until_it_is_refreshed(spark, tmp_path, output):
+    reports, labels, cache, table = (str(tmp_path / name) for name in ("reports", "labels", "cache", "table"))
+    (tmp_path / "saved.json").write_text('{"SAFE": 1}')
+    reports_frame(spark, report(0, "safe")).write.parquet(reports)
+    labels_frame(spark, {"generic_name": "safe"}).write.parquet(labels)
+    lookups = ["--labels", labels, "--cache", cache]
+
+    assert main(["import-cache", str(tmp_path / "saved.json"), cache]) == 0
+    assert main(["enrich-reports", reports, table, *lookups]) == 0
+    assert main(["refresh", reports, table, output, *lookups]) == 0
+    assert values(current_release(spark, output).read("changed_reports")) == [(0, 1, 0, 1)]
+
+
 def test_watching_a_folder_of_sound_pages(spark, tmp_path, output):
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages" / "batch_0.json").write_text(page({}))

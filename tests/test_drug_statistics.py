@@ -37,7 +37,8 @@ def test_one_enormous_report_is_not_paired_with_itself(spark):
 def test_frequent_keys_meet_their_guarantee_even_if_the_sketch_is_too_small(spark, tracked):
     counts, n_reports = {"hot": 10_000, "at the limit": 300, "too rare": 149}, 30_000
     rows = [(n, 0, [f"once {n}", *[key for key, count in counts.items() if n < count]]) for n in range(n_reports)]
-    found = values(sketches.frequent_keys(frame(spark, rows, KEYED).repartition(5), tracked=tracked))
+    # Each half holds more distinct keys than a sketch can track, so the sketches have to forget some.
+    found = values(sketches.frequent_keys(frame(spark, rows, KEYED).repartition(2), tracked=tracked))
     frequent = ("at the limit", "hot")
     assert found == [(key, pytest.approx(counts[key], abs=0.005 * n_reports), n_reports) for key in frequent]
 

@@ -101,14 +101,31 @@ def test_duplicates_are_matched_across_batches_and_reported_after_each(spark, de
     assert values(monitor.history.read()) == [(0, 3, 0), (1, 5, 2)]
 
 
-def test_a_call_counts_once_and_in_its_own_minute_however_late(spark, deliver, output):
+def calls_frame(spark, *calls):
+    """Calls given as their id, their age in days and their status."""
     now = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = [(n, 1, now - timedelta(days=age), "event", 0, None, None, status) for n, age, status in calls]
+    return frame(spark, rows, CALL_SCHEMA)
 
-    def calls(*rows):
-        made = [(n, 1, now - timedelta(days=age), "event", 0, None, None, status) for n, age, status in rows]
-        return frame(spark, made, CALL_SCHEMA)
 
-    first = run(monitors.CallHealth(spark, output), deliver(calls((1, 0, 200), (2, 0, 429))))
+def test_a_call_counts_once_and_in_its_own_minute_however_late(spark, deliver, output):
+    first = run(monitors.CallHealth(spark, output), deliver(calls_frame(spark, (1, 0, 200), (2, 0, 429))))
     assert values(first.table.read(), "n_calls") == [(2,)]
-    second = run(monitors.CallHealth(spark, output), deliver(calls((2, 0, 429), (3, 0, None), (4, 400, 404))))
+    later = calls_frame(spark, (2, 0, 429), (3, 0, None), (4, 400, 404))
+    second = run(monitors.CallHealth(spark, output), deliver(later))
     assert values(second.table.read().drop("endpoint", "minute_start")) == [(1, 0, 1, 0, 0), (3, 1, 0, 1, 1)]
+
+
+def test_a_running_monitor_with_a_watermark_lets_old_state_go_but_keeps_its_totals(spark, deliver, output):
+    monitor = monitors.CallHealth(spark, output)
+    stream = deliver(calls_frame(spark, *[(n, 30, 200) for n in range(10)]))
+    query = monitor.start(stream.withWatermark("called_at", "3 days"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        for call_id in (10, 11):
+            deliver(calls_frame(spark, (call_id, 0, 200)))
+            query.processAllAvailable()
+        assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 3
+    finally:
+        query.stop()
+    assert values(monitor.table.read(), "n_calls") == [(2,), (10,)]
