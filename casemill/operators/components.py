@@ -3,92 +3,59 @@
 This is the alternating large-star / small-star method of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). It needs few passes even for long chains, never adds edges, and finds
 a node's smallest neighbour by aggregation, so a hub's neighbours are never gathered in one task.
-Before each pass every task also contracts the edges that it happens to hold.
+Every edge leads from its larger ``node`` to its smaller ``root``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.joins import Lookup
-from casemill.workspace import pin, stage
-
-# A task emits what it has contracted and starts afresh once it holds this many nodes.
-NODES_PER_CONTRACTION = 500_000
-
-
-def _contract_within_tasks(edges: DataFrame, max_nodes: int) -> DataFrame:
-    """Replace the edges of each task by edges from each node to the smallest one it reaches there."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict = {}
-
-        def root_of(node):
-            while (above := parent.get(node, node)) != node:
-                parent[node] = parent.get(above, above)
-                node = above
-            return node
+from casemill.operators.joins import join_salted
+from casemill.workspace import stage
 
-        def drain(schema: pa.Schema) -> pa.RecordBatch:
-            nodes = list(parent)
-            stars = pa.record_batch([nodes, [root_of(node) for node in nodes]], schema=schema)
-            parent.clear()
-            return stars
 
-        for batch in batches:
-            for node, root in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-                smaller, larger = sorted((root_of(node), root_of(root)))
-                if smaller != larger:
-                    parent[larger] = smaller
-                if len(parent) >= max_nodes:
-                    yield drain(batch.schema)
-        if parent:
-            yield drain(batch.schema)
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each ``centre`` with a smaller neighbour and a second edge: the ``smallest`` one, and its degree.
 
-    return edges.mapInArrow(contract, edges.schema).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node points to one root, and no root points anywhere."""
-    ends = edges.select("node", F.lit(1).alias("pointing")).unionByName(
-        edges.select(F.col("root").alias("node"), F.lit(0).alias("pointing"))
+    If there is no such node, the edges are stars.
+    """
+    ends = F.array(
+        F.struct(F.col("node").alias("centre"), F.col("root").alias("smaller")),
+        F.struct(F.col("root").alias("centre"), F.lit(None).alias("smaller")),
     )
-    degrees = ends.groupBy("node").agg(F.sum("pointing").alias("outgoing"), F.count("*").alias("all"))
-    return degrees.where((F.col("outgoing") > 0) & (F.col("all") > 1)).isEmpty()
-
-
-def _smallest_neighbours(edges: DataFrame) -> Lookup:
-    return Lookup(edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("smallest")), ["centre"])
+    centres = edges.select(F.inline(ends)).groupBy("centre")
+    centres = centres.agg(F.min("smaller").alias("smallest"), F.count("*").alias("degree"))
+    return stage(centres.where(F.col("smallest").isNotNull() & (F.col("degree") > 1)))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, centres: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest node next to it, or to itself."""
-    around = _smallest_neighbours(edges).attach(edges.withColumnRenamed("root", "centre"))
-    return around.select("node", F.coalesce("smallest", "centre").alias("root")).distinct()
+    around = join_salted(edges.withColumnRenamed("root", "centre"), centres, ["centre"], "degree", "node", "left")
+    return around.select("node", F.coalesce("smallest", "centre").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, centres: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    around = _smallest_neighbours(edges).attach(edges.withColumnRenamed("node", "centre"))
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("centre")).otherwise(F.col("root"))
-    return around.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    around = join_salted(edges.withColumnRenamed("node", "centre"), centres, ["centre"], "degree", "root", "left")
+    moved = F.when(F.col("root") != F.col("smallest"), F.col("root")).otherwise(F.col("centre"))
+    return around.select(moved.alias("node"), F.coalesce("smallest", "root").alias("root"))
 
 
-def component_roots(links: DataFrame, nodes_per_contraction: int = NODES_PER_CONTRACTION) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """For two-column links: ``(node, root)`` with the smallest node of the node's component.
 
     The smallest nodes themselves, and nodes linked to nothing else, have no row.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = edges.where(F.col("node") != F.col("root")).distinct()
+    edges = edges.where(F.col("node") != F.col("root"))
+    step, next_step = _small_star, _large_star
     while True:
         # A checkpoint would inherit Spark's size estimate, which every join squares until computing
         # it takes longer than the pass. A written table starts from its real size again.
-        edges = stage(_contract_within_tasks(edges, nodes_per_contraction))
-        if _are_stars(edges):
+        edges = stage(edges.distinct())
+        centres = _neighbourhoods(edges)
+        if centres.isEmpty():
             return edges
-        edges = _small_star(pin(_large_star(edges)))
+        edges = step(edges, centres)
+        step, next_step = next_step, step

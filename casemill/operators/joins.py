@@ -14,6 +14,9 @@ from casemill.workspace import pin
 # With this many of the most frequent keys set apart, no other key holds over 0.01% of the rows.
 HOT_KEYS = 10_000
 
+# A hot key gets one share of a salted join for each so many of its rows.
+ROWS_PER_SALT = 64
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -64,6 +67,28 @@ class Lookup:
         return hot_rows.unionByName(other_rows)
 
 
+def join_salted(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], n_rows: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to entries that already say, in column ``n_rows``, how many rows have their key.
+
+    The rows are read once. Those of a hot key are dealt over many tasks by ``spread_by``, and its entry
+    is repeated for each. Only the hashes of the ``HOT_KEYS`` most frequent keys are broadcast. The
+    entries are read twice. ``how`` is an inner, left, semi or anti join, and null keys match nothing.
+    """
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = entries.where(F.col(n_rows) > ROWS_PER_SALT).groupBy(F.xxhash64(*key).alias("_hot"))
+    hot = F.broadcast(hot.agg(F.max(n_rows).alias("_rows")).orderBy(F.desc("_rows"), "_hot").limit(HOT_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, F.xxhash64(*key) == F.col("_hot"), "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    n_salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / ROWS_PER_SALT), F.lit(most_salts))
+    rows = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    entries = salted(entries, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.join(entries, [*key, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, keeping the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in key}
