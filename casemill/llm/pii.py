@@ -24,7 +24,7 @@ from casemill.workspace import stage
 
 # No threshold is lower than this, and it is that of a kind without held-out candidates.
 EVEN_ODDS = 0.5
-_NEVER = 2.0
+NEVER = 2.0
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def train_pii_model(
     score_sql = f"1 / (1 + exp(-2 * ({weighted_sum_sql(trees, 'candidate.features')})))"
 
     scored = examples.where("held_out").select("candidate.kind", "label", F.expr(score_sql).alias("score"))
-    thresholds = dict(_calibrated_thresholds(scored, least_precision).collect())
+    thresholds = dict(calibrated_thresholds(scored, least_precision).collect())
     return PiiModel(score_sql, tuple(thresholds.get(kind, EVEN_ODDS) for kind in range(len(KINDS))))
 
 
@@ -114,12 +114,12 @@ def _with_spans(docs: DataFrame, model: PiiModel, text_column: str) -> DataFrame
     return rows.withColumn("spans", computed_once(F.sort_array(F.transform(standing, published))["span"]))
 
 
-def _calibrated_thresholds(scored: DataFrame, least_precision: float) -> DataFrame:
+def calibrated_thresholds(scored: DataFrame, least_precision: float) -> DataFrame:
     """Scores are counted in hundredths first, so the window sees some fifty rows per kind."""
     steps = scored.where(F.col("score") >= EVEN_ODDS).groupBy("kind", (F.floor(F.col("score") * 100) / 100).alias("step"))
     steps = steps.agg(F.sum("label").alias("right"), F.count("*").alias("all"))
     from_the_top = Window.partitionBy("kind").orderBy(F.desc("step"))
     precision = F.sum("right").over(from_the_top) / F.sum("all").over(from_the_top)
     above_next_step = F.coalesce(F.lead("step").over(from_the_top) + 0.01, F.lit(EVEN_ODDS))
-    usable = steps.select("kind", F.when(precision >= least_precision, above_next_step).otherwise(_NEVER).alias("least"))
+    usable = steps.select("kind", F.when(precision >= least_precision, above_next_step).otherwise(NEVER).alias("least"))
     return usable.groupBy("kind").agg(F.min("least"))
