@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from casemill.concurrency import run_together
 from casemill.models.evaluation import GOALS, Goals, precision_recall_curve, recall_threshold
 from casemill.models.preprocessing import WEIGHT, ModelInputs, learn_preprocessing
+from casemill.workspace import new_folder, scratch
 
 SEED = 42
 
@@ -71,14 +72,17 @@ class RiskModel:
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:
-    """Drop a model's training summary.
+    """Drop a model's training summary, by saving and loading the model.
 
     It holds the session, and would make the model impossible to send to tasks in any session that
     has used an ``Observation``.
     """
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
+    if not getattr(model, "hasSummary", False):
+        return model
+    with scratch(spark):
+        folder = new_folder(spark, "model")
+        model.write().session(spark).save(folder)
+        return type(model).read().session(spark).load(folder)
 
 
 def fit_classifiers(examples: DataFrame, inputs: ModelInputs, learners: Sequence[Learner]) -> list[RiskModel]:

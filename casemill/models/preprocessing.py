@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +15,6 @@ from casemill.workspace import pin
 
 WEIGHT = "_weight"
 
-# The rarer values of a column share one slot with unseen ones, which bounds the size of a model.
-MAX_CATEGORIES = 30
 # Values are capped this many interquartile ranges beyond the quartiles.
 OUTLIER_REACH = 3
 
@@ -45,7 +42,8 @@ def weighted_examples(train: DataFrame, inputs: ModelInputs) -> DataFrame:
 def _code_as_text(name: str, data_type: str) -> str:
     """SQL for a code's text. Numbers go through a double, so that 6 and 6.0 are the same code."""
     text = name if data_type == "string" else f"CAST(nanvl(CAST({name} AS DOUBLE), NULL) + 0.0D AS STRING)"
-    return f"coalesce({text}, '{profile.MISSING_CATEGORY}')"
+    # The mark keeps the empty code, which cannot name an indicator, and sets every code apart from a gap.
+    return f"coalesce('=' || {text}, '{profile.MISSING_CATEGORY}')"
 
 
 def _learn_quantities(examples: DataFrame, names: tuple[str, ...]) -> list[str]:
@@ -65,43 +63,25 @@ def _learn_quantities(examples: DataFrame, names: tuple[str, ...]) -> list[str]:
     return expressions
 
 
-def _sql_text(text: str) -> str:
-    """A string literal. Codes come from the data, so all but letters and digits are escaped."""
-    return "'" + re.sub(r"[^A-Za-z0-9]", lambda found: f"\\U{ord(found[0]):08X}", text) + "'"
-
-
-def _learn_vocabularies(examples: DataFrame, texts: dict[str, str]) -> dict[str, list[str]]:
-    """The most frequent values of each code, given the SQL for its text."""
-    codes = examples.selectExpr(WEIGHT, *[f"{text} AS {name}" for name, text in texts.items()])
-    counts = profile.category_counts(codes, list(texts), weight=WEIGHT)
-    vocabularies: dict[str, list[str]] = {name: [] for name in texts}
-    for row in sorted(profile.top_categories(counts, list(texts), MAX_CATEGORIES).collect()):
-        vocabularies[row.column_name].append(row.category)
-    return vocabularies
-
-
 def learn_preprocessing(examples: DataFrame, inputs: ModelInputs) -> PipelineModel:
-    """A pipeline that fills gaps, caps outliers, one-hot encodes the codes and adds ``_features``."""
+    """A pipeline that fills gaps, caps outliers, one-hot encodes the codes and adds ``_features``.
+
+    Every value of a code gets its own indicator, and values not seen in training share one more.
+    """
     spark, types = examples.sparkSession, dict(examples.dtypes)
-    texts = {name: _code_as_text(name, types[name]) for name in inputs.codes}
-    quantities, vocabularies = run_together(
-        spark, [lambda: _learn_quantities(examples, inputs.quantities), lambda: _learn_vocabularies(examples, texts)]
-    )
-    slots = {
-        f"_slot_{name}": f"array_position(array({', '.join(map(_sql_text, known))}), {texts[name]})"
-        for name, known in vocabularies.items()
-    }
-    added = [*quantities, *[f"{slot} AS {name}" for name, slot in slots.items()]]
-    # The encoder only needs each column's highest slot, which saves it a pass over the rows.
-    highest_slots = spark.range(1, numPartitions=1).withColumns(
-        {slot: F.lit(len(known)) for slot, known in zip(slots, vocabularies.values())}
+    texts, slots, one_hot = ([f"_{step}_{name}" for name in inputs.codes] for step in ("text", "slot", "one_hot"))
+    as_texts = [f"{_code_as_text(name, types[name])} AS {text}" for name, text in zip(inputs.codes, texts)]
+    codes = examples.selectExpr(*as_texts)
+    indexer = StringIndexer(inputCols=texts, outputCols=slots, stringOrderType="alphabetAsc", handleInvalid="keep")
+    quantities, indexer = run_together(
+        spark, [lambda: _learn_quantities(examples, inputs.quantities), lambda: indexer.fit(codes)]
     )
-    one_hot = [f"_one_hot_{name}" for name in inputs.codes]
     numbers = [f"_{part}_{name}" for name in inputs.quantities for part in ("value", "missing")]
     return PipelineModel(
         [
-            SQLTransformer(statement=f"SELECT *, {', '.join(added)} FROM __THIS__"),
-            OneHotEncoder(inputCols=list(slots), outputCols=one_hot, dropLast=False).fit(highest_slots),
+            SQLTransformer(statement=f"SELECT *, {', '.join([*quantities, *as_texts])} FROM __THIS__"),
+            indexer,
+            OneHotEncoder(inputCols=slots, outputCols=one_hot, dropLast=False).fit(indexer.transform(codes)),
             VectorAssembler(inputCols=numbers + one_hot, outputCol="_features"),
         ]
     )
