@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.jobs import collection, discovery, enrichment, extraction, merging, training
+from casemill.jobs import collection, discovery, enrichment, extraction, merging, publishing, training
 from casemill.models.questions import hospitalization_examples
 from casemill.operators.checks import Requirements
 from casemill.plans.catalog import QUERIES
@@ -19,9 +19,10 @@ from casemill.schemas import CALL_SCHEMA, DATASET_ROW_SCHEMA, LABEL_SCHEMA, PAGE
 from casemill.session import build_session
 from casemill.sources.call_log import CallLog
 from casemill.sources.checkpoint_csv import read_csv_lines
-from casemill.sources.dataset_files import FORMATS, load_dataset, with_row_ids
+from casemill.sources.dataset_files import FORMATS, UNENRICHED_DATASET, load_dataset, with_row_ids
 from casemill.sources.endpoint import REQUESTS_PER_MINUTE, Endpoint, HttpTransport, RequestFailed
-from casemill.sources.lookup_cache import LookupCache, Resolver, read_cache_files
+from casemill.sources.lookup_cache import LookupCache, Resolver, UnansweredKeys, read_cache_files
+from casemill.sources.outputs import SUCCESS, Outputs
 from casemill.sources.page_folder import read_page_folder, stream_page_folder
 from casemill.streaming import monitors, runner
 from casemill.streaming.enrichment import ReportEnrichment, ReportTriage
@@ -70,7 +71,21 @@ def _batch_limit(options: Options) -> dict[str, str]:
 def collect(spark: SparkSession, options: Options) -> None:
     """Fetch report pages into a folder, continuing from what it already holds."""
     endpoint = _endpoint(options.url, options)
-    print(collection.collect_pages(spark, endpoint, options.pages, options.call_log, options.rows, options.page_size))
+    arguments = (options.pages, options.call_log, options.rows, options.page_size)
+    print(collection.collect_pages(spark, endpoint, *arguments, reopen_tail=not options.keep_tail))
+
+
+def publish(spark: SparkSession, options: Options) -> None:
+    """Go all the way from the endpoints to the final dataset. Run it again to resume or to bring it up to date."""
+    endpoint = _endpoint(options.url, options)
+    publishing.collect_and_publish(endpoint, *_lookups(spark, options), options.output, options.rows, options.page_size)
+
+
+def repair(spark: SparkSession, options: Options) -> None:
+    """Fetch only the absent and damaged pages of a folder."""
+    endpoint = _endpoint(options.url, options)
+    repaired = collection.repair_gaps(spark, endpoint, options.pages, options.call_log, options.page_size)
+    repaired.groupBy("repair_action").count().show()
 
 
 def archive(spark: SparkSession, options: Options) -> None:
@@ -84,8 +99,11 @@ def build(spark: SparkSession, options: Options) -> None:
 
 
 def enrich_csv(spark: SparkSession, options: Options) -> None:
-    """Build the final dataset from an unenriched CSV."""
-    enrichment.enrich_checkpoint(read_csv_lines(spark, options.csv), *_lookups(spark, options), options.output)
+    """Build the final dataset from an unenriched CSV. One from elsewhere is read line by line, setting bad ones aside."""
+    if any(map(Outputs(spark, options.csv).has, (SUCCESS, UNENRICHED_DATASET))):
+        enrichment.enrich_unenriched(options.csv, *_lookups(spark, options), options.output)
+    else:
+        enrichment.enrich_checkpoint(read_csv_lines(spark, options.csv), *_lookups(spark, options), options.output)
 
 
 def enrich_reports(spark: SparkSession, options: Options) -> None:
@@ -105,6 +123,11 @@ def import_cache(spark: SparkSession, options: Options) -> None:
     print(f"Added {added.count()} keys")
 
 
+def export_cache(spark: SparkSession, options: Options) -> None:
+    """Write the stored lookup cache as JSON files that other runs can load."""
+    merging.export_cache_files(LookupCache(spark, options.cache).read(), options.files)
+
+
 def discover(spark: SparkSession, options: Options) -> int:
     """Profile a dataset. The exit status is 3 if it is not ready for modelling."""
     required = Requirements(min_rows=options.min_rows)
@@ -122,12 +145,10 @@ def train(spark: SparkSession, options: Options) -> None:
 
 
 def watch_pages(spark: SparkSession, options: Options) -> None:
-    """Flatten pages as they land in a folder. Once caught up, also take in pages that were repaired."""
+    """Flatten pages as they land in a folder. Also take in those that were repaired or have grown."""
     files = stream_page_folder(spark, options.pages, **runner.ARRIVAL_OPTIONS, **_batch_limit(options))
-    ingest = PageIngest(spark, options.output)
-    ingest.start(files, options.every).awaitTermination()
-    ingest.take_in_repairs(options.pages)
-    ingest.note_zero_length_pages(options.pages)
+    ingest = PageIngest(spark, options.output, options.page_size)
+    ingest.watch(ingest.start(files, options.every), options.pages)
 
 
 def watch_reports(spark: SparkSession, options: Options) -> None:
@@ -189,19 +210,27 @@ def _parser() -> argparse.ArgumentParser:
     trigger.add_argument("--every", help='interval such as "1 minute"; without it, stop once caught up')
     trigger.add_argument("--batch-gigabytes", type=int, help="work off a backlog in batches of this size")
 
-    collecting = command(collect, "url", "pages", "call_log", parents=[quota])
-    collecting.add_argument("--rows", type=int, help="stop once the folder holds this many reports")
-    collecting.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    paging = argparse.ArgumentParser(add_help=False)
+    paging.add_argument("--page-size", type=int, default=PAGE_SIZE)
+
+    target = argparse.ArgumentParser(add_help=False, parents=[paging])
+    target.add_argument("--rows", type=int, help="stop once the folder holds this many reports")
+
+    command(publish, "url", "output", parents=[target, lookups])
+    collecting = command(collect, "url", "pages", "call_log", parents=[target, quota])
+    collecting.add_argument("--keep-tail", action="store_true", help="do not ask again for the short pages at the end")
+    command(repair, "url", "pages", "call_log", parents=[paging, quota])
     command(archive, "pages", "output")
     command(build, "pages", "output", parents=[lookups])
     command(enrich_csv, "csv", "output", parents=[lookups])
     command(enrich_reports, "reports", "table", parents=[lookups])
     command(refresh, "reports", "table", "output", parents=[lookups])
     command(import_cache, "files", "cache")
+    command(export_cache, "cache", "files")
     discovering = command(discover, "dataset", "output", parents=[file_format])
     discovering.add_argument("--min-rows", type=int, default=Requirements.min_rows)
     command(train, "dataset", "output", parents=[file_format])
-    command(watch_pages, "pages", "output", parents=[trigger])
+    command(watch_pages, "pages", "output", parents=[paging, trigger])
     watching = command(watch_reports, "inbox", "output", parents=[lookups, trigger])
     watching.add_argument("--model", help='output folder of "train"')
     command(monitor, "inbox", "output", parents=[trigger]).add_argument("--kind", choices=MONITORS, required=True)
@@ -221,6 +250,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("casemill").setLevel(logging.INFO)
     try:
         return options.run(build_session(), options) or 0
-    except (FileNotFoundError, RequestFailed) as error:
+    except (FileNotFoundError, RequestFailed, UnansweredKeys) as error:
         print(f"casemill: {error}", file=sys.stderr)
         return 1

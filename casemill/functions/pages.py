@@ -10,10 +10,11 @@ from casemill.functions.values import computed_once
 
 # A page is saved as batch_<offset>.json.
 PAGE_NAME_FORMAT = "batch_%d.json"
-PAGE_NAME_GLOB = "batch_*.json"
-# A glob cannot say "digits only", so this one lists every length that an offset can have.
-STRICT_PAGE_NAME_GLOB = "batch_{" + ",".join("[0-9]" * length for length in range(1, 21)) + "}.json"
-_PAGE_NAME = r"\Abatch_([0-9]+)\.json\z"
+MAX_NAME_BYTES = 255
+_MOST_DIGITS = MAX_NAME_BYTES - len("batch_.json")
+# The same rule twice: any digits that fit into a file name. A glob says "one or more" by nesting.
+PAGE_NAME = rf"batch_([0-9]{{1,{_MOST_DIGITS}}})\.json"
+PAGE_NAME_GLOB = "batch_[0-9]" + "{,[0-9]" * (_MOST_DIGITS - 1) + "}" * (_MOST_DIGITS - 1) + ".json"
 
 
 def page_file_name(offset: Column) -> Column:
@@ -22,7 +23,7 @@ def page_file_name(offset: Column) -> Column:
 
 def page_offset(file_name: Column) -> Column:
     """The offset in the name of a page; null for any other name."""
-    return F.regexp_extract(file_name, _PAGE_NAME, 1).try_cast("bigint")
+    return F.regexp_extract(file_name, rf"\A{PAGE_NAME}\z", 1).try_cast("bigint")
 
 
 def page_results(body: Column, report_schema: str) -> Column:

@@ -8,7 +8,7 @@ from casemill.concurrency import run_together
 from casemill.operators import checks, domains, profile, sampling
 from casemill.schemas import ROLES, ColumnRoles
 from casemill.sources.dataset_files import DATASET_NAMES, load_dataset, with_row_ids, write_dataset
-from casemill.sources.outputs import new_release
+from casemill.sources.outputs import Outputs
 from casemill.workspace import pin
 
 
@@ -27,58 +27,58 @@ def discover(
     no dataset.
     """
     dataset = with_row_ids(load_dataset(spark, dataset_path, file_format), id_column)
-    with new_release(spark, output) as release:
+    outputs = Outputs(spark, output)
 
-        def judge() -> DataFrame:
-            summary = pin(checks.dataset_summary(dataset, roles))
-            release.report("constraint_checks", checks.constraint_checks(summary, roles, required))
-            release.report("readiness_report", checks.readiness_report(summary, roles, required))
-            return release.report("summary", checks.verdicts(summary, roles, required))
+    def judge() -> DataFrame:
+        summary = pin(checks.dataset_summary(dataset, roles))
+        outputs.report("constraint_checks", checks.constraint_checks(summary, roles, required))
+        outputs.report("readiness_report", checks.readiness_report(summary, roles, required))
+        return outputs.report("summary", checks.verdicts(summary, roles, required))
 
-        def describe_numbers() -> None:
-            distribution = pin(profile.numeric_distribution(dataset, roles.numeric))
-            release.report("describe_numeric", profile.describe_numeric(distribution, roles.numeric))
-            release.table("numeric_histogram", profile.numeric_histogram(distribution))
+    def describe_numbers() -> None:
+        distribution = pin(profile.numeric_distribution(dataset, roles.numeric))
+        outputs.report("describe_numeric", profile.describe_numeric(distribution, roles.numeric))
+        outputs.table("numeric_histogram", profile.numeric_histogram(distribution))
 
-        def describe_codes() -> None:
-            counts = pin(profile.category_counts(dataset, roles.coded))
-            release.report("describe_categorical", profile.describe_categorical(counts, roles.coded))
-            release.table("top_categories", profile.top_categories(counts, roles.categorical))
+    def describe_codes() -> None:
+        counts = pin(profile.category_counts(dataset, roles.coded))
+        outputs.report("describe_categorical", profile.describe_categorical(counts, roles.coded))
+        outputs.table("top_categories", profile.top_categories(counts, roles.categorical))
 
-        def describe_columns() -> None:
-            info = release.report("schema_info", profile.schema_info(dataset, roles))
-            release.report("missing_profile", profile.missing_profile(info))
+    def describe_columns() -> None:
+        info = outputs.report("schema_info", profile.schema_info(dataset, roles))
+        outputs.report("missing_profile", profile.missing_profile(info))
 
-        def show_first_rows() -> None:
-            release.table("head_rows", sampling.head_rows(dataset, id_column))
+    def show_first_rows() -> None:
+        outputs.table("head_rows", sampling.head_rows(dataset, id_column))
 
-        def count_classes() -> None:
-            release.report("class_distribution", checks.class_distribution(dataset, roles.target, required))
+    def count_classes() -> None:
+        outputs.report("class_distribution", checks.class_distribution(dataset, roles.target, required))
 
-        parts = [judge, describe_numbers, describe_codes, describe_columns, show_first_rows, count_classes]
-        verdict, *_ = run_together(spark, parts)
+    parts = [judge, describe_numbers, describe_codes, describe_columns, show_first_rows, count_classes]
+    verdict, *_ = run_together(spark, parts)
     return verdict
 
 
 def validate_domains(dataset: DataFrame, output: str) -> DataFrame:
     """Publish the valid rows, the quarantine and the count per rule; return the quarantine."""
-    with new_release(dataset.sparkSession, output) as release:
+    outputs = Outputs(dataset.sparkSession, output)
 
-        def set_aside() -> DataFrame:
-            offending = release.table("quarantine", domains.with_broken_rules(dataset.where(~domains.is_valid())))
-            release.report("rows_per_rule", domains.rows_per_rule(offending))
-            return offending
+    def set_aside() -> DataFrame:
+        offending = outputs.table("quarantine", domains.with_broken_rules(dataset.where(~domains.is_valid())))
+        outputs.report("rows_per_rule", domains.rows_per_rule(offending))
+        return offending
 
-        quarantine, _ = run_together(
-            release.spark, [set_aside, lambda: release.table("valid_rows", dataset.where(domains.is_valid()))]
-        )
+    quarantine, _ = run_together(
+        outputs.spark, [set_aside, lambda: outputs.table("valid_rows", dataset.where(domains.is_valid()))]
+    )
     return quarantine
 
 
 def export_dataset(dataset: DataFrame, output: str, file_format: str = "csv") -> None:
     """Publish the twelve dataset columns in place of any earlier export; ``load_dataset`` reads it."""
-    with new_release(dataset.sparkSession, output) as release:
-        write_dataset(dataset, release.path(DATASET_NAMES[file_format]), file_format)
+    outputs = Outputs(dataset.sparkSession, output)
+    write_dataset(dataset, outputs.path(DATASET_NAMES[file_format]), file_format)
 
 
 def export_sample(

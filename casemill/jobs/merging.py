@@ -1,4 +1,4 @@
-"""Merging what other runs produced into stored tables. Merging the same input again changes nothing."""
+"""Exchanging stored tables with other runs. Merging the same input again changes nothing."""
 
 from __future__ import annotations
 
@@ -8,18 +8,31 @@ from pyspark.sql import functions as F
 from casemill.concurrency import run_together
 from casemill.operators import cache_files, cases
 from casemill.sources.lookup_cache import LookupCache
-from casemill.sources.outputs import new_release
-from casemill.sources.stored_table import StoredTable
-from casemill.workspace import stage
+from casemill.sources.outputs import Outputs
+from casemill.sources.page_folder import list_files, write_page_folder
+from casemill.sources.stored_table import KeyedTable
+from casemill.workspace import LARGE_ROWS, stage
 
 
 def import_cache_files(files: DataFrame, output: str) -> DataFrame:
     """Return the entries of saved JSON caches, and publish the list of unreadable files."""
-    with new_release(files.sparkSession, output) as release:
-        release.report("unreadable_files", cache_files.unreadable_cache_files(files))
+    outputs = Outputs(files.sparkSession, output)
+    outputs.report("unreadable_files", cache_files.unreadable_cache_files(files))
     return cache_files.cache_file_entries(files)
 
 
+def export_cache_files(entries: DataFrame, folder: str, keys_per_file: int = cache_files.KEYS_PER_FILE) -> None:
+    """Write cache entries as JSON files that each load on their own, in place of an earlier export.
+
+    Files of that export which this one does not need are left as empty caches.
+    """
+    files = stage(cache_files.as_cache_files(entries, entries.count() // keys_per_file + 1), **LARGE_ROWS)
+    write_page_folder(files, folder, keep_replaced=False)
+    exported = list_files(entries.sparkSession, folder).where(F.col("file_name").rlike(cache_files.EXPORTED_NAME))
+    left_over = exported.join(files.select("file_name"), "file_name", "left_anti")
+    write_page_folder(left_over.withColumn("body", F.lit("{}")), folder, keep_replaced=False)
+
+
 def merge_cache_files(files: DataFrame, cache: LookupCache) -> DataFrame:
     """Add the keys of saved JSON caches that the cache lacks; return them with their ``source_file``."""
     return cache.insert_new(cache_files.earliest_entries(cache_files.cache_file_entries(files)))
@@ -30,8 +43,8 @@ class CaseTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.cases = StoredTable(spark, f"{path}/cases", key=[cases.CASE_NUMBER])
-        self.set_aside = StoredTable(spark, f"{path}/without_case_number", key=["origin", "report_id"])
+        self.cases = KeyedTable(spark, f"{path}/cases", key=[cases.CASE_NUMBER])
+        self.set_aside = KeyedTable(spark, f"{path}/without_case_number", key=["origin", "report_id"])
 
     def load_stored(self, reports: DataFrame) -> None:
         """Start the table afresh from stored nested reports."""

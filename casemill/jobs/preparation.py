@@ -1,6 +1,6 @@
 """Preparing a dataset for modelling while publishing what was learned, for use on later rows.
 
-To treat later rows alike, pass ``current_release(spark, output).read(name)`` to the matching
+To treat later rows alike, pass ``Outputs(spark, output).read(name)`` to the matching
 function of ``casemill.operators.preparation``.
 """
 
@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from casemill.operators import preparation
-from casemill.sources.outputs import new_release
+from casemill.sources.outputs import Outputs
 
 
 def _publish(name: str, learned: DataFrame, output: str) -> DataFrame:
-    with new_release(learned.sparkSession, output) as release:
-        return release.report(name, learned)
+    outputs = Outputs(learned.sparkSession, output)
+    return outputs.report(name, learned)
 
 
 def impute(dataset: DataFrame, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -16,16 +17,24 @@ from casemill.models.preprocessing import ModelInputs, weighted_examples
 from casemill.models.questions import HOSPITALIZATION_INPUTS
 from casemill.models.splits import TEST, TRAIN, in_split
 from casemill.schemas import TARGET
-from casemill.sources.outputs import current_release, new_release
+from casemill.sources.outputs import Outputs
 from casemill.workspace import pin, stage
 
-MODEL = "model"
+MODEL = "current_model"
 CANDIDATES = (classifier.LOGISTIC, classifier.FOREST, classifier.TREE)
 
 
 def load_model(spark: SparkSession, output: str) -> RiskModel:
     """The model that the last training run published under ``output``."""
-    return RiskModel.load(spark, current_release(spark, output).path(MODEL))
+    outputs = Outputs(spark, output)
+    return RiskModel.load(spark, outputs.path(outputs.read(MODEL).first().folder))
+
+
+def _publish_model(model: RiskModel, outputs: Outputs) -> None:
+    """Save a model beside the earlier ones, which scorers may still be loading, and then name it as current."""
+    folder = f"models/{uuid.uuid4().hex}"
+    model.save(outputs.spark, outputs.path(folder))
+    outputs.table(MODEL, outputs.spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")))
 
 
 def fit_alert_model(
@@ -45,15 +54,15 @@ def train_alert_model(
 ) -> DataFrame:
     """Publish ``fit_alert_model``, its scores and its test measures; return the scores.
 
-    The scores come from the model as loaded back, so a model that cannot be loaded is never published.
+    The scores come from the model as loaded back, so they are those that its users will get.
     """
     spark = examples.sparkSession
-    with new_release(spark, output) as release:
-        fit_alert_model(examples, inputs, goals).save(spark, release.path(MODEL))
-        scored = RiskModel.load(spark, release.path(MODEL)).score(examples)
-        alerts = scored.select(id_column, "split_name", "target", "score", "threshold", "predicted")
-        scores = release.table("scores", alerts)
-        release.report("test_metrics", evaluation.model_report(in_split(scores, TEST), "split_name", goals))
+    outputs = Outputs(spark, output)
+    _publish_model(fit_alert_model(examples, inputs, goals), outputs)
+    scored = load_model(spark, output).score(examples)
+    alerts = scored.select(id_column, "split_name", "target", "score", "threshold", "predicted")
+    scores = outputs.table("scores", alerts)
+    outputs.report("test_metrics", evaluation.model_report(in_split(scores, TEST), "split_name", goals))
     return scores
 
 
@@ -64,15 +73,15 @@ def train_ranking_model(
     spark = examples.sparkSession
     staged = stage(examples)
     model = classifier.fit_classifier(weighted_examples(in_split(staged, TRAIN), inputs), inputs)
-    with new_release(spark, output) as release:
+    outputs = Outputs(spark, output)
 
-        def score_and_report() -> DataFrame:
-            scored = release.table("scores", model.score(staged).select(id_column, "split_name", "target", "score"))
-            curve = evaluation.precision_recall_curve(in_split(scored, TEST))
-            release.report("test_metrics", evaluation.ranking_metrics(curve))
-            return scored
+    def score_and_report() -> DataFrame:
+        scored = outputs.table("scores", model.score(staged).select(id_column, "split_name", "target", "score"))
+        curve = evaluation.precision_recall_curve(in_split(scored, TEST))
+        outputs.report("test_metrics", evaluation.ranking_metrics(curve))
+        return scored
 
-        scores, _ = run_together(spark, [score_and_report, lambda: model.save(spark, release.path(MODEL))])
+    scores, _ = run_together(spark, [score_and_report, lambda: _publish_model(model, outputs)])
     return scores
 
 
@@ -97,12 +106,12 @@ def select_model(
         for number, (learner, model) in enumerate(zip(candidates, models), start=1)
     ]
     by = ["model_no", "model_name"]
-    with new_release(spark, output) as release:
-        scores = release.table("scores", reduce(DataFrame.unionByName, scored))
-        areas = pin(evaluation.ranking_metrics(evaluation.precision_recall_curve(scores, by), by))
-        best = areas.agg(F.max_by("model_no", F.struct("pr_auc", -F.col("model_no")))).first()[0] or 1
-        comparison = release.report("comparison", areas.withColumn("selected", F.col("model_no") == best))
-        models[best - 1].save(spark, release.path(MODEL))
+    outputs = Outputs(spark, output)
+    scores = outputs.table("scores", reduce(DataFrame.unionByName, scored))
+    areas = pin(evaluation.ranking_metrics(evaluation.precision_recall_curve(scores, by), by))
+    best = areas.agg(F.max_by("model_no", F.struct("pr_auc", -F.col("model_no")))).first()[0] or 1
+    comparison = outputs.report("comparison", areas.withColumn("selected", F.col("model_no") == best))
+    _publish_model(models[best - 1], outputs)
     # The comparison has one row per candidate.
     return scores.join(F.broadcast(comparison.select("model_no", "pr_auc", "selected")), "model_no")
 
@@ -141,10 +150,10 @@ def validate_over_time(
 
     folds = run_together(spark, [partial(score_fold, fold) for fold in _fold_years(rows)])
     no_folds = "report_id bigint, fold_year int, target int, score double, threshold double, predicted int"
-    with new_release(spark, output) as release:
-        scored = reduce(DataFrame.unionByName, folds) if folds else spark.createDataFrame([], no_folds)
-        scores = release.table("scores", scored)
-        per_fold = release.report("fold_metrics", evaluation.model_report(scores, "fold_year", goals))
+    outputs = Outputs(spark, output)
+    scored = reduce(DataFrame.unionByName, folds) if folds else spark.createDataFrame([], no_folds)
+    scores = outputs.table("scores", scored)
+    per_fold = outputs.report("fold_metrics", evaluation.model_report(scores, "fold_year", goals))
     # The measures have one row per calendar year.
     results = per_fold.select(year, F.col("f1").alias("fold_f1"), (F.col("f1") >= goals.min_f1).alias("goal_met"))
     return scores.join(F.broadcast(results), "fold_year").select(*scores.columns, "fold_f1", "goal_met")

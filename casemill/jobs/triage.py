@@ -9,7 +9,7 @@ from casemill.models.baseline import RateTable
 from casemill.models.evaluation import GOALS, Goals, precision_recall_curve, recall_threshold
 from casemill.models.splits import TEST, TRAIN, in_split
 from casemill.operators.ordering import rank_rows
-from casemill.sources.outputs import new_release
+from casemill.sources.outputs import Outputs
 
 
 def build_review_queue(incoming: DataFrame, examples: DataFrame, output: str, goals: Goals = GOALS) -> DataFrame:
@@ -22,5 +22,5 @@ def build_review_queue(incoming: DataFrame, examples: DataFrame, output: str, go
     threshold = recall_threshold(precision_recall_curve(rates.score(in_split(examples, TEST))), goals)
     risky = rates.score(incoming).where(F.col("score") >= F.lit(threshold)).select("report_id", "receivedate", "score")
     queue = rank_rows(risky, [F.desc("score"), "report_id"], "queue_position", by=["receivedate"])
-    with new_release(incoming.sparkSession, output) as release:
-        return release.table("queue", queue)
+    outputs = Outputs(incoming.sparkSession, output)
+    return outputs.table("queue", queue)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from casemill.functions.documents import parse_document
 
+KEYS_PER_FILE = 20_000
+EXPORTED_NAME = r"\Alabel_cache_[0-9]+\.json\z"
+
 # The JSON spellings of "has a warning". Any other value is a cached 0.
 _YES = ("1", "1.0", "true")
 
@@ -41,3 +44,12 @@ def earliest_entries(entries: DataFrame) -> DataFrame:
         .agg(first)
         .select("drug_key", "first.has_warning", F.col("first.file_name").alias("source_file"))
     )
+
+
+def as_cache_files(entries: DataFrame, n_files: int) -> DataFrame:
+    """Deal entries into up to ``n_files`` rows ``(file_name, body)``, each a JSON object indented by two spaces."""
+    listed = F.to_json(F.array("drug_key"))
+    member = F.format_string("  %s: %d", F.substring(listed, 2, F.length(listed) - 2), "has_warning")
+    name = F.format_string("label_cache_%05d.json", F.pmod(F.xxhash64("drug_key"), F.lit(n_files)))
+    members = F.array_join(F.sort_array(F.collect_list(member)), ",\n")
+    return entries.groupBy(name.alias("file_name")).agg(F.concat(F.lit("{\n"), members, F.lit("\n}")).alias("body"))

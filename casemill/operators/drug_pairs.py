@@ -96,4 +96,8 @@ def _add_skipped(pairs: DataFrame, wide_combinations: DataFrame) -> DataFrame:
         F.struct(*_WEIGHTS).alias("skipped"),
     )
     totals = {name: F.col(name) + F.coalesce(f"skipped.{name}", F.lit(0)) for name in _WEIGHTS}
+    # Most first keys skip nothing. A negative number of their own matches nothing either, and unlike
+    # null it does not send all pairs that end in a common drug to one task.
+    skipped = F.coalesce("skipped_combination", -1 - F.abs(F.hash("key_a").cast("bigint")))
+    pairs = pairs.withColumn("skipped_combination", skipped)
     return pairs.join(members, ["skipped_combination", "key_b"], "left").withColumns(totals)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from casemill.functions.values import record, total
 from casemill.operators.features import one_row_per_key
+from casemill.operators.joins import join_salted
 from casemill.operators.ordering import running_sums
 from casemill.schemas import TARGET
+from casemill.workspace import stage
 
 
 def key_usage(keyed: DataFrame) -> DataFrame:
@@ -24,6 +26,40 @@ def key_usage(keyed: DataFrame) -> DataFrame:
     )
 
 
+def frequent_keys(keyed: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """The keys in at least ``min_share`` of the reports.
+
+    The counts are exact. A sketch's error grows with the keys per report, which nothing bounds, and
+    partial aggregation already leaves only one small row per task and key to shuffle.
+    """
+    counts = key_usage(keyed).select("drug_key", F.col("n_reports").alias("approx_reports"))
+    counts = counts.withColumn("total_reports", keyed.agg(F.count("*")).scalar())
+    return counts.where(F.col("approx_reports") / F.col("total_reports") >= min_share)
+
+
+def reaction_signals(keyed: DataFrame) -> DataFrame:
+    """For each key and reaction that share a report: how much more often than if they were independent.
+
+    ``keyed`` also has the list ``reactions``. Half a report is added to both counts, which damps rare
+    pairs. One pass counts the pairs and their margins, with null standing for "any".
+    """
+    key, reaction, n_reports = F.col("drug_key"), F.col("reaction"), F.col("n_reports")
+    counts = stage(
+        keyed.withColumn("drug_key", F.explode(F.array_append("drug_keys", None)))
+        .withColumn("reaction", F.explode(F.array_union(F.coalesce("reactions", F.array()), F.array(F.lit(None)))))
+        .groupBy(key, reaction)
+        .agg(F.count("*").alias("n_reports"), F.sum(TARGET).alias("n_hospitalized"))
+    )
+    of_keys = counts.where(key.isNotNull() & reaction.isNull()).select(key, n_reports.alias("with_key"))
+    of_reactions = counts.where(key.isNull() & reaction.isNotNull()).select(reaction, n_reports.alias("with_reaction"))
+    n_all = counts.where(key.isNull() & reaction.isNull()).select(n_reports).scalar()
+    pairs = join_salted(counts.dropna(), of_keys, ["drug_key"], "with_key", "reaction")
+    pairs = join_salted(pairs, of_reactions, ["reaction"], "with_reaction", "drug_key")
+    expected = F.col("with_key").cast("double") * F.col("with_reaction") / n_all
+    signals = pairs.select(*counts.columns, expected.alias("expected_reports"))
+    return signals.withColumn("signal_ratio", (n_reports + 0.5) / (F.col("expected_reports") + 0.5))
+
+
 def report_index(keyed: DataFrame) -> DataFrame:
     """The inverted index: a row per key and report, ranked by report id within the key.
 

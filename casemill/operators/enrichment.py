@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.values import percent, record
 from casemill.operators.features import one_row_per_key
-from casemill.operators.joins import Lookup
+from casemill.operators.joins import Lookup, join_salted
 from casemill.operators.label_matching import lookup_labels
 from casemill.schemas import TARGET, WARNING_FLAG
 from casemill.workspace import stage
@@ -21,6 +21,11 @@ def distinct_keys(rows: DataFrame) -> DataFrame:
     return one_row_per_key(rows.select("drug_keys")).distinct()
 
 
+def key_counts(rows: DataFrame) -> DataFrame:
+    """The distinct keys, each with ``n_rows``, which tells a later join the hot ones."""
+    return one_row_per_key(rows.select("drug_keys")).groupBy("drug_key").agg(F.count("*").alias("n_rows"))
+
+
 def without_cached(keys: DataFrame, cache: DataFrame) -> DataFrame:
     """The keys that the cache lacks. A cached 0 is an answer like any other."""
     return keys.join(cache, "drug_key", "left_anti")
@@ -41,37 +46,37 @@ def cache_coverage(rows: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
-def count_marked_keys(rows: DataFrame, marks: DataFrame) -> DataFrame:
+def count_marked_keys(rows: DataFrame, marks: DataFrame, id_column: str, keys: DataFrame | None = None) -> DataFrame:
     """Replace ``drug_keys`` by a count per boolean column of ``marks``: the keys for which it is true.
 
-    ``marks`` has one row per ``drug_key``. The rows must have a unique id, and are read twice. Most
-    have one key at most and need only the join; the others are split by key and put together
-    again, which is the only shuffle.
+    ``marks`` has one row per ``drug_key``, and ``keys`` are the rows' ``key_counts`` if those are at
+    hand. Only pairs of a unique id and a key meet the marks; the rows themselves are joined once, by id.
     """
-    lookup = Lookup(marks, ["drug_key"])
     names = marks.drop("drug_key").columns
-    columns = rows.drop("drug_keys").columns
-    has_several = F.array_size("drug_keys") > 1
-    single = lookup.attach(rows.where(~has_several).select(*columns, F.get("drug_keys", 0).alias("drug_key")))
-    several = lookup.attach(one_row_per_key(rows.where(has_several)))
-    return single.select(*columns, *[F.when(F.col(name), 1).otherwise(0).alias(name) for name in names]).unionByName(
-        several.groupBy(*columns).agg(*[F.count_if(name).cast("int").alias(name) for name in names])
-    )
+    used_marks = stage(marks.join(key_counts(rows) if keys is None else keys, "drug_key"))
+    pairs = one_row_per_key(rows.select(id_column, "drug_keys"))
+    marked = join_salted(pairs, used_marks, ["drug_key"], "n_rows", id_column)
+    counts = marked.groupBy(id_column).agg(*[F.count_if(name).cast("int").alias(name) for name in names])
+    return rows.join(counts, id_column, "left").fillna(0, names).select(*rows.drop("drug_keys").columns, *names)
 
 
-def count_warning_keys(rows: DataFrame, flags: DataFrame) -> DataFrame:
+def count_warning_keys(
+    rows: DataFrame, flags: DataFrame, id_column: str = "report_id", keys: DataFrame | None = None
+) -> DataFrame:
     """As ``flag_reports``, but also giving ``n_warning_keys``, the number of keys with a warning."""
     warns = F.col("has_warning") == 1
-    counted = count_marked_keys(rows, flags.where(warns).select("drug_key", warns.alias("n_warning_keys")))
+    counted = count_marked_keys(rows, flags.where(warns).select("drug_key", warns.alias("n_warning_keys")), id_column, keys)
     return counted.withColumn(WARNING_FLAG, F.when(F.col("n_warning_keys") > 0, 1).otherwise(F.col(WARNING_FLAG)))
 
 
-def flag_reports(rows: DataFrame, flags: DataFrame) -> DataFrame:
+def flag_reports(
+    rows: DataFrame, flags: DataFrame, id_column: str = "report_id", keys: DataFrame | None = None
+) -> DataFrame:
     """Set the warning flag where any key has one, and drop the keys.
 
     Unknown keys count as 0, a flag is never cleared, and no row is added or lost.
     """
-    return count_warning_keys(rows, flags).drop("n_warning_keys")
+    return count_warning_keys(rows, flags, id_column, keys).drop("n_warning_keys")
 
 
 def enrich(rows: DataFrame, names: DataFrame, cache: DataFrame) -> DataFrame:
@@ -81,18 +86,19 @@ def enrich(rows: DataFrame, names: DataFrame, cache: DataFrame) -> DataFrame:
     reports behind them are flattened once.
     """
     staged = stage(rows)
-    looked_up = lookup_labels(without_cached(distinct_keys(staged), cache), names)
-    return flag_reports(staged, cache.unionByName(looked_up.select(*cache.columns)))
+    keys = stage(key_counts(staged))
+    looked_up = lookup_labels(without_cached(keys, cache), names)
+    return flag_reports(staged, cache.unionByName(looked_up.select(*cache.columns)), keys=keys)
 
 
-def reflag_affected(rows: DataFrame, answers: DataFrame) -> DataFrame:
+def reflag_affected(rows: DataFrame, answers: DataFrame, id_column: str = "report_id") -> DataFrame:
     """Only the rows with a key whose answer changed, flagged afresh, so that a flag may also be cleared.
 
     ``answers`` are ``(drug_key, old_value, new_value)``. Adds ``n_changed_keys``.
     """
     warns, changed = F.col("new_value") == 1, F.col("old_value") != F.col("new_value")
     marks = answers.where(warns | changed).select("drug_key", warns.alias("_warns"), changed.alias("n_changed_keys"))
-    affected = count_marked_keys(rows, marks).where(F.col("n_changed_keys") > 0)
+    affected = count_marked_keys(rows, marks, id_column).where(F.col("n_changed_keys") > 0)
     return affected.withColumn(WARNING_FLAG, (F.col("_warns") > 0).cast("int")).drop("_warns")
 
 

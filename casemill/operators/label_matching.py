@@ -2,8 +2,9 @@
 
 A key hits a name if the key's tokens occur in the name, adjacent and in order. Joining on a shared
 token would pair every key that starts with a common word such as SODIUM with every name that holds
-it. Instead each name is cut into its runs of tokens, the runs are reduced to one row each, and the
-keys are joined to them on equality. No step multiplies keys by labels.
+it. Instead a name gives the run of tokens at each place where some wanted key begins, once for each
+length that such keys have, and the keys are joined to those runs on equality. No step multiplies keys
+by labels, and a key that begins nowhere costs no run.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from casemill.functions.text import tokens
 from casemill.functions.values import total
 from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import Lookup
-from casemill.workspace import pin
+from casemill.workspace import pin, stage
 
 NO_MATCH = "none"
 
@@ -60,35 +61,49 @@ def label_names(labels: DataFrame) -> DataFrame:
     )
 
 
-def _with_phrases(keys: DataFrame) -> DataFrame:
+def with_phrases(keys: DataFrame) -> DataFrame:
+    """The keys with their tokens as one ``phrase``, and its ``length`` in tokens."""
     tokenized = keys.withColumn("tokens", tokens(F.col("drug_key")))
     phrases = tokenized.withColumns({"phrase": F.array_join("tokens", " "), "length": F.array_size("tokens")})
-    return pin(phrases.drop("tokens"))
-
-
-def _name_phrases(names: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The runs of tokens in each name, of only those lengths that some wanted phrase has."""
-    lengths = wanted.where(F.col("length") > 0).agg(F.collect_set("length")).scalar()
-    last_start = F.array_size("tokens") - F.col("length") + 1
+    return stage(phrases.drop("tokens"))
+
+
+def candidate_phrases(names: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The runs of tokens in each name that have the first token and the length of some wanted phrase."""
+    first_token = F.substring_index("phrase", " ", 1).alias("token")
+    openings = Lookup(wanted.groupBy(first_token).agg(F.collect_set("length").alias("lengths")), ["token"])
+    if not openings.is_broadcast:
+        names = pin(names)
+    # Should the starts have to be shuffled, each carries only as much of its name as a key can cover.
+    longest = wanted.agg(F.max("length")).scalar()
+    starts = names.select("*", F.posexplode_outer("tokens").alias("start", "token"))
     return (
-        names.withColumn("lengths", lengths)
-        .withColumn("length", F.explode_outer("lengths"))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("phrase", F.array_join(F.slice("tokens", "start", "length"), " "))
+        openings.attach(starts.withColumn("tokens", F.slice("tokens", F.col("start") + 1, longest)))
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.array_size("tokens"))
+        .withColumn("phrase", F.array_join(F.slice("tokens", 1, F.col("length")), " "))
         .select("phrase", "field_rank", "label_id", "has_warning")
     )
 
 
+def _hits(names: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The candidate phrases that are wanted. A hash is enough to tell, as the final join compares the text.
+
+    Joining on it also leaves Spark free to split a common phrase, which the aggregate above would forbid.
+    """
+    hashes = wanted.select(F.xxhash64("phrase").alias("wanted_hash"))
+    return candidate_phrases(names, wanted).join(hashes, F.xxhash64("phrase") == F.col("wanted_hash"), "left_semi")
+
+
 def lookup_labels(keys: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``matched_field``, ``label_id`` and ``has_warning`` to rows with distinct ``drug_key``.
 
     The answer is the hit in the best search field, then with the lowest label id. Only that
     label's warning counts. Without a hit the flag is 0. ``names`` comes from ``label_names``.
     """
-    wanted = _with_phrases(keys)
+    wanted = with_phrases(keys)
     best_hits = (
-        _name_phrases(names, wanted)
+        _hits(names, wanted)
         .groupBy("phrase")
         .agg(F.min(F.struct("field_rank", "label_id", "has_warning")).alias("hit"))
     )
@@ -105,9 +120,9 @@ def conflicting_keys(keys: DataFrame, names: DataFrame) -> DataFrame:
 
     Adds ``n_labels``, ``n_with_warning`` and ``chosen_flag``, the answer of ``lookup_labels``.
     """
-    wanted = _with_phrases(keys)
+    wanted = with_phrases(keys)
     disputed = (
-        _name_phrases(names, wanted)
+        _hits(names, wanted)
         .groupBy("phrase", "label_id", "has_warning")
         .agg(F.min("field_rank").alias("field_rank"))
         .groupBy("phrase")

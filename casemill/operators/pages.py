@@ -58,7 +58,7 @@ def unnest_pages(pages: DataFrame, id_column: str = "report_id", outer: bool = F
     With ``outer``, each file without reports stays as one row with a null id.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    page_columns = ("file_name", "page_offset", "status")
+    page_columns = ("file_name", "page_offset", "status", "n_reports")
     return pages.select(*page_columns, explode("reports").alias("page_position", "report")).select(
         (F.col("page_offset") + F.col("page_position")).alias(id_column), *page_columns, "page_position", "report.*"
     )

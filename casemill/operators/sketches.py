@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.values import month_name, total
-from casemill.operators.features import one_row_per_key
-from casemill.workspace import pin
+from casemill.functions.values import month_name
 
 ALL_PERIODS = "all"
 
 # 2^14 registers give a standard error of 0.8 percent.
 HLL_PRECISION = 14
 
-# The list of a frequent-items sketch that tracks k items is off by less than 6 / k of all that
-# the sketch has counted, also for the items that it leaves out.
-TRACKED_KEYS = 12_000
-_SKETCH_ERROR_FACTOR = 6
-
 # Sketches are merged in two steps, so that no task receives one from every input split.
 _MERGE_GROUPS = 256
 
@@ -71,31 +64,3 @@ def distinct_counts_by_period(summaries: DataFrame) -> DataFrame:
             F.hll_sketch_estimate("case_sketch").alias("approx_cases"),
         )
     )
-
-
-def frequent_keys(keyed: DataFrame, min_share: float = 0.01, tracked: int = TRACKED_KEYS) -> DataFrame:
-    """Every key in at least ``min_share`` of the reports, and none in less than half that share.
-
-    Counts are within a quarter of ``min_share`` of all reports. They come from a frequent-items
-    sketch, so the long tail of rare keys is never shuffled. If the reports hold so many keys that
-    the sketch cannot guarantee this, the keys are counted exactly instead.
-    """
-    most_frequent = F.call_function("approx_top_k", F.col("drug_key"), F.lit(tracked), F.lit(tracked))
-    summaries = pin(
-        _key_rows(keyed)
-        .groupBy("merge_group")
-        .agg(F.count_if("is_first").alias("n_reports"), F.count("*").alias("n_counted"), most_frequent.alias("top"))
-    )
-    n_reports, n_counted = summaries.agg(total("n_reports"), total("n_counted")).first()
-    tolerance = n_reports * min_share / 4
-    if n_counted * _SKETCH_ERROR_FACTOR / tracked <= tolerance:
-        counts = summaries.select(F.inline("top"))
-    else:
-        counts = one_row_per_key(keyed).select("drug_key", F.lit(1))
-    return (
-        counts.toDF("drug_key", "n")
-        .groupBy("drug_key")
-        .agg(F.sum("n").alias("approx_reports"))
-        .where(F.isnotnull("drug_key") & (F.col("approx_reports") >= n_reports * min_share - tolerance))
-        .withColumn("total_reports", F.lit(n_reports).cast("bigint"))
-    )

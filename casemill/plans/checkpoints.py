@@ -25,5 +25,5 @@ def unpack_drug_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_reports_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warning flag from the cache alone, for runs in which no label can be looked up."""
     rows = features.with_unpacked_keys(checkpoint_rows(spark, data_dir)).select("line_id", WARNING_FLAG, "drug_keys")
-    flagged = enrichment.count_warning_keys(stage(rows), read_table(spark, data_dir, "label_cache"))
+    flagged = enrichment.count_warning_keys(stage(rows), read_table(spark, data_dir, "label_cache"), "line_id")
     return flagged.select("line_id", "n_warning_keys", WARNING_FLAG)

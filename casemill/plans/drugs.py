@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemill.operators import drug_pairs, drug_statistics, enrichment, features, label_matching, sketches
 from casemill.operators.name_families import name_families
 from casemill.plans.inputs import report_keys, searchable_labels
-from casemill.sources.stored_table import StoredTable
+from casemill.sources.stored_table import KeyedTable
 from casemill.sources.tables import read_table
 from casemill.workspace import new_folder, stage
 
@@ -69,11 +70,18 @@ def approx_distinct_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys and cases per month, year and overall, from stored monthly sketches."""
     reports = read_table(spark, data_dir, "safety_reports")
     keyed = features.keyed_reports(reports, keep=["receivedate", "safetyreportid"])
-    summaries = StoredTable(spark, new_folder(spark, "monthly-summaries"), key=["month"])
+    summaries = KeyedTable(spark, new_folder(spark, "monthly-summaries"), key=["month"])
     summaries.upsert(sketches.monthly_summaries(keyed))
     return sketches.distinct_counts_by_period(summaries.read())
 
 
 def approx_frequent_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that occur in at least one percent of the reports, with approximate counts."""
-    return sketches.frequent_keys(report_keys(spark, data_dir))
+    """The keys that occur in at least one percent of the reports, with their counts."""
+    return drug_statistics.frequent_keys(report_keys(spark, data_dir))
+
+
+def drug_reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often than expected each reaction is reported with each suspect drug."""
+    reports = read_table(spark, data_dir, "safety_reports")
+    with_terms = reports.withColumn("reactions", F.col("patient.reaction.reactionmeddrapt"))
+    return drug_statistics.reaction_signals(features.keyed_reports(with_terms, keep=["reactions"]))

@@ -140,3 +140,18 @@ SELECT drug_key, family_key, count(*) OVER same_family AS family_size,
        max(warned) OVER same_family AS family_has_warning
 FROM members JOIN warnings USING (drug_key) WINDOW same_family AS (PARTITION BY family_key)
 """
+
+DRUG_REACTION_SIGNALS_SQL = f"""
+WITH keys AS (
+    SELECT report_id, drug_key, count(*) OVER (PARTITION BY drug_key) AS with_key FROM ({REPORT_KEYS_SQL})
+), terms AS (
+    SELECT *, count(*) OVER (PARTITION BY reaction) AS with_reaction
+    FROM (SELECT DISTINCT report_id, unnest([r.reactionmeddrapt FOR r IN patient.reaction]) AS reaction FROM safety_reports)
+    WHERE reaction NOTNULL
+), pairs AS (
+    SELECT drug_key, reaction, count(*) AS n_reports, sum(seriousnesshospitalization)::BIGINT AS n_hospitalized,
+           max(with_key * with_reaction) / (SELECT count(*) FROM safety_reports) AS expected_reports
+    FROM keys JOIN terms USING (report_id) JOIN ({REPORT_FEATURES_SQL}) USING (report_id) GROUP BY drug_key, reaction
+)
+SELECT *, (n_reports + 0.5) / (expected_reports + 0.5) AS signal_ratio FROM pairs
+"""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from casemill.jobs import enrichment as enrichment_jobs
 from casemill.jobs import merging
-from casemill.operators import checks, drug_statistics, enrichment, features, report_quality
+from casemill.operators import cache_files, checks, drug_statistics, enrichment, features, report_quality
 from casemill.plans import inputs
 from casemill.schemas import DATASET_COLUMNS, TARGET, WARNING_FLAG
-from casemill.sources.lookup_cache import LookupCache
+from casemill.sources.lookup_cache import LookupCache, read_cache_files
 from casemill.sources.tables import read_table
 from casemill.workspace import new_folder, pin
 
@@ -54,7 +54,7 @@ def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     resolve = inputs.label_resolver(spark, data_dir, reused=True)
     half = math.ceil(enrichment.without_cached(keys, given).count() / 2)
 
-    path = inputs.working_cache(spark, data_dir).versions.root
+    path = inputs.working_cache(spark, data_dir).path
     LookupCache(spark, path, keys_per_save=half).fill(keys, resolve, max_saves=1)
     restarted = LookupCache(spark, path)
     restarted.fill(keys, resolve)
@@ -114,3 +114,11 @@ def merge_lookup_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     cache = inputs.working_cache(spark, data_dir)
     added = merging.merge_cache_files(read_table(spark, data_dir, "cache_files"), cache)
     return cache.read().join(added.select("drug_key", "source_file"), "drug_key", "left")
+
+
+def export_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache as read back from its JSON files, after a second export has replaced the first."""
+    folder = new_folder(spark, "cache-export")
+    for _ in range(2):
+        merging.export_cache_files(read_table(spark, data_dir, "label_cache"), folder)
+    return cache_files.cache_file_entries(read_cache_files(spark, folder)).select("drug_key", "has_warning")

@@ -8,7 +8,7 @@ from casemill.plans.shared_sql import COLUMNS, json_object, ratio
 from casemill.schemas import DATASET_COLUMNS
 
 
-def _enriched(rows: str, row_keys: str, id_column: str) -> str:
+def enriched(rows: str, row_keys: str, id_column: str) -> str:
     return f"""
     WITH row_keys AS MATERIALIZED ({row_keys}), flagged AS (
         SELECT {id_column} FROM row_keys JOIN ({lookup("FROM row_keys")}) fresh USING (drug_key)
@@ -19,11 +19,11 @@ def _enriched(rows: str, row_keys: str, id_column: str) -> str:
     ) FROM (SELECT {id_column}, {COLUMNS} FROM ({rows}))"""
 
 
-ENRICH_REPORTS_SQL = _enriched(REPORT_FEATURES_SQL, REPORT_KEYS_SQL, "report_id")
+ENRICH_REPORTS_SQL = enriched(REPORT_FEATURES_SQL, REPORT_KEYS_SQL, "report_id")
 
-ENRICH_CHECKPOINT_SQL = _enriched(READ_CHECKPOINT_CSV_SQL, UNPACK_DRUG_KEYS_SQL, "line_id")
+ENRICH_CHECKPOINT_SQL = enriched(READ_CHECKPOINT_CSV_SQL, UNPACK_DRUG_KEYS_SQL, "line_id")
 
-BUILD_HOSPITALIZATION_DATASET_SQL = _enriched(
+BUILD_HOSPITALIZATION_DATASET_SQL = enriched(
     COLLECT_RAW_DATASET_SQL, unpacked_keys(COLLECT_RAW_DATASET_SQL, "report_id"), "report_id"
 )
 
@@ -118,3 +118,5 @@ SELECT drug_key, has_warning, file_name
 FROM ({IMPORT_CACHE_FILES_SQL}) JOIN cache_files USING (file_name) ANTI JOIN label_cache USING (drug_key)
 QUALIFY row_number() OVER (PARTITION BY drug_key ORDER BY saved_at, file_name) = 1
 """
+
+EXPORT_CACHE_FILES_SQL = "SELECT drug_key, has_warning FROM label_cache"

@@ -40,9 +40,9 @@ def label_resolver(spark: SparkSession, data_dir: str, reused: bool = False) ->
     return label_table_resolver(read_table(spark, data_dir, "drug_labels"), reused)
 
 
-def working_cache(spark: SparkSession, data_dir: str) -> LookupCache:
+def working_cache(spark: SparkSession, data_dir: str, keys_per_save: int | None = None) -> LookupCache:
     """A copy of the lookup cache that a query may change."""
-    cache = LookupCache(spark, new_folder(spark, "cache"))
+    cache = LookupCache(spark, new_folder(spark, "cache"), keys_per_save)
     cache.replace(read_table(spark, data_dir, "label_cache"))
     return cache
 

@@ -30,8 +30,8 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows of the pages, appended as their files land in the folder."""
     ingest = PageIngest(spark, new_folder(spark, "ingest"))
     page_folder = replay_pages(read_table(spark, data_dir, "report_pages"), ingest.start)
-    ingest.note_zero_length_pages(page_folder)
-    return ingest.rows.read()
+    ingest.revisit_open_pages(page_folder)
+    return ingest.rows()
 
 
 def stream_enrich_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON bodies compress well and are costly to parse, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression dominates the time to build a plan.

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.values import named, nan_as_null
-from casemill.schemas import DATASET_COLUMNS, LOADED_DATASET_SCHEMA
+from casemill.schemas import DATASET_COLUMNS, DATASET_TYPES, LOADED_DATASET_SCHEMA, ddl
 from casemill.sources.filesystem import FileSystem
-from casemill.sources.versions import VersionedFolder
+from casemill.sources.outputs import Outputs, replace_rows
 from casemill.workspace import stage
 
 FORMATS = ("csv", "parquet")
 
 # The name of the dataset among a job's outputs, in each format.
 DATASET_NAMES = {file_format: f"dataset.{file_format}" for file_format in FORMATS}
+UNENRICHED_DATASET = "unenriched.csv"
 # The header of the packed keys in the unenriched CSV.
 PACKED_KEYS_HEADER = "_drug_keys"
 
@@ -42,17 +43,31 @@ def _check_format(file_format: str) -> None:
 
 def _write_csv(rows: DataFrame, folder: str) -> None:
     cleaned = rows.select(named(nan_as_null(rows, rows.columns)))
-    cleaned.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(folder)
+    options = _CSV_DIALECT | {"maxRecordsPerFile": _ROWS_PER_CSV_FILE}
+    replace_rows(cleaned, folder, lambda part, path: part.write.options(**options).csv(path))
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+    return spark.read.schema(schema).options(**_CSV_DIALECT, **strict).csv(path)
+
+
+def _locate(spark: SparkSession, path: str, name: str) -> str:
+    """The output of that name if the path is a job's output folder, else the path itself."""
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"There is no dataset at {path}; build or export one first")
+    outputs = Outputs(spark, path)
+    return outputs.path(name) if outputs.has(name) else path
 
 
 def write_dataset(rows: DataFrame, folder: str, file_format: str = "csv") -> None:
-    """Write the twelve dataset columns in order, and nothing else, to a new folder."""
+    """Write the twelve dataset columns in order, and nothing else, in place of the folder's rows."""
     _check_format(file_format)
     dataset = rows.select(*DATASET_COLUMNS)
     if file_format == "csv":
         _write_csv(dataset, folder)
     else:
-        dataset.write.parquet(folder)
+        replace_rows(dataset, folder)
 
 
 def _plain_decimal(number: Column) -> Column:
@@ -63,7 +78,7 @@ def _plain_decimal(number: Column) -> Column:
 
 
 def write_unenriched_csv(rows: DataFrame, folder: str) -> None:
-    """Write the twelve dataset columns and the packed ``drug_keys`` to a new folder."""
+    """Write the twelve dataset columns and the packed ``drug_keys`` in place of the folder's rows."""
     columns = rows.select(*DATASET_COLUMNS, F.col("drug_keys").alias(PACKED_KEYS_HEADER))
     _write_csv(columns.withColumn("patient_age", _plain_decimal(F.col("patient_age"))), folder)
 
@@ -74,14 +89,14 @@ def load_dataset(spark: SparkSession, path: str, file_format: str = "csv") -> Da
     CSV is read with declared types, so that the route "048" and the country "NA" stay text.
     """
     _check_format(file_format)
-    versions = VersionedFolder(spark, path)
-    location = f"{versions.current()}/{DATASET_NAMES[file_format]}" if versions.history() else path
-    if not FileSystem(spark, location).exists(location):
-        raise FileNotFoundError(f"There is no dataset at {location}; build or export one first")
-    if file_format == "parquet":
-        return spark.read.parquet(location)
-    strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    return spark.read.schema(LOADED_DATASET_SCHEMA).options(**_CSV_DIALECT, **strict).csv(location)
+    location = _locate(spark, path, DATASET_NAMES[file_format])
+    return spark.read.parquet(location) if file_format == "parquet" else _read_csv(spark, location, LOADED_DATASET_SCHEMA)
+
+
+def load_unenriched_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load what ``write_unenriched_csv`` wrote. It is read by records, as its values may hold line breaks."""
+    rows = _read_csv(spark, _locate(spark, path, UNENRICHED_DATASET), f"{ddl(DATASET_TYPES)}, {PACKED_KEYS_HEADER} string")
+    return rows.withColumnRenamed(PACKED_KEYS_HEADER, "drug_keys")
 
 
 def with_row_ids(dataset: DataFrame, id_column: str = "row_id") -> DataFrame:

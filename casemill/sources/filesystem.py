@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The file system that holds ``location``. It has no way to delete, by design."""
+    """The file system that holds ``location``. The only thing it can delete is a ``scratch_folder`` of its own."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._gateway = spark.sparkContext._gateway
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._hadoop("Path")
+        self._fs = self._path(location).getFileSystem(self._settings)
+
+    def _hadoop(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 
     def uri(self, path: str) -> str:
         """The path with its scheme and authority, which means the same on every machine."""
@@ -20,19 +29,40 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def list_names(self, folder: str) -> list[str]:
-        """The names in a small folder; none if it is absent."""
+        """The names in a small folder, sorted; none if it is absent."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
             raise OSError(f"Could not create the folder {folder}")
 
     def touch(self, path: str) -> None:
-        """Create an empty file; fails if it exists."""
-        self._fs.create(self._path(path), False).close()
+        """Create an empty file, unless there is one."""
+        self._fs.createNewFile(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
+
+    def give_content(self, target: str, draft: str) -> None:
+        """Give a file the content of a draft, in one step."""
+        options = self._gateway.new_array(self._hadoop("Options$Rename"), 1)
+        options[0] = self._hadoop("Options$Rename").OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._settings)
+        context.rename(self._path(draft), self._path(target), options)
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file."""
+        self._hadoop("FileUtil").copy(self._fs, self._path(source), self._fs, self._path(target), False, self._settings)
+
+    @contextmanager
+    def scratch_folder(self, parent: str) -> Iterator[str]:
+        """A new folder that Spark's scans of the parent pass over, and that is gone after the block."""
+        folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

@@ -1,24 +1,57 @@
-"""The outputs of one run of a job, which replace those of the previous run all at once."""
+"""A job's outputs: plain Parquet and CSV folders at fixed paths, which each run replaces."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.sources.versions import VersionedFolder
+from casemill.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
+SUCCESS = "_SUCCESS"
+
 _LOGGED_ROWS = 20
 
 
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)
+
+
+def replace_rows(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None] = _write_parquet) -> None:
+    """Make the rows the content of a folder of part files. They may be computed from that folder.
+
+    Spark's overwrite mode would delete the folder first, with anything else in it and even if the job
+    then fails. Here the rows are written aside. Only then do the earlier part files get the new
+    content, and any left over get none. Nothing is deleted, and other files are not touched.
+    """
+    storage = FileSystem(rows.sparkSession, folder)
+
+    def parts(location: str) -> list[str]:
+        return [name for name in storage.list_names(location) if name.startswith("part-")]
+
+    if not storage.exists(folder):
+        write(rows, folder)
+    else:
+        with storage.scratch_folder(folder) as aside:
+            write(rows, f"{aside}/rows")
+            write(rows.limit(0), f"{aside}/none")
+            without_rows = f"{aside}/none/{parts(f'{aside}/none')[0]}"
+            for new, earlier in zip_longest(parts(f"{aside}/rows"), parts(folder)):
+                if new:
+                    storage.give_content(f"{folder}/{earlier or new}", f"{aside}/rows/{new}")
+                else:
+                    storage.copy(without_rows, f"{folder}/{earlier}")
+    storage.touch(f"{folder}/{SUCCESS}")
+
+
 @dataclass(frozen=True)
-class Release:
-    """A folder with one plain Parquet table, CSV table or model per name."""
+class Outputs:
+    """A job's output folder, with one table per name."""
 
     spark: SparkSession
     folder: str
@@ -26,12 +59,17 @@ class Release:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        return FileSystem(self.spark, self.folder).exists(self.path(name))
+
     def read(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise FileNotFoundError(f"No run has written {name} to {self.folder}")
         return self.spark.read.parquet(self.path(name))
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.parquet(self.path(name))
+        replace_rows(rows, self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -41,16 +79,3 @@ class Release:
             for row in stored.take(_LOGGED_ROWS):
                 log.info("%s: %s", name, row.asDict())
         return stored
-
-
-@contextmanager
-def new_release(spark: SparkSession, output: str) -> Iterator[Release]:
-    """Collect a run's outputs under ``output``; they become current if the block succeeds."""
-    with VersionedFolder(spark, output).publish() as folder:
-        yield Release(spark, folder)
-    log.info("Published %s", folder)
-
-
-def current_release(spark: SparkSession, output: str) -> Release:
-    """The outputs of the last run that finished. Raises ``FileNotFoundError`` if none did."""
-    return Release(spark, VersionedFolder(spark, output).current())

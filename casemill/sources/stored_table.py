@@ -1,102 +1,115 @@
-"""Parquet tables that jobs extend and update from run to run."""
+"""Parquet tables that jobs extend and update from run to run. Each takes one writer at a time."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.sources.versions import FULL, Version, VersionedFolder
+from casemill.sources.filesystem import FileSystem
+from casemill.sources.outputs import SUCCESS, replace_rows
 
-_APPEND = "append"
-_UPSERT = "upsert"
 
+class AppendTable:
+    """A plain Parquet folder that only grows. One that was never written reads as empty."""
 
-class StoredTable:
-    """A table kept as a full version plus later additions and changes, which ``read`` combines.
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path = spark, path
+        self._schema = StructType.fromDDL(schema)
+        self._storage = FileSystem(spark, path)
 
-    A write costs what it changes, not what the table holds. A table with a ``key`` is rewritten as
-    one full version whenever ``compact_after`` partial ones have piled up. With a ``schema``, a
-    table that was never written reads as empty.
+    def exists(self) -> bool:
+        return self._storage.exists(self.path)
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.path) if self.exists() else reader.parquet()
+
+    def append(self, rows: DataFrame) -> None:
+        rows.select(*self._schema.names).write.mode("append").parquet(self.path)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a stream's micro-batch, in place of what an earlier attempt left."""
+        replace_rows(rows.select(*self._schema.names), f"{self.path}/batch={batch_id}")
+
+
+class KeyedTable:
+    """One row per key, kept as a snapshot and the few folders of changes since, which ``read`` applies.
+
+    An upsert costs what it changes. After ``compact_after`` of them the next snapshot is written, and
+    the earlier ones may be cleared away. With a ``schema``, a table that was never written is empty.
     """
 
     write_options: Mapping[str, str] = {}
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | None = None,
-        key: Sequence[str] = (),
-        compact_after: int = 32,
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, compact_after: int = 32
     ):
-        self.spark = spark
-        self.versions = VersionedFolder(spark, path)
+        self.spark, self.path = spark, path
+        self._key = list(key)
         self._schema = StructType.fromDDL(schema) if schema else None
-        self._key = tuple(key)
         self._compact_after = compact_after
+        self._storage = FileSystem(spark, path)
 
     def exists(self) -> bool:
-        return bool(self.versions.history())
+        return bool(self.folders())
+
+    def folders(self) -> list[str]:
+        """The current snapshot and its changes, oldest first."""
+        generation = self.generation()
+        n_written = bisect_left(range(1 << 16), True, key=lambda step: not self._is_written(generation, step))
+        return [self._folder(generation, step) for step in range(n_written)]
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        live = self.versions.live()
+        folders = self.folders()
         if self._schema is None:
-            self._schema = self.spark.read.parquet(self.versions.current()).schema
-        rows = self._scan([version for version in live if version.kind != _UPSERT])
-        upserts = [version for version in live if version.kind == _UPSERT]
-        if not upserts:
-            return rows
-        self._require_key()
-        changes = self._latest_changes(upserts)
-        same_key = [rows[name].eqNullSafe(changes[name]) for name in self._key]
-        return rows.join(changes, same_key, "left_anti").unionByName(changes)
+            if not folders:
+                raise FileNotFoundError(f"There is no table at {self.path}")
+            self._schema = self.spark.read.parquet(folders[0]).schema
+        snapshot = self.spark.read.schema(self._schema).parquet(*folders[:1])
+        if len(folders) < 2:
+            return snapshot
+        changes = self.spark.read.schema(self._schema).parquet(*folders[1:])
+        unchanged = snapshot.join(changes, [snapshot[name].eqNullSafe(changes[name]) for name in self._key], "left_anti")
+        if len(folders) > 2:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_file")))
+            changes = changes.withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", age).where("_age = 1")
+        return unchanged.union(changes.select(*self._schema.names))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content. They may be computed from the table itself."""
-        self._write(rows, FULL)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows. In a table with a key, theirs must be new."""
-        self._write(rows, _APPEND)
-
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a stream's micro-batch, unless an earlier attempt already did."""
-        kind = f"batch-{batch_id}"
-        if all(version.kind != kind for version in self.versions.history()):
-            self._write(rows, kind)
+        generation = self.generation() + 1
+        self._write(rows, self._folder(generation, 0))
+        self._storage.touch(self._marker(generation))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, one per key, in place of any stored rows with the same keys."""
-        self._require_key()
-        self._write(rows, _UPSERT if self.exists() else FULL)
+        step = len(self.folders())
+        if step == 0:
+            self.replace(rows)
+            return
+        self._write(rows, self._folder(self.generation(), step))
+        if step >= self._compact_after:
+            self.replace(self.read())
 
-    def _require_key(self) -> None:
-        if not self._key:
-            raise ValueError(f"The table at {self.versions.root} needs its key to apply upserts")
+    def generation(self) -> int:
+        """The number of the last snapshot, found by bisection so that the earlier ones are never listed."""
+        return bisect_left(range(1, 1 << 24), True, key=lambda number: not self._storage.exists(self._marker(number)))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        self._schema = self._schema or rows.schema
-        with self.versions.publish(kind) as folder:
-            rows.select(*self._schema.names).write.options(**self.write_options).parquet(folder)
-        if self._key and kind != FULL and len(self.versions.live()) > self._compact_after:
-            self.replace(self.read())
+    def _marker(self, generation: int) -> str:
+        return f"{self.path}/_snapshots/{generation}"
+
+    def _folder(self, generation: int, step: int) -> str:
+        return f"{self.path}/{generation:08d}/{step:05d}"
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*[version.path for version in versions])
-
-    def _latest_changes(self, upserts: Sequence[Version]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        numbered = [self._scan([version]).withColumn("_version", F.lit(version.number)) for version in upserts]
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_version", "_age")
-        )
+    def _is_written(self, generation: int, step: int) -> bool:
+        return self._storage.exists(f"{self._folder(generation, step)}/{SUCCESS}")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        self._schema = self._schema or rows.schema
+        rows = rows.select(*self._schema.names)
+        replace_rows(rows, folder, lambda part, path: part.write.options(**self.write_options).parquet(path))

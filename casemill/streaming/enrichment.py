@@ -11,15 +11,17 @@ from casemill.models.classifier import RiskModel
 from casemill.operators.features import flatten_reports
 from casemill.schemas import DATASET_TYPES, TARGET, ddl
 from casemill.sources.lookup_cache import LookupCache, Resolver
-from casemill.sources.stored_table import StoredTable
+from casemill.sources.stored_table import AppendTable
 from casemill.streaming import runner
+from casemill.workspace import scratch
 
 
 class ReportEnrichment:
     """Appends the dataset rows of each batch to ``rows``.
 
     The cache gains each batch's new keys before its rows are written, so a key is resolved once
-    in the life of the stream, and a replayed batch neither looks anything up nor adds a row.
+    in the life of the stream, and a replayed batch neither looks anything up nor adds a row. If a
+    key gets no answer the stream stops before writing the batch, and takes it up when started again.
     """
 
     schema = f"report_id bigint, {ddl(DATASET_TYPES)}"
@@ -28,15 +30,15 @@ class ReportEnrichment:
         self._cache = cache
         self._resolve = resolve
         self._output = output
-        self.rows = StoredTable(cache.spark, f"{output}/rows", self.schema)
+        self.rows = AppendTable(cache.spark, f"{output}/rows", self.schema)
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(flatten_reports(reports), self.write_batch, self._output, every)
 
     def write_batch(self, flat: DataFrame, batch_id: int) -> None:
-        with runner.held(flat):
+        with runner.held(flat), scratch(self._cache.spark):
             dataset, _ = flag_through_cache(flat, self._cache, self._resolve)
-            self.rows.append_batch(self._finish(dataset), batch_id)
+            self.rows.write_batch(self._finish(dataset), batch_id)
 
     def _finish(self, dataset: DataFrame) -> DataFrame:
         return dataset

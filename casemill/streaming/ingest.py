@@ -3,50 +3,79 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casemill.functions.pages import page_offset
 from casemill.jobs.extraction import flatten_pages
-from casemill.operators import pages
-from casemill.schemas import DATASET_TYPES, ddl
+from casemill.schemas import DATASET_TYPES, PAGE_SIZE, ddl
+from casemill.sources.outputs import Outputs
 from casemill.sources.page_folder import files_without_content, read_named_pages
-from casemill.sources.stored_table import StoredTable
+from casemill.sources.stored_table import AppendTable
 from casemill.streaming import runner
-from casemill.workspace import stage
+from casemill.workspace import scratch, stage
 
-_ROW_SCHEMA = f"report_id bigint, page_offset bigint, {ddl(DATASET_TYPES)}, drug_keys string"
+# A page without reports is one row with a null id. ``n_reports`` is null if it was unreadable.
+_SCHEMA = f"report_id bigint, page_offset bigint, {ddl(DATASET_TYPES)}, drug_keys string, file_name string, n_reports int"
+_STREAMED = "streamed"
 
 
 class PageIngest:
-    """Appends the flat rows of each new page to ``rows``, and lists damaged pages in ``unreadable``."""
+    """Appends the flat rows of each new page through Spark's Parquet sink, which takes each batch exactly once.
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._output = output
-        self.rows = StoredTable(spark, f"{output}/rows", _ROW_SCHEMA)
-        self.unreadable = StoredTable(spark, f"{output}/unreadable_pages", "file_name string, page_offset bigint")
+    A stream reads a name only once, but a page that is damaged or not yet full may be fetched again.
+    Such open pages are kept in a partition of their own, and ``revisit_open_pages`` looks at only those.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, page_size: int = PAGE_SIZE):
+        self._outputs = Outputs(spark, output)
+        self._is_open = F.coalesce("n_reports", F.lit(0)) < page_size
+        self._revisited = AppendTable(spark, self._outputs.path("revisited"), _SCHEMA)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on ``stream_page_folder``."""
-        return runner.start(flatten_pages(files), self.write_batch, self._output, every)
-
-    def write_batch(self, flattened: DataFrame, batch_id: int) -> None:
-        with runner.held(flattened):
-            self.rows.append_batch(flattened.dropna(subset="report_id"), batch_id)
-            self.unreadable.append_batch(pages.unreadable_pages(flattened), batch_id)
+        rows = flatten_pages(files).drop("status").withColumn("is_open", self._is_open)
+        writer = rows.writeStream.format("parquet").partitionBy("is_open").option("path", self._outputs.path(_STREAMED))
+        return runner.start_writer(files.sparkSession, writer, self._outputs.folder, every)
 
-    def note_zero_length_pages(self, page_folder: str) -> None:
-        """List the zero-length pages as unreadable too; no batch holds them. Stop the stream first."""
-        found = pages.unreadable_pages(pages.page_inventory(files_without_content(self._spark, page_folder)))
-        self.unreadable.append(found.join(self.unreadable.read(), "file_name", "left_anti"))
+    def watch(self, query: StreamingQuery, page_folder: str, revisit_seconds: float = 300) -> None:
+        """Wait for a started stream, revisiting the open pages while it runs and once it has stopped."""
+        stopped = False
+        while not stopped:
+            stopped = query.awaitTermination(revisit_seconds)
+            self.revisit_open_pages(page_folder)
 
-    def take_in_repairs(self, page_folder: str) -> None:
-        """Ingest the unreadable pages that have been fetched again, as the stream reads a name only once.
+    def revisit_open_pages(self, page_folder: str) -> None:
+        """Take in what open pages have gained, and note zero-length pages, which no batch holds.
 
-        Let the stream catch up and stop first. Repeating this, also after a failure, adds no row twice.
+        It may run beside the stream, and repeating it adds nothing.
         """
-        flattened = stage(flatten_pages(read_named_pages(self.unreadable.read(), page_folder)))
-        repaired = flattened.dropna(subset="report_id")
-        if not repaired.isEmpty():
-            ingested = self.rows.read().select("page_offset").distinct()
-            self.rows.append(repaired.join(ingested, "page_offset", "left_anti"))
-        self.unreadable.replace(pages.unreadable_pages(flattened))
+        spark = self._outputs.spark
+        with scratch(spark):
+            known = stage(self._open_pages().select("file_name", F.coalesce("n_reports", F.lit(-1)).alias("had")))
+            names = known.select("file_name").union(files_without_content(spark, page_folder).select("file_name"))
+            now = flatten_pages(read_named_pages(names.distinct(), page_folder)).join(known, "file_name", "left")
+            has_gained = F.isnull("had") | (F.col("n_reports") > F.col("had"))
+            was_there = F.coalesce(F.col("report_id") - F.col("page_offset") < F.col("had"), F.lit(False))
+            news = stage(now.where(has_gained & ~was_there))
+            if not news.isEmpty():
+                self._revisited.append(news)
+
+    def rows(self) -> DataFrame:
+        """One row per report so far."""
+        revisited = self._revisited.read().dropna(subset="report_id").dropDuplicates(["file_name", "report_id"])
+        streamed = self._streamed().dropna(subset="report_id").join(revisited, ["file_name", "report_id"], "left_anti")
+        return revisited.unionByName(streamed.drop("is_open")).drop("file_name", "n_reports")
+
+    def unreadable_pages(self) -> DataFrame:
+        """The pages that have to be fetched again."""
+        names = self._open_pages().where(F.isnull("n_reports")).select("file_name")
+        return names.withColumn("page_offset", page_offset(F.col("file_name")))
+
+    def _streamed(self) -> DataFrame:
+        reader = self._outputs.spark.read.schema(f"{_SCHEMA}, is_open boolean")
+        return reader.parquet(self._outputs.path(_STREAMED)) if self._outputs.has(_STREAMED) else reader.parquet()
+
+    def _open_pages(self) -> DataFrame:
+        seen = self._streamed().where("is_open").drop("is_open").unionByName(self._revisited.read())
+        return seen.groupBy("file_name").agg(F.max("n_reports").alias("n_reports")).where(self._is_open)

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.functions.values import month_name, named, nan_as_null
+from casemill.functions.values import month_name, named, nan_as_null, total
 from casemill.operators.call_audits import health_by_minute
 from casemill.operators.checks import REQUIREMENTS, Requirements
 from casemill.operators.features import hospitalized, keyed_reports, one_row_per_key
 from casemill.schemas import DATASET_COLUMNS, LOADED_DATASET_SCHEMA, TARGET
-from casemill.sources.stored_table import StoredTable
+from casemill.sources.stored_table import AppendTable, KeyedTable
 from casemill.streaming import runner
 
 
@@ -30,7 +30,7 @@ class Monitor(ABC):
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self.table = StoredTable(spark, f"{output}/totals", self.schema, self.key)
+        self.table = KeyedTable(spark, f"{output}/totals", self.key, self.schema)
 
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
@@ -102,8 +102,7 @@ class CallHealth(Monitor):
 class DuplicateRows(Monitor):
     """Per group of equal dataset rows: its lowest and highest ``row_id`` and its size.
 
-    ``history`` gains a row per batch with the rows and duplicates so far. That needs no scan of the
-    groups: a further group counts all rows, and each group knows whether this batch opened it.
+    ``history`` gains a row per batch with the rows and duplicates so far, as counted in the table.
     """
 
     schema = f"first_row_id bigint, last_row_id bigint, n_rows bigint, {LOADED_DATASET_SCHEMA}"
@@ -111,35 +110,14 @@ class DuplicateRows(Monitor):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.history = StoredTable(
-            spark, f"{output}/history", "batch_id bigint, n_rows bigint, n_duplicates bigint", key=["batch_id"]
-        )
+        self.history = AppendTable(spark, f"{output}/history", "batch_id bigint, n_rows bigint, n_duplicates bigint")
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        own_group_and_all = F.array(F.struct(*named(nan_as_null(rows, DATASET_COLUMNS))), F.lit(None))
-        return (
-            rows.select("row_id", F.explode(own_group_and_all).alias("values"))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("values")
-            .agg(
-                F.min("row_id").alias("first_row_id"),
-                F.max("row_id").alias("last_row_id"),
-                F.count("*").alias("n_rows"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
+        return rows.groupBy(*named(nan_as_null(rows, DATASET_COLUMNS))).agg(
+            F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("n_rows")
         )
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        is_group = F.isnotnull("values")
-        with runner.held(changes):
-            self.table.upsert(changes.where(is_group).select("*", "values.*"))
-            earlier = self.history.read().where(F.col("batch_id") < batch_id)
-            groups_before = earlier.agg(F.coalesce(F.max(F.col("n_rows") - F.col("n_duplicates")), F.lit(0))).scalar()
-            counts = changes.agg(
-                F.max(F.when(~is_group, F.col("n_rows"))).alias("n_rows"),
-                F.count_if(is_group & F.col("is_new")).alias("new_groups"),
-            )
-            n_duplicates = F.col("n_rows") - groups_before - F.col("new_groups")
-            self.history.upsert(
-                counts.dropna().withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "n_duplicates": n_duplicates})
-            )
+        super().write_batch(changes, batch_id)
+        so_far = self.table.read().agg(total("n_rows").alias("n_rows"), total(F.col("n_rows") - 1).alias("n_duplicates"))
+        self.history.write_batch(so_far.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from casemill.workspace import is_single_machine
@@ -56,9 +56,13 @@ def start(
     Without ``every`` (an interval such as "1 minute") the stream stops once it has caught up.
     After a failure the last batch is passed again, so ``write_batch`` must be repeatable.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
+    return start_writer(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write_batch), output, every)
+
+
+def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
+    """As ``start``, for a writer that already has its sink."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, _state_defaults(rows.sparkSession):
+    with _starting, _state_defaults(spark):
         return writer.option("checkpointLocation", f"{output}/progress").start()
 
 

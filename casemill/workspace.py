@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Write options for rows of hundreds of kilobytes. A Parquet scan decodes thousands of rows at a
 # time, but never more than one row group, so small row groups keep it within a task's memory.
 LARGE_ROWS = {"parquet.block.row.count.limit": "128"}
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -21,40 +27,53 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a session on a single machine may go without one; it gets a temporary folder.
+    Only a session on a single machine may go without one; it uses a folder in its warehouse.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_single_machine(spark):
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casemill-"))
-    return context.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/casemill/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch.get() or f"{shared_folder(spark)}/casemill"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of the block, all that this thread pins or stages within it."""
+    parent = f"{shared_folder(spark)}/casemill"
+    with FileSystem(spark, parent).scratch_folder(parent) as folder:
+        token = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint.
 
-    Meant for aggregates and other narrow results that are read more than once.
+    Meant for aggregates and other narrow results that are read more than once. Within ``scratch``
+    they are staged instead, because only Spark's cleaner can release a checkpoint.
     """
+    if _scratch.get():
+        return stage(rows)
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, **write_options: str) -> DataFrame:
+def stage(rows: DataFrame, folder: str | None = None, **write_options: str) -> DataFrame:
     """Compute the rows now into a Parquet table in the shared folder, and read them from there.
 
-    Meant for results with a row per report, whose readers gain from column pruning.
+    Meant for results with a row per report, whose readers gain from column pruning. A result that
+    must outlast a ``scratch`` block goes to a ``new_folder`` taken before the block.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = folder or new_folder(spark, "stage")
     rows.write.options(**write_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from casemill.session import build_session
 
@@ -9,8 +10,9 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -34,6 +36,8 @@ def spark_at_scale(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,3 +54,20 @@ def medium_tables(data_root):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def computed_plans(monkeypatch):
+    """Gains the physical plan of every DataFrame that is written or checkpointed."""
+    plans = []
+
+    def noting(compute):
+        def note_and_compute(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return compute(rows)
+
+        return note_and_compute
+
+    monkeypatch.setattr(DataFrame, "write", property(noting(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "checkpoint", noting(DataFrame.checkpoint))
+    return plans

@@ -1,3 +1,4 @@
+import json
 import logging
 
 import pytest
@@ -6,9 +7,9 @@ from casemill.cli import API_KEY_VARIABLE, NOT_READY, main
 from casemill.plans.catalog import QUERIES
 from casemill.schemas import WARNING_FLAG
 from casemill.sources.dataset_files import load_dataset
-from casemill.sources.outputs import current_release
+from casemill.sources.outputs import Outputs
 from casemill.streaming.ingest import PageIngest
-from tests.fake_endpoints import API_KEY, FakeReports, saved_offsets
+from tests.fake_endpoints import API_KEY, FakeReports, fake_label_search, saved_offsets
 from tests.support import labels_frame, page, report, reports_frame, values
 
 
@@ -22,19 +23,19 @@ def test_from_a_page_folder_to_a_verdict(spark, tmp_path, capsys):
         str(tmp_path / name) for name in ("pages", "archive", "labels", "cache", "built", "again", "profile")
     )
     (tmp_path / "pages").mkdir()
-    (tmp_path / "pages" / "batch_0.json").write_text(page(report(0, "risky"), report(1, "safe")))
+    (tmp_path / "pages" / "batch_0.json").write_text(page(report(0, "risky"), report(1, "safe", occurcountry="US\n")))
     labels_frame(spark, {"generic_name": "risky", "boxed_warning": "risk"}).write.parquet(labels)
     lookups = ["--labels", labels, "--cache", cache]
 
     assert main(["archive", pages, archive]) == 0
     assert main(["build", archive, built, *lookups]) == 0
-    assert main(["enrich-csv", current_release(spark, built).path("unenriched.csv"), again, *lookups]) == 0
+    assert main(["enrich-csv", Outputs(spark, built).path("unenriched.csv"), again, *lookups]) == 0
     assert values(load_dataset(spark, built), WARNING_FLAG) == [(0,), (1,)]
     assert values(load_dataset(spark, again)) == values(load_dataset(spark, built))
     assert main(["discover", built, profile]) == NOT_READY
     assert "'n_rows': 2" in capsys.readouterr().out
     assert main(["discover", built, profile, "--format", "parquet", "--id-column", "report_id"]) == NOT_READY
-    assert values(current_release(spark, profile).read("head_rows"), "row_no", "report_id") == [(1, 0), (2, 1)]
+    assert values(Outputs(spark, profile).read("head_rows"), "row_no", "report_id") == [(1, 0), (2, 1)]
 
 
 def test_collecting_takes_the_key_from_the_environment(spark, tmp_path, output, monkeypatch):
@@ -43,6 +44,19 @@ def test_collecting_takes_the_key_from_the_environment(spark, tmp_path, output,
     options = ["--rows", "15", "--page-size", "10", "--requests-per-minute", "6000"]
     assert main(["collect", "unused", str(tmp_path / "pages"), output, *options]) == 0
     assert saved_offsets(tmp_path / "pages") == [0, 10]
+    (tmp_path / "pages" / "batch_0.json").unlink()
+    assert main(["repair", "unused", str(tmp_path / "pages"), output, *options[2:]]) == 0
+    assert saved_offsets(tmp_path / "pages") == [0, 10]
+
+
+def test_one_command_goes_from_the_endpoints_to_the_dataset(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setenv(API_KEY_VARIABLE, API_KEY)
+    monkeypatch.setattr("casemill.cli.HttpTransport", {"reports": FakeReports(2), "labels": fake_label_search}.get)
+    cache = str(tmp_path / "cache")
+    assert main(["publish", "reports", output, "--label-url", "labels", "--cache", cache, "--requests-per-minute", "6000"]) == 0
+    assert values(load_dataset(spark, output), WARNING_FLAG) == [(0,), (1,)]
+    assert main(["export-cache", cache, str(tmp_path / "files")]) == 0
+    assert json.loads((tmp_path / "files" / "label_cache_00000.json").read_text()) == {'RISKY "X"': 1, "SAFE": 0}
 
 
 def test_an_imported_cache_is_used_until_it_is_refreshed(spark, tmp_path, output):
@@ -55,7 +69,7 @@ def test_an_imported_cache_is_used_until_it_is_refreshed(spark, tmp_path, output
     assert main(["import-cache", str(tmp_path / "saved.json"), cache]) == 0
     assert main(["enrich-reports", reports, table, *lookups]) == 0
     assert main(["refresh", reports, table, output, *lookups]) == 0
-    assert values(current_release(spark, output).read("changed_reports")) == [(0, 1, 0, 1)]
+    assert values(Outputs(spark, output).read("changed_reports")) == [(0, 1, 0, 1)]
 
 
 def test_watching_a_folder_of_sound_pages(spark, tmp_path, output):
@@ -63,7 +77,7 @@ def test_watching_a_folder_of_sound_pages(spark, tmp_path, output):
     (tmp_path / "pages" / "batch_0.json").write_text(page({}))
     assert main(["watch-pages", str(tmp_path / "pages"), output]) == 0
     ingest = PageIngest(spark, output)
-    assert ingest.rows.read().count() == 1 and ingest.unreadable.read().isEmpty()
+    assert ingest.rows().count() == 1 and ingest.unreadable_pages().isEmpty()
 
 
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, output, capsys):

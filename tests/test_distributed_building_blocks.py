@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casemill.operators import quantiles
 from casemill.operators.components import component_roots
-from casemill.operators.joins import Lookup, broadcast_limit
+from casemill.operators.joins import Lookup, broadcast_limit, join_salted
 from casemill.operators.ordering import running_sums
 from tests.support import frame, plan_of, values
 
@@ -73,12 +73,20 @@ def test_the_broadcast_limit_follows_the_session(spark):
         assert broadcast_limit(session) == limit
 
 
-@pytest.mark.parametrize("nodes_per_contraction", [1, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark_at_scale, nodes_per_contraction):
+def test_a_salted_join_spreads_a_hot_key_and_gives_the_rows_of_a_plain_one(spark_at_scale):
+    keys = [*["hot"] * 900, "cold", "absent", None]
+    entries = {"hot": 900, "cold": 1}
+    rows = frame(spark_at_scale, enumerate(keys), "id int, key string")
+    joined = join_salted(rows, frame(spark_at_scale, entries.items(), "key string, n long"), ["key"], "n", "id", "left")
+    assert values(joined, "id", "key", "n") == [(number, key, entries.get(key)) for number, key in enumerate(keys)]
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < (600,)
+
+
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark_at_scale):
     nodes = random.Random(3).sample(range(1000), 160)
     chain, spokes, ring = nodes[:60], nodes[60:150], nodes[150:]
     links = [*zip(chain, chain[1:]), *[(max(spokes), spoke) for spoke in spokes], *zip(ring, ring[1:] + ring[:1])]
-    roots = component_roots(frame(spark_at_scale, links, "a int, b int"), nodes_per_contraction)
+    roots = component_roots(frame(spark_at_scale, links, "a int, b int"))
     expected = [(node, min(part)) for part in (chain, spokes, ring) for node in part if node != min(part)]
     assert values(roots) == sorted(expected)
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20

@@ -1,12 +1,14 @@
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
 
 import pytest
 
-from casemill.operators import drug_pairs, sketches
-from tests.support import frame, values
+from casemill.operators import drug_pairs, drug_statistics, sketches
+from casemill.operators.name_families import name_families
+from tests.support import frame, labels_frame, plan_of, values
 
 KEYED = "report_id bigint, seriousnesshospitalization int, drug_keys array<string>"
 
@@ -33,19 +35,17 @@ def test_one_enormous_report_is_not_paired_with_itself(spark):
     assert values(pairs) == [(*listed, 2, 1, 0.5, 0.5, 0.5) for _, _, listed in rows[1:]]
 
 
-@pytest.mark.parametrize("tracked", [sketches.TRACKED_KEYS, 10])
-def test_frequent_keys_meet_their_guarantee_even_if_the_sketch_is_too_small(spark, tracked):
+def test_frequent_keys_stand_out_from_a_long_tail(spark):
     counts, n_reports = {"hot": 10_000, "at the limit": 300, "too rare": 149}, 30_000
     rows = [(n, 0, [f"once {n}", *[key for key, count in counts.items() if n < count]]) for n in range(n_reports)]
-    # Each half holds more distinct keys than a sketch can track, so the sketches have to forget some.
-    found = values(sketches.frequent_keys(frame(spark, rows, KEYED).repartition(2), tracked=tracked))
+    found = values(drug_statistics.frequent_keys(frame(spark, rows, KEYED).repartition(2)))
     frequent = ("at the limit", "hot")
-    assert found == [(key, pytest.approx(counts[key], abs=0.005 * n_reports), n_reports) for key in frequent]
+    assert found == [(key, counts[key], n_reports) for key in frequent]
 
 
 def test_no_reports_give_no_frequent_keys(spark):
-    assert values(sketches.frequent_keys(frame(spark, [], KEYED))) == []
-    assert values(sketches.frequent_keys(frame(spark, [(0, 0, [])], KEYED))) == []
+    assert values(drug_statistics.frequent_keys(frame(spark, [], KEYED))) == []
+    assert values(drug_statistics.frequent_keys(frame(spark, [(0, 0, [])], KEYED))) == []
 
 
 def test_monthly_sketches_merge_into_years_and_a_total(spark):
@@ -70,3 +70,10 @@ def test_monthly_sketches_merge_into_years_and_a_total(spark):
         )
         for name, members in sorted(periods.items())
     ]
+
+
+def test_name_families_follow_a_chain_of_labels_without_python_in_the_tasks(spark, computed_plans):
+    labels = labels_frame(spark, *[{"generic_name": a, "brand_name": b} for a, b in ("dc", "cb", "be", "ea")])
+    families = name_families(labels)
+    assert values(families, "drug_key", "family_key") == [(key, "A") for key in "ABCDE"]
+    assert len(computed_plans) > 4 and not re.search("Python|Arrow|Pandas", plan_of(families) + "".join(computed_plans))

@@ -1,3 +1,6 @@
+import json
+import re
+
 import pytest
 
 from casemill.jobs import enrichment as jobs
@@ -6,9 +9,10 @@ from casemill.operators import enrichment, label_matching
 from casemill.schemas import CACHE_SCHEMA, CSV_LINE_SCHEMA, DATASET_COLUMNS, WARNING_FLAG
 from casemill.sources.checkpoint_csv import HEADER
 from casemill.sources.dataset_files import load_dataset
-from casemill.sources.lookup_cache import LookupCache, read_cache_files
-from casemill.sources.outputs import current_release
-from casemill.sources.stored_table import StoredTable
+from casemill.sources.lookup_cache import LookupCache, UnansweredKeys, read_cache_files
+from casemill.sources.outputs import Outputs
+from casemill.sources.stored_table import KeyedTable
+from casemill.workspace import stage
 from tests.support import files_frame, frame, labels_frame, page, plan_of, report, reports_frame, values
 
 
@@ -84,7 +88,7 @@ def test_any_warning_key_sets_the_flag_and_nothing_clears_it(request, session):
         [(0, 0, ["A", "B", "C"]), (1, 0, ["B"]), (2, 0, []), (3, 1, ["B", "X"]), (4, None, ["a"]), (5, None, ["A"])],
         f"id bigint, {WARNING_FLAG} int, drug_keys array<string>",
     )
-    flagged = enrichment.count_warning_keys(rows, frame(spark, [("A", 1), ("B", 0), ("C", 1)], CACHE_SCHEMA))
+    flagged = enrichment.count_warning_keys(rows, frame(spark, [("A", 1), ("B", 0), ("C", 1)], CACHE_SCHEMA), "id")
     assert values(flagged) == [(0, 1, 2), (1, 0, 0), (2, 0, 0), (3, 1, 0), (4, None, 0), (5, 1, 1)]
 
 
@@ -93,7 +97,7 @@ def test_a_report_with_very_many_keys_is_flagged_afresh(spark):
     rows = frame(spark, [(0, keys), (1, keys[1:3]), (2, keys[-1:])], "id bigint, drug_keys array<string>")
     compared = [("K1", 1, 0), ("K2", 1, 0), (keys[-1], 1, 1)]
     answers = frame(spark, compared, "drug_key string, old_value int, new_value int")
-    assert values(enrichment.reflag_affected(rows, answers)) == [(0, 2, 1), (1, 2, 0)]
+    assert values(enrichment.reflag_affected(rows, answers, "id")) == [(0, 2, 1), (1, 2, 0)]
 
 
 def test_a_stopped_run_keeps_its_lookups_and_no_key_is_resolved_twice(spark, tmp_path, resolve):
@@ -104,10 +108,10 @@ def test_a_stopped_run_keeps_its_lookups_and_no_key_is_resolved_twice(spark, tmp
         return resolve(keys)
 
     keys, path = keys_frame(spark, "RISKY", *map(str, range(29))), str(tmp_path / "cache")
-    first = LookupCache(spark, path, keys_per_save=10).fill(keys, noting, max_saves=1).counts
+    first = LookupCache(spark, path, keys_per_save=10).fill(keys, noting, max_saves=1)
     assert 0 < first.n_looked_up == LookupCache(spark, path).read().count() < 30
-    assert LookupCache(spark, path).fill(keys, noting).counts == (30, first.n_looked_up, 30 - first.n_looked_up)
-    assert LookupCache(spark, path).fill(keys, refuse_lookups).counts == (30, 30, 0)
+    assert LookupCache(spark, path).fill(keys, noting) == (30, first.n_looked_up, 30 - first.n_looked_up)
+    assert LookupCache(spark, path).fill(keys, refuse_lookups) == (30, 30, 0)
     assert sorted(asked) == values(keys) == values(LookupCache(spark, path).read(), "drug_key")
 
 
@@ -119,7 +123,7 @@ def test_the_whole_run_publishes_everything_and_a_second_one_looks_nothing_up(sp
     assert values(cache.read()) == [("RISKY", 1), ("SAFE", 0)]
 
     assert values(jobs.build_dataset(files, cache, refuse_lookups, output)) == values(first)
-    release = current_release(spark, output)
+    release = Outputs(spark, output)
     assert values(load_dataset(spark, output)) == values(first, *DATASET_COLUMNS)
     assert values(load_dataset(spark, release.path("sample.csv"))) == values(first, *DATASET_COLUMNS)
     assert values(release.read("summary"), "n_flagged", "n_keys", "n_cached", "n_looked_up") == [(1, 2, 2, 0)]
@@ -135,7 +139,7 @@ def test_malformed_csv_lines_are_set_aside_with_a_reason(spark, cache, resolve,
     rows = jobs.enrich_checkpoint(frame(spark, enumerate(lines), CSV_LINE_SCHEMA), cache, resolve, output)
     typed = (7.0, 1, 1, 6, 1, "2", "5", "048", "NA")
     assert values(rows) == [(1, *typed, 1, 0, 1), (6, *typed, 0, 0, 1)]
-    assert values(current_release(spark, output).read("rejected_lines")) == [
+    assert values(Outputs(spark, output).read("rejected_lines")) == [
         (2, "bad_quoting", lines[2]),
         (3, "wrong_field_count", lines[3]),
         (4, "bad_number:patient_age", lines[4]),
@@ -152,10 +156,10 @@ def test_cached_answers_stand_until_a_refresh_corrects_them(spark, tmp_path, cac
     assert values(stale, "report_id", WARNING_FLAG) == [(0, 0), (1, 1), (2, 1), (3, 0)]
 
     assert values(jobs.refresh_warning_flags(reports, cache, resolve, table, output)) == [(0, 0, 1, 1), (1, 1, 0, 1)]
-    changed_keys = current_release(spark, output).read("changed_keys")
+    changed_keys = Outputs(spark, output).read("changed_keys")
     assert values(changed_keys) == [("RISKY", 0, 1), ("SAFE", 1, 0), ("UNUSED", 1, 0)]
     assert values(cache.read()) == [("OTHER", 0), ("RISKY", 1), ("SAFE", 0), ("UNUSED", 0)]
-    corrected = StoredTable(spark, table, key=["report_id"]).read()
+    corrected = KeyedTable(spark, table, key=["report_id"]).read()
     assert values(corrected, "report_id", WARNING_FLAG) == [(0, 1), (1, 0), (2, 1), (3, 0)]
     assert values(corrected.drop(WARNING_FLAG)) == values(stale.drop(WARNING_FLAG))
     assert jobs.refresh_warning_flags(reports, cache, resolve, table, output).isEmpty()
@@ -172,4 +176,72 @@ def test_saved_cache_files_only_add_new_keys(spark, tmp_path, cache, output):
     assert merging.merge_cache_files(files, cache).count() == 0
     assert values(cache.read()) == [("A", 0), ("B", 1), ("C", 0)]
     merging.import_cache_files(files, output)
-    assert values(current_release(spark, output).read("unreadable_files")) == [(f"file:{tmp_path}/runs/cut.json", 7)]
+    assert values(Outputs(spark, output).read("unreadable_files")) == [(f"file:{tmp_path}/runs/cut.json", 7)]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_only_phrases_that_begin_like_a_wanted_key_are_built(request, session):
+    spark = request.getfixturevalue(session)
+    words = [f"W{number}" for number in range(400)]
+    names = label_matching.label_names(labels_frame(spark, {"generic_name": " ".join(words)}))
+
+    def n_phrases(*keys):
+        return label_matching.candidate_phrases(names, label_matching.with_phrases(keys_frame(spark, *keys))).count()
+
+    assert n_phrases("UNKNOWN W1") == 0
+    assert n_phrases(*[" ".join(words[:length]) for length in range(1, 201)]) == 200
+
+
+def test_flagging_scans_the_rows_three_times_and_never_groups_by_their_columns(spark_at_scale, output, computed_plans):
+    flat = [(number, "US", 0, ["HOT", f"K{number}"]) for number in range(500)]
+    rows = stage(frame(spark_at_scale, flat, f"report_id long, country string, {WARNING_FLAG} int, drug_keys array<string>"))
+    resolve = jobs.label_table_resolver(labels_frame(spark_at_scale, {"generic_name": "hot", "boxed_warning": "risk"}))
+    flagged, _ = jobs.flag_through_cache(rows, LookupCache(spark_at_scale, output), resolve)
+    plans = "".join(computed_plans) + plan_of(flagged)
+    assert len(re.findall(r"FileScan parquet \[[^]]*(?:drug_keys|country)#", plans)) == 3
+    assert not re.search(r"keys=\[[^]]*country", plans)
+    assert re.search(r"hashpartitioning\(drug_key#\d+, _salt#", plans)
+    assert values(flagged, WARNING_FLAG) == [(1,)] * 500
+
+
+def test_an_outage_saves_the_other_answers_and_publishes_no_dataset(spark, tmp_path, resolve, output):
+    files = files_frame(spark, {"batch_0.json": page(report(0, "risky"), *[report(n, f"other{n}") for n in range(1, 6)])})
+    cache = LookupCache(spark, str(tmp_path / "cache"), keys_per_save=3)
+    with pytest.raises(UnansweredKeys, match="1 of 6"):
+        jobs.build_dataset(files, cache, lambda keys: resolve(keys.where("drug_key <> 'RISKY'")), output)
+    assert cache.read().count() == 5
+    assert Outputs(spark, output).has("unenriched.csv") and not Outputs(spark, output).has("dataset.csv")
+
+    assert values(jobs.build_dataset(files, cache, resolve, output).where(f"{WARNING_FLAG} = 1"), "report_id") == [(0,)]
+    assert values(Outputs(spark, output).read("summary"), "n_cached", "n_looked_up") == [(5, 1)]
+
+
+def test_a_refresh_that_meets_an_outage_keeps_its_answers_for_the_next_attempt(spark, tmp_path, resolve, output):
+    asked = []
+
+    def noting(keys):
+        asked.append(values(keys))
+        return resolve(keys)
+
+    cache, table = LookupCache(spark, str(tmp_path / "cache")), str(tmp_path / "table")
+    cache.replace(frame(spark, [("RISKY", 0), ("OTHER", 1)], CACHE_SCHEMA))
+    reports = reports_frame(spark, report(0, "risky"))
+    jobs.enrich_reports(reports, cache, refuse_lookups, table)
+    with pytest.raises(UnansweredKeys):
+        jobs.refresh_warning_flags(reports, cache, lambda keys: resolve(keys.where("drug_key = 'OTHER'")), table, output)
+    assert values(cache.read()) == [("OTHER", 1), ("RISKY", 0)]
+    for _ in range(2):
+        jobs.refresh_warning_flags(reports, cache, noting, table, output)
+    assert asked == [[("RISKY",)], [("OTHER",), ("RISKY",)]]
+    assert values(cache.read()) == [("OTHER", 0), ("RISKY", 1)]
+
+
+def test_an_exported_cache_is_split_into_files_that_load_alone_and_replace_an_earlier_export(spark, tmp_path):
+    def export(entries):
+        merging.export_cache_files(frame(spark, entries.items(), CACHE_SCHEMA), str(tmp_path), keys_per_file=2)
+        return [file.read_text(encoding="utf-8") for file in tmp_path.rglob("*") if file.is_file()]
+
+    for entries in ({"": 0, " é錠 ": 1, 'a"\\b': 1, "a\nb": 0, "%s": 1, "A": 0}, {"A": 1}, {}):
+        bodies = export(entries)
+        assert sorted(entry for body in bodies for entry in json.loads(body).items()) == sorted(entries.items())
+        assert len(bodies) > 1 and all(body == json.dumps(json.loads(body), indent=2, ensure_ascii=False) for body in bodies)

@@ -9,7 +9,7 @@ from casemill.models.coefficients import PENALTY, PREDICTORS, logistic_coefficie
 from casemill.models.preprocessing import weighted_examples
 from casemill.plans import inputs, models, streams
 from casemill.schemas import DATASET_COLUMNS, TARGET
-from casemill.sources.outputs import current_release
+from casemill.sources.outputs import Outputs
 from casemill.sources.tables import read_table
 from tests.support import dataset_frame, frame, values
 
@@ -83,7 +83,7 @@ def test_the_classifier_beats_the_baseline_and_reports_its_test_measures(spark,
     scores, output = trained
     test = held_out(scores)
     assert roc_auc(test) >= 0.80 and pr_auc(test) >= baseline_pr_auc
-    reported = current_release(spark, output).read("test_metrics").first()
+    reported = Outputs(spark, output).read("test_metrics").first()
     assert [reported.roc_auc, reported.pr_auc] == pytest.approx([roc_auc(test), pr_auc(test)])
     assert reported.recall_value == pytest.approx(test.predicted[test.target == 1].mean())
     assert reported.precision_value == pytest.approx(test.target[test.predicted == 1].mean())
@@ -117,6 +117,16 @@ def test_codes_from_the_data_cannot_alter_the_pipeline(spark):
     assert all(scores[code] > scores["unseen"] for code in codes)
 
 
+def test_a_signal_held_only_by_the_fiftieth_most_frequent_route_is_learned(spark):
+    routes = [route for route in range(50) for _ in range(70 - route)]
+    rows = dataset_frame(spark, *[{"route_of_admin": f"{route:03d}", TARGET: int(route == 49)} for route in routes])
+    rows = rows.unionByName(dataset_frame(spark, *[{"route_of_admin": ""}] * 20))
+    examples = weighted_examples(rows.withColumn("target", F.col(TARGET)), questions.HOSPITALIZATION_INPUTS)
+    scored = classifier.fit_classifier(examples, questions.HOSPITALIZATION_INPUTS).score(examples)
+    *_, (second_score, _), (top_score, top_route) = values(scored, "score", "route_of_admin")
+    assert top_route == "049" and top_score > 10 * second_score
+
+
 def test_fresh_models_score_in_a_session_that_uses_observations(spark):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()

@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.jobs import extraction
 from casemill.operators import pages
 from casemill.sources import checkpoint_csv
-from casemill.sources.outputs import current_release
-from casemill.sources.page_folder import read_page_folder, write_page_folder
+from casemill.sources.outputs import Outputs
+from casemill.sources.page_folder import OFFSETS_PER_SHELF, list_files, read_page_folder, write_page_folder
 from tests.support import drug, files_frame, frame, page, report, values
 
 # Made up for the tests: bodies that are cut off or doubled on purpose, and stray files.
@@ -40,7 +41,7 @@ def test_the_inventory_lists_every_file_of_a_folder(spark, tmp_path, output):
         ("batch_900.json", 900, "unreadable", None),
         ("batch_skip600.json", None, "ignored", None),
     ]
-    assert values(current_release(spark, output).read("unreadable_pages"), "page_offset") == [(300,), (900,), (1500,)]
+    assert values(Outputs(spark, output).read("unreadable_pages"), "page_offset") == [(300,), (900,), (1500,)]
 
 
 def test_no_file_is_written_outside_the_folder(spark, tmp_path):
@@ -80,13 +81,13 @@ def test_an_empty_page_ends_the_budget(spark):
 def test_the_reports_of_the_taken_pages_are_written(spark, output):
     files = files_frame(spark, {f"batch_{offset}.json": page({}, {}) for offset in (0, 300, 1200)})
     extraction.extract_within_budget(files, output, row_target=3)
-    assert values(current_release(spark, output).read("reports"), "report_id") == [(0,), (1,), (300,), (301,)]
+    assert values(Outputs(spark, output).read("reports"), "report_id") == [(0,), (1,), (300,), (301,)]
 
 
 def test_the_latest_snapshot_is_exported(spark, output):
     files = files_frame(spark, {f"batch_{300 * number}.json": page({}, {}) for number in range(5)})
     extraction.export_latest_snapshot(files, output, every=4)
-    release = current_release(spark, output)
+    release = Outputs(spark, output)
     assert values(release.read("snapshots"), "rows_so_far") == [(4,), (8,)]
     assert spark.read.csv(release.path("checkpoint_8.csv"), header=True).count() == 8
 
@@ -95,7 +96,7 @@ def test_the_unenriched_csv_reads_back_as_it_was_written(spark, output):
     ages = ("7", "0.0001", "222222222")
     reports = [report(0, drug('a, "b"', route="048"), "c\\", age=age, occurcountry="NA") for age in ages]
     rows = extraction.extract_dataset(files_frame(spark, FILES | {"batch_600.json": page(*reports)}), output)
-    release = current_release(spark, output)
+    release = Outputs(spark, output)
     parsed = checkpoint_csv.parse_csv_lines(checkpoint_csv.read_csv_lines(spark, release.path("unenriched.csv")))
     assert values(checkpoint_csv.rejected_lines(parsed)) == []
     # A report without keys has an empty field, and an empty field reads as null.
@@ -108,17 +109,28 @@ def test_the_archive_replaces_only_changed_pages(spark, output):
     archive = extraction.PageArchive(spark, output)
     archive.save_pages(files_frame(spark, FILES))
     archive.save_pages(files_frame(spark, FILES))
-    assert len(archive.versions.history()) == 1
+    assert len(archive.folders()) == 1
 
     repaired = {"batch_300.json": page({}), "batch_600.json": " {}\n"}
     archive.save_pages(files_frame(spark, FILES | repaired))
     expected = {name: body for name, body in (FILES | repaired).items() if name[6:-5].isdigit()}
     assert dict(values(extraction.PageArchive(spark, output).files())) == expected
-    assert spark.read.parquet(archive.versions.current()).count() == len(repaired)
+    assert spark.read.parquet(archive.folders()[-1]).count() == len(repaired)
 
 
 def test_the_archive_has_row_groups_that_a_scan_can_hold(spark, output):
     archive = extraction.PageArchive(spark, output)
     archive.save_pages(files_frame(spark, {f"batch_{300 * n}.json": page() for n in range(300)}).coalesce(1))
-    (file,) = Path(archive.versions.current()).glob("*.parquet")
+    (file,) = Path(archive.folders()[-1]).glob("*.parquet")
     assert pq.read_metadata(file).num_row_groups == 3
+
+
+def test_a_large_collection_lies_on_shelves_that_different_tasks_list(spark, tmp_path):
+    files = {f"batch_{shelf * OFFSETS_PER_SHELF}.json": page({}) if shelf % 2 else "" for shelf in range(12)}
+    folder = tmp_path / "päges 1"
+    write_page_folder(files_frame(spark, files), str(folder))
+    assert [file.name for file in folder.glob("*.json")] == ["batch_0.json"]
+    (folder / "backup").mkdir()
+    (folder / "backup" / "batch_300.json").write_text(page({}))
+    assert values(read_page_folder(spark, str(folder))) == sorted(files.items())
+    assert list_files(spark, str(folder)).select(F.spark_partition_id()).distinct().count() > 1

@@ -10,7 +10,7 @@ from casemill.operators import checks, preparation, profile, sampling
 from casemill.plans.catalog import sql_statement
 from casemill.schemas import DATASET_COLUMNS, ColumnRoles
 from casemill.sources.dataset_files import load_dataset
-from casemill.sources.outputs import current_release
+from casemill.sources.outputs import Outputs
 from casemill.sources.tables import read_table, table_path
 from tests.support import as_result, assert_same_result, dataset_frame, frame, plan_of, run_sql, values
 
@@ -96,7 +96,7 @@ def test_the_written_sample_holds_the_returned_rows(spark, output):
 
 def test_discovery_publishes_every_profile_table(spark, small_tables, output):
     discovery.discover(spark, table_path(small_tables, "dataset_rows"), output, "parquet")
-    release = current_release(spark, output)
+    release = Outputs(spark, output)
     names = set(os.listdir(release.folder)) - {"summary"}
     assert len(names) == 10
     for name in names:
@@ -106,7 +106,7 @@ def test_discovery_publishes_every_profile_table(spark, small_tables, output):
 def test_every_row_is_either_valid_or_quarantined(spark, small_tables, output):
     dataset = read_table(spark, small_tables, "dataset_rows")
     quarantine = discovery.validate_domains(dataset, output)
-    release = current_release(spark, output)
+    release = Outputs(spark, output)
     written = values(release.read("valid_rows"), "row_id") + values(quarantine, "row_id")
     assert sorted(written) == values(dataset, "row_id")
     broken = quarantine.select(F.explode("broken_rules")).groupBy("col").count()
@@ -118,7 +118,7 @@ def test_saved_fill_values_serve_later_rows(spark, output):
     learned_from = [{"patient_age": age, "route_of_admin": route} for age, route in ages_and_routes]
     preparation_jobs.impute(dataset_frame(spark, *learned_from), output)
     later = dataset_frame(spark, {"patient_age": NAN, "worst_reaction_outcome": 4.0, "route_of_admin": None})
-    filled = preparation.fill_gaps(later, current_release(spark, output).read("fill_values"))
+    filled = preparation.fill_gaps(later, Outputs(spark, output).read("fill_values"))
     columns = (*preparation.GAP_INDICATORS, *preparation.GAP_INDICATORS.values())
     assert values(filled, *columns) == [(15.5, 4.0, "a", True, False, True)]
 
@@ -126,12 +126,12 @@ def test_saved_fill_values_serve_later_rows(spark, output):
 def test_saved_bounds_serve_later_rows(spark, output):
     preparation_jobs.cap_outliers(dataset_frame(spark, *[{"nb_drugs": n} for n in (1, 2, 3, 4, 5)]), output)
     later = dataset_frame(spark, *[{"nb_drugs": n} for n in (None, -5, 7, 8)])
-    capped = preparation.cap_outliers(later, current_release(spark, output).read("bounds"))
+    capped = preparation.cap_outliers(later, Outputs(spark, output).read("bounds"))
     assert values(capped, "nb_drugs_capped", "is_outlier") == [(None, False), (-1.0, True), (7.0, False), (7.0, True)]
 
 
 def test_saved_indicators_serve_later_rows(spark, output):
     preparation_jobs.one_hot_encode(dataset_frame(spark, {}, {"country": "FR"}), output)
     later = dataset_frame(spark, {"country": "unseen", "patient_sex": None})
-    encoded = preparation.encode_one_hot(later, current_release(spark, output).read("indicators"))
+    encoded = preparation.encode_one_hot(later, Outputs(spark, output).read("indicators"))
     assert values(encoded, "feature_index") == [(1,), (2,), (5,), (6,)]

@@ -4,61 +4,83 @@ from types import SimpleNamespace
 import pytest
 
 from casemill import workspace
-from casemill.jobs import discovery
+from casemill.jobs import discovery, enrichment
 from casemill.jobs.merging import CaseTable
 from casemill.operators.pages import page_reports
 from casemill.schemas import DATASET_COLUMNS
 from casemill.sources.dataset_files import FORMATS, load_dataset
-from casemill.sources.outputs import current_release, new_release
-from casemill.sources.stored_table import StoredTable
-from casemill.sources.versions import VersionedFolder
-from tests.support import dataset_frame, files_frame, frame, page, report, reports_frame, values
+from casemill.sources.lookup_cache import LookupCache
+from casemill.sources.outputs import Outputs
+from casemill.sources.stored_table import AppendTable, KeyedTable
+from tests.support import dataset_frame, files_frame, frame, labels_frame, page, report, reports_frame, values
 
 PAIRS = "key string, value int"
 
 
 def test_upserts_replace_rows_by_key_also_across_compaction(spark, output):
-    table = StoredTable(spark, output, PAIRS, key=["key"], compact_after=3)
+    table = KeyedTable(spark, output, ["key"], PAIRS, compact_after=3)
     assert values(table.read()) == []
     expected = {}
     for changes in ({"a": 1, None: 1}, {"b": 2, None: 2}, {"b": 3}, {"c": 4}, {"a": 5}):
         table.upsert(frame(spark, changes.items(), PAIRS))
         expected |= changes
-        assert values(StoredTable(spark, output, key=["key"]).read()) == values(frame(spark, expected.items(), PAIRS))
-    assert [version.kind for version in table.versions.live()] == ["full", "upsert"]
-    assert len(table.versions.superseded()) == 4
-    with pytest.raises(ValueError, match="needs its key"):
-        StoredTable(spark, output).read()
+        assert values(KeyedTable(spark, output, ["key"]).read()) == values(frame(spark, expected.items(), PAIRS))
+    assert len(table.folders()) == 2
+
+
+def test_changes_that_were_not_written_to_the_end_are_ignored_and_written_over(spark, output):
+    table = KeyedTable(spark, output, ["key"], PAIRS)
+    for value in (1, 2):
+        table.upsert(frame(spark, [("a", value)], PAIRS))
+    Path(table.folders()[-1], "_SUCCESS").unlink()
+    assert values(table.read()) == [("a", 1)]
+    table.upsert(frame(spark, [("b", 3)], PAIRS))
+    assert values(table.read()) == [("a", 1), ("b", 3)]
 
 
 def test_a_replayed_batch_is_appended_once(spark, output):
     for batch_id in (0, 1, 1):
-        StoredTable(spark, output, PAIRS).append_batch(frame(spark, [("a", batch_id)], PAIRS), batch_id)
-    assert values(StoredTable(spark, output).read()) == [("a", 0), ("a", 1)]
+        AppendTable(spark, output, PAIRS).write_batch(frame(spark, [("a", batch_id)], PAIRS), batch_id)
+    assert values(AppendTable(spark, output, PAIRS).read()) == [("a", 0), ("a", 1)]
 
 
-def test_a_run_that_fails_leaves_the_previous_outputs_current(spark, output):
+def test_a_write_that_fails_leaves_the_previous_output(spark, output):
+    outputs = Outputs(spark, output)
     with pytest.raises(FileNotFoundError):
-        current_release(spark, output)
-    with new_release(spark, output) as release:
-        release.table("numbers", spark.range(1))
-    with pytest.raises(ZeroDivisionError), new_release(spark, output) as release:
-        release.table("numbers", spark.range(5))
-        raise ZeroDivisionError
-    assert current_release(spark, output).read("numbers").count() == 1
-
-
-def test_replaced_and_abandoned_runs_are_named_but_not_deleted(spark, output):
-    with new_release(spark, output) as replaced:
-        replaced.table("numbers", spark.range(1))
-    with pytest.raises(ZeroDivisionError), new_release(spark, output) as abandoned:
-        abandoned.table("numbers", spark.range(2))
-        raise ZeroDivisionError
-    with new_release(spark, output) as latest:
-        latest.table("numbers", spark.range(3))
-        assert VersionedFolder(spark, output).superseded() == []
-    assert VersionedFolder(spark, output).superseded() == [replaced.folder, abandoned.folder]
-    assert replaced.read("numbers").count() == 1
+        outputs.read("numbers")
+    outputs.table("numbers", spark.range(1))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        outputs.table("numbers", spark.range(5).selectExpr("1 div (id - 3) AS id"))
+    assert values(outputs.read("numbers")) == [(0,)]
+
+
+def test_an_output_can_be_computed_from_itself_and_other_files_beside_it_stay(spark, output):
+    outputs = Outputs(spark, output)
+    numbers = outputs.table("numbers", spark.range(6, numPartitions=6))
+    Path(output, "numbers", "_notes.txt").write_text("mine")
+    assert values(outputs.table("numbers", numbers.where("id > 3").coalesce(1))) == [(4,), (5,)]
+    assert outputs.table("numbers", spark.range(9, numPartitions=9)).count() == 9
+    assert Path(output, "numbers", "_notes.txt").read_text() == "mine"
+
+
+def test_building_twice_leaves_one_copy_of_each_csv_for_any_reader(spark, tmp_path, output):
+    cache, resolve = LookupCache(spark, str(tmp_path / "cache")), enrichment.label_table_resolver(labels_frame(spark))
+    for n_pages in (5, 3):
+        files = files_frame(spark, {f"batch_{300 * n}.json": page({}) for n in range(n_pages)})
+        enrichment.build_dataset(files, cache, resolve, output)
+    names = ("dataset.csv", "unenriched.csv", "sample.csv")
+    assert [spark.read.csv(f"{output}/{name}", header=True).count() for name in names] == [3, 3, 3]
+    all_files = [file for file in Path(output).rglob("*.csv") if file.is_file()]
+    assert sum(len(file.read_text().splitlines()) - 1 for file in all_files) == 9
+
+
+def test_scratch_releases_what_was_pinned_or_staged_within_it(spark):
+    lasting = workspace.new_folder(spark, "result")
+    with workspace.scratch(spark):
+        pinned = workspace.pin(spark.range(3))
+        result = workspace.stage(pinned, lasting)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in pinned.inputFiles())
+    assert result.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -84,7 +106,7 @@ def test_an_export_replaces_the_earlier_one_and_keeps_every_value(spark, output,
 def test_missing_values_are_written_as_empty_fields(spark, output):
     gaps = {"patient_age": float("nan"), "patient_sex": "", "country": None}
     discovery.export_dataset(dataset_frame(spark, gaps), output)
-    (file,) = Path(current_release(spark, output).path("dataset.csv")).glob("*.csv")
+    (file,) = Path(Outputs(spark, output).path("dataset.csv")).glob("*.csv")
     assert file.read_text().splitlines() == [",".join(DATASET_COLUMNS), ",2,1,1.0,1,,5,048,,0,1,0"]
 
 

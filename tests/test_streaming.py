@@ -1,20 +1,25 @@
 """Streams that are stopped, or die in mid-batch, and are started again as new objects."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from casemill.jobs.enrichment import label_table_resolver
+from casemill.operators.pages import page_reports
 from casemill.schemas import CALL_SCHEMA, WARNING_FLAG
 from casemill.sources.lookup_cache import LookupCache
-from casemill.sources.page_folder import stream_page_folder
+from casemill.sources.page_folder import read_page_folder, stream_page_folder, write_page_folder
 from casemill.streaming import monitors
 from casemill.streaming.enrichment import ReportEnrichment
 from casemill.streaming.ingest import PageIngest
 from casemill.streaming.runner import ARRIVAL_OPTIONS, stream_parquet_folder
-from tests.support import dataset_frame, frame, labels_frame, page, report, reports_frame, values
+from casemill.workspace import shared_folder
+from tests.support import dataset_frame, files_frame, frame, labels_frame, page, report, reports_frame, values
 
 
 def run(job, stream, dies=False):
@@ -52,24 +57,71 @@ def test_pages_are_ingested_once_however_late_or_damaged(spark, tmp_path, output
     (folder / "batch_300.json").write_text(page({})[:-1])
     (folder / "batch_900.json").write_text("")
     stream = stream_page_folder(spark, str(folder), **ARRIVAL_OPTIONS)
-    run(PageIngest(spark, output), stream, dies=True)
+    run(PageIngest(spark, output), stream)
+    # This is what a stream leaves that dies after writing its batch.
+    for commit in Path(output, "progress", "commits").iterdir():
+        commit.unlink()
     run(PageIngest(spark, output), stream)
 
     (folder / "batch_0.json").write_text(page({}))
     os.utime(folder / "batch_0.json", (0, 86_400))
     job = run(PageIngest(spark, output), stream)
-    assert values(job.rows.read(), "report_id") == [(0,), (600,), (601,)]
-    job.note_zero_length_pages(str(folder))
-    assert values(job.unreadable.read(), "page_offset") == [(300,), (900,)]
+    assert values(job.rows(), "report_id") == [(0,), (600,), (601,)]
+    job.revisit_open_pages(str(folder))
+    assert values(job.unreadable_pages(), "page_offset") == [(300,), (900,)]
 
     (folder / "batch_900.json").write_text(page({}))
-    listed_before = job.unreadable.read()
+    (folder / "batch_600.json").write_text(page({}, {}, {}))
     for _ in range(2):
-        # Putting the list back is what a failure between the two writes of a repair would leave.
-        job.unreadable.replace(listed_before)
-        job.take_in_repairs(str(folder))
-        assert values(job.rows.read(), "report_id") == [(0,), (600,), (601,), (900,)]
-        assert values(job.unreadable.read(), "page_offset") == [(300,)]
+        job.revisit_open_pages(str(folder))
+        assert values(job.rows(), "report_id") == [(0,), (600,), (601,), (602,), (900,)]
+        assert values(job.unreadable_pages(), "page_offset") == [(300,)]
+
+
+def test_batch_and_stream_agree_on_what_a_page_is_called(spark, tmp_path, output):
+    folder = tmp_path / "pages"
+    names = [f"batch_{300:025d}.json", f"batch_{600:0244d}.json", "batch_9000000.json", "batch_1x.json", "batch_.json"]
+    write_page_folder(files_frame(spark, dict.fromkeys(names, page({}))), str(folder))
+    job = run(PageIngest(spark, output), stream_page_folder(spark, str(folder)))
+    in_batch = page_reports(read_page_folder(spark, str(folder)))
+    assert values(job.rows(), "report_id") == values(in_batch, "report_id") == [(300,), (600,), (9_000_000,)]
+
+
+def test_a_running_stream_takes_in_a_repaired_page(spark, tmp_path, output):
+    def wait_for(rows):
+        deadline = time.monotonic() + 120
+        while rows().isEmpty():
+            assert time.monotonic() < deadline and not watching.done()
+
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    (folder / "batch_0.json").write_text("")
+    job = PageIngest(spark, output)
+    query = job.start(stream_page_folder(spark, str(folder)), every="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(job.watch, query, str(folder), 0.2)
+        try:
+            wait_for(job.unreadable_pages)
+            (folder / "batch_0.json").write_text(page({}))
+            wait_for(job.rows)
+        finally:
+            query.stop()
+            watching.result()
+    assert values(job.rows(), "report_id") == [(0,)] and job.unreadable_pages().isEmpty()
+
+
+def test_an_outage_stops_the_stream_before_it_writes_a_wrong_flag(spark, tmp_path, deliver, output):
+    resolve = label_table_resolver(labels_frame(spark, {"generic_name": "risky", "boxed_warning": "risk"}))
+    cache = LookupCache(spark, str(tmp_path / "cache"))
+    during_outage = ReportEnrichment(cache, lambda keys: resolve(keys.limit(0)), output)
+    with pytest.raises(StreamingQueryException, match="got no answer"):
+        run(during_outage, deliver(reports_frame(spark, report(0, "risky"))))
+    assert during_outage.rows.read().isEmpty()
+
+    in_shared_folder = set(Path(shared_folder(spark)).glob("*/*"))
+    job = run(ReportEnrichment(cache, resolve, output), deliver(reports_frame(spark, report(1, "risky"))))
+    assert values(job.rows.read(), "report_id", WARNING_FLAG) == [(0, 1), (1, 1)]
+    assert set(Path(shared_folder(spark)).glob("*/*")) <= in_shared_folder
 
 
 def test_each_key_is_resolved_once_in_the_life_of_a_stream(spark, tmp_path, deliver, output):
