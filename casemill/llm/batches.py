@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2048
 
-TextFunction = Callable[[pa.Array], pa.Array]
+SliceFunction = Callable[[pa.Array], pa.Array]
 
 
-def text_udf(name: str, data_type: str, prepare: Callable[[], TextFunction]) -> Callable[[Column | str], Column]:
+def text_udf(name: str, data_type: str, prepare: Callable[[], SliceFunction]) -> Callable[[Column | str], Column]:
+    """A ``sliced_udf`` of texts. Spark's strings may hold bytes that are not UTF-8; those arrive as U+FFFD."""
+    return lambda text: sliced_udf(name, data_type, prepare)(F.make_valid_utf8(text))
+
+
+def sliced_udf(name: str, data_type: str, prepare: Callable[[], SliceFunction]) -> Callable[[Column | str], Column]:
     """A column function. ``prepare`` runs once per task; what it returns is applied to each of the ``slices``."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import TokenCache, binaries, offsets_of, raw_bytes, text_udf
+from casemill.llm.batches import TokenCache, binaries, offsets_of, raw_bytes, sliced_udf, text_udf
 from casemill.llm.bpe_merges import Merges
 
 ID_BYTES = 4
@@ -56,7 +56,7 @@ class BpeTokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         vocabulary = self._vocabulary
-        return text_udf("bpe_decode", "string", lambda: Decoder(vocabulary.value))(ids)
+        return sliced_udf("bpe_decode", "string", lambda: Decoder(vocabulary.value))(ids)
 
 
 def token_count(ids: Column | str) -> Column:

@@ -33,7 +33,7 @@ PART_TURNS = 256
 PART_CHARS = 1 << 20
 
 EXAMPLE_FIELDS = """
-    part long, is_split boolean, example int, rewrites_history boolean, text string,
+    part long, example int, rewrites_history boolean, text string,
     turns array<struct<role: string, start: long, end: long, text_start: long, text_end: long, in_loss: boolean>>
 """
 
@@ -107,7 +107,7 @@ def format_conversations(
     text_column: str = "text",
     part_turns: int = PART_TURNS,
 ) -> DataFrame:
-    """A row per training example: the conversation's id and the ``EXAMPLE_FIELDS``.
+    """A row per training example: the conversation's id, the ``EXAMPLE_FIELDS`` and ``is_split``.
 
     Turns go by their number, null last, and ties by role and text. A null role or text is empty, repeated
     rows are repeated turns, and the rows without an id are one conversation. Other columns are ignored.
@@ -119,8 +119,8 @@ def format_conversations(
         F.struct(
             F.col(turn_column).isNull().alias("unnumbered"),
             F.col(turn_column).alias("number"),
-            or_empty(role_column).alias("role"),
-            or_empty(text_column).alias("text"),
+            F.make_valid_utf8(or_empty(role_column)).alias("role"),
+            F.make_valid_utf8(or_empty(text_column)).alias("text"),
         ).alias("turn"),
     )
     schema = T.StructType([*turns.select(id_column).schema, *T.StructType.fromDDL(EXAMPLE_FIELDS)])
@@ -132,25 +132,23 @@ def format_conversations(
                 examples = []
                 for row in batch.slice(first, 256).to_pylist():
                     rendered = list(render_incrementally(list(zip(row["roles"], row["texts"])), template, loss_roles))
-                    key = row["id"], row["part"], row["is_split"]
+                    key = row["id"], row["part"]
                     examples += [(*key, number, len(rendered) > 1, *one) for number, one in enumerate(rendered)]
                 yield pa.record_batch(list(zip(*examples)), schema=arrow_schema)
 
-    parts = _with_parts(rows, part_turns).groupBy("id", "part", "is_split")
-    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    texts = F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts")
-    return parts.select("id", "part", "is_split", *texts).mapInArrow(render, schema)
+    def formatted(numbered: DataFrame, is_split: bool) -> DataFrame:
+        parts = numbered.groupBy("id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        parts = parts.select("id", "part", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+        return parts.mapInArrow(render, schema).withColumn("is_split", F.lit(is_split))
 
-
-def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Number the parts. Only the turns of oversized conversations need sorting for that."""
     weight = F.greatest(F.length("turn.text"), F.lit(PART_CHARS // part_turns))
-    totals = rows.groupBy("id").agg((F.sum(weight) > PART_CHARS).alias("is_split"))
-    oversized = Lookup(totals.where("is_split"), ["id"])
-    whole = {"part": F.lit(0).cast("long"), "is_split": F.lit(False)}
+    totals = rows.groupBy("id").agg(F.sum(weight).alias("total"))
+    oversized = Lookup(totals.where(F.col("total") > PART_CHARS), ["id"])
     if oversized.entries.isEmpty():
-        return rows.withColumns(whole)
+        return formatted(rows.withColumn("part", F.lit(0)), is_split=False)
+
     rows = oversized.attach(rows)
-    split = running_sums(rows.where("is_split"), ["turn"], {"so_far": weight}, by=["id"])
-    split = split.select("id", "turn", F.floor((F.col("so_far") - weight) / PART_CHARS).alias("part"))
-    return rows.where(F.col("is_split").isNull()).withColumns(whole).unionByName(split.withColumn("is_split", F.lit(True)))
+    whole = rows.where(F.isnull("total")).withColumn("part", F.lit(0))
+    split = running_sums(rows.dropna(subset="total"), ["turn"], {"so_far": weight}, by=["id"])
+    split = split.withColumn("part", F.floor((F.col("so_far") - weight) / PART_CHARS))
+    return formatted(whole, is_split=False).union(formatted(split, is_split=True))

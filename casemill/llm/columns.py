@@ -22,7 +22,7 @@ def unwrapped(rows: DataFrame, results: Mapping[str, Column], without: Sequence[
     return rows.select(*columns.values())
 
 
-def computed_once(value: Column) -> Column:
+def fenced(value: Column) -> Column:
     """A column that Spark does not copy into the filters and projections after it, as it cannot copy a generator."""
     return F.explode(F.array(value))
 

@@ -31,7 +31,8 @@ class KeyFilter:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         word, bits = (self._words[name] for name in self._words.columns)
-        return rows.join(F.broadcast(self._words), (self._word == word) & (bits.bitwiseAND(self._bits) == self._bits), how)
+        has_all_bits = (self._word == word) & (bits.bitwiseAND(self._bits) == self._bits)
+        return rows.join(F.broadcast(self._words), has_all_bits, how)
 
 
 def _bit(number: Column) -> Column:

@@ -17,10 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import code_points, slices, structs, text_udf
-from casemill.llm.columns import computed_once, unwrapped, wrapped
+from casemill.llm.batches import code_points, raw_bytes, slices, structs, text_udf
+from casemill.llm.columns import fenced, unwrapped, wrapped
 from casemill.llm.sampling import sample_per_class
 from casemill.llm.text_measures import script_numbers
+from casemill.workspace import LARGE_ROWS, stage
 
 UNDETERMINED = "und"
 
@@ -61,9 +62,11 @@ def train_language_model(
     times the mean similarity of its language and length on. Without such rows the model knows no
     language. More than ``MAX_LANGUAGES`` are a ``ValueError``.
     """
-    labelled = docs.select(F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text"))
-    labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect())
+    labelled = docs.select(F.col(language_column).cast("string"), F.make_valid_utf8(text_column))
+    labelled = labelled.toDF("language", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
+    counts = labelled.groupBy("language").agg(F.approx_count_distinct("text"), F.count("*"))
+    counts = counts.limit(MAX_LANGUAGES + 1).collect()
+    sizes, n_texts = {name: distinct for name, distinct, _ in counts}, sum(count for *_, count in counts)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} different values")
     languages = tuple(sorted(sizes))
@@ -72,14 +75,19 @@ def train_language_model(
         return LanguageModel((), np.ones(_N_FEATURES), np.empty((0, _N_FEATURES)), np.empty(0, int), least)
 
     letters = docs.sparkSession.sparkContext.broadcast(script_numbers() > 0)
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled, letters)))).astype(np.float32)
+    idf = (1 + np.log((1 + n_texts) / (1 + _document_frequencies(labelled, letters)))).astype(np.float32)
 
-    def cluster(texts: pa.Table) -> pa.Table:
-        counts = _ngram_counts(texts["text"].combine_chunks().sort(), letters.value)
-        centroids = _spherical_kmeans(np.stack([_unit_vector(row, idf) for row, _ in counts]), centroids_per_language)
-        return pa.table({"language": texts["language"][:1], "centroids": [centroids.tobytes()]})
+    def vectorize(texts: pa.Array) -> pa.Array:
+        return pa.array(_unit_vector(row, idf).tobytes() for row, _ in _ngram_counts(texts, letters.value))
+
+    def cluster(sample: pa.Table) -> pa.Table:
+        vectors = raw_bytes(sample["vector"].combine_chunks().sort())[0].view(np.float32).reshape(len(sample), -1)
+        centroids = _spherical_kmeans(vectors, centroids_per_language)
+        return pa.table({"language": sample["language"][:1], "centroids": [centroids.tobytes()]})
 
     sample = sample_per_class(labelled, "language", sizes, texts_per_language, F.col("text"))
+    vector = text_udf("tf_idf", "binary", lambda: vectorize)("text")
+    sample = stage(sample.select("language", vector.alias("vector")), **LARGE_ROWS)
     fitted = dict(sample.groupBy("language").applyInArrow(cluster, "language string, centroids binary").collect())
     centroids = [np.frombuffer(fitted.get(name, b""), np.float32).reshape(-1, _N_FEATURES) for name in languages]
     owners = np.repeat(np.arange(len(languages)), [len(own) for own in centroids])
@@ -101,7 +109,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     rows stay, and the three results replace input columns of the same names. Nothing is shuffled.
     """
     letters = docs.sparkSession.sparkContext.broadcast(script_numbers() > 0)
-    rows = wrapped(docs, guess=computed_once(_nearest_centroid(text_column, model, letters)))
+    rows = wrapped(docs, guess=fenced(_nearest_centroid(text_column, model, letters)))
     return unwrapped(rows, {name: F.col("guess")[name] for name in ("lang_pred", "score", "rejected")})
 
 

@@ -18,7 +18,7 @@ from casemill.llm.key_filter import KeyFilter, without_keys
 from casemill.llm.shingles import connect, shingle_sets, similar_pairs, sketch
 from casemill.operators.components import component_roots
 from casemill.operators.joins import join_salted
-from casemill.workspace import stage
+from casemill.workspace import new_folder, scratch, stage
 
 # Sets are confirmed in tiles of at most two blocks. A block holds about this much text, and this many texts at most.
 BLOCK_BYTES = 4 << 20
@@ -41,6 +41,19 @@ def near_duplicate_classes(
     with the same id are one document, and each gets its row. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    result = new_folder(docs.sparkSession, "near-duplicates")
+    with scratch(docs.sparkSession):
+        return stage(_classes(texts, shingle_words, forest, block_texts), result).withColumnRenamed("id", id_column)
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """The rows of the smallest id of each class, with all their columns. Takes the options of the classes."""
+    classes = near_duplicate_classes(docs, id_column, **options)
+    surplus = classes.where(F.col(id_column) != F.col("component_id"))
+    return without_keys(docs, surplus.select(F.col(id_column).cast(docs.schema[id_column].dataType)), id_column)
+
+
+def _classes(texts: DataFrame, shingle_words: int, forest: Forest, block_texts: int) -> DataFrame:
     sketches = stage(texts.select("id", sketch("text", shingle_words).alias("sketch")).select("id", "sketch.*"))
     sets = stage(
         sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
@@ -55,14 +68,7 @@ def near_duplicate_classes(
     classes = stage(classes.select("fingerprint", "n_copies", F.coalesce("root", "id").alias("root")))
     placed = join_salted(sketches.drop("signature"), classes, ["fingerprint"], "n_copies", "id", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))
-    return placed.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of the smallest id of each class, with all their columns. Takes the options of the classes."""
-    classes = near_duplicate_classes(docs, id_column, **options)
-    surplus = classes.where(F.col(id_column) != F.col("component_id"))
-    return without_keys(docs, surplus.select(F.col(id_column).cast(docs.schema[id_column].dataType)), id_column)
+    return placed.select("id", "n_shingles", component.alias("component_id"))
 
 
 class _Confirmation:
@@ -87,9 +93,10 @@ class _Confirmation:
 
         known = component_roots(self._link_crowds(crowds))
         members = stage(self._candidates.drop("text").join(known, F.col("id") == F.col("node"), "left"))
-        large = members.groupBy("root").agg(F.count("*").alias("size"), F.sum("blocks").alias("n_blocks"))
-        members = join_salted(members, large, ["root"], "size", "id", "left")
-        party = F.when(F.col("n_blocks") > 0.5, _party("root", connected=True)).otherwise(_party("hub", connected=False))
+        components = members.groupBy("root").agg(F.count("*").alias("size"), F.sum("blocks").alias("n_blocks"))
+        members = join_salted(members, components, ["root"], "size", "id", "left")
+        is_large = F.col("n_blocks") > 0.5
+        party = F.when(is_large, _party("root", connected=True)).otherwise(_party("hub", connected=False))
         return self._link_parties(members.select("id", "blocks", party.alias("party"))).union(known)
 
     def _link_crowds(self, crowds: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, ids_column: str = "i
     end = (F.col("n_ids") - 1) % capacity + 1 + F.col("piece") * capacity
     start = F.greatest(end - capacity, F.lit(0))
     ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), ((end - start) * ID_BYTES).cast("int"))
-    return unwrapped(rows, {"piece": F.col("piece").cast("int"), "start": start, "length": end - start, ids_column: ids})
+    piece = F.col("piece").cast("int")
+    return unwrapped(rows, {"piece": piece, "start": start, "length": end - start, ids_column: ids})
 
 
 def place_pieces(

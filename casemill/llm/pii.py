@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.columns import computed_once, or_empty, unwrapped, wrapped
+from casemill.llm.columns import fenced, or_empty, unwrapped, wrapped
 from casemill.llm.pii_candidates import KINDS, candidates
 from casemill.llm.pii_examples import starter_examples
 from casemill.llm.spans import outermost, replace_spans
@@ -46,10 +46,8 @@ def train_pii_model(
     """
     candidate, kinds = F.col("candidate"), F.lit(list(KINDS))
     texts = stage(labelled.select(or_empty("text").alias("text"), "spans"))
-    is_true = F.exists(
-        "spans",
-        lambda span: (span.kind == kinds[candidate.kind]) & (span.start == candidate.start) & (span.end == candidate.end),
-    )
+    extent = F.array(candidate.start, candidate.end)
+    is_true = F.exists("spans", lambda x: (x.kind == kinds[candidate.kind]) & (F.array(x.start, x.end) == extent))
     examples = stage(
         texts.withColumn("candidate", F.explode(candidates(F.col("text"))))
         .where(~candidate.certain)
@@ -111,12 +109,13 @@ def _with_spans(docs: DataFrame, model: PiiModel, text_column: str) -> DataFrame
         result = F.struct(*[value.alias(name) for name, value in fields.items()])
         return F.struct(span.start.alias("start"), span.kind.alias("kind"), result.alias("span"))
 
-    return rows.withColumn("spans", computed_once(F.sort_array(F.transform(standing, published))["span"]))
+    return rows.withColumn("spans", fenced(F.sort_array(F.transform(standing, published))["span"]))
 
 
 def calibrated_thresholds(scored: DataFrame, least_precision: float) -> DataFrame:
     """Scores are counted in hundredths first, so the window sees some fifty rows per kind."""
-    steps = scored.where(F.col("score") >= EVEN_ODDS).groupBy("kind", (F.floor(F.col("score") * 100) / 100).alias("step"))
+    step = F.floor(F.col("score") * 100) / 100
+    steps = scored.where(F.col("score") >= EVEN_ODDS).groupBy("kind", step.alias("step"))
     steps = steps.agg(F.sum("label").alias("right"), F.count("*").alias("all"))
     from_the_top = Window.partitionBy("kind").orderBy(F.desc("step"))
     precision = F.sum("right").over(from_the_top) / F.sum("all").over(from_the_top)

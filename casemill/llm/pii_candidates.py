@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casemill.llm.spans import concatenated, let, matches
+from casemill.llm.spans import concatenated, matches
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "bank_account", "birth_date", "address")
 
@@ -91,7 +91,7 @@ def _is_well_formed(kind: str, value: Column) -> Column:
         case "ip":
             return ~value.rlike("[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]")
         case "card":
-            return let(digits_of(value), lambda digits: F.length(digits).between(14, 19) & passes_luhn(digits))
+            return F.length(digits_of(value)).between(14, 19) & passes_luhn(digits_of(value))
         case "phone":
             return F.length(digits_of(value)).between(10, 15)
     return F.lit(True)
@@ -116,5 +116,6 @@ def _features(kind: Column, value: Column, before: Column, after: Column) -> Col
         value.rlike(r"(?i)\b(?:com|org|net|edu|gov)$"),
         (kind == KINDS.index("card")) & value.rlike("^[2-6]") & passes_luhn(digits_of(value)),
     ]
-    of_context = [own_cue, impersonal_cue, impersonal_cue - own_cue, before.rlike(r"\d[.,/-]$"), after.rlike(r"^[.,/-]\d")]
+    of_context = [own_cue, impersonal_cue, impersonal_cue - own_cue]
+    of_context += [before.rlike(r"\d[.,/-]$"), after.rlike(r"^[.,/-]\d")]
     return F.array(*[feature.cast("double") for feature in (*of_format, *of_context)])

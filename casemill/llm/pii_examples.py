@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.values import record
 from casemill.llm.invented import fill, pick, strings
 from casemill.llm.pii_candidates import digits_of, passes_luhn
 
@@ -44,10 +45,7 @@ _ENDINGS = ("", ".", ", ?????", " ????? ???.", "\nRegards", " or so", ")")
 
 def starter_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame:
     """``(text, spans)`` in the form that ``train_pii_model`` takes, to train on alone or with labels of your own."""
-    recipes = [
-        F.struct(F.lit(kind).cast("string").alias("kind"), strings(shapes).alias("shapes"), strings(cues).alias("cues"))
-        for kind, shapes, cues in RECIPES
-    ]
+    recipes = [record(kind=kind, shapes=strings(shapes), cues=strings(cues)) for kind, shapes, cues in RECIPES]
     seed, recipe, value = F.col("id"), F.col("recipe"), F.col("value")
     rows = spark.range(n_examples, numPartitions=2).withColumn("recipe", pick(seed, "recipe", F.array(*recipes)))
     rows = rows.select(

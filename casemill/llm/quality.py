@@ -65,7 +65,8 @@ def assess_quality(
     rows = Lookup(of_scripts, ["script"]).attach(Lookup(bands, ["script", "language"]).attach(rows))
 
     out_of_band = _out_of_band(F.coalesce("bands", "script_bands"), rules)
-    verdict = {"base_failed": base_failed, "out_of_band": out_of_band, "kept": ~base_failed & (F.size(out_of_band) == 0)}
+    kept = ~base_failed & (F.size(out_of_band) == 0)
+    verdict = {"base_failed": base_failed, "out_of_band": out_of_band, "kept": kept}
     return unwrapped(rows, {name: F.col(name) for name in names} | verdict)
 
 

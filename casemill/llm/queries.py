@@ -13,6 +13,7 @@ from itertools import batched, groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.llm import language, packing, pii, secret_scan, toxicity, vector_search
 from casemill.llm.bpe import BpeTokenizer, token_count
@@ -29,6 +30,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 TOXIC_FROM = 0.7
 
+_CHAT_DIGESTS = """
+    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -124,8 +129,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest has to see the parts of a split conversation in order, so those stream through one task.
     """
-    columns = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    names = [column.split()[0] for column in columns.split(",")]
+    names = StructType.fromDDL(_CHAT_DIGESTS).names
 
     def read_back(conv_id: int, examples: Iterator[dict]) -> tuple:
         all_turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
@@ -147,9 +151,10 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             ids, *others = zip(*rows)
             yield pa.record_batch([pa.array(ids, pa.int64()), *others], names)
 
-    examples = stage(format_conversations(turns))
+    examples = format_conversations(turns)
     split = examples.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part", "example")
-    return examples.where("NOT is_split").mapInArrow(digest, columns).union(split.mapInArrow(digest, columns))
+    whole = examples.where("NOT is_split")
+    return whole.mapInArrow(digest, _CHAT_DIGESTS).union(split.mapInArrow(digest, _CHAT_DIGESTS))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,4 +179,5 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     model = secret_scan.starter_secret_model(spark, vocabulary_path(WORD_BPE))
     docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
     findings = secret_scan.scan_secrets(docs, model, path_column="source")
-    return findings.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return findings.select("doc_id", "start", "end", digest, "probability", "is_secret")

@@ -11,9 +11,10 @@ _LOTS = 1 << 40
 def sample_per_class(rows: DataFrame, label: str, sizes: dict, per_class: int, identity: Column) -> DataFrame:
     """Up to ``per_class`` rows of each class, drawn by a hash of ``identity``, which also removes repeats.
 
-    ``sizes`` has the number of rows per label. The rows are thinned out by it before they are shuffled.
+    ``sizes`` has about the number of different rows per label. They are thinned out by it before the shuffle.
     """
-    shares = F.create_map(*[F.lit(part) for name, size in sizes.items() for part in (name, 2.0 * per_class / size)])
+    rates = [2 * per_class / max(size, 1) for size in sizes.values()]
+    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))
     drawn = rows.withColumn("_lot", F.pmod(F.xxhash64(identity), F.lit(_LOTS)))
     drawn = drawn.where(F.col("_lot") < shares[F.col(label)] * _LOTS).dropDuplicates([label, "_lot"])
     place = F.row_number().over(Window.partitionBy(label).orderBy("_lot"))

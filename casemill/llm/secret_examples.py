@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.values import record
 from casemill.llm.invented import fill, pick, strings
 
 _ASSIGNMENTS = ("password=", 'token = "', "API_KEY=", "client_secret: ", '"apiKey": "', "DB_PASSWORD='", "Bearer ")
 _PROSE = ("", "???? ?? ", "??????.\n", "see ", "the ")
 _IDENTIFIERS = ("commit ", "sha256: ", 'checksum = "', "request_id=", "etag: ", 'integrity="', "uuid ")
 _RANDOM = (*("~" * n for n in (12, 16, 20, 32, 40, 64)), *("&" * n for n in (10, 14, 24, 32, 44)))
-_PREFIXED = ("AKIA" + "^" * 16, "ghp_" + "&" * 36, "sk_live_" + "&" * 24, "xoxb-###########-" + "&" * 24, "AIza" + "&" * 35)
+_PREFIXED = (
+    *("AKIA" + "^" * 16, "ghp_" + "&" * 36, "sk_live_" + "&" * 24),
+    *("xoxb-###########-" + "&" * 24, "AIza" + "&" * 35),
+)
 _STAND_INS = (
     *("changeme", "your_api_key_here", "<your-token>", "${DB_PASSWORD}", "xxxxxxxxxxxxxxxx", "********", "password123"),
     *("os.environ.get", "settings.SECRET_KEY", "getAccessToken", "REPLACE_WITH_SECRET", "undefined", "required"),
@@ -40,7 +44,7 @@ RECIPES = (
 def starter_examples(spark: SparkSession, n_examples: int = 6000) -> DataFrame:
     """``(path, text, label)``, where the label holds for the one candidate in the text, if it has one."""
     recipes = [
-        F.struct(F.lit(label).alias("label"), strings(shapes).alias("shapes"), strings(cues).alias("cues"), strings(paths).alias("paths"))
+        record(label=label, shapes=strings(shapes), cues=strings(cues), paths=strings(paths))
         for label, shapes, cues, paths in RECIPES
     ]
     seed, recipe = F.col("id"), F.col("recipe")

@@ -98,7 +98,11 @@ def starter_secret_model(spark: SparkSession, tokenizer_path: str) -> SecretMode
 
 
 def scan_secrets(
-    docs: DataFrame, model: SecretModel, text_column: str = "text", path_column: str | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    model: SecretModel,
+    text_column: str = "text",
+    path_column: str | None = None,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """The rows of ``find_candidates``, with the ``probability`` of a secret and the verdict ``is_secret``.
 
@@ -148,4 +152,7 @@ def _dictionary_coverage(spark: SparkSession, words: tuple[str, ...], value: Col
         covered = {end - back for end, length in shared.value.iter(text.lower()) for back in range(length)}
         return len(covered) / max(len(text), 1)
 
-    return text_udf("dictionary_coverage", "double", lambda: lambda texts: pa.array(map(coverage, texts.to_pylist())))(value)
+    def coverages(texts: pa.Array) -> pa.Array:
+        return pa.array(map(coverage, texts.to_pylist()))
+
+    return text_udf("dictionary_coverage", "double", lambda: coverages)(value)

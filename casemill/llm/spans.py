@@ -1,7 +1,7 @@
 """Finding and replacing spans of a text with built-in functions only, within the row.
 
 Positions are code points from 0, with exclusive ends. Work is about linear in the text, however many
-spans it has.
+spans it has. Values are bound with ``let``, because inside a lambda Spark computes them anew for every use.
 """
 
 from __future__ import annotations
@@ -11,16 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casemill.functions.values import computed_once as let
+
 CONTEXT_CHARS = 48
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode("utf-32-be")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for ``body``. Inside a lambda, Spark would compute it anew for every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in a logarithmic number of passes over the array."""
 

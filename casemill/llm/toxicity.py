@@ -69,15 +69,17 @@ def train_toxicity_model(
     ``longest_sampled_text`` bytes. The calibration uses every labelled row, whole. Unless both labels
     occur, the model gives all texts the smoothed share of toxic rows. The rows are read three times.
     """
-    rows = labelled.select(F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"))
+    rows = labelled.select(F.col(label_column).cast("int"), F.make_valid_utf8(text_column)).toDF("label", "text")
     rows = rows.where(F.col("label").isin(0, 1))
-    sizes = dict(rows.groupBy("label").count().collect())
+    is_short = F.octet_length("text") <= longest_sampled_text
+    counts = rows.groupBy("label").agg(F.count("*"), F.approx_count_distinct(F.when(is_short, F.col("text")))).collect()
+    sizes, n_short = ({row.label: row[column] for row in counts} for column in (1, 2))
     if len(sizes) < 2:
         log_odds = float(np.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 0.9)))
         return ToxicityModel(Dictionaries(b"", b"", window_words), (0.0,) * len(GAIN_THRESHOLDS), log_odds)
 
-    short = rows.where(F.octet_length("text") <= longest_sampled_text)
-    sample = sample_per_class(short, "label", sizes, texts_per_class, F.col("text")).toArrow().sort_by("text")
+    sample = sample_per_class(rows.where(is_short), "label", n_short, texts_per_class, F.col("text"))
+    sample = sample.toArrow().sort_by("text")
     is_toxic = sample["label"].to_numpy() == 1
     dictionaries = train_dictionaries(sample["text"].combine_chunks(), is_toxic, window_words)
 

@@ -67,7 +67,7 @@ class KeySpace:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """``rows`` is a stored table ``(shard, id, vector)``. The rest is small: at most pivots times rings cells."""
+    """``rows`` are the stored ``(shard, id, vector)``. The rest is small: at most pivots times rings cells."""
 
     rows: DataFrame
     space: KeySpace
@@ -127,7 +127,8 @@ def search(
     """
     queries = _usable(queries, id_column, vector_column).dropDuplicates(["id"]).select("id", "vector")
     at_home = stage(_visit(index, queries.withColumn("floor", F.lit(_LOWEST_SCORE)), k, skip_own_id, home=True))
-    floors = at_home.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+    kth_score = F.when(F.count("*") >= k, F.min("score"))
+    floors = at_home.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("floor"))
     bounded = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LOWEST_SCORE)))
     found = at_home.union(_visit(index, bounded, k, skip_own_id, home=False))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -192,7 +193,8 @@ class Shard:
                 break
             found = [best]
             for annulus in np.flatnonzero(due.any(axis=0)):
-                found.append(self._score(self._annuli[annulus], queries, np.flatnonzero(due[:, annulus]), floors, k + 1))
+                asking = np.flatnonzero(due[:, annulus])
+                found.append(self._score(self._annuli[annulus], queries, asking, floors, k + 1))
             best = np.vstack(found)
             if own_ids is not None:
                 best = best[best[:, 1] != own_ids[best[:, 0]]]

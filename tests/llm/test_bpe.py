@@ -54,7 +54,8 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(assert_like_library
 def test_short_and_long_words_merge_alike(assert_like_library):
     pick = random.Random(1)
     lengths = [*range(SHORT_WORD_BYTES - 3, SHORT_WORD_BYTES + 4), 50_000]
-    assert_like_library(["".join(pick.choices(letters, k=n)) for n in lengths for letters in ("a", "ab", "therni", "=-")])
+    for letters in ("a", "ab", "therni", "=-"):
+        assert_like_library(["".join(pick.choices(letters, k=n)) for n in lengths])
 
 
 def test_columns_of_odd_long_and_repeated_texts(spark, path, library):
@@ -70,6 +71,13 @@ def test_columns_of_odd_long_and_repeated_texts(spark, path, library):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_text_that_is_not_utf8_is_encoded_with_replacement_characters(spark, path, library):
+    # Made up for the test: a text that is cut inside a character.
+    broken = spark.sql("SELECT CAST(X'61C3' AS STRING) AS text")
+    (ids,) = broken.select(bpe.BpeTokenizer(spark, path).encode("text")).first()
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode("a\N{REPLACEMENT CHARACTER}").ids
+
+
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(path, library):
     ids = [172, 253, 999_999, 64]
     decode = bpe.Decoder(bpe.load_vocabulary(path))

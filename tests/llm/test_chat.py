@@ -52,7 +52,8 @@ def test_a_template_that_rewrites_history_is_detected_and_loses_no_turn(spark):
     said = ["q", "hm...a", "again", "well...b"]
     rows = [(1, n, "assistant" if n % 2 else "user", text) for n, text in enumerate(said)] + [(2, 0, "user", "q")]
     examples = sorted(chat.format_conversations(frame(spark, rows, TURNS), forgetful).collect())
-    assert [(row.conv_id, row.example, row.rewrites_history) for row in examples] == [(1, 0, True), (1, 1, True), (2, 0, False)]
+    found = [(row.conv_id, row.example, row.rewrites_history) for row in examples]
+    assert found == [(1, 0, True), (1, 1, True), (2, 0, False)]
     assert examples[1].text == "user: q;assistant: a;user: again;assistant: well...b;"
     assert [texts_under((row.text, row.turns)) for row in examples[:2]] == [said[:2], said[2:]]
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from casemill.llm import language
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import SYLLABLES, by_id, documents, prose
 from tests.support import frame, plan_of, values
 
 LABELLED = "text string, lang string"
@@ -18,7 +18,7 @@ def model(spark):
 
 
 def test_held_out_texts_get_their_language_and_are_accepted(spark, model):
-    cases = [(prose(100 + n, length, kind), kind) for n, length in enumerate([8, 40, 300, 60_000]) for kind in ("north", "south", "east")]
+    cases = [(prose(100 + length, length, kind), kind) for length in (8, 40, 300, 60_000) for kind in SYLLABLES]
     found = by_id(language.identify_language(documents(spark, [text.upper() for text, _ in cases]), model))
     assert [row.lang_pred for row in found] == [kind if kind == "north" else "mixed" for _, kind in cases]
     assert all(0 < row.score <= 1 and not row.rejected for row in found)
@@ -31,7 +31,8 @@ def test_a_language_gets_a_centroid_for_each_of_its_alphabets(model):
 
 
 def test_unknown_languages_are_rejected_but_a_mixture_of_known_ones_is_not(spark, model):
-    texts = ["καλημέρα κόσμε, αυτό είναι ένα κείμενο " * 9, "xzq kvf pkx zzv " * 30, f"{prose(7)} {prose(7, language='south')}"]
+    mixture = f"{prose(7)} {prose(7, language='south')}"
+    texts = ["καλημέρα κόσμε, αυτό είναι ένα κείμενο " * 9, "xzq kvf pkx zzv " * 30, mixture]
     found = by_id(language.identify_language(documents(spark, texts), model))
     assert [row.rejected for row in found] == [True, True, False]
     assert {row.lang_pred for row in found} <= set(model.languages)

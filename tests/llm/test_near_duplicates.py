@@ -82,8 +82,9 @@ def test_the_trees_reach_their_recall_on_pairs_at_the_threshold(spark):
 def test_dropping_keeps_the_smallest_id_with_all_its_columns(spark):
     text = prose(1)
     kept = [(1, text, 7, None), (1, text, 7, None), (None, text, 7, 8), (4, None, 7, 8), (5, None, 7, 8)]
-    docs = frame(spark, [*kept, (2, text, 7, 8), (3, f"{text} more", 7, 8)], "doc_id int, text string, id int, root int")
-    assert values(drop_near_duplicates(docs)) == values(frame(spark, kept, docs.schema.toDDL()))
+    schema = "doc_id int, text string, id int, root int"
+    docs = frame(spark, [*kept, (2, text, 7, 8), (3, f"{text} more", 7, 8)], schema)
+    assert values(drop_near_duplicates(docs)) == values(frame(spark, kept, schema))
 
 
 def test_a_similarity_that_the_trees_cannot_serve_is_refused():

@@ -24,13 +24,15 @@ def is_well_formed(kind, value):
     if kind == "ip":
         return max(map(int, value.split("."))) <= 255
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
     return kind == "email" or 10 <= len(digits) <= 15
 
 
 def certain_spans(text):
     found = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in found if is_well_formed(kind, match[0])), key=lambda s: s[1])
+    spans = [(kind, *match.span()) for kind, match in found if is_well_formed(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")

@@ -39,7 +39,8 @@ def test_counts_equal_plain_python(spark):
     texts = [*ODD_TEXTS, *("".join(pick.choices(parts, k=pick.randrange(300))) for _ in range(300)), prose(1, 400_000)]
     texts += [" ".join(["x"] * repeats + list(map(str, range(25)))) for repeats in (24, 25, 26)]
     columns = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-    assert values(assess(documents(spark, texts)), *columns) == [(n, *plain_counts(t or "")) for n, t in enumerate(texts)]
+    expected = [(number, *plain_counts(text or "")) for number, text in enumerate(texts)]
+    assert values(assess(documents(spark, texts)), *columns) == expected
 
 
 def test_fertility_equals_the_tokenizer_on_the_whole_text(spark):
@@ -74,6 +75,7 @@ def test_each_language_is_judged_by_its_own_bands(request, session):
 
 
 def test_other_columns_stay_unless_a_result_has_their_name(spark):
-    docs = frame(spark, [(1, 2, None, 4, "no", prose(1))], "row int, language int, bands int, measures int, kept string, body string")
+    schema = "row int, language int, bands int, measures int, kept string, body string"
+    docs = frame(spark, [(1, 2, None, 4, "no", prose(1))], schema)
     assessed = assess(docs, text_column="body")
     assert values(assessed, *docs.columns) == [(1, 2, None, 4, True, prose(1))]

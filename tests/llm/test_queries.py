@@ -26,10 +26,11 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+ODD_VECTORS = {0: [1.0, -0.001], 1: [0.5, 0.5], 2: None, 3: [None], 5: [float("-inf")], 50: [float("nan")]}
 ODD_ROWS = {
-    "documents": [(n, text, "en" if n % 2 else None, None, None) for n, text in enumerate([*ODD_TEXTS, prose(1), prose(1)])],
+    "documents": [(n, text, [None, "en"][n % 2], None, None) for n, text in enumerate(ODD_TEXTS + [prose(1)] * 2)],
     "labels": [(n, None, [0, 1, None][n % 3]) for n in range(20)],
-    "embeddings": [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (2, None), (3, [None]), (50, [float("nan")]), (5, [float("-inf")])],
+    "embeddings": ODD_VECTORS.items(),
     "conversations": [(1, None, None, None)],
 }
 QUERIES = {
@@ -56,7 +57,8 @@ def write_tables(folder, rows):
 @pytest.fixture(scope="module")
 def result(spark, medium_tables, tmp_path_factory):
     """The rows of any query on any of the tables. They run side by side, as each leaves most cores idle."""
-    folders = {name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in (("odd", ODD_ROWS), ("empty", {}))}
+    made_up = {"odd": ODD_ROWS, "empty": {}}
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in made_up.items()}
     starter_pii_model(spark)
     pool = ThreadPoolExecutor(4)
     started = {
@@ -88,9 +90,10 @@ def sha256(content):
 def test_token_digests_equal_those_of_the_library(result, texts):
     library = Tokenizer.from_file(vocabulary_path(WORD_BPE))
     encoded = [encoding.ids for encoding in library.encode_batch(list(texts.values()), add_special_tokens=False)]
+    decoded = library.decode_batch(encoded, skip_special_tokens=False)
     assert sorted(result("tokens")) == [
-        (doc_id, len(ids), sha256(np.array(ids, "<u4")), sha256(library.decode(ids, skip_special_tokens=False).encode()))
-        for doc_id, ids in zip(texts, encoded)
+        (doc_id, len(ids), sha256(np.array(ids, "<u4")), sha256(text.encode()))
+        for doc_id, ids, text in zip(texts, encoded, decoded)
     ]
 
 
@@ -156,7 +159,8 @@ def test_packed_pieces_hold_the_ids_of_the_library_and_waste_no_sequence(result,
 
 
 def test_every_assigned_token_is_found_as_a_secret(result, texts):
-    assert {row.doc_id for row in result("secrets") if row.is_secret} >= {n for n, t in texts.items() if 'token = "' in t}
+    with_token = {doc_id for doc_id, text in texts.items() if 'token = "' in text}
+    assert {row.doc_id for row in result("secrets") if row.is_secret} >= with_token
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -176,7 +180,8 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, tmp_path):
     clean = [(n, prose(n), "north", None, None) for n in range(40)]
     greek = prose(41).translate(str.maketrans("abdeghilnortwy", "αβδεγηιλνορτωυ"))
     # The address is made up for the test.
-    others = [(40, None), (41, greek), (42, f"{prose(0)} again"), (43, f"{prose(43)} jo@example.com"), (None, prose(44))]
+    others = [(40, None), (41, greek), (42, f"{prose(0)} again"), (43, f"{prose(43)} jo@example.com")]
+    others.append((None, prose(44)))
     rows = [*clean, clean[1], *[(n, text, None, "web", 0) for n, text in others]]
     tables = write_tables(tmp_path, {"documents": clean})
     clashing = [f"7 AS {name}" for name in ("row", "kept", "score", "rejected", "id", "spans", "ids", "length")]

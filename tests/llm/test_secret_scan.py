@@ -39,7 +39,8 @@ def test_secrets_are_kept_and_look_alikes_removed(spark, model):
     ]
     findings = secret_scan.scan_secrets(documents(spark, [text for text, _, _ in cases] + ODD_TEXTS), model)
     assert values(findings, "doc_id", "start", "end", "value", "is_secret") == [
-        (n, text.index(value), text.index(value) + len(value), value, real) for n, (text, value, real) in enumerate(cases)
+        (n, text.index(value), text.index(value) + len(value), value, real)
+        for n, (text, value, real) in enumerate(cases)
     ]
 
 

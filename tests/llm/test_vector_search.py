@@ -10,7 +10,8 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(rows, queries, k, skip_own_id=True):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), n) for n, vector in rows if n != query_id or not skip_own_id]
+        others = [(n, vector) for n, vector in rows if n != query_id or not skip_own_id]
+        scores = [(-sum(a * b for a, b in zip(query, vector)), n) for n, vector in others]
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -41,7 +42,8 @@ def test_bounds_spare_most_shards_and_most_vectors(spark):
     index = vector_search.build_index(frame(spark, enumerate(vectors.tolist()), VECTORS), shard_values=9 * 200)
     queries = vectors[:24]
     fifth_best = np.sort(queries @ vectors.T)[:, -5]
-    bounded = frame(spark, zip(range(24), queries.tolist(), fifth_best.tolist()), "id long, vector array<long>, floor long")
+    rows = zip(range(24), queries.tolist(), fifth_best.tolist())
+    bounded = frame(spark, rows, "id long, vector array<long>, floor long")
     assert vector_search.route(index, bounded, home=False).count() < 24 * 30 / 2
 
     shard = vector_search.Shard(index.space, np.arange(6000), vectors)
