@@ -99,7 +99,7 @@ def build(spark: SparkSession, options: Options) -> None:
 
 
 def enrich_csv(spark: SparkSession, options: Options) -> None:
-    """Build the final dataset from an unenriched CSV. One from elsewhere is read line by line, setting bad ones aside."""
+    """Build the final dataset from an unenriched CSV. In one from elsewhere, bad lines are set aside."""
     if any(map(Outputs(spark, options.csv).has, (SUCCESS, UNENRICHED_DATASET))):
         enrichment.enrich_unenriched(options.csv, *_lookups(spark, options), options.output)
     else:

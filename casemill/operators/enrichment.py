@@ -65,7 +65,8 @@ def count_warning_keys(
 ) -> DataFrame:
     """As ``flag_reports``, but also giving ``n_warning_keys``, the number of keys with a warning."""
     warns = F.col("has_warning") == 1
-    counted = count_marked_keys(rows, flags.where(warns).select("drug_key", warns.alias("n_warning_keys")), id_column, keys)
+    marks = flags.where(warns).select("drug_key", warns.alias("n_warning_keys"))
+    counted = count_marked_keys(rows, marks, id_column, keys)
     return counted.withColumn(WARNING_FLAG, F.when(F.col("n_warning_keys") > 0, 1).otherwise(F.col(WARNING_FLAG)))
 
 

@@ -146,8 +146,10 @@ WITH keys AS (
     SELECT report_id, drug_key, count(*) OVER (PARTITION BY drug_key) AS with_key FROM ({REPORT_KEYS_SQL})
 ), terms AS (
     SELECT *, count(*) OVER (PARTITION BY reaction) AS with_reaction
-    FROM (SELECT DISTINCT report_id, unnest([r.reactionmeddrapt FOR r IN patient.reaction]) AS reaction FROM safety_reports)
-    WHERE reaction NOTNULL
+    FROM (
+        SELECT DISTINCT report_id, unnest([r.reactionmeddrapt FOR r IN patient.reaction]) AS reaction
+        FROM safety_reports
+    ) WHERE reaction NOTNULL
 ), pairs AS (
     SELECT drug_key, reaction, count(*) AS n_reports, sum(seriousnesshospitalization)::BIGINT AS n_hospitalized,
            max(with_key * with_reaction) / (SELECT count(*) FROM safety_reports) AS expected_reports

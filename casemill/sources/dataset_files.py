@@ -90,12 +90,15 @@ def load_dataset(spark: SparkSession, path: str, file_format: str = "csv") -> Da
     """
     _check_format(file_format)
     location = _locate(spark, path, DATASET_NAMES[file_format])
-    return spark.read.parquet(location) if file_format == "parquet" else _read_csv(spark, location, LOADED_DATASET_SCHEMA)
+    if file_format == "parquet":
+        return spark.read.parquet(location)
+    return _read_csv(spark, location, LOADED_DATASET_SCHEMA)
 
 
 def load_unenriched_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load what ``write_unenriched_csv`` wrote. It is read by records, as its values may hold line breaks."""
-    rows = _read_csv(spark, _locate(spark, path, UNENRICHED_DATASET), f"{ddl(DATASET_TYPES)}, {PACKED_KEYS_HEADER} string")
+    schema = f"{ddl(DATASET_TYPES)}, {PACKED_KEYS_HEADER} string"
+    rows = _read_csv(spark, _locate(spark, path, UNENRICHED_DATASET), schema)
     return rows.withColumnRenamed(PACKED_KEYS_HEADER, "drug_keys")
 
 

@@ -74,10 +74,12 @@ class KeyedTable:
         if len(folders) < 2:
             return snapshot
         changes = self.spark.read.schema(self._schema).parquet(*folders[1:])
-        unchanged = snapshot.join(changes, [snapshot[name].eqNullSafe(changes[name]) for name in self._key], "left_anti")
+        same_key = [snapshot[name].eqNullSafe(changes[name]) for name in self._key]
+        unchanged = snapshot.join(changes, same_key, "left_anti")
         if len(folders) > 2:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_file")))
-            changes = changes.withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", age).where("_age = 1")
+            changes = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = changes.withColumn("_age", age).where("_age = 1")
         return unchanged.union(changes.select(*self._schema.names))
 
     def replace(self, rows: DataFrame) -> None:

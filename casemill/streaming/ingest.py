@@ -16,7 +16,7 @@ from casemill.streaming import runner
 from casemill.workspace import scratch, stage
 
 # A page without reports is one row with a null id. ``n_reports`` is null if it was unreadable.
-_SCHEMA = f"report_id bigint, page_offset bigint, {ddl(DATASET_TYPES)}, drug_keys string, file_name string, n_reports int"
+_SCHEMA = f"report_id long, page_offset long, {ddl(DATASET_TYPES)}, drug_keys string, file_name string, n_reports int"
 _STREAMED = "streamed"
 
 

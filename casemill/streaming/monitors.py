@@ -119,5 +119,5 @@ class DuplicateRows(Monitor):
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         super().write_batch(changes, batch_id)
-        so_far = self.table.read().agg(total("n_rows").alias("n_rows"), total(F.col("n_rows") - 1).alias("n_duplicates"))
+        so_far = self.table.read().agg(total("n_rows"), total(F.col("n_rows") - 1)).toDF("n_rows", "n_duplicates")
         self.history.write_batch(so_far.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)

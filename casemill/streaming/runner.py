@@ -56,10 +56,11 @@ def start(
     Without ``every`` (an interval such as "1 minute") the stream stops once it has caught up.
     After a failure the last batch is passed again, so ``write_batch`` must be repeatable.
     """
-    return start_writer(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write_batch), output, every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
+    return start_writer(rows.sparkSession, writer, output, every)
 
 
-def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
+def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """As ``start``, for a writer that already has its sink."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _starting, _state_defaults(spark):

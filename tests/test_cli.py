@@ -53,7 +53,8 @@ def test_one_command_goes_from_the_endpoints_to_the_dataset(spark, tmp_path, out
     monkeypatch.setenv(API_KEY_VARIABLE, API_KEY)
     monkeypatch.setattr("casemill.cli.HttpTransport", {"reports": FakeReports(2), "labels": fake_label_search}.get)
     cache = str(tmp_path / "cache")
-    assert main(["publish", "reports", output, "--label-url", "labels", "--cache", cache, "--requests-per-minute", "6000"]) == 0
+    options = ["--label-url", "labels", "--cache", cache, "--requests-per-minute", "6000"]
+    assert main(["publish", "reports", output, *options]) == 0
     assert values(load_dataset(spark, output), WARNING_FLAG) == [(0,), (1,)]
     assert main(["export-cache", cache, str(tmp_path / "files")]) == 0
     assert json.loads((tmp_path / "files" / "label_cache_00000.json").read_text()) == {'RISKY "X"': 1, "SAFE": 0}

@@ -194,7 +194,8 @@ def test_only_phrases_that_begin_like_a_wanted_key_are_built(request, session):
 
 def test_flagging_scans_the_rows_three_times_and_never_groups_by_their_columns(spark_at_scale, output, computed_plans):
     flat = [(number, "US", 0, ["HOT", f"K{number}"]) for number in range(500)]
-    rows = stage(frame(spark_at_scale, flat, f"report_id long, country string, {WARNING_FLAG} int, drug_keys array<string>"))
+    schema = f"report_id long, country string, {WARNING_FLAG} int, drug_keys array<string>"
+    rows = stage(frame(spark_at_scale, flat, schema))
     resolve = jobs.label_table_resolver(labels_frame(spark_at_scale, {"generic_name": "hot", "boxed_warning": "risk"}))
     flagged, _ = jobs.flag_through_cache(rows, LookupCache(spark_at_scale, output), resolve)
     plans = "".join(computed_plans) + plan_of(flagged)
@@ -205,7 +206,8 @@ def test_flagging_scans_the_rows_three_times_and_never_groups_by_their_columns(s
 
 
 def test_an_outage_saves_the_other_answers_and_publishes_no_dataset(spark, tmp_path, resolve, output):
-    files = files_frame(spark, {"batch_0.json": page(report(0, "risky"), *[report(n, f"other{n}") for n in range(1, 6)])})
+    reports = [report(0, "risky"), *[report(n, f"other{n}") for n in range(1, 6)]]
+    files = files_frame(spark, {"batch_0.json": page(*reports)})
     cache = LookupCache(spark, str(tmp_path / "cache"), keys_per_save=3)
     with pytest.raises(UnansweredKeys, match="1 of 6"):
         jobs.build_dataset(files, cache, lambda keys: resolve(keys.where("drug_key <> 'RISKY'")), output)
@@ -228,7 +230,7 @@ def test_a_refresh_that_meets_an_outage_keeps_its_answers_for_the_next_attempt(s
     reports = reports_frame(spark, report(0, "risky"))
     jobs.enrich_reports(reports, cache, refuse_lookups, table)
     with pytest.raises(UnansweredKeys):
-        jobs.refresh_warning_flags(reports, cache, lambda keys: resolve(keys.where("drug_key = 'OTHER'")), table, output)
+        jobs.refresh_warning_flags(reports, cache, lambda _: resolve(keys_frame(spark, "OTHER")), table, output)
     assert values(cache.read()) == [("OTHER", 1), ("RISKY", 0)]
     for _ in range(2):
         jobs.refresh_warning_flags(reports, cache, noting, table, output)
@@ -244,4 +246,5 @@ def test_an_exported_cache_is_split_into_files_that_load_alone_and_replace_an_ea
     for entries in ({"": 0, " é錠 ": 1, 'a"\\b': 1, "a\nb": 0, "%s": 1, "A": 0}, {"A": 1}, {}):
         bodies = export(entries)
         assert sorted(entry for body in bodies for entry in json.loads(body).items()) == sorted(entries.items())
-        assert len(bodies) > 1 and all(body == json.dumps(json.loads(body), indent=2, ensure_ascii=False) for body in bodies)
+        assert len(bodies) > 1
+        assert all(body == json.dumps(json.loads(body), indent=2, ensure_ascii=False) for body in bodies)
