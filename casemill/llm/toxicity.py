@@ -1,13 +1,15 @@
 """Toxicity scores by compression distance.
 
 One zstandard dictionary is trained on ordinary text and one on toxic text. Every window of a text is
-compressed with both, and the bytes that the toxic dictionary saves are the window's gain. A logistic
-calibration turns the rates of windows above each gain threshold into a probability.
+compressed with both. The bytes that the toxic dictionary saves are the window's gain, and those that it
+still needs its residue. A logistic calibration turns the rates of windows that pass each threshold on
+the two into a probability.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,14 @@ from casemill.workspace import stage
 
 ORDINARY_DICTIONARY_BYTES = 32 << 10
 TOXIC_DICTIONARY_BYTES = 8 << 10
-# Windows are counted at each of these gains, in bytes, and above.
-GAIN_THRESHOLDS = (1, 2, 3, 4, 5, 6, 7, 8)
+# Pairs of a least gain and a largest residue, in bytes.
+THRESHOLDS = tuple(product((1, 3, 5), (1, 2, 3, 4, np.inf)))
 
 # Words are told apart by their beginnings of these lengths, so that the forms of a word vouch for each other.
-STEM_LENGTHS = (3, 4, 5, 6, 7, 24)
+STEM_LENGTHS = (4, 5, 6, 7, 8, 24)
 # A stem marks toxic text if it is this many times likelier there, with at least this log-likelihood ratio.
-LEAST_ODDS = 20
-LEAST_EVIDENCE = 9.0
+LEAST_ODDS = 40
+LEAST_EVIDENCE = 8.0
 
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 # Zstandard stores a block as it is unless compressing pays. After this tail it always does.
@@ -76,7 +78,7 @@ def train_toxicity_model(
     sizes, n_short = ({row.label: row[column] for row in counts} for column in (1, 2))
     if len(sizes) < 2:
         log_odds = float(np.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 0.9)))
-        return ToxicityModel(Dictionaries(b"", b"", window_words), (0.0,) * len(GAIN_THRESHOLDS), log_odds)
+        return ToxicityModel(Dictionaries(b"", b"", window_words), (0.0,) * len(THRESHOLDS), log_odds)
 
     sample = sample_per_class(rows.where(is_short), "label", n_short, texts_per_class, F.col("text"))
     sample = sample.toArrow().sort_by("text")
@@ -135,16 +137,18 @@ class WindowGains:
             zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
             for content in (dictionaries.ordinary, dictionaries.toxic)
         )
+        self._overhead = len(zstandard.compress(_TAIL))
         self._known: dict[str, int] = {}
 
-    def gain(self, window: str) -> int:
-        if (gain := self._known.get(window)) is None:
+    def _lengths(self, window: str) -> int:
+        """The ordinary length in the upper half of a number, and the toxic one in the lower."""
+        if (lengths := self._known.get(window)) is None:
             data = f" {window} ".encode() + _TAIL
-            gain = self._known[window] = len(self._ordinary(data)) - len(self._toxic(data))
-        return gain
+            lengths = self._known[window] = len(self._ordinary(data)) << 32 | len(self._toxic(data))
+        return lengths
 
     def rates(self, texts: pa.Array) -> np.ndarray:
-        """Per text and gain threshold, the square root of the percentage of windows that reach it."""
+        """Per text and threshold, the square root of the percentage of windows that pass it."""
         if len(self._known) > _REMEMBERED_WINDOWS:
             self._known.clear()
         words, word_offsets = _plain_words(texts)
@@ -153,8 +157,13 @@ class WindowGains:
         bounds = np.append(word_offsets[owners] + places_of(offsets) * self._window_words, len(words))
         windows = words if self._window_words == 1 else _joined(words.dictionary_decode(), bounds).dictionary_encode()
         distinct = windows.dictionary.to_numpy(zero_copy_only=False)
-        gains = np.fromiter(map(self.gain, distinct), np.int32, len(distinct))[windows.indices.to_numpy()]
-        counts = np.stack([np.bincount(owners[gains >= least], minlength=len(texts)) for least in GAIN_THRESHOLDS])
+        ordinary, toxic = np.divmod(np.fromiter(map(self._lengths, distinct), np.int64, len(distinct)), 1 << 32)
+        numbers = windows.indices.to_numpy()
+        gaining = (ordinary > toxic)[numbers]
+        owners, numbers = owners[gaining], numbers[gaining]
+        gains, residues = (ordinary - toxic)[numbers], toxic[numbers] - self._overhead
+        passing = (owners[(gains >= least) & (residues <= most)] for least, most in THRESHOLDS)
+        counts = np.stack([np.bincount(passed, minlength=len(texts)) for passed in passing])
         return np.sqrt(100 * counts / (np.diff(offsets) + _PRIOR_WINDOWS)).T
 
 
