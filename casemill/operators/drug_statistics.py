@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemill.functions.values import record, total
 from casemill.operators.features import one_row_per_key
 from casemill.operators.joins import join_salted
-from casemill.operators.ordering import running_sums
+from casemill.operators.ordering import running_sums_by_group
 from casemill.schemas import TARGET
 from casemill.workspace import stage
 
@@ -66,7 +66,8 @@ def report_index(keyed: DataFrame) -> DataFrame:
     The reports of a key are rows, never a list, so a drug in most reports needs no large task.
     """
     postings = one_row_per_key(keyed).select("drug_key", "report_id")
-    return running_sums(postings, ["report_id"], {"report_rank": F.lit(1)}, {"n_reports": F.lit(1)}, by=["drug_key"])
+    one = F.lit(1)
+    return running_sums_by_group(postings, ["report_id"], {"report_rank": one}, {"n_reports": one}, by=["drug_key"])
 
 
 def hospitalization_odds(usage: DataFrame, keyed: DataFrame) -> DataFrame:

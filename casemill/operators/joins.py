@@ -13,6 +13,8 @@ from casemill.workspace import pin
 
 # With this many of the most frequent keys set apart, no other key holds over 0.01% of the rows.
 HOT_KEYS = 10_000
+# A larger key or entry is never set apart, so that what is broadcast for the hot keys stays within 40 MB.
+HOT_ENTRY_BYTES = 4_000
 
 # A hot key gets one share of a salted join for each so many of its rows.
 ROWS_PER_SALT = 64
@@ -28,13 +30,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns and say whether it is within the broadcast limit."""
-    row_bytes: Column = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the size of a row of flat values and lists of numbers."""
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     for name, data_type in rows.dtypes:
         if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+        elif data_type.startswith("array"):
+            row_bytes += F.coalesce(F.array_size(name), F.lit(0)) * _FIELD_BYTES
+    return row_bytes
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table and say whether it is within the broadcast limit."""
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
 class Lookup:
@@ -60,7 +69,9 @@ class Lookup:
         if self.is_broadcast:
             return join(rows, F.broadcast(self.entries), how="left")
         counts = rows.groupBy(*self._key).agg(F.count("*").alias("_rows"))
-        hot = F.broadcast(pin(counts.orderBy(F.desc("_rows")).limit(self._hot_keys).drop("_rows")))
+        frequent = counts.where(_row_bytes(counts) <= HOT_ENTRY_BYTES).orderBy(F.desc("_rows")).limit(self._hot_keys)
+        bulky = self.entries.where(_row_bytes(self.entries) > HOT_ENTRY_BYTES).hint("merge")
+        hot = F.broadcast(pin(join(frequent.drop("_rows"), bulky, how="left_anti")))
         hot_entries = F.broadcast(join(self.entries, hot, how="left_semi"))
         hot_rows = join(join(rows, hot, how="left_semi"), hot_entries, how="left")
         other_rows = join(join(rows, hot, how="left_anti"), self.entries.hint("merge"), how="left")
@@ -74,7 +85,8 @@ def join_salted(
 
     The rows are read once. Those of a hot key are dealt over many tasks by ``spread_by``, and its entry
     is repeated for each. Only the hashes of the ``HOT_KEYS`` most frequent keys are broadcast. The
-    entries are read twice. ``how`` is an inner, left, semi or anti join, and null keys match nothing.
+    entries are read twice. ``how`` is an inner, left, semi or anti join. The key must have the same
+    types on both sides, and null matches nothing.
     """
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = entries.where(F.col(n_rows) > ROWS_PER_SALT).groupBy(F.xxhash64(*key).alias("_hot"))

@@ -12,8 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.operators.joins import join_null_safe
-from casemill.workspace import pin
+from casemill.operators.joins import Lookup, join_null_safe
+from casemill.workspace import pin, stage
+
+# A group with more rows is spread over ranges by ``running_sums_by_group``.
+LARGE_GROUP = 100_000
 
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"
@@ -39,13 +42,7 @@ def running_sums(
     several_ranges = ranged.rdd.getNumPartitions() > 1
     if several_ranges:
         ranged = pin(ranged.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
-    in_range = Window.partitionBy(_RANGE, *group).orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = ranged.withColumns(
-        {name: F.sum(amount).over(so_far) for name, amount in running.items()}
-        | {name: F.sum(amount).over(whole) for name, amount in totals.items()}
-    )
+    local = _window_sums(ranged, order, running, totals, [_RANGE, *group])
     if not several_ranges:
         return local.drop(_RANGE, _WHOLE_TABLE)
     carried = F.broadcast(_carried_sums(ranged, group, running, totals))
@@ -59,6 +56,40 @@ def running_sums(
     )
 
 
+def running_sums_by_group(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    running: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    by: Sequence[str],
+    large_group: int = LARGE_GROUP,
+) -> DataFrame:
+    """``running_sums`` for mostly small groups, which take a plain window. Only the large ones pay for ranges."""
+    rows = stage(rows)
+    large = Lookup(rows.groupBy(*by).agg(F.count("*").alias("_size")).where(F.col("_size") > large_group), by)
+    if large.entries.isEmpty():
+        return _window_sums(rows, order, running, totals, by)
+    sized = large.attach(rows)
+    in_small, in_large = (sized.where(F.isnull("_size") == is_small).drop("_size") for is_small in (True, False))
+    return _window_sums(in_small, order, running, totals, by).union(running_sums(in_large, order, running, totals, by))
+
+
+def _window_sums(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    running: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    by: Sequence[str],
+) -> DataFrame:
+    in_group = Window.partitionBy(*by).orderBy(*order)
+    so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {name: F.sum(amount).over(so_far) for name, amount in running.items()}
+        | {name: F.sum(amount).over(whole) for name, amount in totals.items()}
+    )
+
+
 def _carried_sums(
     ranged: DataFrame, group: Sequence[str], running: Mapping[str, Column], totals: Mapping[str, Column]
 ) -> DataFrame:

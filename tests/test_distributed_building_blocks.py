@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,18 +10,21 @@ from pyspark.sql import functions as F
 
 from casemill.operators import quantiles
 from casemill.operators.components import component_roots
-from casemill.operators.joins import Lookup, broadcast_limit, join_salted
-from casemill.operators.ordering import running_sums
+from casemill.operators.joins import HOT_ENTRY_BYTES, Lookup, broadcast_limit, join_salted
+from casemill.operators.ordering import running_sums, running_sums_by_group
 from tests.support import frame, plan_of, values
 
 
-@pytest.mark.parametrize("by", [[], ["group"]])
-def test_running_sums_carry_over_ranges(spark_at_scale, by):
+@pytest.mark.parametrize(
+    "add_sums, by",
+    [(running_sums, []), (running_sums, ["group"]), (partial(running_sums_by_group, large_group=100), ["group"])],
+)
+def test_running_sums_carry_over_ranges(spark_at_scale, add_sums, by):
     pick = random.Random(1)
     rows = [
         (pick.choice(["hot", "hot", None, str(pick.randrange(50))]), place, pick.randint(-5, 9)) for place in range(900)
     ]
-    summed = running_sums(
+    summed = add_sums(
         frame(spark_at_scale, rows, "group string, place int, amount int"),
         [F.desc("place")],
         {"so_far": F.col("amount")},
@@ -58,8 +62,9 @@ def test_quantiles_and_spread_equal_numpy(spark_at_scale):
 @pytest.mark.parametrize("session, shuffled", [("spark", False), ("spark_at_scale", True)])
 def test_a_lookup_gives_the_same_rows_whether_or_not_it_fits_a_broadcast(request, session, shuffled):
     spark = request.getfixturevalue(session)
-    entries = {"hot": 1, None: 2, "3": 3}
-    keys = [*["hot"] * 50, *["hot without entry"] * 40, None, *map(str, range(9))]
+    bulky = "x" * HOT_ENTRY_BYTES
+    entries = {"hot": 1, None: 2, "3": 3, bulky: 4}
+    keys = [*[bulky] * 60, *["hot"] * 50, *["hot without entry"] * 40, None, *map(str, range(9))]
     lookup = Lookup(frame(spark, entries.items(), "key string, value int"), ["key"], hot_keys=2)
     attached = lookup.attach(frame(spark, enumerate(keys), "id int, key string"))
     assert ("SortMergeJoin" in plan_of(attached)) == shuffled
