@@ -18,7 +18,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.batches import raw_bytes
@@ -80,28 +80,34 @@ def candidate_groups(signatures: DataFrame, forest: Forest) -> DataFrame:
     A group is named after its smallest id. Groups overlap, and are never expanded into pairs. A node that
     is still large at full depth holds sets that nearly all agree, and is a group as it stands.
     """
-    roots = F.sequence(F.lit(1).cast("long"), F.lit(forest.n_trees))
-    members = signatures.select("id", "signature", F.explode(roots).alias("node"))
+    sets = signatures.withColumn("nodes", F.sequence(F.lit(1).cast("long"), F.lit(forest.n_trees)))
     is_large = F.col("size") > forest.small_node
-    levels = []
+    passes = []
     for _ in range(forest.passes):
-        for _ in range(forest.levels_per_pass):
-            members = _branch(members, forest)
-        levels.append(_in_shared_nodes(members.drop("signature")))
-        crowded = levels[-1].where(is_large)
+        sets = stage(sets.withColumn("nodes", _descend(F.col("nodes"), F.col("signature"), forest)))
+        passes.append(_in_shared_nodes(sets.select("id", F.explode("nodes").alias("node"))))
+        crowded = passes[-1].where(is_large)
         if crowded.isEmpty():
             break
-        members = crowded.select("id", "node").join(signatures, "id")
-    small = reduce(DataFrame.union, levels).where(~is_large)
+        sets = sets.drop("nodes").join(crowded.groupBy("id").agg(F.collect_list("node").alias("nodes")), "id")
+    small = reduce(DataFrame.union, passes).where(~is_large)
     return _compare_small_nodes(small, signatures, forest).union(crowded.select("anchor", "id")).distinct()
 
 
-def _branch(members: DataFrame, forest: Forest) -> DataFrame:
-    forks = F.pmod(F.xxhash64("node"), F.lit(_LOTS)) < forest.fork_share * _LOTS
-    members = members.withColumn("branch", F.explode(F.when(forks, F.lit([0, 1])).otherwise(F.lit([0]))))
-    position = F.pmod(F.xxhash64("node", "branch"), F.lit(SIGNATURE_TOKENS)).cast("int")
-    token = F.substring("signature", position * TOKEN_BYTES + 1, TOKEN_BYTES)
-    return members.select("id", "signature", F.xxhash64("node", "branch", token).alias("node"))
+def _descend(nodes: Column, signature: Column, forest: Forest) -> Column:
+    """The nodes that a set reaches from its present ones in one pass. A node is the hash of the path to it."""
+
+    def child(node: Column, branch: int) -> Column:
+        position = F.pmod(F.hash(node, F.lit(branch)), F.lit(SIGNATURE_TOKENS))
+        return F.xxhash64(node, F.lit(branch), F.substring(signature, position * TOKEN_BYTES + 1, TOKEN_BYTES))
+
+    def children(node: Column) -> Column:
+        forks = F.pmod(F.xxhash64(node), F.lit(_LOTS)) < forest.fork_share * _LOTS
+        return F.when(forks, F.array(child(node, 0), child(node, 1))).otherwise(F.array(child(node, 0)))
+
+    for _ in range(forest.levels_per_pass):
+        nodes = F.flatten(F.transform(nodes, children))
+    return nodes
 
 
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
