@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON bodies compress well and are costly to parse, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job runs more different stages than the default of 100 keeps compiled, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
