@@ -33,7 +33,7 @@ _ANY_PATHS = (*_LIVE_PATHS, *_SAMPLE_PATHS, "package-lock.json")
 RECIPES = (
     (1, _RANDOM, _ASSIGNMENTS, _LIVE_PATHS),
     (1, (*_RANDOM, "&&&&&!&&&@&&", "S?????##!&&"), _ASSIGNMENTS, _LIVE_PATHS),
-    (1, _PREFIXED, (*_ASSIGNMENTS, *_PROSE, *_PROSE), _ANY_PATHS),
+    (1, _PREFIXED, (*_ASSIGNMENTS, *_IDENTIFIERS, *_PROSE, *_PROSE), _ANY_PATHS),
     (0, _STAND_INS, (*_ASSIGNMENTS, *_PROSE), _ANY_PATHS),
     (0, _STAND_INS, _ASSIGNMENTS, _ANY_PATHS),
     (0, (*_RANDOM, *_NAMES), (*_IDENTIFIERS, *_PROSE), _ANY_PATHS),
