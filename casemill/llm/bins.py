@@ -31,7 +31,7 @@ def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def improve_by_exchanges(bins: list[Bin], capacity: int, patience: int = 3) -> list[Bin]:
+def improve_by_exchanges(bins: list[Bin], capacity: int, patience: int = 10) -> list[Bin]:
     """Exchange items between underfull bins so that the sum of squared fills rises, and drop the bins that empty.
 
     The search ends when the bins are as few as the total allows, when no exchange is left, or after
