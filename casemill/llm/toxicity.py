@@ -3,7 +3,7 @@
 One zstandard dictionary is trained on ordinary text and one on toxic text. Every window of a text is
 compressed with both. The bytes that the toxic dictionary saves are the window's gain, and those that it
 still needs its residue. A logistic calibration turns the rates of windows that pass each threshold on
-the two into a probability.
+the two into a probability. Rates are those of the text's worst passage, so that length hides nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ ORDINARY_DICTIONARY_BYTES = 32 << 10
 TOXIC_DICTIONARY_BYTES = 8 << 10
 # Pairs of a least gain and a largest residue, in bytes.
 THRESHOLDS = tuple(product((1, 3, 5), (1, 2, 3, 4, np.inf)))
+PASSAGE_WINDOWS = 400
 
 # Words are told apart by their beginnings of these lengths, so that the forms of a word vouch for each other.
 STEM_LENGTHS = (4, 5, 6, 7, 8, 24)
@@ -148,7 +149,7 @@ class WindowGains:
         return lengths
 
     def rates(self, texts: pa.Array) -> np.ndarray:
-        """Per text and threshold, the square root of the percentage of windows that pass it."""
+        """Per text and threshold, the square root of the percentage of a passage's windows that pass it, at most."""
         if len(self._known) > _REMEMBERED_WINDOWS:
             self._known.clear()
         words, word_offsets = _plain_words(texts)
@@ -159,12 +160,14 @@ class WindowGains:
         distinct = windows.dictionary.to_numpy(zero_copy_only=False)
         ordinary, toxic = np.divmod(np.fromiter(map(self._lengths, distinct), np.int64, len(distinct)), 1 << 32)
         numbers = windows.indices.to_numpy()
-        gaining = (ordinary > toxic)[numbers]
-        owners, numbers = owners[gaining], numbers[gaining]
-        gains, residues = (ordinary - toxic)[numbers], toxic[numbers] - self._overhead
-        passing = (owners[(gains >= least) & (residues <= most)] for least, most in THRESHOLDS)
-        counts = np.stack([np.bincount(passed, minlength=len(texts)) for passed in passing])
-        return np.sqrt(100 * counts / (np.diff(offsets) + _PRIOR_WINDOWS)).T
+        gaining = np.flatnonzero((ordinary > toxic)[numbers])
+        gains, residues = (ordinary - toxic)[numbers[gaining]], toxic[numbers[gaining]] - self._overhead
+        counts = np.zeros((len(THRESHOLDS), len(texts)), np.int64)
+        for peaks, (least, most) in zip(counts, THRESHOLDS):
+            passed = gaining[(gains >= least) & (residues <= most)]
+            passage_ends = np.minimum(passed + PASSAGE_WINDOWS, offsets[owners[passed] + 1])
+            np.maximum.at(peaks, owners[passed], np.searchsorted(passed, passage_ends) - np.arange(len(passed)))
+        return np.sqrt(100 * counts / (np.minimum(np.diff(offsets), PASSAGE_WINDOWS) + _PRIOR_WINDOWS)).T
 
 
 def _plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

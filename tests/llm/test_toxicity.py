@@ -40,8 +40,8 @@ def test_held_out_texts_are_told_apart_at_every_length(spark, model):
     assert max(scores(spark, model, [prose(*case) for case in cases])) < 0.3
 
 
-def test_the_whole_text_counts_whatever_its_case_and_punctuation(spark, model):
-    late = prose(1, 20_000) + " " + "Dimwit, NUMSKULL! " * 250
+def test_a_short_outburst_at_the_end_of_a_long_text_counts_whatever_its_case_and_punctuation(spark, model):
+    late = prose(1, 20_000) + " " + "Dimwit, NUMSKULL! " * 8
     assert scores(spark, model, [late])[0] > 0.7
 
 
