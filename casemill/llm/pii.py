@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.columns import fenced, or_empty, unwrapped, wrapped
+from casemill.llm.columns import fenced, unwrapped, wrapped
 from casemill.llm.pii_candidates import KINDS, candidates
 from casemill.llm.pii_examples import starter_examples
 from casemill.llm.spans import outermost, replace_spans
@@ -45,11 +45,11 @@ def train_pii_model(
     selected. Texts without any loose candidate to learn from are a ``ValueError``.
     """
     candidate, kinds = F.col("candidate"), F.lit(list(KINDS))
-    texts = stage(labelled.select(or_empty("text").alias("text"), "spans"))
+    texts = stage(labelled.select("text", "spans"))
     extent = F.array(candidate.start, candidate.end)
     is_true = F.exists("spans", lambda x: (x.kind == kinds[candidate.kind]) & (F.array(x.start, x.end) == extent))
     examples = stage(
-        texts.withColumn("candidate", F.explode(candidates(F.col("text"))))
+        texts.withColumn("candidate", F.explode(candidates("text")))
         .where(~candidate.certain)
         .select(
             "candidate",
@@ -91,7 +91,7 @@ def redact_pii(docs: DataFrame, model: PiiModel, text_column: str = "text") -> D
 
 
 def _with_spans(docs: DataFrame, model: PiiModel, text_column: str) -> DataFrame:
-    rows = wrapped(docs, text=F.col(text_column)).withColumn("candidates", candidates(or_empty("text")))
+    rows = wrapped(docs, text=F.col(text_column)).withColumn("candidates", candidates("text"))
     # The order of the fields puts the longest span first at each start, and of equal ones the most trusted.
     scored = F.expr(
         f"""transform(candidates, candidate -> struct(

@@ -5,6 +5,8 @@ Quantifiers are possessive and matches begin only where a run begins, so no text
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,8 +54,10 @@ IMPERSONAL_CUES = (
 )
 
 
-def candidates(text: Column) -> Column:
-    """The spans of a non-null text as ``(kind, start, end, certain, features)``, where ``kind`` indexes ``KINDS``."""
+@cache
+def candidates(text_column: str) -> Column:
+    """The spans of a text as ``(kind, start, end, certain, features)``, where ``kind`` indexes ``KINDS``."""
+    text = F.col(text_column)
 
     def proposed(kind: str, certain: bool) -> Column:
         found = matches(text, (CERTAIN_PATTERNS if certain else LOOSE_PATTERNS)[kind])
