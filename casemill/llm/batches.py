@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
 SliceFunction = Callable[[pa.Array], pa.Array]
@@ -29,6 +30,8 @@ def sliced_udf(name: str, data_type: str, prepare: Callable[[], SliceFunction])
         for batch in batches:
             compute = compute or prepare()
             yield from map(compute, slices(batch))
+        # The worker lives on, and Arrow would keep for itself what this task has freed.
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = name
     return F.arrow_udf(apply, data_type)
@@ -94,20 +97,24 @@ def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 
 
 class TokenCache:
-    """Tokenizes each distinct word once. It starts afresh when full, which bounds a task's memory."""
+    """Remembers the tokens of words, within a capacity that bounds a task's memory.
 
-    def __init__(self, tokenize: Callable[[list[str]], list[bytes]], capacity: int = 500_000):
-        self._tokenize = tokenize
+    When it is full the newer half goes, since the words that are met first are mostly the frequent ones.
+    """
+
+    def __init__(self, capacity: int = 200_000):
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
-    def token_ids(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+    def token_ids(
+        self, words: pa.DictionaryArray, tokenize: Callable[[list[str]], list[bytes]]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words end to end, and the offsets of each word's ids."""
         if len(self._known) > self._capacity:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if new := [word for word in distinct if word not in self._known]:
-            self._known.update(zip(new, self._tokenize(new)))
+            self._known.update(zip(new, tokenize(new)))
         packed = pa.array([self._known[word] for word in distinct], pa.large_binary())
         data, offsets = raw_bytes(packed.take(words.indices))
         return data.view("<u4"), offsets // 4

@@ -135,7 +135,7 @@ class Encoder:
         # A space followed by such a byte always begins a word, whatever stands before it.
         self._begins_word = np.ones(256, bool)
         self._begins_word[[*_SPACE_LEADS, *(token.encode()[0] for token in longest_first)]] = False
-        self._cache = TokenCache(self._encode_chunks)
+        self._cache = TokenCache()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
@@ -144,7 +144,8 @@ class Encoder:
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids, id_offsets = self._cache.token_ids(binaries(data, cuts).cast(pa.large_string()).dictionary_encode())
+        chunks = binaries(data, cuts).cast(pa.large_string()).dictionary_encode()
+        ids, id_offsets = self._cache.token_ids(chunks, self._encode_chunks)
         return binaries(ids, id_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def _words(self, text: str) -> list[str]:

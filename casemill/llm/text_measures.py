@@ -67,13 +67,13 @@ class Measurer:
         self._tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._is_byte = np.array(self._tokenizer.is_byte(list(range(self._tokenizer.vocab_size()))))
         self._scripts = scripts
-        self._cache = TokenCache(self._tokenize)
+        self._cache = TokenCache()
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words, word_offsets = split_words(texts)
         word_lengths = pc.utf8_length(words.dictionary).to_numpy()[words.indices.to_numpy()]
         word_chars = _sums(word_lengths, word_offsets)
-        tokens, token_offsets = self._cache.token_ids(words)
+        tokens, token_offsets = self._cache.token_ids(words, self._tokenize)
         token_offsets = token_offsets[word_offsets]
         n_tokens = np.diff(token_offsets)
         return structs(

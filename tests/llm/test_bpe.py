@@ -84,10 +84,17 @@ def test_unknown_ids_are_skipped_and_broken_bytes_replaced(path, library):
     assert decode(pa.array([np.array(ids, "<u4").tobytes()])).to_pylist() == [library.decode(ids)]
 
 
-def test_a_full_cache_starts_afresh_without_changing_results():
-    cache = batches.TokenCache(lambda new: [len(word).to_bytes(4, "little") for word in new], capacity=1)
-    for words in (["a", "bb", "a"], ["ccc", "a"]):
-        assert cache.token_ids(pa.array(words).dictionary_encode())[0].tolist() == list(map(len, words))
+def test_a_full_cache_forgets_its_newer_words_without_changing_results():
+    asked = []
+
+    def tokenize(new):
+        asked.extend(new)
+        return [len(word).to_bytes(4, "little") for word in new]
+
+    cache = batches.TokenCache(capacity=2)
+    for words in (["a", "bb", "a", "ccc"], ["ccc", "a"]):
+        assert cache.token_ids(pa.array(words).dictionary_encode(), tokenize)[0].tolist() == list(map(len, words))
+    assert asked == ["a", "bb", "ccc", "ccc"]
 
 
 def test_unsupported_settings_are_refused(tmp_path):
