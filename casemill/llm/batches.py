@@ -8,15 +8,28 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
+# Spark's defaults suit narrow rows. With whole texts they make buffers of tens of megabytes, on and off the heap.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1900k",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 SliceFunction = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those of the ``SMALL_BATCHES`` that the session leaves open. Queries read them only when they run."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def text_udf(name: str, data_type: str, prepare: Callable[[], SliceFunction]) -> Callable[[Column | str], Column]:
     """A ``sliced_udf`` of texts. Spark's strings may hold bytes that are not UTF-8; those arrive as U+FFFD."""
     return lambda text: sliced_udf(name, data_type, prepare)(F.make_valid_utf8(text))
@@ -33,6 +46,7 @@ def sliced_udf(name: str, data_type: str, prepare: Callable[[], SliceFunction])
         # The worker lives on, and Arrow would keep for itself what this task has freed.
         pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     apply.__name__ = name
     return F.arrow_udf(apply, data_type)
 

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import code_points, raw_bytes, slices, structs, text_udf
+from casemill.llm.batches import code_points, raw_bytes, slices, structs, text_udf, use_small_batches
 from casemill.llm.columns import fenced, unwrapped, wrapped
 from casemill.llm.sampling import sample_per_class
 from casemill.llm.text_measures import script_numbers
@@ -62,6 +62,7 @@ def train_language_model(
     times the mean similarity of its language and length on. Without such rows the model knows no
     language. More than ``MAX_LANGUAGES`` are a ``ValueError``.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(language_column).cast("string"), F.make_valid_utf8(text_column))
     labelled = labelled.toDF("language", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("language").agg(F.approx_count_distinct("text"), F.count("*"))
