@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemill.concurrency import run_together
 from casemill.operators import checks, domains, profile, sampling
@@ -29,11 +32,20 @@ def discover(
     dataset = with_row_ids(load_dataset(spark, dataset_path, file_format), id_column)
     outputs = Outputs(spark, output)
 
+    def report(**tables: DataFrame) -> list[DataFrame]:
+        return run_together(spark, [partial(outputs.report, name, rows) for name, rows in tables.items()])
+
     def judge() -> DataFrame:
         summary = pin(checks.dataset_summary(dataset, roles))
-        outputs.report("constraint_checks", checks.constraint_checks(summary, roles, required))
-        outputs.report("readiness_report", checks.readiness_report(summary, roles, required))
-        return outputs.report("summary", checks.verdicts(summary, roles, required))
+        info = profile.schema_info(dataset, roles, summary)
+        verdict, *_ = report(
+            summary=checks.verdicts(summary, roles, required),
+            constraint_checks=checks.constraint_checks(summary, roles, required),
+            readiness_report=checks.readiness_report(summary, roles, required),
+            schema_info=info,
+            missing_profile=profile.missing_profile(info),
+        )
+        return verdict
 
     def describe_numbers() -> None:
         distribution = pin(profile.numeric_distribution(dataset, roles.numeric))
@@ -42,21 +54,17 @@ def discover(
 
     def describe_codes() -> None:
         counts = pin(profile.category_counts(dataset, roles.coded))
-        outputs.report("describe_categorical", profile.describe_categorical(counts, roles.coded))
-        outputs.table("top_categories", profile.top_categories(counts, roles.categorical))
-
-    def describe_columns() -> None:
-        info = outputs.report("schema_info", profile.schema_info(dataset, roles))
-        outputs.report("missing_profile", profile.missing_profile(info))
+        classes = counts.where(F.col("column_name") == roles.target)
+        report(
+            describe_categorical=profile.describe_categorical(counts, roles.coded),
+            top_categories=profile.top_categories(counts, roles.categorical),
+            class_distribution=checks.class_distribution(classes, "category", required, weight="n"),
+        )
 
     def show_first_rows() -> None:
         outputs.table("head_rows", sampling.head_rows(dataset, id_column))
 
-    def count_classes() -> None:
-        outputs.report("class_distribution", checks.class_distribution(dataset, roles.target, required))
-
-    parts = [judge, describe_numbers, describe_codes, describe_columns, show_first_rows, count_classes]
-    verdict, *_ = run_together(spark, parts)
+    verdict, *_ = run_together(spark, [judge, describe_numbers, describe_codes, show_first_rows])
     return verdict
 
 

@@ -32,8 +32,14 @@ def _for_every_column(statistics: DataFrame, columns: Sequence[str]) -> DataFram
     return names.join(statistics, "column_name", "left")
 
 
-def schema_info(dataset: DataFrame, roles: ColumnRoles = ROLES) -> DataFrame:
-    """Per column: position, role, stored type and present values, beside the number of rows."""
+def schema_info(dataset: DataFrame, roles: ColumnRoles = ROLES, summary: DataFrame | None = None) -> DataFrame:
+    """Per column: position, role, stored type and present values, beside the number of rows.
+
+    Given the dataset's ``checks.dataset_summary``, its rows are not read again.
+    """
+    if summary is None:
+        gaps = [F.count_if(value.isNull()) for value in nan_as_null(dataset, roles.columns).values()]
+        summary = dataset.agg(F.count("*").alias("n_rows"), F.array(*gaps).alias("n_missing"))
     types = dict(dataset.dtypes)
     records = [
         record(
@@ -41,12 +47,12 @@ def schema_info(dataset: DataFrame, roles: ColumnRoles = ROLES) -> DataFrame:
             column_position=position,
             column_role=roles.role_of(name),
             data_type=types[name],
-            n_present=F.count(value),
-            n_rows=F.count("*"),
+            n_present=F.col("n_rows") - F.col("n_missing")[position],
+            n_rows=F.col("n_rows"),
         )
-        for position, (name, value) in enumerate(nan_as_null(dataset, roles.columns).items())
+        for position, name in enumerate(roles.columns)
     ]
-    return _one_row_per(dataset, records)
+    return summary.select(F.inline(F.array(*records)))
 
 
 def missing_profile(info: DataFrame) -> DataFrame:

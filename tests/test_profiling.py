@@ -1,4 +1,5 @@
 import os
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from casemill.jobs import discovery
 from casemill.jobs import preparation as preparation_jobs
 from casemill.operators import checks, preparation, profile, sampling
 from casemill.plans.catalog import sql_statement
-from casemill.schemas import DATASET_COLUMNS, ColumnRoles
+from casemill.schemas import DATASET_COLUMNS, TARGET, ColumnRoles
 from casemill.sources.dataset_files import load_dataset
 from casemill.sources.outputs import Outputs
 from casemill.sources.tables import read_table, table_path
@@ -103,6 +104,18 @@ def test_discovery_publishes_every_profile_table(spark, small_tables, output):
         assert_same_result(as_result(release.read(name)), run_sql(sql_statement(name), small_tables))
 
 
+def test_discovery_reads_each_column_three_times_and_counts_nan_as_a_gap(spark, tmp_path, output, computed_plans):
+    rows = [{}, {}, {"patient_age": NAN, TARGET: 1}, {"patient_age": None, TARGET: None}]
+    dataset_frame(spark, *rows).write.parquet(source := str(tmp_path / "rows"))
+    discovery.discover(spark, source, output, "parquet")
+    scans = re.findall(r"FileScan parquet \[([^]]*)]", "".join(computed_plans))
+    assert len(scans) == 4 and all(sum(f"{name}#" in scan for scan in scans) == 3 for name in DATASET_COLUMNS)
+    release = Outputs(spark, output)
+    gaps = release.read("missing_profile").where("n_missing > 0")
+    assert values(gaps, "column_name", "n_missing") == [("patient_age", 2), (TARGET, 1)]
+    assert values(release.read("class_distribution"), "target_class", "n_rows") == [("0", 2), ("1", 1), ("missing", 1)]
+
+
 def test_every_row_is_either_valid_or_quarantined(spark, small_tables, output):
     dataset = read_table(spark, small_tables, "dataset_rows")
     quarantine = discovery.validate_domains(dataset, output)
