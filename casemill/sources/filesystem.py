@@ -28,6 +28,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def list_names(self, folder: str) -> list[str]:
         """The names in a small folder, sorted; none if it is absent."""
         if not self.exists(folder):
