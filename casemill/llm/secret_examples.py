@@ -25,6 +25,14 @@ _NAMES = (
     *("AbstractRequestHandlerFactory2", "test_parse_header_with_utf8_input", "annual-report-20##-final-version"),
     *("~~~~~~~~-~~~~-4~~~-a~~~-~~~~~~~~~~~~", "IMG_20######_######_large", "docs/release/v#/getting-started"),
 )
+_URL_USERS = ("postgres://?????:", "mysql://root:", "https://??????:", "redis://:", 'url = "amqp://????:')
+_URL_PASSWORDS = tuple(f"{shape}@?????:####/???" for shape in (*_RANDOM, "S?????##!&&"))
+_URL_STAND_INS = tuple(f"{shape}@??????" for shape in (*_STAND_INS, "pass", "password", "<password>", "secret"))
+_PEM = "-----BEGIN {0}PRIVATE KEY-----\n{1}-----END {0}PRIVATE KEY-----"
+_PRIVATE_KEYS = tuple(_PEM.format(kind, ("&" * 31 + "+" + "&" * 32 + "\n") * n) for kind, n in (("", 1), ("EC ", 3)))
+_PRIVATE_KEY_STAND_INS = tuple(
+    _PEM.format("RSA ", f"{body}\n") for body in ("x" * 64, "X" * 128, "PasteYourPrivateKeyHere", "REPLACEWITHYOURKEY")
+)
 _LIVE_PATHS = (".env", "config/production.yml", "src/settings.py", "deploy/run.sh", "notes.txt", "web", "")
 _SAMPLE_PATHS = ("tests/fixtures/login.json", "docs/example.md", ".env.sample", "spec/mock_client.js")
 _ANY_PATHS = (*_LIVE_PATHS, *_SAMPLE_PATHS, "package-lock.json")
@@ -34,6 +42,10 @@ RECIPES = (
     (1, _RANDOM, _ASSIGNMENTS, _LIVE_PATHS),
     (1, (*_RANDOM, "&&&&&!&&&@&&", "S?????##!&&"), _ASSIGNMENTS, _LIVE_PATHS),
     (1, _PREFIXED, (*_ASSIGNMENTS, *_IDENTIFIERS, *_PROSE, *_PROSE), _ANY_PATHS),
+    (1, _URL_PASSWORDS, _URL_USERS, _LIVE_PATHS),
+    (1, _PRIVATE_KEYS, (*_ASSIGNMENTS, *_PROSE), _ANY_PATHS),
+    (0, _URL_STAND_INS, _URL_USERS, _ANY_PATHS),
+    (0, _PRIVATE_KEY_STAND_INS, (*_ASSIGNMENTS, *_PROSE), _ANY_PATHS),
     (0, _STAND_INS, (*_ASSIGNMENTS, *_PROSE), _ANY_PATHS),
     (0, _STAND_INS, _ASSIGNMENTS, _ANY_PATHS),
     (0, (*_RANDOM, *_NAMES), (*_IDENTIFIERS, *_PROSE), _ANY_PATHS),

@@ -31,9 +31,18 @@ HARMLESS_WORDS = r"commit|sha\d|checksum|hash|digest|etag|integrity|uuid|[\W_]id
 STAND_IN_WORDS = r"example|sample|dummy|test|your|change|replace|xxxx|1234"
 
 _ASSIGNMENT = rf"(?i:{SECRET_WORDS})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?|Bearer "
-# A value assigned to a credential's name, a prefixed key, or any long run of token characters with a digit.
+_URL_USER = r"://[^\s:/@]{0,64}+:"
+# A PEM block, also with escaped line breaks as in JSON, or cut off before its end.
+_BREAK = r"(?:\s|\\[nr])*+"
+_PRIVATE_KEY = (
+    rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_BREAK}(?:Proc-Type|DEK-Info): [\w,-]++)*+"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}[A-Za-z0-9+/=]*+{_BREAK}-----END [A-Z ]{{1,40}}-----)?"
+)
+# A value assigned to a credential's name, a password in a URL, a private key, a prefixed key, or any long run of
+# token characters with a digit.
 CANDIDATE_PATTERN = (
-    rf"(?=[pPsStTkKcCbB])(?:{_ASSIGNMENT})[^\s\"',;]{{8,}}+"
+    rf"(?=[pPsStTkKcCbB:-])(?:(?:{_ASSIGNMENT})(?![\"']?-----BEGIN)[^\s\"',;]{{8,}}+"
+    rf"|{_URL_USER}[^\s\"'/@]{{4,}}+(?=@)|{_PRIVATE_KEY})"
     rf"|(?<![\w+/-])(?=[\w+/-]{{20}})(?:(?:{KEY_PREFIXES})[\w.-]*[\w-]|(?=[A-Za-z_+/-]*+\d)[\w+/-]++={{0,2}})"
 )
 
@@ -57,7 +66,7 @@ def dictionary_words(tokenizer_path: str) -> tuple[str, ...]:
 def find_candidates(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """A row per candidate: the document's other columns, ``start``, ``end``, ``value``, ``before`` and ``after``."""
     match = F.col("match")
-    name = F.regexp_extract(match.value, f"^(?:{_ASSIGNMENT})", 0)
+    name = F.regexp_extract(match.value, f"^(?:{_ASSIGNMENT}|{_URL_USER})", 0)
     results = {
         "start": match.start + F.length(name),
         "end": match.end,
@@ -128,6 +137,7 @@ def _features(spark: SparkSession, path_column: str | None, words: tuple[str, ..
         *map(share, (*transitions, r"\d", "[A-Z]", "[^A-Za-z0-9]", "[0-9a-f]")),
         _dictionary_coverage(spark, words, value),
         value.rlike(f"^(?:{KEY_PREFIXES})"),
+        value.startswith("-----BEGIN"),
         value.rlike(f"(?i){STAND_IN_WORDS}"),
         path.rlike("test|spec|fixture|mock|example|sample|doc"),
         path.rlike(r"\.env|config|settings|deploy|secret"),
@@ -136,6 +146,7 @@ def _features(spark: SparkSession, path_column: str | None, words: tuple[str, ..
         before.rlike(rf"(?:{HARMLESS_WORDS}).{{0,12}}$"),
         before.rlike(r"[:=]\s*[\"']?$"),
         after.rlike("^[\"']"),
+        after.startswith("@"),
     ]
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
 

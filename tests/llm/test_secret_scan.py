@@ -2,6 +2,7 @@
 
 import random
 import string
+import textwrap
 
 import pytest
 
@@ -44,6 +45,28 @@ def test_secrets_are_kept_and_look_alikes_removed(spark, model):
     ]
 
 
+def test_private_keys_are_found_whole_and_passwords_inside_urls(spark, model):
+    def pem(*lines):
+        return "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
+
+    body = textwrap.wrap(made_up(string.ascii_letters + string.digits + "+/", 1610) + "==", 64)
+    escaped, cut_off = pem(*body).replace("\n", "\\n"), pem(*body)[:200]
+    cases = [
+        ("before\n{}\nafter", pem(*body), True),
+        ("{}", pem("Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{HEX[:32]}", "", *body), True),
+        ('"private_key": "{}\\n",', escaped, True),
+        ("{} and so on", cut_off, True),
+        ("{}", pem("x" * 40), False),
+        ("postgres://app:{}@db.example:5432/main", MIXED[:16], True),
+        ("postgres://user:{}@localhost/main", "password", False),
+    ]
+    harmless = ["https://host.example:8080/a@b", "a file that starts with -----BEGIN PRIVATE KEY----- is a key"]
+    docs = documents(spark, [text.format(value) for text, value, _ in cases] + harmless)
+    assert values(secret_scan.scan_secrets(docs, model), "doc_id", "start", "value", "is_secret") == [
+        (n, text.index("{}"), value, real) for n, (text, value, real) in enumerate(cases)
+    ]
+
+
 def test_unseen_findings_are_judged_well(spark, model):
     unseen = spark.createDataFrame(starter_examples(spark, 7500).offset(6000).toArrow())
     verdicts = values(secret_scan.scan_secrets(unseen, model, path_column="path"), "label", "is_secret")
@@ -71,3 +94,10 @@ def test_repeated_rows_null_paths_and_clashing_columns(spark, model):
 def test_long_runs_take_no_quadratic_time(spark):
     found = secret_scan.find_candidates(documents(spark, ["a" * 1_000_000, "key" * 300_000, "a1" * 500_000]))
     assert values(found, "doc_id", "start", "end") == [(2, 0, 1_000_000)]
+
+
+def test_unfinished_keys_and_urls_take_no_quadratic_time(spark):
+    opening = "-----BEGIN PRIVATE KEY-----"
+    endless = opening + f"\n{'A' * 64}" * 20_000
+    texts = [f"{opening} " * 30_000, opening + " " * 1_000_000, "://a:" * 200_000, endless]
+    assert values(secret_scan.find_candidates(documents(spark, texts)), "doc_id", "end") == [(3, len(endless))]
