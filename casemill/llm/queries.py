@@ -23,12 +23,15 @@ from casemill.llm.key_filter import KeyFilter
 from casemill.llm.near_duplicates import near_duplicate_classes
 from casemill.llm.quality import assess_quality
 from casemill.llm.vocabularies import BYTE_BPE, PIECE_BPE, WORD_BPE, vocabulary_path
+from casemill.sources.filesystem import FileSystem
 from casemill.sources.tables import table_path
 from casemill.workspace import stage
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 TOXIC_FROM = 0.7
+# Parquet's usual row group. However a file is split, one task reads a whole group.
+ROW_GROUP_BYTES = 128 << 20
 
 _CHAT_DIGESTS = """
     conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
@@ -40,9 +43,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. Their texts are costly to work on, so a table with fewer splits than cores is dealt out."""
-    docs, cores = read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return docs.repartition(cores, "doc_id") if docs.rdd.getNumPartitions() < cores else docs
+    """The documents. Their texts are costly to work on, so a table too small to occupy every core is dealt out."""
+    path, cores = table_path(data_dir, "documents"), spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    leaves_cores_idle = len(docs.inputFiles()) < cores and FileSystem(spark, path).size(path) < cores * ROW_GROUP_BYTES
+    return docs.repartition(cores, "doc_id") if leaves_cores_idle else docs
 
 
 def is_held_out() -> Column:

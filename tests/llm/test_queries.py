@@ -18,7 +18,7 @@ from casemill.sources.tables import table_path
 from casemill.workspace import stage
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.llm.test_pii import certain_spans
-from tests.support import arrow_table, frame, values
+from tests.support import arrow_table, frame, plan_of, values
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -195,3 +195,10 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, tmp_path):
         docs = after
     assert values(docs.where("doc_id = 43"), "text", "n_chars") == [(f"{prose(43)} [EMAIL]", len(prose(43)) + 8)]
     assert values(pack(spark, docs, tables), "doc_id") == values(docs, "doc_id")
+
+
+def test_one_small_file_is_dealt_out_and_a_file_per_core_is_read_as_it_lies(spark, small_tables, tmp_path):
+    docs = queries.read_documents(spark, small_tables)
+    docs.repartition(spark.sparkContext.defaultParallelism).write.parquet(table_path(tmp_path, "documents"))
+    assert "Exchange" in plan_of(docs)
+    assert "Exchange" not in plan_of(queries.read_documents(spark, str(tmp_path)))
