@@ -134,3 +134,13 @@ def test_a_large_collection_lies_on_shelves_that_different_tasks_list(spark, tmp
     (folder / "backup" / "batch_300.json").write_text(page({}))
     assert values(read_page_folder(spark, str(folder))) == sorted(files.items())
     assert list_files(spark, str(folder)).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_many_small_pages_do_not_become_as_many_tasks_and_files(spark, tmp_path, output):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    for number in range(20 * cores):
+        (tmp_path / f"batch_{300 * number}.json").write_text(page({}))
+    rows = extraction.extract_dataset(read_page_folder(session, str(tmp_path)), output)
+    assert values(rows, "report_id") == [(300 * number,) for number in range(20 * cores)]
+    assert len(rows.inputFiles()) <= 5 * cores
