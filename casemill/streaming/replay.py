@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +19,20 @@ DELIVERIES = 3
 # Starts a job on a stream, such that it stops once it has caught up.
 Starter = Callable[[DataFrame], StreamingQuery]
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def _open_files(spark: SparkSession, n_files: int) -> Iterator[None]:
+    """Let each task write to this many partition folders at once. Otherwise it first sorts all its rows by folder."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    # Spark falls back on sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES_SETTING, n_files + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
 
 def replay_table(rows: DataFrame, start: Starter, deliveries: int = DELIVERIES) -> None:
     """Deal all rows into deliveries. After each arrives, the job starts from its saved progress."""
@@ -25,7 +40,8 @@ def replay_table(rows: DataFrame, start: Starter, deliveries: int = DELIVERIES)
     folder = new_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    with _open_files(spark, deliveries):
+        dealt.write.partitionBy("delivery").parquet(waiting)
     storage = FileSystem(spark, folder)
     storage.make_folder(inbox)
     for number in range(deliveries):

@@ -17,6 +17,7 @@ from casemill.sources.page_folder import read_page_folder, stream_page_folder, w
 from casemill.streaming import monitors
 from casemill.streaming.enrichment import ReportEnrichment
 from casemill.streaming.ingest import PageIngest
+from casemill.streaming.replay import replay_table
 from casemill.streaming.runner import ARRIVAL_OPTIONS, stream_parquet_folder
 from casemill.workspace import shared_folder
 from tests.support import dataset_frame, files_frame, frame, labels_frame, page, report, reports_frame, values
@@ -181,3 +182,31 @@ def test_a_running_monitor_with_a_watermark_lets_old_state_go_but_keeps_its_tota
     finally:
         query.stop()
     assert values(monitor.table.read(), "n_calls") == [(2,), (10,)]
+
+
+def never_held(rows):
+    """The rows from one task, which fails unless a replay writes each delivery's first rows before it has the last."""
+    shared = Path(shared_folder(rows.sparkSession))
+
+    def pass_on(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(shared.glob("casemill/replay-*/waiting/_temporary/**/part-*"))) < 3:
+            if time.monotonic() > deadline:
+                raise RuntimeError("The task holds its rows back")
+            time.sleep(0.05)
+
+    return rows.coalesce(1).mapInArrow(pass_on, rows.schema)
+
+
+def many_reports(spark):
+    one = reports_frame(spark, report(0, "risky")).drop("report_id")
+    return never_held(spark.range(30_000).toDF("report_id").crossJoin(one))
+
+
+def test_reports_are_replayed_for_enrichment_without_being_sorted(spark, tmp_path, output):
+    resolve = label_table_resolver(labels_frame(spark, {"generic_name": "risky", "boxed_warning": "risk"}))
+    job = ReportEnrichment(LookupCache(spark, str(tmp_path / "cache")), resolve, output)
+    replay_table(many_reports(spark), job.start)
+    assert values(job.rows.read(), "report_id", WARNING_FLAG) == [(number, 1) for number in range(30_000)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
