@@ -210,3 +210,9 @@ def test_reports_are_replayed_for_enrichment_without_being_sorted(spark, tmp_pat
     replay_table(many_reports(spark), job.start)
     assert values(job.rows.read(), "report_id", WARNING_FLAG) == [(number, 1) for number in range(30_000)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_reports_are_replayed_for_totals_without_a_task_holding_them(spark, output):
+    totals = monitors.DrugKeyTotals(spark, output)
+    replay_table(many_reports(spark), totals.start)
+    assert values(totals.table.read()) == [("RISKY", 30_000, 0, None, None)]
