@@ -8,14 +8,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from casemill.jobs.enrichment import label_table_resolver
+from casemill.models.classifier import RiskModel
 from casemill.operators.pages import page_reports
 from casemill.schemas import CALL_SCHEMA, WARNING_FLAG
 from casemill.sources.lookup_cache import LookupCache
 from casemill.sources.page_folder import read_page_folder, stream_page_folder, write_page_folder
 from casemill.streaming import monitors
-from casemill.streaming.enrichment import ReportEnrichment
+from casemill.streaming.enrichment import ReportEnrichment, ReportTriage
 from casemill.streaming.ingest import PageIngest
 from casemill.streaming.replay import replay_table
 from casemill.streaming.runner import ARRIVAL_OPTIONS, stream_parquet_folder
@@ -216,3 +219,12 @@ def test_reports_are_replayed_for_totals_without_a_task_holding_them(spark, outp
     totals = monitors.DrugKeyTotals(spark, output)
     replay_table(many_reports(spark), totals.start)
     assert values(totals.table.read()) == [("RISKY", 30_000, 0, None, None)]
+
+
+def test_reports_are_replayed_for_triage_without_being_sorted(spark, tmp_path, output):
+    rate = SQLTransformer(statement=f"SELECT *, {WARNING_FLAG} * 0.75D AS _rate FROM __THIS__")
+    resolve = label_table_resolver(labels_frame(spark, {"generic_name": "risky", "boxed_warning": "risk"}))
+    cache = LookupCache(spark, str(tmp_path / "cache"))
+    job = ReportTriage(RiskModel(PipelineModel([rate]), 0.5), cache, resolve, output)
+    replay_table(many_reports(spark), job.start)
+    assert values(job.rows.read()) == [(number, 0, 0.75, 0.5, 1) for number in range(30_000)]
