@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,18 +21,21 @@ DELIVERIES = 3
 Starter = Callable[[DataFrame], StreamingQuery]
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# The setting belongs to the whole session, so replays take turns to change and restore it.
+_dealing = threading.Lock()
 
 
 @contextmanager
 def _open_files(spark: SparkSession, n_files: int) -> Iterator[None]:
     """Let each task write to this many partition folders at once. Otherwise it first sorts all its rows by folder."""
-    before = spark.conf.get(_OPEN_FILES_SETTING)
-    # Spark falls back on sorting as soon as the limit is reached.
-    spark.conf.set(_OPEN_FILES_SETTING, n_files + 1)
-    try:
-        yield
-    finally:
-        spark.conf.set(_OPEN_FILES_SETTING, before)
+    with _dealing:
+        before = spark.conf.get(_OPEN_FILES_SETTING)
+        # Spark falls back on sorting as soon as the limit is reached.
+        spark.conf.set(_OPEN_FILES_SETTING, n_files + 1)
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_FILES_SETTING, before)
 
 
 def replay_table(rows: DataFrame, start: Starter, deliveries: int = DELIVERIES) -> None:

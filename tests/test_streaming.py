@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +21,7 @@ from casemill.sources.page_folder import read_page_folder, stream_page_folder, w
 from casemill.streaming import monitors
 from casemill.streaming.enrichment import ReportEnrichment, ReportTriage
 from casemill.streaming.ingest import PageIngest
-from casemill.streaming.replay import replay_table
+from casemill.streaming.replay import _open_files, replay_table
 from casemill.streaming.runner import ARRIVAL_OPTIONS, stream_parquet_folder
 from casemill.workspace import shared_folder
 from tests.support import dataset_frame, files_frame, frame, labels_frame, page, report, reports_frame, values
@@ -228,3 +229,22 @@ def test_reports_are_replayed_for_triage_without_being_sorted(spark, tmp_path, o
     job = ReportTriage(RiskModel(PipelineModel([rate]), 0.5), cache, resolve, output)
     replay_table(many_reports(spark), job.start)
     assert values(job.rows.read()) == [(number, 0, 0.75, 0.5, 1) for number in range(30_000)]
+
+
+def test_overlapping_replays_keep_their_open_files_and_leave_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    second_began, first_ended = Event(), Event()
+
+    def second():
+        with _open_files(session, 5):
+            second_began.set()
+            first_ended.wait(20)
+            return session.conf.get(setting)
+
+    with ThreadPoolExecutor(1) as pool:
+        with _open_files(session, 3):
+            seen_by_second = pool.submit(second)
+            second_began.wait(1)
+            seen_by_first = session.conf.get(setting)
+        first_ended.set()
+    assert (seen_by_first, seen_by_second.result(), session.conf.get(setting)) == ("4", "6", "0")
