stream_duplicate_rows: restart without replaying earlier state

Symptom: Each restart of the stream cost more CPU than the one before, for the same number of new rows.
Evidence: State was saved only as a log of changes, which RocksDB replays key by key at the next start. On 900,000 rows the stateful stage of three equal batches took 4, 7 and 13 s of JVM CPU.
Fix: A stream that stops once it has caught up saves RocksDB's files instead. One that keeps running still saves the log, and either kind continues from the other's progress.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 773 s, shuffle 1.23 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 102 MB; at 6 GB of input CPU 2314 -> 1655 s, shuffle 5.87 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.76 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 867 -> 701 s, shuffle 1.23 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 102 MB.

@@ -15,13 +15,15 @@ from casemill.workspace import is_single_machine
 # By default a file source ignores files a week older than the newest it has seen. Late files count here.
 ARRIVAL_OPTIONS = {"maxFileAge": "36500d"}
 
-# State grows with the distinct keys seen, so it is kept on disk, and only its changes are uploaded.
+# State grows with the distinct keys seen, so it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A log of changes is the least to upload per batch, but the next start has to replay it key by key.
+# So a stream that stops once it has caught up uploads RocksDB's new files, which open as they are.
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _starting = threading.Lock()
 
 
@@ -32,9 +34,9 @@ def stream_parquet_folder(spark: SparkSession, folder: str, schema: StructType |
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them when it starts."""
-    settings = dict(_STATE_SETTINGS)
+    settings = _STATE_SETTINGS | {_CHANGELOG_SETTING: str(keeps_running).lower()}
     if is_single_machine(spark):
         # State partitions are never coalesced, and Spark's default of 200 overwhelms a few cores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -63,7 +65,7 @@ def start(
 def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """As ``start``, for a writer that already has its sink."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, _state_defaults(spark):
+    with _starting, _state_defaults(spark, keeps_running=bool(every)):
         return writer.option("checkpointLocation", f"{output}/progress").start()
 
 

@@ -158,6 +158,27 @@ def test_duplicates_are_matched_across_batches_and_reported_after_each(spark, de
     assert values(monitor.history.read()) == [(0, 3, 0), (1, 5, 2)]
 
 
+def saved_state(output):
+    """The versions of a stream's state, each as a snapshot (zip) or as a log that must be replayed."""
+    files = Path(output, "progress", "state").glob("0/*/[0-9]*")
+    return {file.name for file in files if file.suffix in (".zip", ".changelog")}
+
+
+def test_only_a_stream_that_keeps_running_leaves_its_state_as_a_log(spark, deliver, output):
+    rows = dataset_frame(spark, {"country": None}, {})
+    run(monitors.DuplicateRows(spark, output), deliver(rows))
+    assert saved_state(output) == {"1.zip"}
+
+    query = monitors.DuplicateRows(spark, output).start(deliver(rows), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    monitor = run(monitors.DuplicateRows(spark, output), deliver(rows))
+    assert saved_state(output) == {"1.zip", "2.changelog", "3.zip"}
+    assert values(monitor.table.read(), "first_row_id", "last_row_id", "n_rows") == [(0, 0, 3), (1, 1, 3)]
+
+
 def calls_frame(spark, *calls):
     """Calls given as their id, their age in days and their status."""
     now = datetime(2026, 3, 1, tzinfo=timezone.utc)
