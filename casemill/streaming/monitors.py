stream_duplicate_rows: read the current groups in one scan

Symptom: Counting the duplicates after a batch, and reading the result, took about a third of the CPU.
Evidence: To find each group's latest totals, a read scanned the changes twice, made three shuffles and sorted on twelve columns. On 900,000 rows the last two reads shuffled 90 MB and took 16.3 s of unscaled JVM CPU.
Fix: A group only gains rows, so one min/max aggregate over its stored versions gives the same totals. The join stays while the changes are smaller than the snapshot, as it can then avoid shuffling the snapshot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 773 s, shuffle 1.23 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 102 MB; at 6 GB of input CPU 2314 -> 1655 s, shuffle 5.87 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.76 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 867 -> 701 s, shuffle 1.23 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 102 MB.

@@ -27,10 +27,11 @@ class Monitor(ABC):
 
     schema: str
     key: tuple[str, ...]
+    table_type: type[KeyedTable] = KeyedTable
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self.table = KeyedTable(spark, f"{output}/totals", self.key, self.schema)
+        self.table = self.table_type(spark, f"{output}/totals", self.key, self.schema)
 
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
@@ -99,6 +100,22 @@ class CallHealth(Monitor):
         return health_by_minute(rows)
 
 
+class _RowGroups(KeyedTable):
+    """Groups of equal rows. A group only gains rows, so its latest totals are the extremes of all its versions."""
+
+    def read(self) -> DataFrame:
+        folders = self.folders()
+        if not self._is_mostly_changes(folders):
+            return super().read()
+        versions = self.spark.read.schema(self._schema).parquet(*folders)
+        latest = {"first_row_id": F.min("first_row_id"), "last_row_id": F.max("last_row_id"), "n_rows": F.max("n_rows")}
+        return versions.groupBy(*self._key).agg(*named(latest)).select(*self._schema.names)
+
+    def _is_mostly_changes(self, folders: list[str]) -> bool:
+        """Whether several changes outweigh the snapshot. Until then a join, which can broadcast them, costs less."""
+        return len(folders) > 2 and sum(map(self._storage.size, folders[1:])) > self._storage.size(folders[0])
+
+
 class DuplicateRows(Monitor):
     """Per group of equal dataset rows: its lowest and highest ``row_id`` and its size.
 
@@ -107,6 +124,7 @@ class DuplicateRows(Monitor):
 
     schema = f"first_row_id bigint, last_row_id bigint, n_rows bigint, {LOADED_DATASET_SCHEMA}"
     key = DATASET_COLUMNS
+    table_type = _RowGroups
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)

@@ -18,13 +18,14 @@ from casemill.operators.pages import page_reports
 from casemill.schemas import CALL_SCHEMA, WARNING_FLAG
 from casemill.sources.lookup_cache import LookupCache
 from casemill.sources.page_folder import read_page_folder, stream_page_folder, write_page_folder
+from casemill.sources.stored_table import KeyedTable
 from casemill.streaming import monitors
 from casemill.streaming.enrichment import ReportEnrichment, ReportTriage
 from casemill.streaming.ingest import PageIngest
 from casemill.streaming.replay import _open_files, replay_table
 from casemill.streaming.runner import ARRIVAL_OPTIONS, stream_parquet_folder
 from casemill.workspace import shared_folder
-from tests.support import dataset_frame, files_frame, frame, labels_frame, page, report, reports_frame, values
+from tests.support import dataset_frame, files_frame, frame, labels_frame, page, plan_of, report, reports_frame, values
 
 
 def run(job, stream, dies=False):
@@ -158,6 +159,27 @@ def test_duplicates_are_matched_across_batches_and_reported_after_each(spark, de
     assert values(monitor.history.read()) == [(0, 3, 0), (1, 5, 2)]
 
 
+def test_groups_that_keep_changing_are_read_in_one_scan_without_a_sort(spark, deliver, output):
+    ages = [{"patient_age": age} for age in (None, float("nan"), 0.0, -0.0)]
+    rows = dataset_frame(spark, *ages, {"country": None}, {"country": ""}, {}).replace({5: 4, 6: None}, subset="row_id")
+    for arriving in ("row_id IN (1, 2, 4)", "row_id IS NULL OR row_id IN (0, 4)", "row_id IS NULL OR row_id = 3"):
+        monitor = run(monitors.DuplicateRows(spark, output), deliver(rows.where(arriving)))
+    groups = monitor.table.read()
+    assert plan_of(groups).count("FileScan") == 1 and "Sort" not in plan_of(groups)
+    assert [group[:3] for group in values(groups)] == [(None, None, 2), (0, 1, 2), (2, 3, 2), (4, 4, 2), (4, 4, 2)]
+    assert values(groups) == values(KeyedTable(spark, monitor.table.path, monitor.key).read())
+    assert values(monitor.history.read()) == [(0, 4, 0), (1, 8, 3), (2, 10, 5)]
+
+
+def test_a_few_changed_groups_do_not_shuffle_all_the_others(spark, output):
+    monitor = monitors.DuplicateRows(spark, output)
+    rows = dataset_frame(spark, *[{"nb_drugs": number} for number in range(5_000)])
+    for arriving in ("row_id > 1", "row_id = 1", "row_id = 0"):
+        monitor.table.upsert(monitor.aggregate(rows.where(arriving)))
+    assert "BroadcastHashJoin" in plan_of(monitor.table.read())
+    assert monitor.table.read().count() == 5_000
+
+
 def saved_state(output):
     """The versions of a stream's state, each as a snapshot (zip) or as a log that must be replayed."""
     files = Path(output, "progress", "state").glob("0/*/[0-9]*")
