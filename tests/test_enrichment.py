@@ -6,7 +6,7 @@ import pytest
 from casemill.jobs import enrichment as jobs
 from casemill.jobs import merging
 from casemill.operators import enrichment, label_matching
-from casemill.schemas import CACHE_SCHEMA, CSV_LINE_SCHEMA, DATASET_COLUMNS, WARNING_FLAG
+from casemill.schemas import CACHE_SCHEMA, CSV_LINE_SCHEMA, DATASET_COLUMNS, LABEL_SCHEMA, WARNING_FLAG
 from casemill.sources.checkpoint_csv import HEADER
 from casemill.sources.dataset_files import load_dataset
 from casemill.sources.lookup_cache import LookupCache, UnansweredKeys, read_cache_files
@@ -192,6 +192,34 @@ def test_only_phrases_that_begin_like_a_wanted_key_are_built(request, session):
     assert n_phrases(*[" ".join(words[:length]) for length in range(1, 201)]) == 200
 
 
+def test_a_reused_resolver_stores_each_name_once_for_all_its_lookups(spark_at_scale, computed_plans):
+    labels = labels_frame(spark_at_scale, *[{"generic_name": "risky", "brand_name": "Risky!"}] * 50)
+    resolve = jobs.label_table_resolver(labels, reused=True)
+    for key, label_id in (("RISKY", 0), ("OTHER", None)):
+        assert values(resolve(keys_frame(spark_at_scale, key)), "label_id") == [(label_id,)]
+    assert not [plan for plan in computed_plans if "Scan ExistingRDD" in plan.splitlines()[0]]
+    assert resolve.keywords["names"].count() == 1
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_a_reused_resolver_chooses_the_same_labels_among_odd_and_repeated_ones(request, session):
+    spark = request.getfixturevalue(session)
+    documents = [
+        (1, {"brand_name": "a b", "generic_name": ["", "--"]}),
+        (2, {"generic_name": "A-B", "boxed_warning": "risk"}),
+        (3, {"generic_name": ["a b", "c"], "boxed_warning": "risk"}),
+        (3, {"generic_name": "c"}),
+        (4, {"generic_name": "d"}),
+        (None, {"generic_name": "d", "boxed_warning": "risk"}),
+        (5, None),
+    ]
+    labels = frame(spark, [(label_id, body and json.dumps(body)) for label_id, body in documents], LABEL_SCHEMA)
+    keys = keys_frame(spark, None, "", "B", "C", "D")
+    once, reused = (values(jobs.label_table_resolver(labels, reused)(keys)) for reused in (False, True))
+    assert reused == once
+    assert [answer[2:] for answer in reused] == [(None, 0), (None, 0), (2, 1), (3, 0), (None, 1)]
+
+
 def test_flagging_scans_the_rows_three_times_and_never_groups_by_their_columns(spark_at_scale, output, computed_plans):
     flat = [(number, "US", 0, ["HOT", f"K{number}"]) for number in range(500)]
     schema = f"report_id long, country string, {WARNING_FLAG} int, drug_keys array<string>"
