@@ -233,6 +233,33 @@ def test_flagging_scans_the_rows_three_times_and_never_groups_by_their_columns(s
     assert values(flagged, WARNING_FLAG) == [(1,)] * 500
 
 
+def flat_frame(spark, *rows):
+    return frame(spark, rows, f"report_id long, {WARNING_FLAG} int, drug_keys array<string>")
+
+
+def test_flagging_reads_the_stored_cache_once(spark, cache, resolve, monkeypatch):
+    reads, read = [], cache.read
+    cache.replace(frame(spark, [("CACHED", 1), ("UNUSED", 1)], CACHE_SCHEMA))
+    monkeypatch.setattr(cache, "read", lambda: reads.append(cache.folders()) or read())
+    rows = flat_frame(spark, (0, 0, ["CACHED"]), (1, 0, ["RISKY"]), (2, 0, ["SAFE"]))
+    flagged, counts = jobs.flag_through_cache(rows, cache, resolve)
+    assert values(flagged) == [(0, 1), (1, 1), (2, 0)] and counts == (3, 1, 2)
+    assert len(reads) == 1
+
+
+@pytest.mark.parametrize("keys_per_save", [None, 1])
+def test_flags_agree_with_the_filled_cache_on_odd_entries_and_rows(spark, output, resolve, keys_per_save):
+    cache = LookupCache(spark, output, keys_per_save)
+    entries = [(None, 1), ("", 1), ("TWICE", 0), ("TWICE", 1), ("RISKY", None), ("SAFE", None), ("SAFE", 1)]
+    cache.replace(frame(spark, entries, CACHE_SCHEMA))
+    key_lists = [None, [], [None], [""], ["TWICE"], ["RISKY"], ["SAFE"]]
+    rows = flat_frame(spark, *[(n, 0, keys) for n, keys in enumerate(key_lists)], (5, 0, []), (None, 0, ["RISKY"]))
+    flagged, _ = jobs.flag_through_cache(rows, cache, resolve)
+    assert values(flagged) == values(enrichment.flag_reports(rows, cache.read()))
+    assert values(flagged.where(f"{WARNING_FLAG} = 1"), "report_id") == [(3,), (4,), (5,), (5,)]
+    assert jobs.flag_through_cache(rows.limit(0), cache, refuse_lookups)[0].isEmpty()
+
+
 def test_an_outage_saves_the_other_answers_and_publishes_no_dataset(spark, tmp_path, resolve, output):
     reports = [report(0, "risky"), *[report(n, f"other{n}") for n in range(1, 6)]]
     files = files_frame(spark, {"batch_0.json": page(*reports)})
